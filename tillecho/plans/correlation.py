@@ -1,0 +1,226 @@
+"""Do complaints move with revenue? The main question, and the ways to doubt its answer.
+
+All reports start from daily totals. Their size depends on the calendar and not on the volume of data,
+which is why a window over all days may run in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillecho.folders import checkpoint
+from tillecho.functions.constants import constant
+from tillecho.functions.dates import week_start
+from tillecho.functions.stats import correlation, pearson, ratio
+from tillecho.plans.brands import complaints_by_day_and_brand
+from tillecho.plans.daily import complaints_by_day, revenue_by_day, scored_tweets, shared_days
+from tillecho.sources.tables import Tables
+
+MAX_LAG_DAYS = 14
+ROLLING_DAYS, MIN_ROLLING_DAYS = 28, 7
+PEAK_PERCENTILE, PEAK_REACH_DAYS = 90, 7
+N_RESAMPLES, MIN_BOOTSTRAP_WEEKS = 50_000, 10
+
+
+def complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Pearson correlation of daily complaints and daily revenue; null where it is undefined."""
+    return shared_days(Tables(spark, data_dir)).agg(*_n_days_and_r())
+
+
+def lagged_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation at lags of up to two weeks. At a positive lag, the complaints come first."""
+    tables = Tables(spark, data_dir)
+    lags = F.sequence(F.lit(-MAX_LAG_DAYS), F.lit(MAX_LAG_DAYS))
+    by_lag = (
+        complaints_by_day(scored_tweets(tables))
+        .withColumn("lag_days", F.explode(lags))
+        .withColumn("day", F.date_add("day", "lag_days"))
+        .join(revenue_by_day(tables.order_lines), "day")
+        .groupBy("lag_days")
+        .agg(*_n_days_and_r())
+    )
+    return _one_row_each(lags, "lag_days", by_lag, "n_days")
+
+
+def rolling_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation over the 28 calendar days that end on each day."""
+    trailing = Window.orderBy(F.unix_date("day")).rangeBetween(1 - ROLLING_DAYS, 0)
+    n_days = F.count("*").over(trailing)
+    return shared_days(Tables(spark, data_dir)).select(
+        "day",
+        n_days.alias("n_days"),
+        ratio(F.sum("revenue").over(trailing), n_days).alias("mean_revenue"),
+        F.avg("n_complaints").over(trailing).alias("mean_complaints"),
+        F.when(n_days >= MIN_ROLLING_DAYS, pearson("n_complaints", "revenue", trailing)).alias("pearson_r"),
+    )
+
+
+def robust_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation without the pull of outliers, of weekdays, of trends and of tweet volume."""
+    series = ("n_complaints", "revenue")
+    variants = {
+        "rank": [_average_rank(name) for name in series],
+        "weekday_adjusted": [_minus_weekday_mean(name) for name in series],
+        "daily_change": [_change_since_yesterday(name) for name in series],
+        "complaint_share": [ratio("n_complaints", "n_tweets"), F.col("revenue")],
+    }
+    pairs = [
+        F.struct(x.cast("double").alias("x"), y.cast("double").alias("y")).alias(name)
+        for name, (x, y) in variants.items()
+    ]
+    by_variant = (
+        shared_days(Tables(spark, data_dir))
+        .select(*pairs)
+        .unpivot([], list(variants), "variant", "pair")
+        .groupBy("variant")
+        .agg(F.count("pair.x").alias("n_days"), pearson("pair.x", "pair.y").alias("r"))
+    )
+    return _one_row_each(F.lit(list(variants)), "variant", by_variant, "n_days")
+
+
+def revenue_around_complaint_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue in the week before and after the days whose complaints exceed the 90th percentile."""
+    all_days = Window.partitionBy()
+    nearby = Window.orderBy(F.unix_date("day")).rangeBetween(-PEAK_REACH_DAYS, PEAK_REACH_DAYS)
+    # A day lies above the percentile exactly if that share of all days has fewer complaints.
+    n_quieter = F.rank().over(Window.orderBy("n_complaints")) - 1
+    by_offset = (
+        shared_days(Tables(spark, data_dir))
+        .withColumn("is_peak", n_quieter * 100 >= F.count("*").over(all_days) * PEAK_PERCENTILE)
+        .withColumn("usual", ratio(F.sum("revenue").over(all_days), F.count("*").over(all_days)))
+        .withColumn("peaks", F.collect_list(F.when(F.col("is_peak"), F.col("day"))).over(nearby))
+        .withColumn("peak", F.explode("peaks"))
+        .groupBy(F.datediff("day", "peak").alias("offset_days"))
+        .agg(
+            F.count("*").alias("n_peaks"),
+            ratio(F.sum("revenue"), F.count("*")).alias("mean_revenue"),
+            F.first("usual").alias("usual"),
+        )
+        .withColumn("revenue_ratio", ratio("mean_revenue", "usual"))
+        .drop("usual")
+    )
+    offsets = F.sequence(F.lit(-PEAK_REACH_DAYS), F.lit(PEAK_REACH_DAYS))
+    return _one_row_each(offsets, "offset_days", by_offset, "n_peaks")
+
+
+def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brand's daily complaints against every product group's daily revenue.
+
+    Brand series are filled with zeros and centred. Days on which a product group sold nothing then add
+    nothing to a co-moment, so the matrix is one join on the day with the sparse revenue rows.
+    """
+    tables = Tables(spark, data_dir)
+    complaints = checkpoint(complaints_by_day_and_brand(tables))
+    revenue = checkpoint(revenue_by_day(tables.order_lines, "sub_category"))
+    days = checkpoint(complaints.select("day").intersect(revenue.select("day")))
+    n_days = days.count()
+
+    complaints = complaints.where(F.col("n_complaints") > 0).join(days, "day")
+    # There are no more brands than rules.
+    totals = dict(complaints.groupBy("brand").agg(F.sum("n_complaints")).collect())
+    by_brand = Window.partitionBy("brand")
+    brands = (
+        days.select("day", F.explode(constant(totals, "map<string, bigint>")).alias("brand", "brand_total"))
+        .join(complaints, ["day", "brand"], "left")
+        .withColumn("x", F.coalesce("n_complaints", F.lit(0)) - ratio("brand_total", F.lit(n_days)))
+        .withColumn("x_moment", F.sum(F.col("x") ** 2).over(by_brand))
+    )
+
+    by_group = Window.partitionBy("sub_category")
+    y, mean = F.col("revenue").cast("double"), ratio("group_total", F.lit(n_days))
+    deviation = ratio(F.col("revenue") * n_days - F.col("group_total"), F.lit(n_days))
+    n_idle_days = n_days - F.count("*").over(by_group)
+    groups = (
+        revenue.where(F.col("sub_category").isNotNull())
+        .join(days, "day")
+        .withColumn("group_total", F.sum("revenue").over(by_group))
+        .withColumn("y_moment", F.sum(deviation**2).over(by_group) + n_idle_days * mean**2)
+    )
+    return (
+        brands.join(groups, "day")
+        .groupBy("brand", "sub_category")
+        .agg(
+            F.lit(n_days).cast("bigint").alias("n_days"),
+            F.first("brand_total").alias("n_complaints"),
+            F.first("group_total").cast("double").alias("revenue"),
+            correlation(F.sum(F.col("x") * y), F.first("x_moment"), F.first("y_moment")).alias("pearson_r"),
+        )
+    )
+
+
+def corr_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for the correlation, from resampling whole weeks, as neighbouring days are alike."""
+    return weekly_bootstrap(shared_days(Tables(spark, data_dir)))
+
+
+def weekly_bootstrap(days: DataFrame, n_resamples: int = N_RESAMPLES) -> DataFrame:
+    """A block bootstrap (Künsch, 1989) of the correlation over weeks that start on Monday.
+
+    A week is reduced to a few sums first, so a resample adds up one row per drawn week. Draws are hashes
+    of their position, which makes the interval repeatable, also when a task is run again.
+    """
+    in_order = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centred = days.select(
+        (F.dense_rank().over(Window.orderBy(week_start(F.col("day")))) - 1).alias("week"),
+        pearson("n_complaints", "revenue", in_order).alias("pearson_r"),
+        *[
+            (F.col(name).cast("double") - F.avg(F.col(name).cast("double")).over(in_order)).alias(short)
+            for short, name in (("x", "n_complaints"), ("y", "revenue"))
+        ],
+    )
+    terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
+    weekly_sums = [F.sum(F.expr(term)).alias(name) for name, term in terms.items()]
+    weeks = checkpoint(centred.groupBy("week", "pearson_r").agg(*weekly_sums))
+    n_weeks, pearson_r = weeks.agg(F.count("*"), F.first("pearson_r")).first()
+    defined = n_weeks >= MIN_BOOTSTRAP_WEEKS and pearson_r is not None
+
+    resamples = (
+        days.sparkSession.range(n_resamples if defined else 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n_weeks))))
+        .select("id", F.pmod(F.xxhash64("id", "draw"), F.lit(max(n_weeks, 1))).alias("week"))
+        # Four-digit years allow about half a million weeks at most.
+        .join(F.broadcast(weeks), "week")
+        .groupBy("id")
+        .agg(*[F.sum(name).alias(name) for name in terms])
+        .select(correlation(F.expr("xy - x * y / n"), _central_moment("x"), _central_moment("y")).alias("r"))
+    )
+    return resamples.agg(F.percentile("r", [0.025, 0.975]).alias("bounds")).select(
+        F.lit(n_weeks).cast("bigint").alias("n_weeks"),
+        F.lit(pearson_r).cast("double").alias("pearson_r"),
+        F.get("bounds", 0).alias("lower_r"),
+        F.get("bounds", 1).alias("upper_r"),
+    )
+
+
+def _n_days_and_r() -> list[Column]:
+    return [F.count("*").alias("n_days"), pearson("n_complaints", "revenue").alias("pearson_r")]
+
+
+def _one_row_each(values: Column, key: str, results: DataFrame, count: str) -> DataFrame:
+    """`results`, with a row of nulls and a `count` of 0 for each of the `values` that it lacks."""
+    keys = results.sparkSession.range(1, numPartitions=1).select(F.explode(values).alias(key))
+    return keys.join(results, key, "left").fillna({count: 0})
+
+
+def _average_rank(name: str) -> Column:
+    up_to_value = Window.orderBy(name)
+    return (F.rank().over(up_to_value) + F.count("*").over(up_to_value)) / 2
+
+
+def _minus_weekday_mean(name: str) -> Column:
+    """The difference is taken before dividing, so a value equal to the mean gives exactly 0."""
+    weekday = Window.partitionBy(F.weekday("day"))
+    n = F.count("*").over(weekday)
+    return ratio(F.col(name) * n - F.sum(name).over(weekday), n)
+
+
+def _change_since_yesterday(name: str) -> Column:
+    return F.col(name) - F.max(name).over(Window.orderBy(F.unix_date("day")).rangeBetween(-1, -1))
+
+
+def _central_moment(name: str) -> Column:
+    """From a resample's sums; null if it is no more than the error of the subtraction."""
+    squares = F.col(name * 2)
+    moment = squares - F.col(name) ** 2 / F.col("n")
+    return F.when(moment > squares * 1e-12, moment)

@@ -1,0 +1,80 @@
+"""Revenue and complaints per day and month.
+
+The feeds share only the calendar. Each is reduced to one row per day before they meet, since joining
+their rows on the day would multiply revenue by the number of tweets. Repeated rows count each time,
+as they do in the fact tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillecho.functions.sentiment import is_complaint
+from tillecho.functions.stats import ratio, total
+from tillecho.operators.facts import dated, from_customers, timed
+from tillecho.operators.frames import decimals_as_doubles
+from tillecho.sources.tables import Tables
+
+
+def scored_tweets(tables: Tables) -> DataFrame:
+    """The customers' tweets that have a valid time, with their UTC day and sentiment."""
+    return tables.scorer(timed(from_customers(tables.tweets)))
+
+
+def revenue_by_day(lines: DataFrame, *labels: str) -> DataFrame:
+    """Exact revenue and line count per day and `labels`. Each spelling of a date is parsed only once."""
+    by_text = lines.groupBy("order_date", *labels).agg(F.sum("sales").alias("sales"), F.count("*").alias("n"))
+    return dated(by_text).groupBy("day", *labels).agg(total("sales").alias("revenue"), F.sum("n").alias("n_lines"))
+
+
+def complaints_by_day(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("day").agg(F.count("*").alias("n_tweets"), F.count_if(is_complaint()).alias("n_complaints"))
+
+
+def shared_days(tables: Tables) -> DataFrame:
+    """One row per day that both feeds cover, with exact revenue. Missing days are never filled."""
+    return revenue_by_day(tables.order_lines).join(complaints_by_day(scored_tweets(tables)), "day")
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and number of sales lines per day."""
+    return decimals_as_doubles(revenue_by_day(Tables(spark, data_dir).order_lines))
+
+
+def daily_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' tweets and complaints per UTC day. A complaint is a tweet with a negative score."""
+    return complaints_by_day(scored_tweets(Tables(spark, data_dir)))
+
+
+def revenue_vs_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue beside daily complaints, on the days that both feeds cover."""
+    return decimals_as_doubles(shared_days(Tables(spark, data_dir)))
+
+
+def monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' headline figures per month, with revenue growth and complaints per order."""
+    tables, month = Tables(spark, data_dir), F.trunc("day", "month").alias("month")
+    sales = (
+        dated(tables.order_lines)
+        .groupBy(month)
+        .agg(
+            total("sales").alias("revenue"),
+            total("profit").alias("profit"),
+            F.count_distinct("order_id").alias("n_orders"),
+        )
+    )
+    tweets = (
+        scored_tweets(tables)
+        .groupBy(month)
+        .agg(F.count("*").alias("n_tweets"), F.count_if(is_complaint()).alias("n_complaints"))
+    )
+    months = decimals_as_doubles(sales).join(tweets, "month", "full").fillna(0)
+    month_before = Window.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
+    previous = F.max("revenue").over(month_before)
+    return months.withColumns(
+        {
+            "revenue_growth": F.when(previous > 0, ratio("revenue", previous) - 1),
+            "complaints_per_order": ratio("n_complaints", "n_orders"),
+        }
+    )

@@ -1,0 +1,79 @@
+"""Reports from sketches: summaries of bounded size that tasks build and Spark merges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillecho.functions.sentiment import is_complaint, tokens, word_pairs
+from tillecho.operators.facts import from_customers
+from tillecho.operators.frequent import frequent_values
+from tillecho.plans.brands import tagged_complaints
+from tillecho.sinks.lake import VersionedTable
+from tillecho.sources.tables import Tables
+from tillecho.workspace import Workspace
+
+# A sketch keeps 2^14 hashes: exact up to that many authors, and within 0.8% (one sigma) beyond.
+SKETCH_BITS = 14
+
+# A quantile's position is off by at most one in so many orders.
+QUANTILE_ACCURACY = 10_000
+
+MIN_PHRASE_SHARE = 0.0015
+
+
+def complainer_summaries(complaints: DataFrame) -> DataFrame:
+    """Per brand and day, the number of complaints and a sketch of their authors.
+
+    A theta sketch keeps the smallest hashes, so a union of them doesn't depend on the order of the rows
+    or on repeats. Authors are hashed first because the sketch would skip an empty string.
+    """
+    author = F.when(F.col("author_id").isNotNull(), F.xxhash64("author_id"))
+    return complaints.groupBy("brand", "day").agg(
+        F.count("*").alias("n_complaints"), F.theta_sketch_agg(author, SKETCH_BITS).alias("authors")
+    )
+
+
+def complainers_by_period(summaries: DataFrame) -> DataFrame:
+    """Combine daily summaries into each month and into `all`. Filter them first for any other period."""
+    periods = F.array(F.substring(F.col("day").cast("string"), 1, len("YYYY-MM")), F.lit("all"))
+    return (
+        summaries.withColumn("period", F.explode(periods))
+        .groupBy("brand", "period")
+        .agg(
+            F.sum("n_complaints").alias("n_complaints"),
+            F.theta_sketch_estimate(F.theta_union_agg("authors", SKETCH_BITS)).alias("approx_authors"),
+        )
+    )
+
+
+def approx_complainers_by_brand(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store daily summaries, and estimate from them how many customers complain about each brand."""
+    table = VersionedTable(Workspace.open(spark, work_dir).table("complainer_summaries"))
+    table.replace(complainer_summaries(tagged_complaints(Tables(spark, data_dir))))
+    return complainers_by_period(table.read(spark))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median, 90th and 99th percentile of order values in each state."""
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return (
+        Tables(spark, data_dir)
+        .order_lines.where(F.col("order_id").isNotNull() & F.col("sales").isNotNull())
+        .groupBy("state", "order_id")
+        .agg(F.sum("sales").cast("double").alias("value"))
+        .groupBy("state")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.percentile_approx("value", list(shares.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .select("state", "n_orders", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)])
+    )
+
+
+def approx_frequent_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-word phrases that make up about 0.15% or more of all phrases in complaints."""
+    tables = Tables(spark, data_dir)
+    complaints = tables.scorer(from_customers(tables.tweets)).where(is_complaint())
+    phrases = complaints.select(F.explode(word_pairs(tokens(F.col("text")))).alias("phrase"))
+    return frequent_values(phrases, "phrase", MIN_PHRASE_SHARE)

@@ -1,0 +1,118 @@
+"""Looking after the brand rules: finding dead, missing and wrong ones, and applying edits.
+
+These reports count a repeated tweet once. Tweets are tagged where they are read, and only their ids
+and tags are shuffled to drop the copies.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillecho.functions.stats import ratio, total
+from tillecho.operators.brands import BrandTagger
+from tillecho.operators.facts import Enricher, answering_accounts, from_customers
+from tillecho.operators.ranking import first_per_group
+from tillecho.sinks.lake import VersionedTable
+from tillecho.sources.tables import Tables
+from tillecho.workspace import Workspace
+
+TOP_HANDLES = 100
+
+
+def brand_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule matches and wins, and the rule that most often wins instead."""
+    tables = Tables(spark, data_dir)
+    contests = (
+        tables.tagger.with_matches(from_customers(tables.tweets))
+        .where(F.size("matches") > 0)
+        .select("tweet_id", F.col("matches.priority").alias("priorities"))
+        .distinct()
+        .select(F.explode("priorities").alias("priority"), F.col("priorities")[0].alias("winner"))
+        .groupBy("priority", "winner")
+        .count()
+    )
+    won, count = F.col("priority") == F.col("winner"), F.col("count")
+    coverage = contests.groupBy("priority").agg(
+        F.sum(count).alias("n_matched"),
+        total(F.when(won, count)).alias("n_won"),
+        F.min_by("winner", F.when(~won, F.struct(-count, "winner"))).alias("top_rival"),
+    )
+    rules = tables.read("brand_rules").select("priority", "brand")
+    return rules.join(coverage, "priority", "left").fillna({"n_matched": 0, "n_won": 0})
+
+
+def untagged_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for new rules: the hundred handles most addressed in tweets that no brand rule matches."""
+    tables = Tables(spark, data_dir)
+    handle = r"@(\d*+[A-Za-z_]\w*)"
+    addressed = from_customers(tables.tweets).where(F.col("text").rlike(handle))
+    order = [F.desc("n_tweets"), "handle"]
+    return (
+        tables.tagger.with_matches(addressed)
+        .where(~F.exists("matches", lambda match: ~match["is_fallback"]))
+        .select("tweet_id", "author_id", F.explode(F.regexp_extract_all("text", F.lit(handle), 1)).alias("handle"))
+        .withColumn("handle", F.lower("handle"))
+        .distinct()
+        .groupBy("handle")
+        .agg(F.count("*").alias("n_tweets"), F.count_distinct("author_id").alias("n_authors"))
+        .orderBy(*order)
+        .limit(TOP_HANDLES)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    )
+
+
+def brand_tag_vs_responder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags against the support accounts that answered. A tag spread over many accounts is suspect."""
+    tables = Tables(spark, data_dir)
+    tags = tables.tagger(from_customers(tables.tweets)).select("tweet_id", "brand").distinct()
+    return (
+        answering_accounts(tables.read("tweets"))
+        .distinct()
+        .join(tags, "tweet_id")
+        .groupBy("account", "brand")
+        .agg(F.count("*").alias("n_tweets"))
+        .withColumn("account_share", ratio("n_tweets", F.sum("n_tweets").over(Window.partitionBy("account"))))
+        .withColumn("brand_share", ratio("n_tweets", F.sum("n_tweets").over(Window.partitionBy("brand"))))
+    )
+
+
+def apply_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rules after each priority's latest valid edit. A `put` needs a brand and a category."""
+    is_put = (F.col("edit_kind") == "put") & F.col("brand").isNotNull() & F.col("category").isNotNull()
+    latest = first_per_group(edits.where(is_put | (F.col("edit_kind") == "drop")), ["priority"], [F.desc("edit_id")])
+    added = latest.where(is_put).select(*rules.columns).fillna({"is_fallback": False})
+    return rules.join(latest, "priority", "left_anti").unionByName(added)
+
+
+def retag(spark: SparkSession, table: VersionedTable, tagger: Enricher) -> DataFrame:
+    """Tag a stored table of tweets anew, keeping all its rows, and list the tweets whose tag changed.
+
+    The new version is written in one pass without a shuffle, and remembers the old tags in hidden
+    columns. Readers see the old version until it is complete.
+    """
+    stored = table.read(spark)
+    remembered = stored.withColumnsRenamed({"brand": "_old_brand", "category": "_old_category"})
+    retagged = tagger(remembered).withColumn("brand_info", F.array("brand", "category"))
+    table.replace(retagged.select(*stored.columns, "_old_brand", "_old_category"))
+    return (
+        table.read(spark, with_hidden=True)
+        .where((F.col("_old_brand") != F.col("brand")) | (F.col("_old_category") != F.col("category")))
+        .select("tweet_id", "_old_brand", "_old_category", "brand", "category")
+        .toDF("tweet_id", "old_brand", "old_category", "new_brand", "new_category")
+        .distinct()
+    )
+
+
+def retag_after_rule_edits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the pending rule edits, retag the stored tweets, and list those whose tag changed.
+
+    If the workspace holds no tagged tweets yet, they are stored under the unedited rules first.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
+    tagged, rules = VersionedTable(workspace.table("tagged_tweets")), VersionedTable(workspace.table("brand_rules"))
+    if tagged.current(spark) is None:
+        tweets = tables.tagger(from_customers(tables.tweets))
+        tagged.replace(tweets.select("tweet_id", "created_at", "text", "brand", "category"))
+    rules.replace(apply_edits(tables.read("brand_rules"), tables.read("brand_rule_edits")))
+    return retag(spark, tagged, BrandTagger(rules.read(spark)))
