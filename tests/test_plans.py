@@ -1,0 +1,58 @@
+"""The plans have the shape that lets them scale."""
+
+import re
+
+import pytest
+
+from tillecho.feeds import SALES, TWEETS
+from tillecho.jobs import available_jobs
+from tillecho.operators.facts import sales_facts, tweet_facts
+from tillecho.operators.frames import extra_tasks
+from tillecho.operators.messages import decode
+from tillecho.sources.tables import Tables
+
+
+def plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def job_plan(spark, data_dir, name):
+    return plan(available_jobs()[name](spark, data_dir))
+
+
+def test_loading_facts_needs_no_shuffle_no_python_and_one_parse(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    for facts in (
+        sales_facts(decode(tables.read("order_messages"), SALES), tables.first_names),
+        tweet_facts(decode(tables.read("tweet_messages"), TWEETS), tables.scorer, tables.tagger),
+    ):
+        assert not re.search(r"\bExchange|Python", plan(facts))
+        assert plan(facts).count("from_json(") == 1
+
+
+def test_only_small_inputs_are_dealt_out(spark):
+    assert extra_tasks(spark, 100) is None
+    assert extra_tasks(spark, 10**12) is None
+
+
+def test_scans_read_only_what_a_report_needs(spark, sample_dir):
+    text = job_plan(spark, sample_dir, "revenue_vs_complaints")
+    assert "EqualTo(inbound,true)" in text
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", text)) == {
+        "order_date:string,sales:decimal(18,4)",
+        "inbound:boolean,created_at:string,text:string",
+    }
+
+
+def test_a_filter_on_the_score_does_not_score_twice(spark, sample_dir):
+    assert job_plan(spark, sample_dir, "weekly_top_complaint_brands").count("xyz']+") == 1
+
+
+@pytest.mark.parametrize("name", ["worst_tweets_by_brand", "top_customers_by_state", "complaint_terms_by_brand"])
+def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
+    assert re.search(r"WindowGroupLimit .*Partial", job_plan(spark, sample_dir, name))
+
+
+@pytest.mark.parametrize("name", ["brand_product_corr_matrix", "brand_co_mentions", "lagged_complaint_revenue_corr"])
+def test_reports_on_pairs_use_only_equality_joins(spark, sample_dir, name):
+    assert not re.search("CartesianProduct|NestedLoop", job_plan(spark, sample_dir, name))

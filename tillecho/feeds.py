@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,11 @@ class Feed:
         by_name = {field.name: field for field in self.fields}
         return [by_name[name] for name in names or self.declared]
 
+    def with_columns(self, header: Sequence[str]) -> Feed:
+        """This feed with a text field added for each header name that it doesn't know."""
+        known = {field.key for field in self.fields}
+        return replace(self, fields=self.fields + tuple(Field(key) for key in header if key not in known))
+
 
 SALES = Feed(
     name="sales",

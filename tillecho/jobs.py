@@ -1,0 +1,27 @@
+"""The jobs and reports that run on a data folder, by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillecho import models, plans, streaming
+
+
+def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of `plans`, `streaming` and `models` that takes `(spark, data_dir)`."""
+    modules = [
+        importlib.import_module(module.name)
+        for package in (plans, streaming, models)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

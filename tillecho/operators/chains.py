@@ -62,7 +62,7 @@ def _pass(table: DataFrame, key: str) -> DataFrame:
     targets = table.selectExpr(f"{key} AS target", "end AS its_end", "hops AS its_hops", "next AS its_next")
     rows = table.where(F.col("next").isNotNull())
     broadcast = fits_broadcast(targets)
-    hot = [] if broadcast else hot_keys(rows, ["next"])
+    hot = {} if broadcast else hot_keys(rows, ["next"])
     n_jumps = _JUMPS_WITH_BROADCAST if broadcast else _JUMPS_WITH_SHUFFLE
 
     # A finished node looks itself up, to no effect; under a null key they would all meet in one task.

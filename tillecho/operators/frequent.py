@@ -23,6 +23,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         rows.withColumn("_merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
         .groupBy("_merge")
         .agg(F.expr(f"approx_top_k_accumulate({column}, {n_counters})").alias("sketch"), F.count("*").alias("n"))
+        # Grouping by a constant yields no row for empty input, on which combining sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_results})")), "n_total")
         .toDF(column, "approx_count", "n_total")

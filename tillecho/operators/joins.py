@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillecho.functions.constants import constant
 from tillecho.operators.frames import estimated_bytes
 from tillecho.operators.frequent import frequent_values
 from tillecho.session import shuffle_partitions
@@ -15,6 +17,9 @@ from tillecho.session import shuffle_partitions
 _HOT_SHARE = 0.001
 _MIN_HOT_ROWS = 100
 
+# Hot keys are cut into pieces so much smaller than a partition that hashing spreads them evenly.
+_PIECES_PER_PARTITION = 64
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's limit for broadcasts."""
@@ -22,10 +27,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold a large share of the rows, from one pass with a fixed-size sketch."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of the rows that each hot key holds, by key hash, from one pass with a fixed-size sketch."""
     frequent = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), "key", _HOT_SHARE)
-    return [row.key for row in frequent.where(F.col("approx_count") >= _MIN_HOT_ROWS).collect()]
+    return {key: count / n_total for key, count, n_total in frequent.collect() if count >= _MIN_HOT_ROWS}
 
 
 def lookup_join(
@@ -33,23 +38,25 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Join rows to a table with few rows per key. `how` is inner, left, left_semi or left_anti.
 
     A lookup within the broadcast limit is broadcast. Otherwise both sides are shuffled, with the rows
-    of each hot key salted over all partitions and its lookup rows copied to each. Finding the hot keys
+    of each hot key salted into small pieces and its lookup rows copied to each. Finding the hot keys
     reads `rows` once more, so pass stored rows, or pass `hot` from `hot_keys`.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if hot is None:
-        hot = [] if rows.isStreaming else hot_keys(rows, keys)
+        hot = {} if rows.isStreaming else hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
-    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    n_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    salts = constant({str(key): math.ceil(share * n_pieces) for key, share in hot.items()}, "map<string, int>")
+    n_salts = F.when(is_hot, salts.cast("map<bigint, int>")[F.xxhash64(*keys)]).otherwise(1)
     # The salt depends on the row alone, so a task that is run again sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

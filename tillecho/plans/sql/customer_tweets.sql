@@ -1,0 +1 @@
+SELECT * FROM with_tweet_time(tweets) WHERE inbound

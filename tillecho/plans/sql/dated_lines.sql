@@ -1,0 +1 @@
+SELECT * FROM with_order_day(order_lines)

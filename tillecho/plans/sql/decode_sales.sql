@@ -1,0 +1 @@
+SELECT * EXCLUDE (payload, well_formed, row_id) FROM sales_on_topic

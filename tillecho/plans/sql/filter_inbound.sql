@@ -1,0 +1 @@
+SELECT * FROM decode_tweets WHERE inbound

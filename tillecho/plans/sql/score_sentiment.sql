@@ -1,0 +1 @@
+SELECT tweet_id, sentiment_score, sentiment_label FROM with_sentiment(tweets)

@@ -1,0 +1 @@
+SELECT tweet_id, brand || '|' || category AS brand_info, brand, category FROM with_brand(customer_tweets)

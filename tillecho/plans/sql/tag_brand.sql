@@ -1,0 +1 @@
+SELECT tweet_id, priority, brand, category FROM with_brand(tweets)

@@ -1,0 +1 @@
+SELECT * FROM with_brand(scored_customer_tweets)

@@ -38,17 +38,17 @@ class Warehouse:
     connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession, work_dir: str | None = None) -> Warehouse:
-        """The database that the `spark.tillecho.warehouse.*` settings name, else an embedded one."""
+    def configured(cls, spark: SparkSession, work_dir: str | None = None, url: str | None = None) -> Warehouse:
+        """The database that the `spark.tillecho.warehouse.*` settings describe; embedded if there is no URL."""
         options = {
             key.removeprefix(SETTING_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTING_PREFIX)
         }
-        if "url" not in options:
-            return cls.embedded(spark, str(work_dir or scratch_folder(spark, "warehouse")))
-        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
-        return cls(url, options, connections)
+        configured_url, connections = options.pop("url", None), int(options.pop("connections", cls.connections))
+        if url or configured_url:
+            return cls(url or configured_url, options, connections)
+        return cls.embedded(spark, str(work_dir or scratch_folder(spark, "warehouse")))
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Warehouse:

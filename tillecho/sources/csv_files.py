@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillecho.feeds import Feed
-from tillecho.folders import Folder
-from tillecho.functions.cells import CSV_DIALECT, csv_records, spark_charset, typed_cell
-from tillecho.functions.constants import let
-from tillecho.operators.frames import deal_out, extra_tasks, with_columns_once
-from tillecho.sources.files import file_stream, parquet_stream, require_location
+from tillecho.folders import Folder, glob_escape
+from tillecho.functions.cells import CSV_DIALECT, spark_charset, typed_cell
+from tillecho.operators.csv_records import parse_files
+from tillecho.operators.frames import extra_tasks
+from tillecho.session import parallelism
+from tillecho.sources.files import as_pattern, file_stream, parquet_stream, require_location
 
 FILE_TABLE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content binary"
 
+MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class CsvSource(Protocol):
-    """Records of one feed, with one further column, named `origin`, that tells their file."""
+    """Records of one feed, with one further column, named by `origin`, that tells their file."""
 
     feed: Feed
     origin: str
@@ -35,103 +40,107 @@ class CsvSource(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class CsvTable:
+    """A Parquet table with one whole CSV file per row, the way many small files are best stored."""
+
+    path: str
+    feed: Feed
+    origin = "file_id"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        require_location(spark, self.path)
+        return self._parse(spark, spark.read.schema(FILE_TABLE_SCHEMA).parquet(self.path))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self._parse(spark, parquet_stream(spark, self.path, FILE_TABLE_SCHEMA))
+
+    def _parse(self, spark: SparkSession, files: DataFrame) -> DataFrame:
+        return parse_files(files, self.feed, self.origin, extra_tasks(spark, Folder(spark, self.path).size()))
+
+
 @dataclass(frozen=True)
 class CsvFolder:
-    """A folder in which CSV files land. Files of any size are read without being held in memory.
+    """A folder in which CSV files land, each with its own header and line endings.
 
-    All files share one `header`, by default the feed's own; a file with another one fails the job
-    rather than fill the wrong columns. Columns that the feed doesn't know are kept as text.
+    A file is read whole, so one above `max_file_bytes` fails the job; use LargeCsvFiles for those.
     """
 
     path: str
     feed: Feed
-    header: Sequence[str] = ()
     max_files_per_batch: int | None = None
+    max_file_bytes: int = MAX_WHOLE_FILE_BYTES
     origin = "file_name"
 
-    @classmethod
-    def with_found_header(cls, spark: SparkSession, path: str, feed: Feed) -> CsvFolder:
-        """For exports with more or reordered columns: take the header from a file that is there."""
-        require_location(spark, path)
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        sample = files.where(F.col("length") > 0).select("path").first()
-        header = spark.read.options(**_reader_options(feed)).csv(sample.path).columns if sample else ()
-        return cls(path, feed, header)
-
     def read(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
-        return self._typed(spark.read.options(**_reader_options(self.feed)).csv(self.path, self._schema()))
+        return self._parse(_listed_files(spark, self.path))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         require_location(spark, self.path)
-        reader = file_stream(spark, self.max_files_per_batch).options(**_reader_options(self.feed))
-        return self._typed(reader.csv(self.path, self._schema()))
+        reader = file_stream(spark, self.max_files_per_batch)
+        return self._parse(reader.load(as_pattern(self.path), "binaryFile", _BINARY_FILE_SCHEMA))
 
-    def _schema(self) -> StructType:
-        keys = self.header or [field.key for field in self.feed.fields]
-        return StructType([StructField(key, StringType()) for key in keys])
-
-    def _typed(self, raw: DataFrame) -> DataFrame:
-        cells = {key: raw[f"`{key}`"] for key in raw.columns}
-        absent = F.lit(None).cast("string")
-        known = [
-            typed_cell(cells.pop(field.key, absent), field.type, self.feed.encoding).alias(field.name)
-            for field in self.feed.fields
-        ]
-        others = [typed_cell(cell, "string", self.feed.encoding).alias(key) for key, cell in cells.items()]
-        return raw.select(F.col("_metadata.file_name").alias(self.origin), *known, *others)
+    def _parse(self, files: DataFrame) -> DataFrame:
+        too_large = F.raise_error(F.format_string("%s is too large to read whole; use LargeCsvFiles", "path"))
+        content = F.when(F.col("length") <= self.max_file_bytes, F.col("content")).otherwise(too_large)
+        named = files.select(_file_name().alias(self.origin), content.alias("content"))
+        return parse_files(named, self.feed, self.origin)
 
 
 @dataclass(frozen=True)
-class CsvTable:
-    """A Parquet table with one whole CSV file per row, the way many small files are best stored.
+class LargeCsvFiles:
+    """CSV files of any size, read record by record with Spark's own CSV reader.
 
-    The files are parsed where they lie, and each file's own header says which cell is which.
+    That reader asks more of the files. They must share one `header`, by default the feed's, or the job
+    fails. Each must keep to one kind of line ending, and in a CRLF file a CRLF within a cell is read as
+    LF. Since quoted line breaks keep a file in one task, its records are then dealt out to all cores.
     """
 
     path: str
     feed: Feed
-    max_columns: int = 24
-    max_files_per_batch: int | None = None
-    origin = "file_id"
+    header: Sequence[str] = ()
+    origin = "file_name"
 
     def read(self, spark: SparkSession) -> DataFrame:
         require_location(spark, self.path)
-        return self._parse(spark.read.schema(FILE_TABLE_SCHEMA).parquet(self.path))
+        return self._typed(spark.read.options(**_reader_options(self.feed)).csv(self.path, self._schema()))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._parse(parquet_stream(spark, self.path, FILE_TABLE_SCHEMA, self.max_files_per_batch))
+        require_location(spark, self.path)
+        reader = file_stream(spark).options(**_reader_options(self.feed))
+        return self._typed(reader.csv(as_pattern(self.path), self._schema()))
 
-    def _parse(self, files: DataFrame) -> DataFrame:
-        spark, feed = files.sparkSession, self.feed
-        split = files.select("file_id", csv_records(F.col("content"), feed.encoding).alias("lines"))
-        records = (
-            split.withColumn("positions", self._positions(F.get("lines", 0)))
-            .select("file_id", "positions", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
-            .transform(deal_out, extra_tasks(spark, Folder(spark, self.path).size()))
-        )
-        cells = [F.get("cells", F.get("positions", i)) for i in range(len(feed.fields))]
-        return with_columns_once(records, cells=self._cells(F.col("record"), self.max_columns)).select(
-            "file_id",
-            *[typed_cell(cell, f.type, feed.encoding).alias(f.name) for cell, f in zip(cells, feed.fields)],
-        )
-
-    def _positions(self, header: Column) -> Column:
-        """For each field of the feed, the index of its cell; -1 if the header lacks it."""
-        keys = F.lit([field.key for field in self.feed.fields])
-        too_wide = F.raise_error(f"a CSV header has more than max_columns={self.max_columns} columns")
-
-        def find(names: Column) -> Column:
-            positions = F.transform(keys, lambda key: F.array_position(names, key).cast("int") - 1)
-            return F.when(names[self.max_columns].isNull(), positions).otherwise(too_wide)
-
-        return let(self._cells(header, self.max_columns + 1), find)
-
-    @staticmethod
-    def _cells(record: Column, width: int) -> Column:
-        names = [f"c{i}" for i in range(width)]
-        parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-        return let(parsed, lambda row: F.array(*[row[name] for name in names]))
+    def _schema(self) -> StructType:
+        keys = self.header or [field.key for field in self.feed.fields]
+        return StructType([StructField(key, StringType()) for key in keys])
+
+    def _typed(self, raw: DataFrame) -> DataFrame:
+        feed, absent = self.feed, F.lit(None).cast("string")
+        cells = {key: F.col(f"`{key}`") for key in raw.columns}
+        typed = [typed_cell(cells.get(f.key, absent), f.type, feed.encoding).alias(f.name) for f in feed.fields]
+        named = raw.withColumn(self.origin, _file_name())
+        return named.repartition(parallelism(raw.sparkSession)).select(self.origin, *typed)
+
+
+def open_csv_files(spark: SparkSession, path: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> CsvSource:
+    """The reader that suits the files now at a path. Their columns beyond the feed's are kept as text."""
+    largest = _listed_files(spark, path).select("path", "length").orderBy(F.desc("length"), "path").first()
+    if largest is None:
+        return CsvFolder(path, feed, max_file_bytes=max_whole_bytes)
+    header = spark.read.options(**_reader_options(feed)).csv(glob_escape(largest.path)).columns
+    if largest.length > max_whole_bytes:
+        return LargeCsvFiles(path, feed.with_columns(header), header)
+    return CsvFolder(path, feed.with_columns(header), max_file_bytes=max_whole_bytes)
+
+
+def _listed_files(spark: SparkSession, path: str) -> DataFrame:
+    require_location(spark, path)
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _file_name() -> Column:
+    """Spark reports names as in a URI, where a plus sign, unlike in a form, stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def _reader_options(feed: Feed) -> dict[str, object]:

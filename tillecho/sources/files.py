@@ -33,6 +33,11 @@ def parquet_stream(
 ) -> DataFrame:
     """Stream a Parquet folder or a single Parquet file."""
     require_location(spark, path)
-    # Spark streams a single file only if it is named by a glob pattern.
+    return file_stream(spark, max_files_per_batch).schema(schema).parquet(as_pattern(path))
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern for just this path. Spark streams a single file only if a pattern names it."""
     parent, slash, name = glob_escape(path.rstrip("/")).rpartition("/")
-    return file_stream(spark, max_files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    escaped_name = name.replace(",", "\\,")
+    return f"{parent}{slash}{{{escaped_name}}}"

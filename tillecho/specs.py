@@ -1,30 +1,37 @@
 """The jobs' results stated as plain DuckDB SQL, as documentation that the tests can run.
 
 Each `sql/<name>.sql` beside a job defines the relation `<name>`, over the stored tables and over other
-such relations. The SQL takes the most direct way to a result and shares no code with the jobs.
+such relations. `FROM step(source)` applies a definition that reads `input_rows` to `source`. The SQL
+takes the most direct way to a result and shares no code with the jobs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
 from pathlib import Path
 
+_USE = re.compile(r"\b(FROM|JOIN) (\w+)(?:\((\w+)\))?")
+
 
 def sql_specs(*more_folders: Path) -> dict[str, str]:
     """Every definition by name, as a complete statement with the definitions that it builds on."""
     folders = [Path(__file__).parent, *more_folders]
-    bodies = {path.stem: path.read_text("utf-8") for folder in folders for path in sorted(folder.rglob("*.sql"))}
-    return {name: _statement(name, bodies) for name in bodies}
+    bodies = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")}
+    return {name: _statement(name, bodies) for name in sorted(bodies) if "input_rows" not in bodies[name]}
+
 
+def _statement(result: str, bodies: dict[str, str]) -> str:
+    clauses: dict[str, str] = {}
 
-def _statement(name: str, bodies: Mapping[str, str]) -> str:
-    clauses = ",\n".join(f"{part} AS (\n{bodies[part]})" for part in dict.fromkeys(_parts(name, bodies)))
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    def define(name: str, source: str | None) -> str:
+        alias = f"{name}_of_{source}" if source else name
+        if alias not in clauses:
+            clauses[alias] = _USE.sub(resolve, bodies[name].replace("input_rows", source or ""))
+        return alias
 
+    def resolve(use: re.Match[str]) -> str:
+        keyword, name, source = use.groups()
+        return f"{keyword} {define(name, source)}" if name in bodies else use[0]
 
-def _parts(name: str, bodies: Mapping[str, str]) -> Iterator[str]:
-    for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", bodies[name]):
-        if used in bodies:
-            yield from _parts(used, bodies)
-    yield name
+    define(result, None)
+    return "WITH " + ",\n".join(f"{alias} AS (\n{body})" for alias, body in clauses.items()) + f"\nSELECT * FROM {result}"

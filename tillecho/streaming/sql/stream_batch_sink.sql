@@ -1,0 +1 @@
+SELECT * FROM stream_fact_sales
