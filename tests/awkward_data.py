@@ -143,10 +143,11 @@ def _files(rng, records, feed):
         writer.writerow([field.key for field in feed.fields])
         for record in records[start:stop]:
             cells = [record[field.key] for field in feed.fields]
-            writer.writerows(rng.choice([[cells]] * 12 + [[cells[:3]], [cells + ["surplus"]], [[], ["two"] + cells[1:]]]))
+            damaged = [[cells[:3]], [cells + ["surplus"]], [[], ["two"] + cells[1:]]]
+            writer.writerows(rng.choice([[cells]] * 12 + damaged))
         content = text.getvalue().encode(feed.encoding, "replace")
         contents.append(rng.choice([content, content.rstrip(b"\r\n")]))
     return [
-        {"file_id": i, "file_name": f"{feed.name}.csv", "landed_at": NOON - dt.timedelta(days=30 * i), "content": content}
-        for i, content in enumerate(contents)
+        {"file_id": i, "file_name": f"{feed.name}.csv", "landed_at": NOON - dt.timedelta(days=30 * i), "content": data}
+        for i, data in enumerate(contents)
     ]

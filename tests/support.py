@@ -78,7 +78,9 @@ def order_line(row_id, day, sales, **others):
 def message(offset, payload, sent_at=NOON):
     if isinstance(payload, dict):
         payload = json.dumps(payload)
-    return {"msg_offset": offset, "sent_at": sent_at, "payload": payload.encode() if isinstance(payload, str) else payload}
+    if isinstance(payload, str):
+        payload = payload.encode()
+    return {"msg_offset": offset, "sent_at": sent_at, "payload": payload}
 
 
 @cache

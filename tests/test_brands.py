@@ -8,8 +8,9 @@ from tests.awkward_data import EDITS, RULES
 from tests.support import assert_same_rows, frame, read_table, records, rule, specified, write_tables
 from tillecho.lookups.brand_catalogue import default_brand_rules
 from tillecho.operators.brands import BrandTagger
+from tillecho.operators.rule_edits import apply_edits
+from tillecho.plans.lookups import retag_after_rule_edits
 from tillecho.plans.records import tag_brand_builtin_catalogue
-from tillecho.plans.rules import apply_edits, retag_after_rule_edits
 from tillecho.sinks.lake import VersionedTable
 
 
@@ -22,7 +23,8 @@ def matching_priorities(text, rules):
             for candidate in rules
             for kind, (before, after) in edges.items()
             for term in filter(None, candidate[kind] or ())
-            if text is not None and re.search(before + r"\s*".join(map(re.escape, term.split("~"))) + after, text.lower())
+            if text is not None
+            and re.search(before + r"\s*".join(map(re.escape, term.split("~"))) + after, text.lower())
         }
     )
 
@@ -42,7 +44,8 @@ def test_overlapping_terms_match_as_if_each_were_tried(spark, alphabet, max_inli
     rows = frame(spark, "tweets", [{"text": text} for text in [*texts, None]]).select("text")
     expected = [(text, matching_priorities(text, rules)) for text in [*texts, None]]
     assert_same_rows(tagger.with_matches(rows).select("text", "matches.priority"), expected)
-    assert_same_rows(tagger(rows).select("text", "priority"), [(text, min(found, default=None)) for text, found in expected])
+    winners = [(text, min(found, default=None)) for text, found in expected]
+    assert_same_rows(tagger(rows).select("text", "priority"), winners)
 
 
 def test_builtin_catalogue_keeps_its_quirks(spark):

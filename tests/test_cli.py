@@ -7,12 +7,13 @@ import pytest
 
 from tests.support import assert_same_rows, specified, tuples
 from tillecho.cli import main
-from tillecho.sinks.lake import AppendTable
+from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sinks.warehouse import Warehouse
 from tillecho.sources.topics import FolderTopic
 
 SALES_CSV = (
-    "Row ID,Order ID,Order Date,Ship Mode,Customer Name,City,State,Category,Sub-Category,Sales,Quantity,Discount,Profit\r\n"
+    "Row ID,Order ID,Order Date,Ship Mode,Customer Name,City,State,"
+    "Category,Sub-Category,Sales,Quantity,Discount,Profit\r\n"
     '1,A-1,11/8/2016,"Post, €2",Maria Lopez,Springfield,Ohio,Furniture,Chairs,120.5,2,0.2,-4.25\r\n'
 )
 TWEETS_CSV = (
@@ -23,18 +24,19 @@ TWEETS_CSV = (
 
 
 @pytest.mark.parametrize("into", ["lake", "warehouse"])
-def test_publish_then_process(spark, tmp_path, into):
+def test_publish_process_and_report(spark, tmp_path, into):
     (tmp_path / "sales.csv").write_bytes(SALES_CSV.encode("windows-1252"))
     (tmp_path / "tweets.csv").write_bytes(TWEETS_CSV.encode())
     shared = [f"--sales-topic={tmp_path}/s", f"--tweets-topic={tmp_path}/t", f"--checkpoints={tmp_path}/progress"]
     if into == "lake":
-        target, table = [f"--target={tmp_path}", "--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
+        target, table = [f"--facts={tmp_path}", "--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
     else:
         warehouse = Warehouse.embedded(spark, str(tmp_path))
-        target, table = [f"--target={warehouse.url}"], warehouse.table
+        target, table = [f"--facts={warehouse.url}"], warehouse.table
 
+    files = [f"--sales-files={tmp_path}/sales.csv", f"--tweets-files={tmp_path}/tweets.csv"]
     for _ in range(2):
-        main(["publish", f"--sales-files={tmp_path}/sales.csv", f"--tweets-files={tmp_path}/tweets.csv", *shared], spark)
+        main(["publish", *files, *shared], spark)
         main(["process", *target, *shared], spark)
 
     (sent,) = FolderTopic(f"{tmp_path}/s").read(spark).collect()
@@ -44,17 +46,21 @@ def test_publish_then_process(spark, tmp_path, into):
     tweets = table("fact_tweets").read(spark).select("text", "brand", "sentiment_label", "parsed_date")
     assert tuples(tweets) == [("my iPad is\nawful 😡", "Apple", "Negative", dt.datetime(2017, 10, 31, 22, 10, 47))]
 
+    main(["dashboard", *target, f"--output={tmp_path}/reports"], spark)
+    months = VersionedTable(f"{tmp_path}/reports/months").read(spark).select("month", "revenue", "n_complaints")
+    assert tuples(months) == [(dt.date(2016, 11, 1), 120.5, 0), (dt.date(2017, 10, 1), 0.0, 1)]
+
 
 def test_run_writes_a_report(spark, awkward_dir, tmp_path):
     main(["run", "daily_revenue", f"--data={awkward_dir}", f"--output={tmp_path}/report"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), specified(awkward_dir, "daily_revenue"))
 
 
-def test_run_rejects_an_option_that_the_job_lacks(spark, awkward_dir):
+def test_run_rejects_an_option_that_the_plan_lacks(spark, awkward_dir):
     with pytest.raises(SystemExit, match="takes no every"):
         main(["run", "daily_revenue", f"--data={awkward_dir}", "--every=1 minute"], spark)
 
 
-def test_list_describes_every_job(capsys):
+def test_list_describes_every_plan(capsys):
     main(["list"])
     assert "daily_revenue: Revenue and number of sales lines per day." in capsys.readouterr().out

@@ -1,11 +1,15 @@
 """The files here are made up for the tests, and their damage is deliberate."""
 
+import gzip
+import random
+
 import pytest
 
 from tests.plain_csv import file_table, parse, stored_records
 from tests.support import NOON, assert_same_rows, frame, records, write_tables
 from tillecho.feeds import SALES, TWEETS
 from tillecho.plans.records import scan_sales_csv, scan_tweets_csv
+from tillecho.session import setting
 from tillecho.sinks.lake import AppendTable
 from tillecho.sinks.landing import land_files
 from tillecho.sources.csv_files import CsvFolder, LargeCsvFiles, open_csv_files
@@ -26,9 +30,6 @@ TWEET_FILES = {
     "crlf": f'{TWEET_HEADER}\r\n1,a,True,t,"one\ntwo",2\r\n\r\n2,a,True,t,"last"\r\n3,a,True,t,short\r\n',
     "byte order mark": f"\ufeff{TWEET_HEADER}\n1,a,True,t,x,2\n",
     "long text": f'{TWEET_HEADER}\n1,a,True,t,"' + 'a ""b"",\n' * 15_000 + '",2\n',
-}
-
-IRREGULAR_LINE_ENDINGS = {
     "crlf in a cell": f'{TWEET_HEADER}\r\n1,a,True,t,"one\r\ntwo\rthree",2\r\n',
     "mixed endings": f'{TWEET_HEADER}\n1,a,True,t,x,2\r\n\r\n2,a,True,t,"one\r\ntwo",3\n',
 }
@@ -58,12 +59,6 @@ def test_tweet_files(spark, tmp_path, kind, name):
     check(spark, tmp_path, kind, TWEETS, TWEET_FILES[name])
 
 
-@pytest.mark.parametrize("kind", ["table", "folder"])
-@pytest.mark.parametrize("name", IRREGULAR_LINE_ENDINGS)
-def test_files_read_whole_may_have_any_line_endings(spark, tmp_path, kind, name):
-    check(spark, tmp_path, kind, TWEETS, IRREGULAR_LINE_ENDINGS[name])
-
-
 def test_windows_characters_and_numbers(spark, tmp_path, kind):
     every_character = bytes(range(0x80, 0x100)).decode("windows-1252", "ignore")
     numbers = ["1.5", "-.5", "+2", "1e3", "1e999", "2.0", "3000000000", "NaN", "inf", "1d", "0x1F", " 1", "9 €", ""]
@@ -84,16 +79,34 @@ def test_unknown_columns_of_landed_files_are_kept_as_text(spark, tmp_path, kind)
     assert (row["row_id"], row["ship_mode"], row["sales"], row["profit"]) == (1, "€ 5", 2.5, None)
 
 
-def test_a_folder_rejects_a_file_that_is_too_large(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(TWEET_FILES["quotes"])
-    with pytest.raises(Exception, match="a.csv is too large"):
-        CsvFolder(str(tmp_path), TWEETS, max_file_bytes=10).read(spark).collect()
+@pytest.mark.parametrize("reader", [CsvFolder, LargeCsvFiles])
+def test_each_file_has_its_own_header(spark, tmp_path, reader):
+    (tmp_path / "later").mkdir()
+    (tmp_path / "a.csv").write_text("text,tweet_id\nfirst,1\n")
+    (tmp_path / "later" / "a.csv").write_text("\n\ntweet_id,text\n2,second\n")
+    rows = reader(str(tmp_path), TWEETS).read(spark)
+    assert_same_rows(rows.select("tweet_id", "text"), [(1, "first"), (2, "second")])
+
+
+@pytest.mark.parametrize("block_bytes", [17, 101, 1009])
+def test_a_large_file_reads_alike_wherever_it_is_split(spark, tmp_path, block_bytes):
+    rng = random.Random(block_bytes)
+
+    def cell():
+        text = "".join(rng.choices(['"', ",", "\n", "\r\n", "a", "é😀"], k=rng.choice([0, 1, 3, 8, 60])))
+        return rng.choice(['"' + text.replace('"', '""') + '"'] * 3 + ["plain", '24" wide', ""])
+
+    rows = [f"{n},{cell()},True,{cell()},{cell()},{n}" for n in range(40)]
+    text = "".join(row + rng.choice(["\n", "\r\n", "\n\n"]) for row in [TWEET_HEADER, *rows])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+        check(spark, tmp_path, "large", TWEETS, text)
 
 
-def test_large_files_must_share_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(",".join(reversed(TWEET_HEADER.split(","))) + "\n1,x,t,true,a,2\n")
-    with pytest.raises(Exception, match="header"):
-        LargeCsvFiles(str(tmp_path), TWEETS).read(spark).collect()
+def test_a_compressed_file_is_read(spark, tmp_path):
+    content = TWEET_FILES["quotes"].encode()
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    rows = LargeCsvFiles(str(tmp_path), TWEETS).read(spark).drop("file_name")
+    assert_same_rows(rows, [tuple(record.values()) for record in parse(content, TWEETS)])
 
 
 def test_a_table_rejects_a_header_that_is_too_wide(spark, tmp_path):

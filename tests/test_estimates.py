@@ -8,14 +8,10 @@ import numpy as np
 import pytest
 
 from tests.support import query_sql, records, specified, tuples
-from tillecho.plans.correlation import corr_bootstrap_interval
-from tillecho.plans.estimates import (
-    approx_complainers_by_brand,
-    approx_frequent_complaint_phrases,
-    approx_order_value_quantiles,
-    complainer_summaries,
-    complainers_by_period,
-)
+from tillecho.plans.brands import approx_complainers_by_brand, approx_frequent_complaint_phrases
+from tillecho.plans.revenue import corr_bootstrap_interval
+from tillecho.plans.sales import approx_order_value_quantiles
+from tillecho.reports.estimates import complainer_summaries, complainers_by_period
 
 
 def test_complainers_by_brand(spark, data_dir):
@@ -33,7 +29,10 @@ def test_complainers_by_brand(spark, data_dir):
 
 def test_full_sketches_stay_bounded_accurate_and_blind_to_repeats(spark):
     complaints = spark.range(400_000).selectExpr(
-        "'B' AS brand", "date_add(DATE'2024-01-01', int(id % 3)) AS day", "string(id % 250000) AS author_id"
+        "'B' AS brand",
+        "-0.5 AS sentiment_score",
+        "timestamp_seconds(id % 3 * 86400) AS parsed_date",
+        "string(id % 250000) AS author_id",
     )
     summaries = complainer_summaries(complaints)
     assert summaries.selectExpr("max(length(authors))").first()[0] < 140_000
@@ -54,7 +53,8 @@ def test_order_value_quantiles(spark, data_dir):
     assert {row[:2] for row in result} == {(state, len(orders)) for state, orders in values.items()}
     for state, n, *quantiles in result:
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
-            assert quantile in [v for place, v in enumerate(values[state], 1) if abs(place - share * n) <= 0.002 * n + 1]
+            near = [v for place, v in enumerate(values[state], 1) if abs(place - share * n) <= 0.002 * n + 1]
+            assert quantile in near
 
 
 def test_frequent_complaint_phrases(spark, data_dir):

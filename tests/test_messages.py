@@ -5,9 +5,9 @@ import json
 from tests.support import assert_same_rows, frame, message, read_table, records, tuples
 from tillecho.feeds import SALES, TWEETS
 from tillecho.operators.messages import decode
-from tillecho.plans.delivery import field_census
+from tillecho.plans.loading import replay_tweet_history
 from tillecho.plans.records import encode_messages
-from tillecho.streaming.publisher import replay_tweet_history
+from tillecho.reports.delivery import field_census
 
 
 def messages(spark, payloads):

@@ -5,6 +5,7 @@ The tweets and names written here are made up for the tests.
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -22,12 +23,12 @@ from tests.support import (
     tweet,
     write_tables,
 )
-from tillecho.models.account_routing import predict_responsible_account
-from tillecho.models.forecast import forecast_daily_revenue
-from tillecho.models.name_gender import guess_from_spelling, guess_gender_unlisted_names
-from tillecho.models.regression import revenue_complaint_regression
-from tillecho.models.sentiment_classifier import train_sentiment_classifier
-from tillecho.models.themes import NO_THEME, assign_themes, complaint_topics
+from tillecho.models.name_gender import guess_from_spelling
+from tillecho.models.themes import NO_THEME, assign_themes
+from tillecho.plans.brands import complaint_topics
+from tillecho.plans.conversations import predict_responsible_account
+from tillecho.plans.lookups import guess_gender_unlisted_names, train_sentiment_classifier
+from tillecho.plans.revenue import forecast_daily_revenue, revenue_complaint_regression
 from tillecho.sinks.lake import VersionedTable
 
 LABELS = {"Positive", "Neutral", "Negative"}
@@ -78,9 +79,8 @@ def test_routing_of_recent_tweets(spark, sample_dir, tmp_path):
     assert accuracy >= 0.75 and confidence == pytest.approx(accuracy, abs=0.1)
     assert reported_accuracy(spark, tmp_path, "routing_accuracy") == pytest.approx((len(judged), accuracy))
 
-    unanswered = [
-        row for row in read_table(sample_dir, "tweets") if row["inbound"] or row["in_response_to_tweet_id"] not in recent
-    ]
+    tweets = read_table(sample_dir, "tweets")
+    unanswered = [row for row in tweets if row["inbound"] or row["in_response_to_tweet_id"] not in recent]
     assert tuples(predict_responsible_account(spark, write_tables(tmp_path / "changed", tweets=unanswered))) == result
 
 
@@ -94,8 +94,9 @@ def test_routing_without_training_tweets(spark, tmp_path):
 
 def test_gender_guesses_agree_with_the_dictionary(spark, sample_dir):
     result = guess_gender_unlisted_names(spark, sample_dir)
-    names = specified(sample_dir, "infer_gender").group_by(["first_name", "gender_predicted"]).aggregate([([], "count_all")])
-    assert_same_rows(result.select("first_name", "dictionary_label", "n_lines"), [row for row in tuples(names) if row[0]])
+    lines = specified(sample_dir, "infer_gender").group_by(["first_name", "gender_predicted"])
+    names = [row for row in tuples(lines.aggregate([([], "count_all")])) if row[0]]
+    assert_same_rows(result.select("first_name", "dictionary_label", "n_lines"), names)
     listed = [row for row in records(result) if row["dictionary_label"] != "Unknown"]
     assert len(listed) >= 200
     assert np.mean([row["model_label"] == row["dictionary_label"] for row in listed]) >= 0.85
@@ -122,7 +123,8 @@ def test_regression_against_numpy(spark, data_dir):
     coefficients, (residual,), _, _ = np.linalg.lstsq(x, y)
     errors = np.sqrt(residual / (len(y) - 6) * np.diag(np.linalg.inv(x.T @ x)))
     terms = ["intercept", "lag0", "lag1", "lag2", "lag3", "weekend"]
-    assert_same_rows(revenue_complaint_regression(spark, data_dir), list(zip(terms, coefficients, errors, [len(y)] * 6)))
+    expected = list(zip(terms, coefficients, errors, [len(y)] * 6))
+    assert_same_rows(revenue_complaint_regression(spark, data_dir), expected)
 
 
 def test_regression_on_constant_complaints_has_no_unique_fit(spark, tmp_path):
@@ -136,11 +138,13 @@ def test_regression_on_constant_complaints_has_no_unique_fit(spark, tmp_path):
 
 
 def test_forecast_rows_actuals_and_baseline(spark, data_dir):
-    lines = [row for row in records(specified(data_dir, "dated_lines")) if row["day"] and row["sub_category"] is not None]
+    lines = records(specified(data_dir, "dated_lines"))
+    lines = [row for row in lines if row["day"] and row["sub_category"] is not None]
     start = max(row["day"] for row in lines) - dt.timedelta(days=27)
 
     def sold(group, steps):
-        return float(sum(row["sales"] or 0 for row in lines if row["sub_category"] == group and (row["day"] - start).days in steps))
+        chosen = [row for row in lines if row["sub_category"] == group and (row["day"] - start).days in steps]
+        return float(sum(row["sales"] or 0 for row in chosen))
 
     expected = [
         (group, start + dt.timedelta(days=step), sold(group, [step]), sold(group, range(-56, 0)) / 56)
@@ -160,7 +164,8 @@ def test_forecast_beats_the_baseline_without_seeing_the_horizon(spark, sample_di
     start = result.selectExpr("min(day)").first()[0]
 
     def changed_in_horizon(name, **changes):
-        return [{**row, **changes} if row["day"] and row["day"] >= start else row for row in records(specified(sample_dir, name))]
+        rows = records(specified(sample_dir, name))
+        return [{**row, **changes} if row["day"] and row["day"] >= start else row for row in rows]
 
     changed = write_tables(
         tmp_path,
@@ -173,7 +178,11 @@ def test_forecast_beats_the_baseline_without_seeing_the_horizon(spark, sample_di
 
 def test_themes_recover_planted_subjects(spark):
     rng = random.Random(2)
-    subjects = [["parcel", "courier", "doorstep", "van"], ["refund", "invoice", "fee", "card"], ["modem", "signal", "wifi", "cable"]]
+    subjects = [
+        ["parcel", "courier", "doorstep", "van"],
+        ["refund", "invoice", "fee", "card"],
+        ["modem", "signal", "wifi", "cable"],
+    ]
     texts = [f"@Shop{i % 2} awful {' and the '.join(rng.sample(subjects[i % 3], 3))}" for i in range(150)]
     complaints = frame(spark, "tweets", [tweet(i, text) for i, text in enumerate([*texts, "awful", None])])
     ignored = frame(spark, "sentiment_lexicon", LEXICON).select("word")
@@ -190,5 +199,5 @@ def test_every_complaint_is_counted_under_one_theme(spark, data_dir):
     facts = records(specified(data_dir, "tweet_history_facts"))
     brands = list({row["tweet_id"]: row["brand"] for row in facts if row["is_complaint"]}.values())
     result = complaint_topics(spark, data_dir)
-    assert_same_rows(result.groupBy("brand").sum("n_complaints"), [(brand, brands.count(brand)) for brand in set(brands)])
+    assert_same_rows(result.groupBy("brand").sum("n_complaints"), list(Counter(brands).items()))
     assert result.select("theme").distinct().count() > 5

@@ -28,7 +28,8 @@ def either_join(spark, request):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows share key 7, and a sixth have no key."""
-    return materialize(spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 > 1 THEN id END k"))
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 > 1 THEN id END AS k"
+    return materialize(spark.range(30_000).selectExpr("id", key))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -59,14 +60,15 @@ def test_chain_ends_against_walking_each_chain(spark, either_join):
             node = parents[node]
         return None, None, None
 
-    nodes = spark.createDataFrame([(node, parent, -node) for node, parent in parents.items()], "id long, up long, x long")
+    nodes = spark.createDataFrame([(node, up, -node) for node, up in parents.items()], "id long, up long, x long")
     ends = chain_ends(nodes, "id", "up", carry=["x"]).select("id", F.col("end.id").alias("end"), "end.x", "hops")
     assert_same_rows(ends, [(node, *walk(node)) for node in parents])
 
 
 def test_missing_runs_across_block_edges(spark):
     rng = random.Random(5)
-    edges = [sign * 2**bits + step for sign in (1, -1) for bits in (0, 16, 17, 32, 48, 62) for step in (-2, -1, 0, 1, 3)]
+    powers = [sign * 2**bits for sign in (1, -1) for bits in (0, 16, 17, 32, 48, 62)]
+    edges = [power + step for power in powers for step in (-2, -1, 0, 1, 3)]
     numbers = sorted({-(2**63), 2**63 - 1, *rng.sample(edges, 45), *rng.sample(range(65_000, 66_000), 700)})
     gaps = missing_runs(spark.createDataFrame([(number,) for number in numbers], "n long"), "n")
     assert_same_rows(gaps, [(low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1])
@@ -104,7 +106,12 @@ def test_frequent_values_when_the_sketch_overflows(spark):
 
 @pytest.mark.parametrize(
     "pairs, expected",
-    [([], None), ([(1, 2.0)], None), ([(1, 0.1 + 0.2), (2, 0.3), (5, 0.3)], None), ([(1, 0.3), (2, 0.2), (3, 0.1)], -1.0)],
+    [
+        ([], None),
+        ([(1, 2.0)], None),
+        ([(1, 0.1 + 0.2), (2, 0.3), (5, 0.3)], None),
+        ([(1, 0.3), (2, 0.2), (3, 0.1)], -1.0),
+    ],
     ids=["no rows", "one row", "constant", "straight line"],
 )
 def test_pearson_is_null_where_undefined(spark, pairs, expected):

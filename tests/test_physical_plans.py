@@ -5,10 +5,10 @@ import re
 import pytest
 
 from tillecho.feeds import SALES, TWEETS
-from tillecho.jobs import available_jobs
 from tillecho.operators.facts import sales_facts, tweet_facts
 from tillecho.operators.frames import extra_tasks
 from tillecho.operators.messages import decode
+from tillecho.plans import available_plans
 from tillecho.sources.tables import Tables
 
 
@@ -17,7 +17,7 @@ def plan(rows):
 
 
 def job_plan(spark, data_dir, name):
-    return plan(available_jobs()[name](spark, data_dir))
+    return plan(available_plans()[name](spark, data_dir))
 
 
 def test_loading_facts_needs_no_shuffle_no_python_and_one_parse(spark, sample_dir):

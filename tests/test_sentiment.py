@@ -1,8 +1,9 @@
 import pytest
 
 from tests.support import LEXICON, assert_same_rows, frame, records
-from tillecho.models.pretrained import MODEL_SETTING, ModelScorer, score_sentiment_pretrained, word_valence_model
+from tillecho.models.pretrained import MODEL_SETTING, ModelScorer, word_valence_model
 from tillecho.operators.sentiment import SentimentScorer
+from tillecho.plans.records import score_sentiment_pretrained
 from tillecho.session import setting
 from tillecho.sources.tables import Tables
 

@@ -125,7 +125,7 @@ def test_folder_topic_offsets_rise_from_load_to_load(spark, tmp_path):
 def test_kafka_addresses_options_and_offsets(spark):
     topic = topic_at("kafka://a.example:9092,b.example:9092/sales")
     assert topic == KafkaTopic("a.example:9092,b.example:9092", "sales")
-    assert topic.reader_options().items() >= {"subscribe": "sales", "startingOffsets": "earliest"}.items()
+    assert topic.reader_options(spark).items() >= {"subscribe": "sales", "startingOffsets": "earliest"}.items()
     assert topic.writer_options() == {"topic": "sales", "kafka.bootstrap.servers": topic.servers}
 
     schema = "offset long, partition int, timestamp timestamp, value binary"

@@ -27,22 +27,23 @@ from tests.support import (
     write_tables,
 )
 from tillecho.feeds import FEEDS, SALES, TWEETS
-from tillecho.jobs import available_jobs
 from tillecho.operators.messages import decode
+from tillecho.plans import available_plans
+from tillecho.plans.live import stream_complaint_alerts, stream_complaint_sessions, stream_unanswered_complaints
+from tillecho.plans.loading import archive_topics_to_lake, files_to_dashboard, publish_both_feeds, stream_batch_sink
+from tillecho.reports.delivery import file_deliveries
 from tillecho.sinks.lake import AppendTable, VersionedTable
+from tillecho.sinks.warehouse import SETTING_PREFIX, Warehouse
 from tillecho.sources.csv_files import CsvFolder
-from tillecho.sources.tables import Tables
+from tillecho.sources.tables import TOPIC_SETTING_PREFIX, Tables
 from tillecho.sources.topics import FolderTopic
-from tillecho.streaming.episodes import stream_complaint_sessions
-from tillecho.streaming.ingest import archive_topics_to_lake, file_deliveries, run_ingest
-from tillecho.streaming.processor import fact_sales_job, files_to_dashboard, run_processor
-from tillecho.streaming.publisher import publish_both_feeds, run_publisher
+from tillecho.streaming.ingest import run_ingest
+from tillecho.streaming.processor import fact_sales_job, run_processor
+from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.replay import IncompleteReplay, replay_and_switch, version_job
 from tillecho.streaming.runner import Route, run
-from tillecho.streaming.totals import stream_complaint_alerts
-from tillecho.streaming.unanswered import stream_unanswered_complaints
 
-TOPIC_JOBS = [
+TOPIC_PLANS = [
     "archive_topics_to_lake",
     "quarantine_bad_messages",
     "stream_batch_sink",
@@ -100,9 +101,9 @@ def after_each(spark, tmp_path, job, batches, *columns):
     return results
 
 
-@pytest.mark.parametrize("name", TOPIC_JOBS)
+@pytest.mark.parametrize("name", TOPIC_PLANS)
 def test_shuffled_parts_and_a_repeated_batch_give_the_same_result(spark, awkward_dir, tmp_path, name):
-    job, data_dir, work_dir = available_jobs()[name], tmp_path / "data", tmp_path / "work"
+    job, data_dir, work_dir = available_plans()[name], tmp_path / "data", tmp_path / "work"
     for part in arrivals(data_dir, ["order_messages", "tweet_messages"]):
         result = job(spark, str(data_dir), work_dir)
         if part == 1:
@@ -113,6 +114,17 @@ def test_shuffled_parts_and_a_repeated_batch_give_the_same_result(spark, awkward
     assert_same_rows(job(spark, str(data_dir), work_dir), expected)
 
 
+def test_settings_name_the_topic_and_the_warehouse(spark, awkward_dir, tmp_path):
+    session, warehouse, work_dir = spark.newSession(), Warehouse.embedded(spark, str(tmp_path)), tmp_path / "work"
+    session.conf.set(f"{SETTING_PREFIX}url", warehouse.url)
+    session.conf.set(f"{TOPIC_SETTING_PREFIX}sales", f"{tmp_path}/elsewhere/order_messages.parquet")
+    data_dir = write_tables(tmp_path / "data", first_names=awkward_tables()["first_names"])
+    for _ in arrivals(tmp_path / "elsewhere", ["order_messages"]):
+        stream_batch_sink(session, data_dir, work_dir, table="sold")
+        forget_last_commits(work_dir)
+    assert_same_rows(warehouse.table("sold").read(spark), specified(awkward_dir, "stream_batch_sink"))
+
+
 def test_a_late_complaint_joins_two_episodes(spark, tmp_path):
     batches = [
         [tweet(1, "bad", 0), tweet(2, "awful", 3600), tweet(3, "bad", 5401)],
@@ -219,7 +231,7 @@ def test_nothing_is_published_if_an_input_is_missing(spark, awkward_dir, tmp_pat
 def test_files_reach_the_dashboard(spark, data_dir, tmp_path):
     expected_dir = write_tables(
         tmp_path / "expected",
-        **{name: records(Tables(spark, data_dir).read(name)) for name in ("first_names", "sentiment_lexicon", "brand_rules")},
+        **{name: read_table(data_dir, name) for name in ("first_names", "sentiment_lexicon", "brand_rules")},
         order_messages=[message(*numbered) for numbered in enumerate(as_sent(data_dir, SALES))],
         tweet_messages=[message(*numbered) for numbered in enumerate(as_sent(data_dir, TWEETS))],
     )
@@ -230,7 +242,8 @@ def test_files_reach_the_dashboard(spark, data_dir, tmp_path):
         if row["parsed_date"]:
             figures = (1, row["sentiment_label"] == "Negative", row["brand"] != "Unknown")
             tweets.setdefault(row["parsed_date"].date(), []).append(figures)
-    expected = [(day, *map(sum, zip(*sales[day])), *map(sum, zip(*tweets[day]))) for day in sales.keys() & tweets.keys()]
+    days = sales.keys() & tweets.keys()
+    expected = [(day, *map(sum, zip(*sales[day])), *map(sum, zip(*tweets[day]))) for day in days]
     assert expected
     for _ in range(2):
         assert_same_rows(files_to_dashboard(spark, data_dir, tmp_path / "work"), expected)
@@ -239,7 +252,8 @@ def test_files_reach_the_dashboard(spark, data_dir, tmp_path):
 def test_each_landed_file_is_ingested_once_however_old_it_is(spark, tmp_path):
     landing, header = tmp_path / "landing", ",".join(field.key for field in TWEETS.fields)
     landing.mkdir()
-    route = Route(CsvFolder(str(landing), TWEETS, max_files_per_batch=1), AppendTable(f"{tmp_path}/raw"), f"{tmp_path}/c")
+    source = CsvFolder(str(landing), TWEETS, max_files_per_batch=1)
+    route = Route(source, AppendTable(f"{tmp_path}/raw"), f"{tmp_path}/c")
     (landing / "a.csv").write_text(f"{header}\n1,x\n5,x\nno id,x\n")
     (landing / "b.csv").write_text(header)
     run_ingest(spark, [route])
@@ -261,7 +275,8 @@ def test_the_archive_keeps_bytes_and_one_day_reads_alone(spark, awkward_dir, tmp
     archive_topics_to_lake(spark, awkward_dir, tmp_path)
     day = NOON.date() + dt.timedelta(days=1)
     sent = records(Tables(spark, awkward_dir).read("order_messages"))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/tables/archive_sales").drop("day"), [tuple(row.values()) for row in sent])
+    archive = spark.read.parquet(f"{tmp_path}/tables/archive_sales")
+    assert_same_rows(archive.drop("day"), [tuple(row.values()) for row in sent])
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/tables/archive_sales/day={day}"),
         [tuple(row.values()) for row in sent if row["sent_at"].date() == day],
@@ -293,5 +308,5 @@ def test_readers_switch_to_a_replayed_version_only_once_it_is_complete(spark, aw
 @pytest.mark.parametrize("name", ["backfill_fact_sales", "backfill_fact_tweets", "warehouse_append"])
 def test_a_second_backfill_leaves_the_same_tables(spark, awkward_dir, tmp_path, name):
     for _ in range(2):
-        result = available_jobs()[name](spark, awkward_dir, tmp_path)
+        result = available_plans()[name](spark, awkward_dir, tmp_path)
     assert_same_rows(result, specified(awkward_dir, name))

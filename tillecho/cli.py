@@ -1,26 +1,28 @@
-"""Command line: publish CSV files, process the topics, or run a job on stored tables."""
+"""Publish CSV files, load the topics into fact tables, report on those, or run a plan on stored tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillecho.feeds import FEEDS
-from tillecho.jobs import available_jobs
+from tillecho.feeds import FEEDS, Feed
 from tillecho.lookups.brand_catalogue import default_brand_rules
 from tillecho.lookups.starter import starter_lexicon, starter_names
 from tillecho.models.pretrained import ModelScorer, model_named
 from tillecho.operators.brands import BrandTagger
+from tillecho.operators.facts import FACT_SCHEMAS
 from tillecho.operators.sentiment import SentimentScorer
+from tillecho.plans import available_plans
+from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
-from tillecho.sinks.lake import AppendTable
-from tillecho.sinks.warehouse import Warehouse
+from tillecho.sinks.lake import AppendTable, VersionedTable
+from tillecho.sinks.warehouse import Warehouse, WarehouseTable
 from tillecho.sources.csv_files import open_csv_files
-from tillecho.sources.topics import topic_at
+from tillecho.sources.topics import Topic, topic_at
 from tillecho.streaming.processor import run_processor
 from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.runner import Route
@@ -31,8 +33,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillecho").setLevel(logging.INFO)
     if args.command == "list":
-        for name, job in sorted(available_jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        for name, plan in sorted(available_plans().items()):
+            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
     else:
         args.action(spark or build_session(args.master, dict(args.conf)), args)
 
@@ -41,7 +43,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     routes = [
         Route(
             open_csv_files(spark, getattr(args, f"{feed.name}_files"), feed),
-            topic_at(getattr(args, f"{feed.name}_topic")),
+            _topic(args, feed),
             f"{args.checkpoints}/publish_{feed.name}",
         )
         for feed in FEEDS
@@ -50,68 +52,93 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse.configured(spark, url=args.target) if args.target.startswith("jdbc:") else None
+    def lookup(path: str | None, default: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        return spark.read.parquet(path) if path else default(spark)
+
     sales, tweets = (
-        Route(
-            topic_at(address),
-            warehouse.table(name) if warehouse else AppendTable(f"{args.target}/{name}"),
-            f"{args.checkpoints}/{name}",
-        )
-        for name, address in (("fact_sales", args.sales_topic), ("fact_tweets", args.tweets_topic))
+        Route(_topic(args, feed), _fact_table(spark, args.facts, feed), f"{args.checkpoints}/fact_{feed.name}")
+        for feed in FEEDS
     )
-    names = spark.read.parquet(args.names) if args.names else starter_names(spark)
-    tagger = BrandTagger(spark.read.parquet(args.rules) if args.rules else default_brand_rules(spark))
     if args.model:
         scorer = ModelScorer(model_named(args.model))
     else:
-        scorer = SentimentScorer(spark.read.parquet(args.lexicon) if args.lexicon else starter_lexicon(spark))
-    run_processor(spark, sales, tweets, names, scorer, tagger, args.every)
+        scorer = SentimentScorer(lookup(args.lexicon, starter_lexicon))
+    tagger = BrandTagger(lookup(args.rules, default_brand_rules))
+    run_processor(spark, sales, tweets, lookup(args.names, starter_names), scorer, tagger, args.every)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, facts = (_fact_table(spark, args.facts, feed).read(spark) for feed in FEEDS)
+    for name, report in dashboard_tables(lines, facts).items():
+        if args.output:
+            VersionedTable(f"{args.output}/{name}").replace(report)
+        else:
+            print(name)
+            report.show(truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = available_jobs()[args.job]
+    plan = available_plans()[args.plan]
     options = {name: value for name in ("work_dir", "every") if (value := getattr(args, name))}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unknown))}")
-    result = job(spark, args.data, **options)
+    if unknown := options.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.plan} takes no {' or '.join(sorted(unknown))}")
+    result = plan(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _topic(args: argparse.Namespace, feed: Feed) -> Topic:
+    return topic_at(getattr(args, f"{feed.name}_topic"))
+
+
+def _fact_table(spark: SparkSession, location: str, feed: Feed) -> AppendTable | WarehouseTable:
+    name = f"fact_{feed.name}"
+    if location.startswith("jdbc:"):
+        return Warehouse.configured(spark, location).table(name)
+    return AppendTable(f"{location}/{name}", FACT_SCHEMAS[feed])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillecho", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_key_value, metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs that `run` knows")
 
     publish = commands.add_parser("publish", help="publish new CSV files to the topics")
-    process = commands.add_parser("process", help="load the topics into fact_sales and fact_tweets")
-    run = commands.add_parser("run", help="run a job or report on a folder of stored tables")
-    for command, action in ((publish, _publish), (process, _process), (run, _run)):
-        command.set_defaults(action=action)
-        command.add_argument("--every", metavar="INTERVAL", help="keep streaming, for example '10 seconds'")
-    for command in (publish, process):
-        command.add_argument("--checkpoints", required=True, help="shared folder for saved progress")
-        for feed in FEEDS:
-            command.add_argument(f"--{feed.name}-topic", required=True, help="kafka://host:port/topic or a folder")
-
+    publish.set_defaults(action=_publish)
     for feed in FEEDS:
         publish.add_argument(f"--{feed.name}-files", required=True, help=f"{feed.encoding} CSV file or folder")
 
-    process.add_argument("--target", required=True, help="JDBC URL of the warehouse, or a folder in the lake")
+    process = commands.add_parser("process", help="load the topics into fact_sales and fact_tweets")
+    process.set_defaults(action=_process)
     process.add_argument("--names", help="Parquet name dictionary")
     process.add_argument("--rules", help="Parquet brand rules")
     sentiment = process.add_mutually_exclusive_group()
     sentiment.add_argument("--lexicon", help="Parquet sentiment lexicon")
     sentiment.add_argument("--model", help="sentiment model: textblob, starter or package.module:loader")
 
-    run.add_argument("job", choices=available_jobs(), metavar="JOB")
+    dashboard = commands.add_parser("dashboard", help="compute the dashboard's reports from the fact tables")
+    dashboard.set_defaults(action=_dashboard)
+    dashboard.add_argument("--output", help="folder in which the reports are replaced; without it they are printed")
+
+    commands.add_parser("list", help="list the plans that `run` knows")
+    run = commands.add_parser("run", help="run a plan on a folder of stored tables")
+    run.set_defaults(action=_run)
+    run.add_argument("plan", choices=available_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, help="folder with the stored tables")
-    run.add_argument("--work-dir", help="folder in which the job keeps its tables and resumes")
+    run.add_argument("--work-dir", help="folder in which the plan keeps its tables and resumes")
     run.add_argument("--output", help="new folder for the result as Parquet; without it a preview is printed")
+
+    for command in (publish, process):
+        command.add_argument("--checkpoints", required=True, help="shared folder for saved progress")
+        for feed in FEEDS:
+            command.add_argument(f"--{feed.name}-topic", required=True, help="kafka://host:port/topic or a folder")
+    for command in (process, dashboard):
+        command.add_argument("--facts", required=True, help="JDBC URL of the warehouse, or a folder in the lake")
+    for command in (publish, process, run):
+        command.add_argument("--every", metavar="INTERVAL", help="keep streaming, for example '10 seconds'")
     return parser
 
 

@@ -12,6 +12,7 @@ CSV_DIALECT = {"escape": '"'}
 
 # A quote opens a quoted cell only at the start of a cell, and only there may a record span lines.
 _RECORD = r'(?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|"|\r(?!\n))++'
+_CLOSED_LINE = r'\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'
 
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -32,13 +33,22 @@ def spark_charset(encoding: str) -> str:
     return "iso-8859-1" if encoding == WINDOWS_1252 else encoding
 
 
-def csv_records(content: Column, encoding: str) -> Column:
-    """The records of a file as an array of texts, header first and without blank lines."""
+def file_text(content: Column, encoding: str) -> Column:
+    """Bytes of a file as text in its `spark_charset`. Bytes that aren't valid become U+FFFD."""
     if encoding == "utf-8":
-        text = F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    else:
-        text = F.decode(content, spark_charset(encoding))
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+        return F.make_valid_utf8(content.cast("string"))
+    return F.decode(content, spark_charset(encoding))
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a whole file as an array of texts, header first and without blank lines."""
+    return F.regexp_extract_all(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
+
+
+def ends_quoted(line: Column, starts_quoted: bool) -> Column:
+    """Whether a line ends inside a quoted cell, given whether it starts inside one."""
+    text = F.concat(F.lit('"'), line) if starts_quoted else line
+    return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(starts_quoted)
 
 
 def typed_cell(cell: Column, data_type: str, encoding: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -32,6 +32,7 @@ def time_slot(instant: Column, seconds: int) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
@@ -48,3 +49,8 @@ def iso_weekday(day: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.trunc(day, "week")
+
+
+def calendar_days(first: int, last: int, day: str = "day") -> WindowSpec:
+    """The rows dated `first` to `last` days after the current row. Missing days are not skipped over."""
+    return Window.orderBy(F.unix_date(day)).rangeBetween(first, last)

@@ -48,11 +48,9 @@ def as_text(value: Column, text: Column, key: str) -> Column:
 
 def as_typed(value: Column, data_type: str) -> Column:
     """A variant as a boolean, int, bigint or double; null if it was not written as one."""
-    written_as = F.schema_of_variant(value)
     if data_type == "double":
-        fits = ~written_as.isin("STRING", "BOOLEAN")
-    else:
-        fits = written_as == ("BOOLEAN" if data_type == "boolean" else "BIGINT")
+        return F.to_json(value).try_cast(data_type)
+    fits = F.schema_of_variant(value) == ("BOOLEAN" if data_type == "boolean" else "BIGINT")
     return F.when(fits, F.try_variant_get(value, "$", data_type))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillecho.functions.constants import let
 
 POSITIVE, NEUTRAL, NEGATIVE = "Positive", "Neutral", "Negative"
+LABELS = (POSITIVE, NEUTRAL, NEGATIVE)
 
 # A contribution of 1: hundredths of a weight times hundredths of an intensifier times halves.
 FULL_CONTRIBUTION = 100 * 100 * 2

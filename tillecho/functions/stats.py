@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Values closer than this, relative to their size, differ only by floating-point noise.
@@ -19,6 +19,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_double(numerator), _double(denominator))
 
 
+def share(column: str, *within: str) -> Column:
+    """A figure's part of its total over the rows that agree in `within`. Meant for aggregated rows."""
+    return ratio(column, F.sum(column).over(Window.partitionBy(*within)))
+
+
 def correlation(co_moment: Column, x_moment: Column, y_moment: Column) -> Column:
     """Pearson's r from central moments, kept inside [-1, 1]; null unless both sides vary."""
     r = F.try_divide(co_moment, F.sqrt(x_moment * y_moment))

@@ -8,19 +8,13 @@ vocabulary nor the number of accounts has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillecho.folders import materialize
-from tillecho.models.text import report_accuracy, signs
-from tillecho.operators.facts import answering_accounts, from_customers, timed
+from tillecho.models.text import signs
+from tillecho.operators.facts import answering_accounts, from_customers, timed, with_time
 from tillecho.operators.joins import lookup_join
 from tillecho.operators.ranking import first_per_group
-from tillecho.sinks.lake import VersionedTable
-from tillecho.sources.tables import Tables
-from tillecho.workspace import Workspace
-
-RECENT_DAYS = 56
 
 # Every word starts with so many wrong guesses against it, which keeps rare words from looking certain.
 _DOUBT = 2
@@ -44,20 +38,16 @@ def route(tweets: DataFrame, cues: DataFrame) -> DataFrame:
     return best.select("tweet_id", F.col("account").alias("predicted_account"), "confidence")
 
 
-def predict_responsible_account(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn from earlier answered tweets, route those of the last 56 days, and report the accuracy."""
-    history, workspace = Tables(spark, data_dir).read("tweets"), Workspace.open(spark, work_dir)
-    tweets = timed(from_customers(history)).select("tweet_id", "day", "text")
-    last_day = tweets.agg(F.max("day")).first()[0]
-    is_recent = F.datediff(F.lit(last_day), "day") < RECENT_DAYS
-    accounts = answering_accounts(history).groupBy("tweet_id").agg(F.min("account").alias("account"))
-
-    cues = VersionedTable(workspace.model("account_cues"))
-    cues.replace(learn_cues(tweets.where(~is_recent).dropDuplicates(["tweet_id"]).join(accounts, "tweet_id")))
-    routed = materialize(route(tweets.where(is_recent), cues.read(spark)))
-    accuracy = VersionedTable(workspace.table("routing_accuracy"))
-    report_accuracy(routed.join(accounts, "tweet_id"), "predicted_account", "account", accuracy)
-    return routed
+def responders(tweets: DataFrame) -> DataFrame:
+    """Per answered `tweet_id`, the `account` that answered it; the first by name if several did."""
+    return answering_accounts(tweets).groupBy("tweet_id").agg(F.min("account").alias("account"))
+
+
+def split_by_age(tweets: DataFrame, recent_days: int = 56) -> tuple[DataFrame, DataFrame]:
+    """The customers' timed tweets: the earlier ones, once each, to learn from, and the recent ones to route."""
+    rows = timed(with_time(from_customers(tweets))).select("tweet_id", "day", "text")
+    is_recent = F.datediff(F.lit(rows.agg(F.max("day")).first()[0]), "day") < recent_days
+    return rows.where(~is_recent).drop("day").distinct(), rows.where(is_recent)
 
 
 def _words(tweets: DataFrame, *kept: str) -> DataFrame:

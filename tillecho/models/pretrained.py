@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from tillecho.functions.sentiment import sentiment_label
 from tillecho.lookups.starter import WORDS
-from tillecho.operators.facts import from_customers
 from tillecho.operators.frames import with_columns_once
-from tillecho.sources.tables import Tables
 
 MODEL_SETTING = "spark.tillecho.sentiment.model"
 
@@ -99,10 +97,3 @@ def model_named(name: str) -> ModelLoader:
         polar = {weight: words.split() for (kind, weight), words in WORDS.items() if kind == "polar"}
         return word_valence_model({word: weight / 100 for weight, words in polar.items() for word in words})
     return textblob_model() if name == "textblob" else pkgutil.resolve_name(name)
-
-
-def score_sentiment_pretrained(spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None) -> DataFrame:
-    """Score and label every customer tweet with the given model, or else the configured one."""
-    scorer = ModelScorer(load_model or configured_model(spark))
-    scored = scorer(from_customers(Tables(spark, data_dir).tweets))
-    return scored.select("tweet_id", "sentiment_score", "sentiment_label", "model_failed")

@@ -11,31 +11,22 @@ from collections.abc import Mapping
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.functions.constants import constant_table
-from tillecho.functions.dates import iso_weekday
-from tillecho.plans.daily import complaints_by_day, revenue_by_day, scored_tweets
-from tillecho.sources.tables import Tables
-
-N_LAGS = 3
+from tillecho.functions.dates import calendar_days, iso_weekday
 
 # Money has four decimal places.
 _MONEY_UNITS = 10_000
 
+_FIT_SCHEMA = "term string, coefficient double, std_error double, n_rows bigint"
 
-def revenue_complaint_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regress daily revenue on the complaints of that and the three previous days, and on weekends."""
-    tables = Tables(spark, data_dir)
-    calendar = Window.orderBy(F.unix_date("day"))
-    lags = {f"lag{k}": F.max("n_complaints").over(calendar.rangeBetween(-k, -k)) for k in range(N_LAGS + 1)}
-    days = (
-        complaints_by_day(scored_tweets(tables))
-        .withColumns(lags)
-        .dropna(subset=list(lags))
-        .join(revenue_by_day(tables.order_lines), "day")
-    )
+
+def complaint_effects(revenue: DataFrame, complaints: DataFrame, n_lags: int = 3) -> DataFrame:
+    """Regress daily revenue on the complaints of that and the `n_lags` previous days, and on weekends."""
+    lags = {f"lag{k}": F.max("n_complaints").over(calendar_days(-k, -k)) for k in range(n_lags + 1)}
+    days = complaints.withColumns(lags).dropna(subset=list(lags)).join(revenue, "day")
     terms = {"intercept": F.lit(1), **{name: F.col(name) for name in lags}, "weekend": iso_weekday(F.col("day")) >= 6}
     return least_squares(days, terms, F.col("revenue")).withColumnRenamed("n_rows", "n_days")
 
@@ -63,7 +54,7 @@ def least_squares(rows: DataFrame, terms: Mapping[str, Column], money: Column) -
         for i, result in enumerate(results):
             result["coefficient"] = float(coefficients[i] / _MONEY_UNITS)
             result["std_error"] = math.sqrt(variance * inverse[i, i]) / _MONEY_UNITS
-    return constant_table(rows.sparkSession, results, "term string, coefficient double, std_error double, n_rows bigint")
+    return constant_table(rows.sparkSession, results, _FIT_SCHEMA)
 
 
 def _invert(gram: np.ndarray) -> np.ndarray | None:

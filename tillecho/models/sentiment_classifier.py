@@ -6,33 +6,20 @@ is a fixed number of passes, and the size of the model doesn't grow with the dat
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.functions.constants import let
-from tillecho.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, word_pairs
-from tillecho.models.text import report_accuracy, signs
-from tillecho.operators.facts import from_customers
-from tillecho.operators.frames import cached
-from tillecho.operators.joins import lookup_join
-from tillecho.sinks.lake import VersionedTable
-from tillecho.sources.tables import Tables
-from tillecho.workspace import Workspace
+from tillecho.functions.sentiment import NEUTRAL, word_pairs
+from tillecho.models.text import signs
 
 MAX_FEATURES = 1 << 17
 
 
-def judged_texts(tweets: DataFrame, labels: DataFrame) -> DataFrame:
-    """One example per valid verdict on one of the distinct tweets; repeated verdicts each count."""
-    return lookup_join(labels.where(F.col("verdict").isin(POSITIVE, NEUTRAL, NEGATIVE)), tweets, ["tweet_id"], "inner")
-
-
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
     """Learn `verdict` from `text`; None if there is no example."""
     if examples.isEmpty():
@@ -57,32 +44,6 @@ def classify(tweets: DataFrame, model: PipelineModel | None) -> DataFrame:
     )
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train and save a classifier, report its held-out accuracy, and label all customers' tweets with it."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    tweets = from_customers(tables.read("tweets")).select("tweet_id", "text").distinct()
-    with cached(judged_texts(tweets, tables.read("tweet_labels"))) as examples:
-        model = fit_classifier(examples.where(~F.col("held_out")))
-        if model is not None:
-            model = _publish(spark, model, VersionedTable(workspace.model("sentiment")))
-        tested = classify(examples.where("held_out"), model)
-        report_accuracy(tested, "predicted_label", "verdict", VersionedTable(workspace.table("sentiment_accuracy")))
-    return classify(tweets, model).drop("text")
-
-
-def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
-    """The model that was saved last under a path."""
-    versions = VersionedTable(path)
-    return PipelineModel.load(versions.folder(versions.current(spark)))
-
-
-def _publish(spark: SparkSession, model: PipelineModel, versions: VersionedTable) -> PipelineModel:
-    version = uuid.uuid4().hex
-    model.save(versions.folder(version))
-    versions.switch_to(spark, version)
-    return load_classifier(spark, versions.path)
-
-
 def _terms() -> Column:
     """A start mark tells how a text opens, and gives even an empty text one term."""
     marked = F.array_prepend(signs(F.col("text")), "^")

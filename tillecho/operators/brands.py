@@ -41,7 +41,7 @@ class BrandTagger:
     """
 
     def __init__(self, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES):
-        self._rules = rules
+        self.rules = rules
         head = sorted(rules.take(max_inline_rules + 1), key=lambda rule: rule.priority)
         self._inline = len(head) <= max_inline_rules
         if self._inline:
@@ -64,9 +64,14 @@ class BrandTagger:
         if self._inline:
             places = F.sort_array(F.array_distinct(self._places))
             return self._search(rows, matches=F.coalesce(F.transform(places, lambda i: self._tags[i]), none))
-        joined = join_by_digest(rows, _matches_by_join(distinct_texts(rows), self._rules))
+        joined = join_by_digest(rows, _matches_by_join(distinct_texts(rows), self.rules))
         return joined.withColumn("matches", F.coalesce("matches", none))
 
+    def with_brands(self, rows: DataFrame) -> DataFrame:
+        """Add `brands`: all brands that a text names, sorted. Fallback rules name no brand."""
+        named = F.filter("matches", lambda match: ~match["is_fallback"])["brand"]
+        return self.with_matches(rows).withColumn("brands", F.sort_array(F.array_distinct(named))).drop("matches")
+
     @staticmethod
     def _search(rows: DataFrame, **columns: Column) -> DataFrame:
         return with_columns_once(rows.withColumn("_lowered", F.lower("text")), **columns).drop("_lowered")

@@ -1,12 +1,12 @@
-"""Parsing CSV files that are held as values, one whole file per row."""
+"""Cutting CSV files into records, and typing their cells by each file's own header."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.functions.cells import CSV_DIALECT, csv_records, typed_cell
+from tillecho.functions.cells import CSV_DIALECT, csv_records, ends_quoted, file_text, typed_cell
 from tillecho.functions.constants import let
 from tillecho.operators.frames import deal_out, with_columns_once
 
@@ -15,26 +15,102 @@ _SPARE_COLUMNS = 8
 
 
 def parse_files(files: DataFrame, feed: Feed, origin: str, tasks: int | None = None) -> DataFrame:
-    """One typed row per record of each `content`, after the column `origin` of its file.
+    """One typed row per record of each whole file's `content`, after the column `origin` of that file.
 
-    Each file's own header says which cell is which. With `tasks`, the records are dealt out to so many
-    tasks before they are parsed, so that one large file doesn't keep the other cores waiting.
+    With `tasks`, the records are dealt out to so many tasks before they are parsed, so that one large
+    file doesn't keep the other cores waiting.
     """
-    width = len(feed.fields) + _SPARE_COLUMNS
     records = (
-        files.select(origin, csv_records(F.col("content"), feed.encoding).alias("lines"))
-        .withColumn("positions", _positions(F.get("lines", 0), feed, width))
-        .select(origin, "positions", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
+        files.select(origin, csv_records(file_text(F.col("content"), feed.encoding)).alias("records"))
+        .withColumn("positions", _positions(F.get("records", 0), feed))
+        .select(origin, "positions", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
     )
+    return _typed(deal_out(records, tasks), feed, origin)
+
+
+def parse_lines(lines: DataFrame, feed: Feed, origin: str) -> DataFrame:
+    """Like `parse_files`, for files that many tasks read at once: a row is a line of a `block` of a `file`.
+
+    A quoted cell may hold line breaks, so a block cannot tell on its own where its records start. Each
+    block is therefore followed both ways, as starting inside and outside of quotes. Chaining the outcomes
+    of a file's blocks shows which way is true for each, and so the lines that form a record are known
+    without any task having seen the whole file.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    text = file_text(F.col("content"), feed.encoding)
+    numbered = lines.select(origin, "file", "block", F.monotonically_increasing_id().alias("place"), text.alias("text"))
+    either_way = numbered.repartition("file", "block").withColumns(
+        {"opens": ends_quoted(F.col("text"), False), "stays": ends_quoted(F.col("text"), True)}
+    )
+    followed = _chained(either_way, in_block)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    counted = followed.withColumns({f"n_{way}": F.count_if(~F.col(way)).over(before) for way in ("opens", "stays")})
+
+    placed = counted.join(_block_starts(followed, feed), ["file", "block"]).where(
+        F.struct("block", "place") > F.col("header")
+    )
+    number = F.col("n_before") + F.when(F.col("starts_quoted"), F.col("n_stays")).otherwise(F.col("n_opens"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
+    records = (
+        placed.groupBy(origin, "file", "positions", number.alias("number"))
+        .agg(F.regexp_replace(F.array_join(parts["text"], "\n"), r"\r\z", "").alias("record"))
+        .where(F.col("record") != "")
+    )
+    return _typed(records, feed, origin)
+
+
+def _block_starts(followed: DataFrame, feed: Feed) -> DataFrame:
+    """Per block: whether it starts inside quotes, how many records end before it, and its file's header."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    has_text = ~F.col("text").isin("", "\r")
+    blocks = followed.groupBy("file", "block").agg(
+        *[F.max_by(way, "place").alias(way) for way in ("opens", "stays")],
+        *[F.count_if(~F.col(way)).alias(f"n_{way}") for way in ("opens", "stays")],
+        F.min(F.when(has_text, F.struct("block", "place", "text"))).alias("first_line"),
+    )
+    n_records = F.when(F.col("starts_quoted"), F.col("n_stays")).otherwise(F.col("n_opens"))
+    return (
+        _chained(blocks, in_file)
+        .withColumn("starts_quoted", F.lag("opens", default=False).over(in_file))
+        .withColumn("header", F.min("first_line").over(in_file))
+        .select(
+            "file",
+            "block",
+            "starts_quoted",
+            (F.sum(n_records).over(in_file) - n_records).alias("n_before"),
+            _positions(F.rtrim("header.text", F.lit("\r")), feed).alias("positions"),
+            F.col("header").dropFields("text").alias("header"),
+        )
+    )
+
+
+def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make `opens` and `stays` describe everything up to a part of a text, instead of that part alone.
+
+    They tell whether a text ends inside quotes if it starts outside, or inside, of them. A part for which
+    they agree settles the matter; from there on, only the parts that swap inside and outside count.
+    """
+    opens, stays, swapped = F.col("opens"), F.col("stays"), F.col("swapped")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        parts.withColumn("swapped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
+        .withColumn("settled", F.last(F.when(opens == stays, opens != swapped), ignorenulls=True).over(so_far))
+        .withColumn("opens", F.coalesce("settled", F.lit(False)) != swapped)
+        .withColumn("stays", F.coalesce("settled", F.lit(True)) != swapped)
+        .drop("swapped", "settled")
+    )
+
+
+def _typed(records: DataFrame, feed: Feed, origin: str) -> DataFrame:
     cells = [F.get("cells", F.get("positions", i)) for i in range(len(feed.fields))]
-    return with_columns_once(deal_out(records, tasks), cells=_cells(F.col("record"), width)).select(
+    return with_columns_once(records, cells=_cells(F.col("record"), _width(feed))).select(
         origin, *[typed_cell(cell, f.type, feed.encoding).alias(f.name) for cell, f in zip(cells, feed.fields)]
     )
 
 
-def _positions(header: Column, feed: Feed, width: int) -> Column:
+def _positions(header: Column, feed: Feed) -> Column:
     """For each field of the feed, the index of its cell; -1 if the header lacks it."""
-    keys = F.lit([field.key for field in feed.fields])
+    keys, width = F.lit([field.key for field in feed.fields]), _width(feed)
     too_wide = F.raise_error(f"a CSV header has more than {width} columns; declare them with Feed.with_columns")
 
     def find(names: Column) -> Column:
@@ -44,6 +120,10 @@ def _positions(header: Column, feed: Feed, width: int) -> Column:
     return let(_cells(header, width + 1), find)
 
 
+def _width(feed: Feed) -> int:
+    return len(feed.fields) + _SPARE_COLUMNS
+
+
 def _cells(record: Column, width: int) -> Column:
     names = [f"c{i}" for i in range(width)]
     parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_DIALECT)

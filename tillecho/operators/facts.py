@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillecho.feeds import SALES
+from tillecho.feeds import SALES, TWEETS
 from tillecho.functions.dates import order_day, tweet_time, utc_day
 from tillecho.operators.frames import with_columns_once
 from tillecho.operators.gender import with_gender
@@ -15,15 +15,17 @@ from tillecho.operators.gender import with_gender
 # A step that adds columns to rows with a `text`, such as a SentimentScorer or a BrandTagger.
 Enricher = Callable[[DataFrame], DataFrame]
 
-FACT_SALES_SCHEMA = (
-    "order_id string, order_date string, customer_name string, category string, sub_category string, "
-    "sales double, quantity int, discount double, profit double, state string, gender_predicted string, "
-    "parsed_date date"
-)
-FACT_TWEETS_SCHEMA = (
-    "tweet_id string, inbound boolean, created_at string, text string, sentiment_score double, "
-    "brand_info array<string>, brand string, category string, sentiment_label string, parsed_date timestamp"
-)
+FACT_SCHEMAS = {
+    SALES: (
+        "order_id string, order_date string, customer_name string, category string, sub_category string, "
+        "sales double, quantity int, discount double, profit double, state string, gender_predicted string, "
+        "parsed_date date"
+    ),
+    TWEETS: (
+        "tweet_id string, inbound boolean, created_at string, text string, sentiment_score double, "
+        "brand_info array<string>, brand string, category string, sentiment_label string, parsed_date timestamp"
+    ),
+}
 
 
 def from_customers(tweets: DataFrame) -> DataFrame:
@@ -42,9 +44,14 @@ def answering_accounts(tweets: DataFrame) -> DataFrame:
     return replies.select(F.col("in_response_to_tweet_id").alias("tweet_id"), F.col("author_id").alias("account"))
 
 
+def with_time(tweets: DataFrame) -> DataFrame:
+    """Add `parsed_date`, the instant that `created_at` spells; null if it spells none."""
+    return tweets.withColumn("parsed_date", tweet_time(F.col("created_at")))
+
+
 def timed(tweets: DataFrame) -> DataFrame:
-    """The tweets with a valid time, given as the instant `parsed_date` and its UTC `day`."""
-    parsed = with_columns_once(tweets, parsed_date=tweet_time(F.col("created_at")))
+    """The tweets that have a `parsed_date`, with its UTC `day`."""
+    parsed = with_columns_once(tweets, parsed_date=F.col("parsed_date"))
     return parsed.where(F.col("parsed_date").isNotNull()).withColumn("day", utc_day(F.col("parsed_date")))
 
 
@@ -53,6 +60,12 @@ def dated(lines: DataFrame) -> DataFrame:
     return with_columns_once(lines, day=order_day(F.col("order_date"))).where(F.col("day").isNotNull())
 
 
+def enrich_where(rows: DataFrame, condition: Column, enricher: Enricher) -> DataFrame:
+    """Spend an enricher's work only on the rows that meet a condition. The rest count as having no text."""
+    masked = rows.withColumns({"_whole_text": F.col("text"), "text": F.when(condition, F.col("text"))})
+    return enricher(masked).withColumn("text", F.col("_whole_text")).drop("_whole_text")
+
+
 def sales_facts(lines: DataFrame, names: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One `fact_sales` row per sales line, after the columns in `keep`. Nothing is filtered."""
     return with_gender(lines, names).select(
@@ -65,7 +78,7 @@ def sales_facts(lines: DataFrame, names: DataFrame, keep: Sequence[str] = ()) ->
 
 def tweet_facts(tweets: DataFrame, scorer: Enricher, tagger: Enricher, keep: Sequence[str] = ()) -> DataFrame:
     """One `fact_tweets` row per customer tweet, after the columns in `keep`."""
-    return tagger(scorer(from_customers(tweets))).select(
+    return with_time(tagger(scorer(from_customers(tweets)))).select(
         *keep,
         F.col("tweet_id").cast("string"),
         "inbound",
@@ -76,7 +89,7 @@ def tweet_facts(tweets: DataFrame, scorer: Enricher, tagger: Enricher, keep: Seq
         "brand",
         "category",
         "sentiment_label",
-        tweet_time(F.col("created_at")).alias("parsed_date"),
+        "parsed_date",
     )
 
 

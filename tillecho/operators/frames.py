@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillecho.session import parallelism
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_WELL_SPLIT_BYTES_PER_CORE = 6 * 1024 * 1024
+_WELL_SPLIT_BYTES = 6 * 1024 * 1024
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -43,15 +43,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def extra_tasks(spark: SparkSession, input_bytes: int) -> int | None:
+def extra_tasks(spark: SparkSession, input_bytes: int, enough_per_core: int = _WELL_SPLIT_BYTES) -> int | None:
     """How many tasks a small input should be dealt out to; None if it needs no such shuffle.
 
     A few megabytes of Parquet are read by one or two tasks, yet hold enough text to keep every core
-    busy. Larger inputs split well as they are.
+    busy. Inputs with `enough_per_core` bytes split well as they are.
     """
     cores = parallelism(spark)
     tasks = min(cores, input_bytes // _MIN_BYTES_PER_TASK)
-    return tasks if tasks > 1 and input_bytes < cores * _WELL_SPLIT_BYTES_PER_CORE else None
+    return tasks if tasks > 1 and input_bytes < cores * enough_per_core else None
 
 
 def deal_out(rows: DataFrame, tasks: int | None) -> DataFrame:

@@ -21,7 +21,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_distinct_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """Like `top_per_group`, counting copies of a row once. Only copies may tie in `order`.
+
+    Each task keeps its own first `k` different rows, so only those are shuffled to drop the copies.
+    """
+    in_task = F.dense_rank().over(Window.partitionBy(*keys, "_task").orderBy(*order))
+    finalists = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task).where(F.col("_rank") <= k)
+    return top_per_group(finalists.select(*rows.columns).distinct(), keys, order, k)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
     return top_per_group(rows, keys, order, 1).drop("place")
 
 

@@ -11,6 +11,8 @@ from tillecho.operators.joins import lookup_join
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
     """Each non-null `text` once, with its `digest`."""
+    if rows.isStreaming:
+        raise ValueError("this lookup table is too large to apply to a stream; apply it per batch, or raise its limit")
     texts = rows.where(F.col("text").isNotNull()).select("text").distinct()
     return materialize(texts.withColumn("digest", _digest()))
 

@@ -1 +1,26 @@
-"""Batch jobs and reports over the stored tables. Each entry point takes a session and a data folder."""
+"""Ready-made plans: each takes a session and a folder of stored tables, and returns a DataFrame.
+
+A plan only wires sources, jobs, reports and sinks together. One that writes tables takes a `work_dir`, in
+which it keeps them and resumes. One that streams drains its input and returns, unless it is given an
+interval such as `every="10 seconds"`; it then runs until it fails or is stopped.
+"""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def available_plans() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [importlib.import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,106 +1,51 @@
-"""Conversations between customers and support, as far as reply links show them.
-
-A repeated tweet counts once. Texts are reduced to labels where they are read and are never shuffled.
-"""
+"""How support answers customers, and how their conversations end."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillecho.folders import materialize
-from tillecho.functions.sentiment import is_complaint
-from tillecho.operators.chains import chain_ends
-from tillecho.operators.facts import support_replies, timed
-from tillecho.operators.joins import lookup_join
-from tillecho.operators.ranking import exact_percentiles, value_counts
-from tillecho.plans.brands import tagged_complaints
+from tillecho.models import account_routing
+from tillecho.models.text import report_accuracy
+from tillecho.reports import conversations
+from tillecho.sinks.lake import VersionedTable
 from tillecho.sources.tables import Tables
-
-_PARENT = "in_response_to_tweet_id"
+from tillecho.workspace import Workspace
 
 
 def conversation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tweet's conversation: its first tweet, the steps to it and its size; null on a reply loop."""
-    links = Tables(spark, data_dir).read("tweets").select("tweet_id", _PARENT).distinct()
-    placed = chain_ends(links, "tweet_id", _PARENT).select(
-        "tweet_id", F.col("end.tweet_id").alias("root_id"), F.col("hops").cast("int").alias("depth")
-    )
-    sizes = materialize(placed.groupBy("root_id").agg(F.count("*").alias("n_tweets")))
-    return lookup_join(placed, sizes, ["root_id"]).select("tweet_id", "root_id", "depth", "n_tweets")
+    """Each tweet's conversation, found by following replies to their start, so that a case counts once."""
+    return conversations.roots(Tables(spark, data_dir).read("tweets"))
 
 
 def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, the mood in which customers end the conversations that they opened with a complaint.
-
-    The outcome is the label of the opener's deepest later tweet, or Silent if they wrote no more.
-    """
+    """Per brand, the mood in which customers end the conversations that they opened with a complaint."""
     tables = Tables(spark, data_dir)
-    customer = F.when(F.col("inbound"), F.col("author_id"))
-    scored = tables.scorer(tables.tweets.withColumn("text", F.when(customer.isNotNull(), F.col("text"))))
-    tagged = tables.tagger(scored.withColumn("text", F.when(is_complaint(), F.col("text"))))
-    nodes = tagged.select(
-        "tweet_id",
-        _PARENT,
-        customer.alias("customer"),
-        "sentiment_label",
-        F.when(is_complaint(), F.col("brand")).alias("complaint_brand"),
-    ).distinct()
-
-    follows_up = (F.col("hops") > 0) & (F.col("customer") == F.col("end.customer"))
-    closing = F.max(F.when(follows_up, F.struct("hops", "tweet_id", "sentiment_label")))
-    return (
-        chain_ends(nodes, "tweet_id", _PARENT, carry=["customer", "complaint_brand"])
-        .where(F.col("end.complaint_brand").isNotNull())
-        .groupBy(F.col("end.tweet_id").alias("root_id"), F.col("end.complaint_brand").alias("brand"))
-        .agg(F.count("*").alias("n_tweets"), F.coalesce(closing["sentiment_label"], F.lit("Silent")).alias("outcome"))
-        .groupBy("brand", "outcome")
-        .agg(F.count("*").alias("n_cases"), F.avg("n_tweets").alias("mean_tweets"))
-    )
+    return conversations.outcomes(tables.tweets, tables.scorer, tables.tagger)
 
 
 def inherit_brand_in_conversation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For customer tweets that name no brand, the brand of the nearest tweet up the chain that does."""
+    """The brand of follow-up tweets that name none, recovered from earlier tweets in their reply chain."""
     tables = Tables(spark, data_dir)
-    specific = F.col("is_fallback").eqNullSafe(False)
-    # A chain is cut above each tweet that names a brand, which makes that tweet an end.
-    nodes = (
-        tables.tagger(tables.tweets)
-        .withColumns({"specific": specific, _PARENT: F.when(~specific, F.col(_PARENT))})
-        .select("tweet_id", _PARENT, "inbound", "specific", "brand", "category")
-        .distinct()
-    )
-    found = F.col("end.specific")
-    return (
-        chain_ends(nodes, "tweet_id", _PARENT, carry=["specific", "brand", "category"])
-        .where(F.col("inbound") & ~F.col("specific"))
-        .select(
-            "tweet_id",
-            *[F.when(found, F.col("end")[name]).otherwise(F.col(name)).alias(name) for name in ("brand", "category")],
-            F.when(found, F.col("end.tweet_id")).alias("source_tweet_id"),
-            F.when(found, F.col("hops").cast("int")).alias("hops"),
-        )
-    )
+    return conversations.inherited_brands(tables.tweets, tables.tagger)
 
 
 def complaint_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, how many complaints support answers, with the exact median and 90th percentile wait."""
+    """Per brand, how many complaints get an answer from support, and how fast."""
     tables = Tables(spark, data_dir)
-    second = F.unix_seconds("parsed_date")
-    complaints = materialize(tagged_complaints(tables).select("tweet_id", "brand", second.alias("asked")).distinct())
-    replies = timed(support_replies(tables.read("tweets")))
-    answers = replies.select(F.col(_PARENT).alias("tweet_id"), second.alias("answered"))
-    waits = (
-        lookup_join(answers, complaints, ["tweet_id"], "inner")
-        .where(F.col("answered") >= F.col("asked"))
-        .groupBy("tweet_id", "brand")
-        .agg(F.min(F.col("answered") - F.col("asked")).alias("wait"))
-    )
-    counts = value_counts(waits, "brand", "wait")
-    return (
-        complaints.groupBy("brand")
-        .agg(F.count("*").alias("n_complaints"))
-        .join(counts.groupBy("brand").agg(F.sum("n").alias("n_answered")), "brand", "left")
-        .join(exact_percentiles(counts, "brand", "wait", {"median_wait_s": 50, "p90_wait_s": 90}), "brand", "left")
-        .fillna({"n_answered": 0})
-    )
+    return conversations.response_times(tables.tweet_facts, tables.read("tweets"))
+
+
+def predict_responsible_account(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Learn from past answers which account a tweet is meant for, and route the tweets of the last 56 days.
+
+    The accuracy on those that were answered is logged and stored in `routing_accuracy`.
+    """
+    tweets, workspace = Tables(spark, data_dir).read("tweets"), Workspace.open(spark, work_dir)
+    earlier, recent = account_routing.split_by_age(tweets)
+    accounts, cues = account_routing.responders(tweets), VersionedTable(workspace.model("account_cues"))
+    cues.replace(account_routing.learn_cues(earlier.join(accounts, "tweet_id")))
+    routed = materialize(account_routing.route(recent, cues.read(spark)))
+    accuracy = VersionedTable(workspace.table("routing_accuracy"))
+    report_accuracy(routed.join(accounts, "tweet_id"), "predicted_account", "account", accuracy)
+    return routed

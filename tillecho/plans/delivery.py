@@ -1,84 +1,37 @@
-"""Audits of the topics: what the senders really write, what they lose or repeat, and how late it is."""
+"""Whether the feeds arrive whole, once, on time and in the shape that the loads expect."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillecho.feeds import FEEDS, SALES, TWEETS, Feed
-from tillecho.folders import materialize
-from tillecho.functions.dates import DAY, HOUR, tweet_time, utc_day
-from tillecho.functions.payloads import json_text, value_kinds
-from tillecho.functions.stats import total
-from tillecho.operators.frames import union_all, with_columns_once
-from tillecho.operators.gaps import missing_runs
-from tillecho.operators.messages import decode
-from tillecho.operators.ranking import exact_percentiles, value_counts
+from tillecho.feeds import FEEDS, SALES, TWEETS
+from tillecho.operators.facts import dated, timed, with_time
+from tillecho.operators.frames import union_all
+from tillecho.reports import delivery
 from tillecho.sources.tables import Tables
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that occur on each topic, and whether the fact tables read them."""
+    """The keys and value types on each topic, to reveal fields that the fact tables drop or null."""
     tables = Tables(spark, data_dir)
-    return union_all(field_census(tables.topic(feed).read(spark), feed) for feed in FEEDS)
-
-
-def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Count messages by their shape first; only the distinct shapes are taken apart into fields."""
-    texts = messages.withColumn("json", json_text(F.col("payload")))
-    shapes = (
-        with_columns_once(texts, kinds=value_kinds(F.col("json")))
-        .where(F.col("kinds").isNotNull())
-        .groupBy(F.json_object_keys("json").alias("keys"), "kinds")
-        .agg(F.count("*").alias("n_messages"), F.min("msg_offset").alias("first_offset"))
-    )
-    later_keys = F.slice("keys", F.col("position") + 2, F.size("keys"))
-    return (
-        shapes.select("*", F.posexplode_outer("keys").alias("position", "field"))
-        .where(~F.array_contains(later_keys, F.col("field")))
-        .groupBy(
-            F.lit(feed.name).alias("feed"),
-            "field",
-            F.get("kinds", "position").alias("value_kind"),
-            F.col("field").isin([field.key for field in feed.pick()]).alias("declared"),
-        )
-        .agg(F.sum("n_messages").alias("n_messages"), F.min("first_offset").alias("first_offset"))
-    )
+    return union_all(delivery.field_census(tables.topic(feed).read(spark), feed) for feed in FEEDS)
 
 
 def sales_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of sales row numbers that never reached the topic, and numbers that reached it repeatedly."""
-    messages = decode(Tables(spark, data_dir).topic(SALES).read(spark), SALES, ["row_id"])
-    counts = materialize(messages.where(F.col("row_id").isNotNull()).groupBy("row_id").count())
-    lost = missing_runs(counts, "row_id").select(
-        F.lit("lost"), "first", "last", F.try_add(F.try_subtract("last", "first"), F.lit(1))
-    )
-    repeated = counts.where(F.col("count") > 1).select(F.lit("repeated"), "row_id", "row_id", F.col("count") - 1)
-    return lost.union(repeated).toDF("finding", "first_row", "last_row", "n_rows")
+    """Sales rows that the sender lost or repeated around its restarts, told by their running numbers."""
+    return delivery.lost_and_repeated_sales(Tables(spark, data_dir).topic(SALES).read(spark))
 
 
 def tweet_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of sending, how long tweets took to reach the topic, with the exact 95th percentile."""
-    messages = decode(Tables(spark, data_dir).topic(TWEETS).read(spark), TWEETS, ["created_at"])
-    delays = messages.select(
-        utc_day(F.col("sent_at")).alias("day"),
-        (F.unix_seconds("sent_at") - F.unix_seconds(tweet_time(F.col("created_at")))).alias("delay"),
-    )
-    counts, delay = value_counts(delays, "day", "delay"), F.col("delay")
+    """How late tweets reach the topic, and so how long the dashboard's daily figures keep changing."""
+    return delivery.tweet_delays(Tables(spark, data_dir).topic(TWEETS).read(spark))
 
-    def n_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("n")))
 
-    tallies = {
-        "n_messages": F.sum("n"),
-        "n_timed": n_where(delay.isNotNull()),
-        "n_early": n_where(delay < 0),
-        "n_over_hour": n_where(delay > HOUR),
-        "n_over_day": n_where(delay > DAY),
-    }
-    return (
-        counts.groupBy("day")
-        .agg(*[tally.alias(name) for name, tally in tallies.items()], F.max(delay).alias("max_delay_s"))
-        .join(exact_percentiles(counts, "day", "delay", {"p95_delay_s": 95}), "day", "left")
-        .select("day", *tallies, "p95_delay_s", "max_delay_s")
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each feed's history misses, and that the daily comparison therefore leaves out."""
+    tables = Tables(spark, data_dir)
+    histories = {SALES: dated(tables.order_lines), TWEETS: timed(with_time(tables.read("tweets")))}
+    return union_all(
+        delivery.outages(rows).select(F.lit(feed.name).alias("feed"), "*") for feed, rows in histories.items()
     )

@@ -1,120 +1,36 @@
-"""Sales reports. Labels are compared exactly, null is a label, and repeated rows count each time."""
+"""What was sold, where, to whom and at what margin."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillecho.functions.dates import order_day
-from tillecho.functions.names import first_name, plain_spelling
-from tillecho.functions.stats import ratio, total
-from tillecho.operators.frames import decimals_as_doubles, with_columns_once
-from tillecho.operators.gender import with_gender
-from tillecho.operators.ranking import top_per_group
+from tillecho.operators.frames import decimals_as_doubles
+from tillecho.reports import estimates, sales
 from tillecho.sources.tables import Tables
 
-TOP_CUSTOMERS = 10
-
 
 def sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue and profit by guessed gender within each product category."""
     tables = Tables(spark, data_dir)
-    customers = tables.order_lines.groupBy("category", "customer_name").agg(
-        F.count("*").alias("n_lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
-    )
-    return decimals_as_doubles(
-        with_gender(customers, tables.first_names)
-        .groupBy("category", "gender_predicted")
-        .agg(F.sum("n_lines").alias("n_lines"), F.count("customer_name").alias("n_customers"), *_money())
-        .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("category"))))
-    )
+    return decimals_as_doubles(sales.by_gender(tables.order_lines, tables.first_names))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for drilling down: everything at depth 0, then by state, category and sub-category."""
-    levels = ["state", "category", "sub_category"]
-    lines = Tables(spark, data_dir).order_lines.withColumn("is_line", F.lit(True))
-    # A rollup of no rows is empty; this placeholder counts for nothing but keeps the grand total.
-    placeholder = spark.range(1, numPartitions=1).select(F.lit(False).alias("is_line"))
-    totals = (
-        lines.unionByName(placeholder, allowMissingColumns=True)
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_if("is_line").alias("n_lines"),
-            F.count_distinct("order_id").alias("n_orders"),
-            total("quantity").alias("units"),
-            *_money(),
-        )
-        .where((F.col("n_lines") > 0) | (F.col("depth") == 0))
-    )
-    figures = ["n_lines", "n_orders", "units", "revenue", "profit", ratio("profit", "revenue").alias("margin")]
-    return decimals_as_doubles(totals.select("depth", *levels, *figures))
+    return decimals_as_doubles(sales.drill_down(Tables(spark, data_dir).order_lines))
 
 
 def discount_profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product group's margin by level of discount, to show where it starts to lose money."""
-    return decimals_as_doubles(
-        Tables(spark, data_dir)
-        .order_lines.groupBy("sub_category", discount_band(F.col("discount")).alias("band"))
-        .agg(F.count("*").alias("n_lines"), F.count_if(F.col("profit") < 0).alias("n_loss_lines"), *_money())
-        .withColumn("margin", ratio("profit", "revenue"))
-    )
-
-
-def discount_band(discount: Column) -> Column:
-    share = discount.cast("double")
-    return (
-        F.when(share.isNull() | ~share.between(0, 1), "unknown")
-        .when(share == 0, "none")
-        .when(share <= 0.2, "low")
-        .when(share <= 0.5, "medium")
-        .otherwise("high")
-    )
+    return decimals_as_doubles(sales.margin_by_discount(Tables(spark, data_dir).order_lines))
 
 
 def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each state."""
     tables = Tables(spark, data_dir)
-    customers = (
-        tables.order_lines.where(F.col("state").isNotNull() & F.col("customer_name").isNotNull())
-        .groupBy("state", "customer_name")
-        .agg(
-            total("sales").alias("revenue"),
-            F.count_distinct("order_id").alias("n_orders"),
-            F.max(order_day(F.col("order_date"))).alias("last_order"),
-        )
-    )
-    best = top_per_group(customers, ["state"], [F.desc("revenue"), "customer_name"], TOP_CUSTOMERS)
-    return decimals_as_doubles(with_gender(best, tables.first_names)).select(
-        "state", "place", "customer_name", "gender_predicted", "revenue", "n_orders", "last_order"
-    )
-
-
-def unlisted_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First names that the dictionary misses, the revenue behind them, and a listed name spelt alike."""
-    tables = Tables(spark, data_dir)
-    spelling = plain_spelling(F.col("first_name"))
-    suggestions = tables.first_names.groupBy(spelling.alias("spelling")).agg(F.min("first_name").alias("suggestion"))
-    return decimals_as_doubles(
-        first_name_totals(tables.order_lines)
-        .join(tables.first_names, "first_name", "left_anti")
-        .withColumn("spelling", spelling)
-        .join(suggestions, "spelling", "left")
-        .drop("spelling")
-    )
-
-
-def first_name_totals(lines: DataFrame) -> DataFrame:
-    """Lines, customers and revenue per first name that is neither null nor empty."""
-    customers = lines.groupBy("customer_name").agg(F.count("*").alias("n"), F.sum("sales").alias("sales"))
-    return (
-        with_columns_once(customers, first_name=first_name(F.col("customer_name")))
-        .where(F.col("first_name") != "")
-        .groupBy("first_name")
-        .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_customers"), total("sales").alias("revenue"))
-    )
+    return decimals_as_doubles(sales.top_customers(tables.order_lines, tables.first_names))
 
 
-def _money() -> list[Column]:
-    return [total("sales").alias("revenue"), total("profit").alias("profit")]
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the median, 90th and 99th percentile of order values in each state."""
+    return estimates.order_value_quantiles(Tables(spark, data_dir).order_lines)

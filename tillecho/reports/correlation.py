@@ -1,68 +1,58 @@
 """Do complaints move with revenue? The main question, and the ways to doubt its answer.
 
-All reports start from daily totals. Their size depends on the calendar and not on the volume of data,
-which is why a window over all days may run in one task.
+All reports start from the daily totals of `reports.daily`; `days` are those of `shared_days`. Their size
+depends on the calendar and not on the volume of data, which is why a window over them may run in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillecho.folders import checkpoint
 from tillecho.functions.constants import constant
-from tillecho.functions.dates import week_start
+from tillecho.functions.dates import calendar_days, week_start
 from tillecho.functions.stats import correlation, pearson, ratio
-from tillecho.plans.brands import complaints_by_day_and_brand
-from tillecho.plans.daily import complaints_by_day, revenue_by_day, scored_tweets, shared_days
-from tillecho.sources.tables import Tables
 
-MAX_LAG_DAYS = 14
-ROLLING_DAYS, MIN_ROLLING_DAYS = 28, 7
-PEAK_PERCENTILE, PEAK_REACH_DAYS = 90, 7
-N_RESAMPLES, MIN_BOOTSTRAP_WEEKS = 50_000, 10
 
+def overall(days: DataFrame) -> DataFrame:
+    """One row: `n_days` and the correlation over them, null where it is undefined."""
+    return days.agg(*_n_days_and_r())
 
-def complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of daily complaints and daily revenue; null where it is undefined."""
-    return shared_days(Tables(spark, data_dir)).agg(*_n_days_and_r())
 
-
-def lagged_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation at lags of up to two weeks. At a positive lag, the complaints come first."""
-    tables = Tables(spark, data_dir)
-    lags = F.sequence(F.lit(-MAX_LAG_DAYS), F.lit(MAX_LAG_DAYS))
+def lagged(revenue: DataFrame, complaints: DataFrame, max_lag_days: int = 14) -> DataFrame:
+    """The correlation at each lag. At a positive lag, the complaints come first."""
+    lags = F.sequence(F.lit(-max_lag_days), F.lit(max_lag_days))
     by_lag = (
-        complaints_by_day(scored_tweets(tables))
-        .withColumn("lag_days", F.explode(lags))
+        complaints.withColumn("lag_days", F.explode(lags))
         .withColumn("day", F.date_add("day", "lag_days"))
-        .join(revenue_by_day(tables.order_lines), "day")
+        .join(revenue, "day")
         .groupBy("lag_days")
         .agg(*_n_days_and_r())
     )
     return _one_row_each(lags, "lag_days", by_lag, "n_days")
 
 
-def rolling_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation over the 28 calendar days that end on each day."""
-    trailing = Window.orderBy(F.unix_date("day")).rangeBetween(1 - ROLLING_DAYS, 0)
+def rolling(days: DataFrame, window_days: int = 28, min_days: int = 7) -> DataFrame:
+    """The correlation over the calendar days that end on each day."""
+    trailing = calendar_days(1 - window_days, 0)
     n_days = F.count("*").over(trailing)
-    return shared_days(Tables(spark, data_dir)).select(
+    return days.select(
         "day",
         n_days.alias("n_days"),
         ratio(F.sum("revenue").over(trailing), n_days).alias("mean_revenue"),
         F.avg("n_complaints").over(trailing).alias("mean_complaints"),
-        F.when(n_days >= MIN_ROLLING_DAYS, pearson("n_complaints", "revenue", trailing)).alias("pearson_r"),
+        F.when(n_days >= min_days, pearson("n_complaints", "revenue", trailing)).alias("pearson_r"),
     )
 
 
-def robust_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_variants(days: DataFrame) -> DataFrame:
     """The correlation without the pull of outliers, of weekdays, of trends and of tweet volume."""
     series = ("n_complaints", "revenue")
     variants = {
         "rank": [_average_rank(name) for name in series],
         "weekday_adjusted": [_minus_weekday_mean(name) for name in series],
-        "daily_change": [_change_since_yesterday(name) for name in series],
+        "daily_change": [F.col(name) - F.max(name).over(calendar_days(-1, -1)) for name in series],
         "complaint_share": [ratio("n_complaints", "n_tweets"), F.col("revenue")],
     }
     pairs = [
@@ -70,8 +60,7 @@ def robust_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFra
         for name, (x, y) in variants.items()
     ]
     by_variant = (
-        shared_days(Tables(spark, data_dir))
-        .select(*pairs)
+        days.select(*pairs)
         .unpivot([], list(variants), "variant", "pair")
         .groupBy("variant")
         .agg(F.count("pair.x").alias("n_days"), pearson("pair.x", "pair.y").alias("r"))
@@ -79,15 +68,13 @@ def robust_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFra
     return _one_row_each(F.lit(list(variants)), "variant", by_variant, "n_days")
 
 
-def revenue_around_complaint_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean revenue in the week before and after the days whose complaints exceed the 90th percentile."""
-    all_days = Window.partitionBy()
-    nearby = Window.orderBy(F.unix_date("day")).rangeBetween(-PEAK_REACH_DAYS, PEAK_REACH_DAYS)
+def around_peaks(days: DataFrame, percentile: int = 90, reach_days: int = 7) -> DataFrame:
+    """Mean revenue on the days before and after those whose complaints exceed a percentile."""
+    all_days, nearby = Window.partitionBy(), calendar_days(-reach_days, reach_days)
     # A day lies above the percentile exactly if that share of all days has fewer complaints.
     n_quieter = F.rank().over(Window.orderBy("n_complaints")) - 1
     by_offset = (
-        shared_days(Tables(spark, data_dir))
-        .withColumn("is_peak", n_quieter * 100 >= F.count("*").over(all_days) * PEAK_PERCENTILE)
+        days.withColumn("is_peak", n_quieter * 100 >= F.count("*").over(all_days) * percentile)
         .withColumn("usual", ratio(F.sum("revenue").over(all_days), F.count("*").over(all_days)))
         .withColumn("peaks", F.collect_list(F.when(F.col("is_peak"), F.col("day"))).over(nearby))
         .withColumn("peak", F.explode("peaks"))
@@ -100,31 +87,29 @@ def revenue_around_complaint_peaks(spark: SparkSession, data_dir: str) -> DataFr
         .withColumn("revenue_ratio", ratio("mean_revenue", "usual"))
         .drop("usual")
     )
-    offsets = F.sequence(F.lit(-PEAK_REACH_DAYS), F.lit(PEAK_REACH_DAYS))
-    return _one_row_each(offsets, "offset_days", by_offset, "n_peaks")
+    return _one_row_each(F.sequence(F.lit(-reach_days), F.lit(reach_days)), "offset_days", by_offset, "n_peaks")
 
 
-def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every brand's daily complaints against every product group's daily revenue.
+def brand_product_matrix(revenue: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Correlate daily complaints per `brand` with daily revenue per `sub_category`, on the shared days.
 
     Brand series are filled with zeros and centred. Days on which a product group sold nothing then add
     nothing to a co-moment, so the matrix is one join on the day with the sparse revenue rows.
     """
-    tables = Tables(spark, data_dir)
-    complaints = checkpoint(complaints_by_day_and_brand(tables))
-    revenue = checkpoint(revenue_by_day(tables.order_lines, "sub_category"))
-    days = checkpoint(complaints.select("day").intersect(revenue.select("day")))
-    n_days = days.count()
-
-    complaints = complaints.where(F.col("n_complaints") > 0).join(days, "day")
-    # There are no more brands than rules.
-    totals = dict(complaints.groupBy("brand").agg(F.sum("n_complaints")).collect())
-    by_brand = Window.partitionBy("brand")
+    revenue, complaints = checkpoint(revenue), checkpoint(complaints)
+    # The list of days is bounded by the calendar.
+    days = [day for (day,) in complaints.select("day").intersect(revenue.select("day")).collect()]
+    n_days, calendar = len(days), constant([day.isoformat() for day in days], "array<date>")
+    is_shared = F.array_contains(calendar, F.col("day"))
+
     brands = (
-        days.select("day", F.explode(constant(totals, "map<string, bigint>")).alias("brand", "brand_total"))
+        complaints.where(is_shared & (F.col("n_complaints") > 0))
+        .groupBy("brand")
+        .agg(F.sum("n_complaints").alias("brand_total"))
+        .withColumn("day", F.explode(calendar))
         .join(complaints, ["day", "brand"], "left")
         .withColumn("x", F.coalesce("n_complaints", F.lit(0)) - ratio("brand_total", F.lit(n_days)))
-        .withColumn("x_moment", F.sum(F.col("x") ** 2).over(by_brand))
+        .withColumn("x_moment", F.sum(F.col("x") ** 2).over(Window.partitionBy("brand")))
     )
 
     by_group = Window.partitionBy("sub_category")
@@ -132,8 +117,7 @@ def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     deviation = ratio(F.col("revenue") * n_days - F.col("group_total"), F.lit(n_days))
     n_idle_days = n_days - F.count("*").over(by_group)
     groups = (
-        revenue.where(F.col("sub_category").isNotNull())
-        .join(days, "day")
+        revenue.where(is_shared & F.col("sub_category").isNotNull())
         .withColumn("group_total", F.sum("revenue").over(by_group))
         .withColumn("y_moment", F.sum(deviation**2).over(by_group) + n_idle_days * mean**2)
     )
@@ -143,19 +127,16 @@ def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.lit(n_days).cast("bigint").alias("n_days"),
             F.first("brand_total").alias("n_complaints"),
-            F.first("group_total").cast("double").alias("revenue"),
+            F.first("group_total").alias("revenue"),
             correlation(F.sum(F.col("x") * y), F.first("x_moment"), F.first("y_moment")).alias("pearson_r"),
         )
     )
 
 
-def corr_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval for the correlation, from resampling whole weeks, as neighbouring days are alike."""
-    return weekly_bootstrap(shared_days(Tables(spark, data_dir)))
-
-
-def weekly_bootstrap(days: DataFrame, n_resamples: int = N_RESAMPLES) -> DataFrame:
-    """A block bootstrap (Künsch, 1989) of the correlation over weeks that start on Monday.
+def weekly_bootstrap(
+    days: DataFrame, confidence: float = 0.95, n_resamples: int = 50_000, min_weeks: int = 10
+) -> DataFrame:
+    """An interval for the correlation, by a block bootstrap (Künsch, 1989) of weeks that start on Monday.
 
     A week is reduced to a few sums first, so a resample adds up one row per drawn week. Draws are hashes
     of their position, which makes the interval repeatable, also when a task is run again.
@@ -173,7 +154,7 @@ def weekly_bootstrap(days: DataFrame, n_resamples: int = N_RESAMPLES) -> DataFra
     weekly_sums = [F.sum(F.expr(term)).alias(name) for name, term in terms.items()]
     weeks = checkpoint(centred.groupBy("week", "pearson_r").agg(*weekly_sums))
     n_weeks, pearson_r = weeks.agg(F.count("*"), F.first("pearson_r")).first()
-    defined = n_weeks >= MIN_BOOTSTRAP_WEEKS and pearson_r is not None
+    defined = n_weeks >= min_weeks and pearson_r is not None
 
     resamples = (
         days.sparkSession.range(n_resamples if defined else 0)
@@ -185,7 +166,8 @@ def weekly_bootstrap(days: DataFrame, n_resamples: int = N_RESAMPLES) -> DataFra
         .agg(*[F.sum(name).alias(name) for name in terms])
         .select(correlation(F.expr("xy - x * y / n"), _central_moment("x"), _central_moment("y")).alias("r"))
     )
-    return resamples.agg(F.percentile("r", [0.025, 0.975]).alias("bounds")).select(
+    tail = (1 - confidence) / 2
+    return resamples.agg(F.percentile("r", [tail, 1 - tail]).alias("bounds")).select(
         F.lit(n_weeks).cast("bigint").alias("n_weeks"),
         F.lit(pearson_r).cast("double").alias("pearson_r"),
         F.get("bounds", 0).alias("lower_r"),
@@ -193,6 +175,11 @@ def weekly_bootstrap(days: DataFrame, n_resamples: int = N_RESAMPLES) -> DataFra
     )
 
 
+def to_date(days: DataFrame) -> DataFrame:
+    """Add `r_to_date`, the correlation over all days up to and including each one."""
+    return days.withColumn("r_to_date", pearson("n_complaints", "revenue", Window.orderBy("day")))
+
+
 def _n_days_and_r() -> list[Column]:
     return [F.count("*").alias("n_days"), pearson("n_complaints", "revenue").alias("pearson_r")]
 
@@ -215,10 +202,6 @@ def _minus_weekday_mean(name: str) -> Column:
     return ratio(F.col(name) * n - F.sum(name).over(weekday), n)
 
 
-def _change_since_yesterday(name: str) -> Column:
-    return F.col(name) - F.max(name).over(Window.orderBy(F.unix_date("day")).rangeBetween(-1, -1))
-
-
 def _central_moment(name: str) -> Column:
     """From a resample's sums; null if it is no more than the error of the subtraction."""
     squares = F.col(name * 2)

@@ -7,7 +7,7 @@ are listed by `obsolete`, for a retention job to remove once no reader can still
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tillecho.folders import Folder
 from tillecho.operators.ranking import first_per_group
 from tillecho.sinks.loads import Load
-from tillecho.sources.files import parquet_stream
+from tillecho.sources.files import file_stream
 
 # Set this boolean column in rows written to a KeyedTable to delete their keys.
 DELETED = "_deleted"
 _BATCH_ID = "_batch_id"
+_LOAD_ID = "load_id"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class AppendTable:
     schema: str | None = None
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        folder, name = Folder(rows.sparkSession, self.path), f"load_id={load.id}"
+        folder, name = Folder(rows.sparkSession, self.path), f"{_LOAD_ID}={load.id}"
         if not folder.names(name):
             folder.add_parquet(name, rows)
 
@@ -42,7 +43,7 @@ class AppendTable:
         return spark.read.load(self.path, "parquet", self.schema, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return parquet_stream(spark, self.path, self.read(spark).schema)
+        return file_stream(spark, self.path, "parquet", self.read(spark).schema)
 
 
 @dataclass(frozen=True)
@@ -50,27 +51,40 @@ class VersionedTable:
     """A table that is replaced as a whole. Readers see one complete version at any time.
 
     A version is a subfolder. It becomes current when an empty marker file with its name is created.
+    A partitioned table needs a `schema`, since it has no files while it has no rows.
     """
 
     path: str
+    schema: str | None = None
+    partition_by: Sequence[str] = ()
 
     def folder(self, version: str) -> str:
         return f"{self.path}/{version}"
 
     def current(self, spark: SparkSession) -> str | None:
-        newest = self._markers(spark).names(last=1)
-        return newest[0].partition("-")[2] if newest else None
+        """The version that readers see, or None if there is none yet."""
+        markers = self._markers(spark).names()
+        return markers[-1].partition("-")[2] if markers else None
+
+    def current_folder(self, spark: SparkSession) -> str:
+        version = self.current(spark)
+        if version is None:
+            raise FileNotFoundError(f"no version of {self.path} has been published")
+        return self.folder(version)
 
     def switch_to(self, spark: SparkSession, version: str) -> None:
         markers = self._markers(spark)
-        newest = markers.names(last=1)
-        number = int(newest[0].partition("-")[0]) + 1 if newest else 0
+        number = max((int(name.partition("-")[0]) + 1 for name in markers.names()), default=0)
         markers.touch(f"{number:012d}-{version}")
 
-    def replace(self, rows: DataFrame) -> None:
+    def publish(self, spark: SparkSession, save: Callable[[str], None]) -> None:
+        """Have `save` fill the folder of a new version, and then switch readers to it."""
         version = uuid.uuid4().hex
-        rows.write.parquet(self.folder(version))
-        self.switch_to(rows.sparkSession, version)
+        save(self.folder(version))
+        self.switch_to(spark, version)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.publish(rows.sparkSession, rows.write.partitionBy(*self.partition_by).parquet)
 
     def write(self, rows: DataFrame, load: Load) -> None:
         """As a sink, the table takes each load as a full snapshot."""
@@ -78,10 +92,7 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, with_hidden: bool = False) -> DataFrame:
         """The current version. Columns whose names start with an underscore are hidden by default."""
-        version = self.current(spark)
-        if version is None:
-            raise FileNotFoundError(f"no version of {self.path} has been published")
-        rows = spark.read.parquet(self.folder(version), recursiveFileLookup=True)
+        rows = spark.read.load(self.current_folder(spark), "parquet", self.schema).drop(_LOAD_ID)
         return rows if with_hidden else _visible(rows)
 
     def obsolete(self, spark: SparkSession) -> list[str]:
@@ -120,7 +131,8 @@ class KeyedTable:
     Of the rows with a key, the one with the highest (or lowest) `version` counts; by default that is
     the one written last. A batch never rewrites the whole table to change a few keys. It is merged with
     the newest stored runs only while they span no more batches than it does, so after n batches a row
-    has been rewritten, and a reader combines runs, at most log2(n) times.
+    has been rewritten, and a reader combines runs, at most log2(n) times. Files are sorted by the keys,
+    so a filter on the first key skips most of them.
     """
 
     path: str
@@ -147,7 +159,7 @@ class KeyedTable:
             merged = merged._replace(first=absorbed[-1].first)
         if absorbed:
             changes = changes.unionByName(self._scan(spark, absorbed))
-        Folder(spark, self.path).add_parquet(merged.name, self._current_rows(changes))
+        Folder(spark, self.path).add_parquet(merged.name, self._current_rows(changes).sortWithinPartitions(*self.keys))
 
     def read(self, spark: SparkSession) -> DataFrame:
         runs = self._live_runs(spark)
@@ -158,9 +170,8 @@ class KeyedTable:
             rows = self._current_rows(rows)
         return _visible(rows.where(~F.col(DELETED)))
 
-    def last_batch(self, spark: SparkSession) -> int | None:
-        """The newest batch merged in, or None if the table doesn't exist yet."""
-        return max((run.last for run in self._runs(spark)), default=None)
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._runs(spark))
 
     def obsolete(self, spark: SparkSession) -> list[str]:
         absorbed = set(self._runs(spark)) - set(self._live_runs(spark))

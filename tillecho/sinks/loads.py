@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -28,3 +29,13 @@ class Load:
 class Sink(Protocol):
     def write(self, rows: DataFrame, load: Load) -> None:
         """Store the rows unless this load is stored already. A failed write raises."""
+
+
+@dataclass(frozen=True)
+class WithBatchId:
+    """A sink that stamps each row with the `batch_id` that delivered it, for tracing rows to batches."""
+
+    sink: Sink
+
+    def write(self, rows: DataFrame, load: Load) -> None:
+        self.sink.write(rows.withColumn("batch_id", F.lit(load.batch_id).cast("bigint")), load)

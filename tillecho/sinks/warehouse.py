@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillecho.folders import scratch_folder
 from tillecho.operators.frames import cached
 from tillecho.session import runs_locally
 from tillecho.sinks.loads import Load
@@ -38,17 +37,16 @@ class Warehouse:
     connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession, work_dir: str | None = None, url: str | None = None) -> Warehouse:
-        """The database that the `spark.tillecho.warehouse.*` settings describe; embedded if there is no URL."""
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Warehouse | None:
+        """The database that `url` and the `spark.tillecho.warehouse.*` settings describe; None without a URL."""
         options = {
             key.removeprefix(SETTING_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTING_PREFIX)
         }
         configured_url, connections = options.pop("url", None), int(options.pop("connections", cls.connections))
-        if url or configured_url:
-            return cls(url or configured_url, options, connections)
-        return cls.embedded(spark, str(work_dir or scratch_folder(spark, "warehouse")))
+        url = url or configured_url
+        return cls(url, options, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Warehouse:

@@ -1,154 +1,115 @@
 """A feed's CSV files as typed records, from a landing folder or from a table of whole files.
 
-Quoted cells may hold commas, doubled quotes and line breaks. Text is never trimmed. An empty, missing
-or ill-typed cell is null, and its record stays.
+Each file has its own header and line endings. Quoted cells may hold commas, doubled quotes and line breaks.
+Text is never trimmed. An empty, missing or ill-typed cell is null, and its record stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillecho.feeds import Feed
 from tillecho.folders import Folder, glob_escape
-from tillecho.functions.cells import CSV_DIALECT, spark_charset, typed_cell
-from tillecho.operators.csv_records import parse_files
+from tillecho.functions.cells import CSV_DIALECT, spark_charset
+from tillecho.operators.csv_records import parse_files, parse_lines
 from tillecho.operators.frames import extra_tasks
-from tillecho.session import parallelism
-from tillecho.sources.files import as_pattern, file_stream, parquet_stream, require_location
+from tillecho.sources.files import file_stream, read_files
 
 FILE_TABLE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content binary"
 
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-class CsvSource(Protocol):
-    """Records of one feed, with one further column, named by `origin`, that tells their file."""
-
-    feed: Feed
-    origin: str
-
-    def read(self, spark: SparkSession) -> DataFrame: ...
-
-    def read_stream(self, spark: SparkSession) -> DataFrame: ...
+# A value holds 2 GB at most, so with this much compressed input per core no single file can dominate.
+_BALANCED_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 @dataclass(frozen=True)
-class CsvTable:
-    """A Parquet table with one whole CSV file per row, the way many small files are best stored."""
+class CsvSource(ABC):
+    """Records of one feed, with one further column, named by `origin`, that tells their file."""
 
     path: str
     feed: Feed
-    origin = "file_id"
+    max_files_per_batch: int | None = None
+    origin: ClassVar[str] = "file_name"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
-        return self._parse(spark, spark.read.schema(FILE_TABLE_SCHEMA).parquet(self.path))
+        """The records of all files that are there now."""
+        return self.parse(self._open(partial(read_files, spark, self.path)))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._parse(spark, parquet_stream(spark, self.path, FILE_TABLE_SCHEMA))
+        """The raw input of new files. Each batch of it goes through `parse`."""
+        return self._open(partial(file_stream, spark, self.path, max_files_per_batch=self.max_files_per_batch))
 
-    def _parse(self, spark: SparkSession, files: DataFrame) -> DataFrame:
-        return parse_files(files, self.feed, self.origin, extra_tasks(spark, Folder(spark, self.path).size()))
+    @abstractmethod
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """The typed records in a batch of raw input."""
 
+    @abstractmethod
+    def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
+        """The raw input, from `load(file_format, schema, **options)`."""
 
-@dataclass(frozen=True)
-class CsvFolder:
-    """A folder in which CSV files land, each with its own header and line endings.
 
-    A file is read whole, so one above `max_file_bytes` fails the job; use LargeCsvFiles for those.
-    """
-
-    path: str
-    feed: Feed
-    max_files_per_batch: int | None = None
-    max_file_bytes: int = MAX_WHOLE_FILE_BYTES
-    origin = "file_name"
+class CsvTable(CsvSource):
+    """A Parquet table with one whole CSV file per row, the way many small files are best stored."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._parse(_listed_files(spark, self.path))
+    origin = "file_id"
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
-        reader = file_stream(spark, self.max_files_per_batch)
-        return self._parse(reader.load(as_pattern(self.path), "binaryFile", _BINARY_FILE_SCHEMA))
+    def parse(self, raw: DataFrame) -> DataFrame:
+        spark = raw.sparkSession
+        tasks = extra_tasks(spark, Folder(spark, self.path).size(), _BALANCED_BYTES_PER_CORE)
+        return parse_files(raw, self.feed, self.origin, tasks)
 
-    def _parse(self, files: DataFrame) -> DataFrame:
-        too_large = F.raise_error(F.format_string("%s is too large to read whole; use LargeCsvFiles", "path"))
-        content = F.when(F.col("length") <= self.max_file_bytes, F.col("content")).otherwise(too_large)
-        named = files.select(_file_name().alias(self.origin), content.alias("content"))
-        return parse_files(named, self.feed, self.origin)
+    def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
+        return load("parquet", FILE_TABLE_SCHEMA).select(self.origin, "content")
 
 
-@dataclass(frozen=True)
-class LargeCsvFiles:
-    """CSV files of any size, read record by record with Spark's own CSV reader.
+class CsvFolder(CsvSource):
+    """A folder in which small files land. Each is read whole by one task, and nothing is shuffled."""
 
-    That reader asks more of the files. They must share one `header`, by default the feed's, or the job
-    fails. Each must keep to one kind of line ending, and in a CRLF file a CRLF within a cell is read as
-    LF. Since quoted line breaks keep a file in one task, its records are then dealt out to all cores.
-    """
+    def parse(self, raw: DataFrame) -> DataFrame:
+        return parse_files(raw, self.feed, self.origin)
 
-    path: str
-    feed: Feed
-    header: Sequence[str] = ()
-    origin = "file_name"
+    def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
+        return load("binaryFile", _BINARY_FILE_SCHEMA).select(_file_name().alias(self.origin), "content")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
-        return self._typed(spark.read.options(**_reader_options(self.feed)).csv(self.path, self._schema()))
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
-        reader = file_stream(spark).options(**_reader_options(self.feed))
-        return self._typed(reader.csv(as_pattern(self.path), self._schema()))
+class LargeCsvFiles(CsvSource):
+    """A file, or a folder of files, of any size. Each is split over the cluster despite quoted line breaks."""
 
-    def _schema(self) -> StructType:
-        keys = self.header or [field.key for field in self.feed.fields]
-        return StructType([StructField(key, StringType()) for key in keys])
+    def parse(self, raw: DataFrame) -> DataFrame:
+        return parse_lines(raw, self.feed, self.origin)
 
-    def _typed(self, raw: DataFrame) -> DataFrame:
-        feed, absent = self.feed, F.lit(None).cast("string")
-        cells = {key: F.col(f"`{key}`") for key in raw.columns}
-        typed = [typed_cell(cells.get(f.key, absent), f.type, feed.encoding).alias(f.name) for f in feed.fields]
-        named = raw.withColumn(self.origin, _file_name())
-        return named.repartition(parallelism(raw.sparkSession)).select(self.origin, *typed)
+    def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
+        return load("text", "value string", lineSep="\n").select(
+            _file_name().alias(self.origin),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").cast("binary").alias("content"),
+        )
 
 
-def open_csv_files(spark: SparkSession, path: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> CsvSource:
-    """The reader that suits the files now at a path. Their columns beyond the feed's are kept as text."""
-    largest = _listed_files(spark, path).select("path", "length").orderBy(F.desc("length"), "path").first()
+def open_csv_files(
+    spark: SparkSession, path: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> CsvSource:
+    """The reader that suits the files now at a path. The largest file's extra columns are kept as text."""
+    files = read_files(spark, path, "binaryFile", _BINARY_FILE_SCHEMA)
+    largest = files.select("path", "length").orderBy(F.desc("length"), "path").first()
     if largest is None:
-        return CsvFolder(path, feed, max_file_bytes=max_whole_bytes)
-    header = spark.read.options(**_reader_options(feed)).csv(glob_escape(largest.path)).columns
-    if largest.length > max_whole_bytes:
-        return LargeCsvFiles(path, feed.with_columns(header), header)
-    return CsvFolder(path, feed.with_columns(header), max_file_bytes=max_whole_bytes)
-
-
-def _listed_files(spark: SparkSession, path: str) -> DataFrame:
-    require_location(spark, path)
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return LargeCsvFiles(path, feed)
+    reader = spark.read.options(header=True, multiLine=True, encoding=spark_charset(feed.encoding), **CSV_DIALECT)
+    feed = feed.with_columns(reader.csv(glob_escape(largest.path)).columns)
+    return LargeCsvFiles(path, feed) if largest.length > max_whole_bytes else CsvFolder(path, feed)
 
 
 def _file_name() -> Column:
     """Spark reports names as in a URI, where a plus sign, unlike in a form, stands for itself."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def _reader_options(feed: Feed) -> dict[str, object]:
-    return {
-        **CSV_DIALECT,
-        "header": True,
-        "enforceSchema": False,
-        "multiLine": True,
-        "encoding": spark_charset(feed.encoding),
-        "recursiveFileLookup": True,
-    }

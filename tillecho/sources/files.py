@@ -1,9 +1,8 @@
-"""Watching a location for new files."""
+"""Reading the files at a location, at once or as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillecho.folders import Folder, glob_escape
@@ -15,29 +14,37 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _ANY_AGE = "36500d"
 
 
-def require_location(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"input location does not exist: {path}")
-
-
-def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes each file once. A backlog is worked off in batches sized to the cluster."""
-    reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str,
+    max_files_per_batch: int | None = None,
+    **options: str,
+) -> DataFrame:
+    """Stream a file, or each file in a folder, once. A backlog is worked off in batches sized to the cluster."""
+    _require_location(spark, path)
     if max_files_per_batch:
-        return reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * parallelism(spark))
+        limit = {"maxFilesPerTrigger": max_files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * parallelism(spark)}
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **limit, **options)
+    return reader.load(_as_pattern(path), file_format, schema)
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet folder or a single Parquet file."""
-    require_location(spark, path)
-    return file_stream(spark, max_files_per_batch).schema(schema).parquet(as_pattern(path))
+def read_files(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    """Read at once what `file_stream` would deliver."""
+    _require_location(spark, path)
+    return spark.read.load(glob_escape(path), file_format, schema, recursiveFileLookup=True, **options)
 
 
-def as_pattern(path: str) -> str:
+def _as_pattern(path: str) -> str:
     """A glob pattern for just this path. Spark streams a single file only if a pattern names it."""
     parent, slash, name = glob_escape(path.rstrip("/")).rpartition("/")
     escaped_name = name.replace(",", "\\,")
     return f"{parent}{slash}{{{escaped_name}}}"
+
+
+def _require_location(spark: SparkSession, path: str) -> None:
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"input location does not exist: {path}")

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillecho.feeds import Feed
 from tillecho.folders import Folder
 from tillecho.operators.brands import RULE_SCHEMA, BrandTagger
+from tillecho.operators.facts import from_customers, with_time
 from tillecho.operators.frames import deal_out, extra_tasks
 from tillecho.operators.sentiment import SentimentScorer
 from tillecho.sources.csv_files import FILE_TABLE_SCHEMA, CsvTable
-from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic
+from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic, topic_at
 
 SCHEMAS = {
     "tweets": (
@@ -36,6 +37,8 @@ SCHEMAS = {
     "tweet_labels": "tweet_id bigint, verdict string, held_out boolean",
 }
 
+TOPIC_SETTING_PREFIX = "spark.tillecho.topic."
+
 _TABLE_PREFIXES = {"sales": "order", "tweets": "tweet"}
 
 
@@ -52,6 +55,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table in enough tasks to use every core, for work that is costly per row."""
+        return deal_out(self.read(name), self._extra_tasks(name))
+
     @cached_property
     def order_lines(self) -> DataFrame:
         return self.read("order_lines")
@@ -62,22 +69,39 @@ class Tables:
 
     @cached_property
     def tweets(self) -> DataFrame:
-        """The tweet history, in enough tasks to use every core for the work on its texts."""
-        return deal_out(self.read("tweets"), self._extra_tasks("tweets"))
+        return self.spread("tweets")
+
+    @cached_property
+    def lexicon(self) -> DataFrame:
+        return self.read("sentiment_lexicon")
 
     @cached_property
     def scorer(self) -> SentimentScorer:
-        return SentimentScorer(self.read("sentiment_lexicon"))
+        return SentimentScorer(self.lexicon)
 
     @cached_property
     def tagger(self) -> BrandTagger:
         return BrandTagger(self.read("brand_rules"))
 
-    def topic(self, feed: Feed) -> FolderTopic:
+    @cached_property
+    def scored_tweets(self) -> DataFrame:
+        """The customers' tweets with their time and sentiment, for reports that need no brand."""
+        return with_time(self.scorer(from_customers(self.tweets)))
+
+    @cached_property
+    def tweet_facts(self) -> DataFrame:
+        """The customers' tweets with time, sentiment and brand. Rows that a report filters out are not tagged."""
+        return with_time(self.tagger(self.scorer(from_customers(self.tweets))))
+
+    def topic(self, feed: Feed) -> Topic:
+        """The feed's stored messages, unless `spark.tillecho.topic.<feed>` gives another address."""
+        if address := self.spark.conf.get(f"{TOPIC_SETTING_PREFIX}{feed.name}", None):
+            return topic_at(address)
         name = f"{_TABLE_PREFIXES[feed.name]}_messages"
         return FolderTopic(self.path(name), min_partitions=self._extra_tasks(name))
 
     def files(self, feed: Feed) -> CsvTable:
+        """The feed's stored CSV files."""
         return CsvTable(self.path(f"{_TABLE_PREFIXES[feed.name]}_files"), feed)
 
     def _extra_tasks(self, name: str) -> int | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillecho.folders import Folder
 from tillecho.operators.frames import deal_out
+from tillecho.session import parallelism
 from tillecho.sinks.loads import Load
-from tillecho.sources.files import parquet_stream, require_location
+from tillecho.sources.files import file_stream, read_files
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload binary"
 
@@ -47,31 +48,29 @@ class FolderTopic:
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        require_location(spark, self.path)
         return deal_out(_read_messages(spark, self.path), self.min_partitions)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        messages = parquet_stream(spark, self.path, MESSAGE_SCHEMA, self.max_files_per_batch)
+        messages = file_stream(spark, self.path, "parquet", MESSAGE_SCHEMA, self.max_files_per_batch)
         return deal_out(messages, self.min_partitions)
 
     def write(self, rows: DataFrame, load: Load) -> None:
         spark = rows.sparkSession
         folder = Folder(spark, self.path)
-        if folder.names(f"segment-*-{load.id}"):
+        segments = folder.names("segment-*")
+        if any(name.endswith(f"-{load.id}") for name in segments):
             return
-        newest = folder.names("segment-*", last=1)
-        number = int(newest[0].split("-")[1]) + 1 if newest else 0
+        number = int(segments[-1].split("-")[1]) + 1 if segments else 0
         messages = rows.select(
-            (F.monotonically_increasing_id() + self._next_offset(spark, number)).alias("msg_offset"),
+            (F.monotonically_increasing_id() + self._next_offset(spark, segments)).alias("msg_offset"),
             F.current_timestamp().alias("sent_at"),
             "payload",
         )
         folder.add_parquet(f"segment-{number:012d}-{load.id}", messages)
 
-    def _next_offset(self, spark: SparkSession, n_segments: int) -> int:
-        for number in reversed(range(n_segments)):
-            segment = _read_messages(spark, f"{self.path}/segment-{number:012d}-*")
-            highest = segment.agg(F.max("msg_offset")).first()[0]
+    def _next_offset(self, spark: SparkSession, segments: Sequence[str]) -> int:
+        for name in reversed(segments):
+            highest = _read_messages(spark, f"{self.path}/{name}").agg(F.max("msg_offset")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0
@@ -81,8 +80,9 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; the session needs the `spark-sql-kafka-0-10` package.
 
-    `options` go to the connector, for example `minPartitions` or `kafka.security.protocol`. Spark
-    publishes to Kafka at least once, so a retried task may repeat messages.
+    All cores share the reading, even of a topic with a single partition. `options` go to the connector,
+    for example `kafka.security.protocol`. Spark publishes to Kafka at least once, so a retried task may
+    repeat messages.
     """
 
     servers: str
@@ -91,18 +91,19 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
+        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(spark)).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options())
+        reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
         return from_kafka_records(reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch).load())
 
     def write(self, rows: DataFrame, load: Load) -> None:
         values = rows.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
-    def reader_options(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+        reading = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(parallelism(spark))}
+        return {**reading, **self._connection()}
 
     def writer_options(self) -> dict[str, str]:
         return {"topic": self.name, **self._connection()}
@@ -131,4 +132,4 @@ def topic_at(address: str) -> Topic:
 
 
 def _read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    return read_files(spark, path, "parquet", MESSAGE_SCHEMA)

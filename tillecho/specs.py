@@ -1,8 +1,8 @@
-"""The jobs' results stated as plain DuckDB SQL, as documentation that the tests can run.
+"""The plans' results stated as plain DuckDB SQL, as documentation that the tests can run.
 
-Each `sql/<name>.sql` beside a job defines the relation `<name>`, over the stored tables and over other
+Each `<name>.sql` in a `sql` folder defines the relation `<name>`, over the stored tables and over other
 such relations. `FROM step(source)` applies a definition that reads `input_rows` to `source`. The SQL
-takes the most direct way to a result and shares no code with the jobs.
+takes the most direct way to a result and shares no code with the plans.
 """
 
 from __future__ import annotations
@@ -34,4 +34,5 @@ def _statement(result: str, bodies: dict[str, str]) -> str:
         return f"{keyword} {define(name, source)}" if name in bodies else use[0]
 
     define(result, None)
-    return "WITH " + ",\n".join(f"{alias} AS (\n{body})" for alias, body in clauses.items()) + f"\nSELECT * FROM {result}"
+    definitions = ",\n".join(f"{alias} AS (\n{body})" for alias, body in clauses.items())
+    return f"WITH {definitions}\nSELECT * FROM {result}"

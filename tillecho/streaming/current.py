@@ -15,10 +15,7 @@ from tillecho.functions.dates import order_day
 from tillecho.operators.facts import Enricher, tweet_facts
 from tillecho.operators.messages import decode
 from tillecho.sinks.lake import KeyedTable
-from tillecho.sources.tables import Tables
-from tillecho.sources.topics import Topic
-from tillecho.streaming.runner import load_into, run
-from tillecho.workspace import Workspace
+from tillecho.streaming.runner import Route
 
 
 def current_tweets_table(path: str) -> KeyedTable:
@@ -26,49 +23,31 @@ def current_tweets_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["tweet_id"], version="msg_offset")
 
 
-def unique_sales_table(path: str) -> KeyedTable:
-    """Per running number, the copy that was sent first. A message without a number is its own key."""
-    return KeyedTable(path, ["row_id", "_unnumbered_offset"], version="msg_offset", highest_wins=False)
-
-
-def upsert_tweets_job(
-    spark: SparkSession, topic: Topic, path: str, checkpoint: str, scorer: Enricher, tagger: Enricher
-) -> DataStreamWriter:
-    """Merge customers' tweets that have an id into the `current_tweets_table` at a path."""
+def current_tweets_job(spark: SparkSession, route: Route, scorer: Enricher, tagger: Enricher) -> DataStreamWriter:
+    """Merge customers' tweets that have an id into a `current_tweets_table`."""
 
     def facts(messages: DataFrame) -> DataFrame:
         identified = decode(messages, TWEETS).where(F.col("tweet_id").isNotNull())
         return tweet_facts(identified, scorer, tagger, keep=["msg_offset"])
 
-    return load_into(topic.read_stream(spark), current_tweets_table(path), checkpoint, facts)
+    return route.job(spark, facts)
+
 
+def unique_sales_table(path: str) -> KeyedTable:
+    """Per running number, the copy that was sent first. A message without a number is its own key."""
+    return KeyedTable(path, ["row_id", "_unnumbered_offset"], version="msg_offset", highest_wins=False)
 
-def dedup_sales_job(spark: SparkSession, topic: Topic, path: str, checkpoint: str) -> DataStreamWriter:
-    """Merge all sales messages into the `unique_sales_table` at a path."""
+
+def unique_sales_job(spark: SparkSession, route: Route) -> DataStreamWriter:
+    """Merge all sales messages into a `unique_sales_table`."""
     fields = ["row_id", *SALES.declared]
-    lines = decode(topic.read_stream(spark), SALES, fields).select(
-        "msg_offset",
-        *fields,
-        order_day(F.col("order_date")).alias("parsed_date"),
-        F.when(F.col("row_id").isNull(), F.col("msg_offset")).alias("_unnumbered_offset"),
-    )
-    return load_into(lines, unique_sales_table(path), checkpoint)
-
-
-def upsert_fact_tweets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the tweet topic into a table with the latest version of each tweet, and return it."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    path, checkpoint = workspace.table("current_tweets"), workspace.checkpoint("current_tweets")
-    run(spark, upsert_tweets_job(spark, tables.topic(TWEETS), path, checkpoint, tables.scorer, tables.tagger))
-    stored = current_tweets_table(path).read(spark)
-    return stored.select(
-        "tweet_id", "msg_offset", "text", "sentiment_score", "sentiment_label", "brand", "category", "parsed_date"
-    )
-
-
-def stream_dedup_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the sales topic into a table without the sender's repeats, and return it."""
-    workspace = Workspace.open(spark, work_dir)
-    path, checkpoint = workspace.table("unique_sales"), workspace.checkpoint("unique_sales")
-    run(spark, dedup_sales_job(spark, Tables(spark, data_dir).topic(SALES), path, checkpoint))
-    return unique_sales_table(path).read(spark).select("msg_offset", "row_id", "order_id", "sales", "parsed_date")
+
+    def lines(messages: DataFrame) -> DataFrame:
+        return decode(messages, SALES, fields).select(
+            "msg_offset",
+            *fields,
+            order_day(F.col("order_date")).alias("parsed_date"),
+            F.when(F.col("row_id").isNull(), F.col("msg_offset")).alias("_unnumbered_offset"),
+        )
+
+    return route.job(spark, lines)

@@ -13,41 +13,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.feeds import TWEETS
-from tillecho.functions.dates import time_slot
 from tillecho.functions.sentiment import is_complaint
-from tillecho.operators.facts import Enricher, from_customers, timed
+from tillecho.operators.facts import Enricher, from_customers, timed, with_time
 from tillecho.operators.frames import cached
 from tillecho.operators.messages import decode
+from tillecho.operators.periods import overlaps, periods_around
 from tillecho.sinks.lake import DELETED, KeyedTable
 from tillecho.sinks.loads import Load
-from tillecho.sources.tables import Tables
-from tillecho.sources.topics import Topic
-from tillecho.streaming.runner import load_into, run
-from tillecho.workspace import Workspace
+from tillecho.streaming.runner import Route
 
 
 @dataclass(frozen=True)
 class EpisodeTable:
-    """A sink for complaints that stores episodes: runs without a pause of more than `gap_seconds`."""
+    """A sink for complaints that stores episodes: runs without a pause of more than `gap_seconds`.
+
+    A batch reads back only its own authors' episodes, and only from the days that it touches.
+    """
 
     path: str
     gap_seconds: int = 30 * 60
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        spark, spans = rows.sparkSession, self._spans(rows).withColumn("stored", F.lit(False))
-        if self._table.last_batch(spark) is None:
+        spans = self._spans(rows).withColumn("stored", F.lit(False))
+        if not self._table.exists(rows.sparkSession):
             self._table.write(self._changes(spans), load)
             return
         with cached(spans):
-            stored = self.read(spark).join(spans.select("author_id").distinct(), "author_id", "left_semi")
-            self._table.write(self._changes(spans.unionByName(stored.withColumn("stored", F.lit(True)))), load)
+            self._table.write(self._changes(spans.unionByName(self._stored_near(spans))), load)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        return self._table.read(spark).select(
+            "author_id",
+            F.timestamp_seconds("first").alias("first_at"),
+            F.timestamp_seconds("last").alias("last_at"),
+            "n_complaints",
+            "min_score",
+        )
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.path, ["author_id", "first_at"])
+        return KeyedTable(self.path, ["first", "last", "author_id"])
 
     def _spans(self, complaints: DataFrame) -> DataFrame:
         """Complaints within one slot as long as the gap share an episode, so they are summed up first.
@@ -56,60 +61,58 @@ class EpisodeTable:
         """
         single = complaints.select(
             "author_id",
-            F.col("parsed_date").alias("first_at"),
-            F.col("parsed_date").alias("last_at"),
+            F.unix_seconds("parsed_date").alias("first"),
+            F.unix_seconds("parsed_date").alias("last"),
             F.lit(1).alias("n_complaints"),
             F.col("sentiment_score").alias("min_score"),
         )
-        slot = time_slot(F.col("first_at"), self.gap_seconds).alias("slot")
+        slot = F.floor(F.col("first") / self.gap_seconds).alias("slot")
         return single.groupBy("author_id", slot).agg(*_combined()).drop("slot")
 
+    def _stored_near(self, spans: DataFrame) -> DataFrame:
+        periods = periods_around(spans, F.col("first"), margin=2 * self.gap_seconds)
+        return (
+            self._table.read(spans.sparkSession)
+            .where(overlaps(F.col("first"), F.col("last"), periods))
+            .join(spans.select("author_id").distinct(), "author_id", "left_semi")
+            .withColumn("stored", F.lit(True))
+        )
+
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The episodes that new spans touch, and deletions for the stored ones that they swallow."""
-        in_order = Window.partitionBy("author_id").orderBy("first_at", "last_at")
-        reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        in_order, bounds = Window.partitionBy("author_id").orderBy("first", "last"), F.struct("first", "last")
+        reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         episodes = (
-            spans.withColumn("opens", F.unix_seconds("first_at") - F.unix_seconds(reach) > self.gap_seconds)
+            spans.withColumn("opens", F.col("first") - reach > self.gap_seconds)
             .withColumn("episode", F.count_if("opens").over(in_order))
             .groupBy("author_id", "episode")
             .agg(
                 *_combined(),
                 F.bool_and("stored").alias("untouched"),
-                F.collect_list(F.when(F.col("stored"), F.col("first_at"))).alias("old_starts"),
+                F.collect_list(F.when(F.col("stored"), bounds)).alias("swallowed"),
             )
         )
         return (
             episodes.where(~F.col("untouched"))
-            .withColumn("start", F.explode(F.array_union(F.array("first_at"), "old_starts")))
-            .withColumns({DELETED: F.col("start") != F.col("first_at"), "first_at": F.col("start")})
-            .select("author_id", "first_at", "last_at", "n_complaints", "min_score", DELETED)
+            .withColumn("key", F.explode(F.array_union(F.array(bounds), "swallowed")))
+            .select("author_id", "key.*", "n_complaints", "min_score", (F.col("key") != bounds).alias(DELETED))
         )
 
 
-def episodes_job(
-    spark: SparkSession, topic: Topic, table: EpisodeTable, checkpoint: str, scorer: Enricher
-) -> DataStreamWriter:
-    """Merge every complaint that has an author and a valid time into the stored episodes."""
+def episodes_job(spark: SparkSession, route: Route, scorer: Enricher) -> DataStreamWriter:
+    """Merge every complaint that has an author and a valid time into an EpisodeTable."""
 
     def complaints(messages: DataFrame) -> DataFrame:
         tweets = from_customers(decode(messages, TWEETS, ["author_id", "inbound", "created_at", "text"]))
-        return scorer(timed(tweets.where(F.col("author_id").isNotNull()))).where(is_complaint())
-
-    return load_into(topic.read_stream(spark), table, checkpoint, complaints)
-
+        return timed(with_time(scorer(tweets.where(F.col("author_id").isNotNull())).where(is_complaint())))
 
-def stream_complaint_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge each customer's complaints into episodes as they stream in, and return the episodes."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    table = EpisodeTable(workspace.table("episodes"))
-    run(spark, episodes_job(spark, tables.topic(TWEETS), table, workspace.checkpoint("episodes"), tables.scorer))
-    return table.read(spark)
+    return route.job(spark, complaints)
 
 
 def _combined() -> list[Column]:
     return [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
         F.sum("n_complaints").alias("n_complaints"),
         F.min("min_score").alias("min_score"),
     ]

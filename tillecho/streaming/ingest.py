@@ -8,36 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillecho.feeds import FEEDS, TWEETS, Feed
 from tillecho.functions.dates import utc_day
-from tillecho.functions.stats import total
-from tillecho.operators.frames import union_all
 from tillecho.session import parallelism
-from tillecho.sinks.lake import AppendTable
-from tillecho.sources.tables import Tables
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
-from tillecho.streaming.runner import Route, load_into, run
-from tillecho.workspace import Workspace
+from tillecho.streaming.runner import Route, run
 
-# A day's messages are written in pieces of about 260,000 offsets, so a busy day is split over tasks.
-_PIECE_BITS = 18
+# A day's messages are written in pieces of about 65,000 offsets, so a busy day is split over tasks.
+_PIECE_BITS = 16
 
 
 def run_ingest(spark: SparkSession, routes: Sequence[Route], every: str | None = None) -> None:
-    """Append whatever is new at each route's source, with all its columns, to the route's table."""
-    jobs = [load_into(route.source.read_stream(spark), route.sink, route.checkpoint) for route in routes]
-    run(spark, *jobs, every=every)
-
-
-def file_deliveries(raw: DataFrame, files: DataFrame, feed: Feed, on: str = "file_name") -> DataFrame:
-    """For each row of `files`, how many records of the raw table it delivered, and their id range."""
-    delivered = raw.groupBy(on).agg(
-        F.count("*").alias("n_records"),
-        F.min(feed.record_id).alias("min_id"),
-        F.max(feed.record_id).alias("max_id"),
-    )
-    report = files.join(delivered, on, "left").fillna({"n_records": 0})
-    return report.select(F.lit(feed.name).alias("feed"), "*")
+    """Append all columns of the new files of each route's CsvSource to its table."""
+    run(spark, *[route.job(spark, route.source.parse) for route in routes], every=every)
 
 
 def archive_job(spark: SparkSession, topic: Topic, path: str, checkpoint: str) -> DataStreamWriter:
@@ -55,32 +37,3 @@ def archive_job(spark: SparkSession, topic: Topic, path: str, checkpoint: str) -
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One feed's archive. A filter on `day` reads only that day's files."""
     return spark.read.schema(f"{MESSAGE_SCHEMA}, day date").parquet(path)
-
-
-def archive_topics_to_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive both topics, and report the archive's control totals per feed and day."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    paths = {feed: workspace.table(f"archive_{feed.name}") for feed in FEEDS}
-    jobs = [
-        archive_job(spark, tables.topic(feed), path, workspace.checkpoint(f"archive_{feed.name}"))
-        for feed, path in paths.items()
-    ]
-    run(spark, *jobs)
-    archived = union_all(read_archive(spark, paths[feed]).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    return archived.groupBy("feed", "day").agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("payload").isNull()).alias("n_null"),
-        total(F.length("payload")).alias("n_bytes"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-    )
-
-
-def read_message_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Mirror the tweet topic from its earliest message, and list each copy with its size and checksum."""
-    workspace = Workspace.open(spark, work_dir)
-    mirror = AppendTable(workspace.table("tweet_mirror"), MESSAGE_SCHEMA)
-    run_ingest(spark, [Route(Tables(spark, data_dir).topic(TWEETS), mirror, workspace.checkpoint("tweet_mirror"))])
-    return mirror.read(spark).select(
-        "msg_offset", "sent_at", F.length("payload").alias("n_bytes"), F.md5("payload").alias("checksum")
-    )

@@ -5,75 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillecho.feeds import FEEDS, SALES, TWEETS, Feed
-from tillecho.operators.frames import union_all, with_columns_once
-from tillecho.operators.messages import decode, encode
+from tillecho.feeds import Feed
+from tillecho.operators.messages import encode
 from tillecho.sinks.loads import Load
-from tillecho.sources.csv_files import CsvSource
-from tillecho.sources.tables import Tables
-from tillecho.sources.topics import FolderTopic, Topic
-from tillecho.streaming.runner import Route, load_into, run
-from tillecho.workspace import Workspace
+from tillecho.sources.topics import Topic
+from tillecho.streaming.runner import Route, run
 
 
-def publish_job(spark: SparkSession, files: CsvSource, topic: Topic, checkpoint: str) -> DataStreamWriter:
-    """Publish the records of every file that the checkpoint doesn't list yet."""
-    messages = encode(files.read_stream(spark).drop(files.origin), files.feed)
-    return load_into(messages, topic, checkpoint)
+def publish_job(spark: SparkSession, route: Route) -> DataStreamWriter:
+    """Publish the records of every file that the checkpoint doesn't list yet, from a CsvSource to a topic."""
+    files = route.source
+    return route.job(spark, lambda raw: encode(files.parse(raw).drop(files.origin), files.feed))
 
 
 def run_publisher(spark: SparkSession, routes: Sequence[Route], every: str | None = None) -> None:
     """Publish several feeds at once. If any input location is missing, nothing is published."""
-    run(spark, *[publish_job(spark, route.source, route.sink, route.checkpoint) for route in routes], every=every)
+    run(spark, *[publish_job(spark, route) for route in routes], every=every)
 
 
 def publish_history(records: DataFrame, feed: Feed, topic: Topic, name: str = "history") -> None:
     """Publish stored records in one load. A folder topic ignores a second load of the same `name`."""
     topic.write(encode(records, feed), Load(name))
-
-
-def publish_stored_files(tables: Tables, workspace: Workspace) -> dict[Feed, FolderTopic]:
-    """Publish both feeds' stored files to the workspace's topics, and return those."""
-    topics = {feed: FolderTopic(workspace.topic(feed.name)).create(tables.spark) for feed in FEEDS}
-    routes = [
-        Route(tables.files(feed), topics[feed], workspace.checkpoint(f"publish_{feed.name}")) for feed in FEEDS
-    ]
-    run_publisher(tables.spark, routes)
-    return topics
-
-
-def publish_both_feeds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish all CSV records, and list the messages on the topics with their id and count of nulls."""
-    topics = publish_stored_files(Tables(spark, data_dir), Workspace.open(spark, work_dir))
-    return union_all(_describe(topic.read(spark), feed) for feed, topic in topics.items())
-
-
-def replay_tweet_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the tweet history for reprocessing, and list the messages as a consumer decodes them."""
-    topic = FolderTopic(Workspace.open(spark, work_dir).topic(TWEETS.name))
-    publish_history(Tables(spark, data_dir).tweets, TWEETS, topic)
-    return decode(topic.read(spark), TWEETS).select(*TWEETS.declared, F.col("payload").cast("string"))
-
-
-def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the sales history for reprocessing, and list the messages as a consumer decodes them."""
-    topic = FolderTopic(Workspace.open(spark, work_dir).topic(SALES.name))
-    publish_history(Tables(spark, data_dir).order_lines, SALES, topic)
-    fields = ["row_id", *SALES.declared]
-    return decode(topic.read(spark), SALES, fields).select(*fields)
-
-
-def _describe(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The publisher's own messages are well-formed and well-typed, so a plain parse reads them."""
-    text = F.col("payload").cast("string")
-    layout = ", ".join(f"`{field.key}` {field.type}" for field in feed.fields)
-    values = {field.name: F.col("record")[field.key] for field in feed.fields}
-    return with_columns_once(messages, record=F.from_json(text, layout)).select(
-        F.lit(feed.name).alias("feed"),
-        values[feed.record_id].alias("record_id"),
-        sum(F.nvl2(value, F.lit(0), F.lit(1)) for value in values.values()).alias("n_null"),
-        text,
-    )

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillecho.feeds import FEEDS, SALES, Feed
+from tillecho.feeds import SALES, Feed
 from tillecho.functions.dates import order_day, tweet_time
 from tillecho.operators.frames import cached
 from tillecho.operators.messages import decode
-from tillecho.sinks.lake import AppendTable
 from tillecho.sinks.loads import Load, Sink
-from tillecho.sources.tables import Tables
-from tillecho.streaming.runner import load_into, run
-from tillecho.workspace import Workspace
 
 QUARANTINE_SCHEMA = "feed string, msg_offset bigint, sent_at timestamp, reason string, payload binary"
 
@@ -58,19 +54,3 @@ class Validator:
             feed = F.lit(self.feed.name).alias("feed")
             rejected = checked.where(bad).select(feed, "msg_offset", "sent_at", "reason", "payload")
             self.quarantine.write(rejected, load)
-
-
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Sort both topics into good tables and a quarantine, and list the quarantine with its reasons."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    quarantine = AppendTable(workspace.table("quarantine"), QUARANTINE_SCHEMA)
-    jobs = [
-        load_into(
-            tables.topic(feed).read_stream(spark),
-            Validator(feed, AppendTable(workspace.table(f"good_{feed.name}")), quarantine),
-            workspace.checkpoint(f"validate_{feed.name}"),
-        )
-        for feed in FEEDS
-    ]
-    run(spark, *jobs)
-    return quarantine.read(spark).select("feed", "msg_offset", "reason")

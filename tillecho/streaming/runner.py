@@ -5,6 +5,7 @@ A job is a `DataStreamWriter` that has not been started, so callers may also sta
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillecho.session import parallelism, setting, shuffle_partitions
 from tillecho.sinks.loads import Load, Sink
 
+logger = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -31,6 +34,10 @@ class Route:
     sink: Sink
     checkpoint: str
 
+    def job(self, spark: SparkSession, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
+        """Deliver each batch of the source, after `prepare`, to the sink."""
+        return load_into(self.source.read_stream(spark), self.sink, self.checkpoint, prepare)
+
 
 def load_into(
     stream: DataFrame,
@@ -49,6 +56,7 @@ def load_into(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sink.write(prepare(batch) if prepare else batch, Load(query_id.replace("-", ""), batch_id))
+        logger.info("stored batch %d of %s", batch_id, checkpoint)
 
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(deliver)
 

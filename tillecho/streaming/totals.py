@@ -6,40 +6,48 @@ row per label and day or time window: it grows with the calendar, not with the n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.feeds import SALES, TWEETS
 from tillecho.functions.dates import HOUR, time_slot
 from tillecho.functions.sentiment import POSITIVE, is_complaint
-from tillecho.functions.stats import pearson, total
+from tillecho.functions.stats import total
 from tillecho.operators.brands import UNKNOWN_BRAND
-from tillecho.operators.facts import dated, from_customers, timed
+from tillecho.operators.facts import Enricher, dated, from_customers, timed, with_time
 from tillecho.operators.messages import decode
+from tillecho.reports import correlation
+from tillecho.reports.daily import tweet_counts
 from tillecho.sinks.lake import DELETED, KeyedTable, VersionedTable
-from tillecho.sources.tables import Tables
-from tillecho.streaming.runner import load_into, run
-from tillecho.workspace import Workspace
-
-MIN_ALERT_COMPLAINTS = 3
+from tillecho.streaming.runner import Route, Source, load_into
 
 
-def daily_sales_totals(lines: DataFrame) -> DataFrame:
+def daily_sales_table(path: str) -> KeyedTable:
     """Lines, revenue and profit per order day, state and category."""
-    return (
-        dated(lines)
+    return KeyedTable(path, ["day", "state", "category"])
+
+
+def daily_sales_job(spark: SparkSession, route: Route) -> DataStreamWriter:
+    """Keep a `daily_sales_table` up to date from the sales topic."""
+    totals = (
+        dated(decode(route.source.read_stream(spark), SALES, ["order_date", "state", "category", "sales", "profit"]))
         .groupBy("day", "state", "category")
         .agg(F.count("*").alias("n_lines"), total("sales").alias("revenue"), total("profit").alias("profit"))
     )
+    return _merge_updates(totals, route)
+
 
+def hourly_sentiment_table(path: str) -> KeyedTable:
+    """The mix of sentiment per UTC hour and brand."""
+    return KeyedTable(path, ["hour_start", "brand"])
 
-def hourly_sentiment(facts: DataFrame) -> DataFrame:
-    """The mix of sentiment per UTC hour and brand, for tweet facts."""
+
+def hourly_sentiment_job(spark: SparkSession, route: Route, scorer: Enricher, tagger: Enricher) -> DataStreamWriter:
+    """Keep an `hourly_sentiment_table` up to date from the tweet topic."""
     hour_start = F.timestamp_seconds(time_slot(F.col("parsed_date"), HOUR) * HOUR)
-    return (
-        facts.where(F.col("parsed_date").isNotNull())
+    counts = (
+        tagger(_scored_tweets(spark, route.source, scorer))
         .groupBy(hour_start.alias("hour_start"), "brand")
         .agg(
             F.count("*").alias("n_tweets"),
@@ -48,28 +56,51 @@ def hourly_sentiment(facts: DataFrame) -> DataFrame:
             F.min("sentiment_score").alias("min_score"),
         )
     )
+    return _merge_updates(counts, route)
+
 
+def alerts_table(path: str) -> KeyedTable:
+    """The alerts that stand, by the start of their window and their brand."""
+    return KeyedTable(path, ["window_start", "brand"])
 
-def alert_changes(facts: DataFrame, min_complaints: int = MIN_ALERT_COMPLAINTS) -> DataFrame:
-    """Alerts to raise or withdraw: sliding hours in which most of a brand's tweets are complaints.
+
+def alerts_job(
+    spark: SparkSession,
+    route: Route,
+    scorer: Enricher,
+    tagger: Enricher,
+    window: str = "60 minutes",
+    slide: str = "15 minutes",
+    min_complaints: int = 3,
+) -> DataStreamWriter:
+    """Raise an alert for each window in which most of a brand's tweets are complaints, or withdraw it.
 
     Counts only rise, so a window below `min_complaints` never had an alert that needs withdrawing.
     """
-    return (
-        facts.where(F.col("brand") != UNKNOWN_BRAND)
-        .groupBy(F.window("parsed_date", "60 minutes", "15 minutes"), "brand")
-        .agg(F.count("*").alias("n_tweets"), F.count_if(is_complaint()).alias("n_complaints"))
+    changes = (
+        tagger(_scored_tweets(spark, route.source, scorer))
+        .where(F.col("brand") != UNKNOWN_BRAND)
+        .groupBy(F.window("parsed_date", window, slide), "brand")
+        .agg(*tweet_counts())
         .where(F.col("n_complaints") >= min_complaints)
         .select(F.col("window.start").alias("window_start"), "brand", "n_tweets", "n_complaints")
         .withColumn(DELETED, F.col("n_complaints") * 2 <= F.col("n_tweets"))
     )
+    return _merge_updates(changes, route)
+
 
+def comparison_job(
+    spark: SparkSession, sales: Source, tweets: Source, table: VersionedTable, checkpoint: str, scorer: Enricher
+) -> DataStreamWriter:
+    """Keep both feeds' totals on their shared days, and the correlation to date, up to date.
 
-def daily_totals_of_both(lines: DataFrame, scored_tweets: DataFrame) -> DataFrame:
-    """Both feeds' totals per `day`, in one aggregation, so it doesn't matter which feed runs ahead."""
-    sales, tweets = lines.select("day", "sales"), scored_tweets.select("day", "sentiment_score")
-    return (
-        sales.unionByName(tweets, allowMissingColumns=True)
+    Both topics flow into one aggregation, so it doesn't matter which runs ahead. One late message changes
+    the correlation of every later day, so the table, which has one row per day, is replaced each time.
+    """
+    lines = dated(decode(sales.read_stream(spark), SALES, ["order_date", "sales"])).select("day", "sales")
+    scores = _scored_tweets(spark, tweets, scorer).select("day", "sentiment_score")
+    days = (
+        lines.unionByName(scores, allowMissingColumns=True)
         .groupBy("day")
         .agg(
             total("sales").alias("revenue"),
@@ -77,69 +108,15 @@ def daily_totals_of_both(lines: DataFrame, scored_tweets: DataFrame) -> DataFram
             F.count("sentiment_score").alias("n_tweets"),
             F.count_if(is_complaint()).alias("n_complaints"),
         )
+        .where((F.col("n_lines") > 0) & (F.col("n_tweets") > 0))
     )
+    return load_into(days, table, checkpoint, correlation.to_date, output_mode="complete")
 
 
-def comparison_to_date(days: DataFrame) -> DataFrame:
-    """The days that both feeds cover, each with the correlation over all such days up to it."""
-    shared = days.where((F.col("n_lines") > 0) & (F.col("n_tweets") > 0))
-    return shared.withColumn("r_to_date", pearson("n_complaints", "revenue", Window.orderBy("day")))
-
-
-def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep daily sales totals per state and category up to date from the topic, and return them."""
-    messages = Tables(spark, data_dir).topic(SALES).read_stream(spark)
-    totals = daily_sales_totals(decode(messages, SALES, ["order_date", "state", "category", "sales", "profit"]))
-    return _maintain(totals, "daily_revenue", ["day", "state", "category"], work_dir, every)
-
-
-def stream_hourly_brand_sentiment(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep hourly sentiment counts per brand up to date from the topic, and return them."""
-    tables = Tables(spark, data_dir)
-    counts = hourly_sentiment(tables.tagger(_scored_tweet_stream(tables)))
-    return _maintain(counts, "hourly_sentiment", ["hour_start", "brand"], work_dir, every)
+def _scored_tweets(spark: SparkSession, topic: Source, scorer: Enricher) -> DataFrame:
+    return timed(with_time(scorer(from_customers(decode(topic.read_stream(spark), TWEETS)))))
 
 
-def stream_complaint_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Raise and withdraw alerts on pile-ups of complaints about a brand, and return those that stand."""
-    tables = Tables(spark, data_dir)
-    changes = alert_changes(tables.tagger(_scored_tweet_stream(tables)))
-    return _maintain(changes, "complaint_alerts", ["window_start", "brand"], work_dir, every)
-
-
-def stream_revenue_vs_complaints(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep the daily comparison and its correlation to date live from both topics, and return it.
-
-    One late message changes the correlation of every later day, so the table, which has one row per
-    day, is replaced after each batch. The checkpoint tracks the two topics separately.
-    """
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    lines = dated(decode(tables.topic(SALES).read_stream(spark), SALES, ["order_date", "sales"]))
-    days = daily_totals_of_both(lines, _scored_tweet_stream(tables))
-    table, checkpoint = VersionedTable(workspace.table("comparison")), workspace.checkpoint("comparison")
-    run(spark, load_into(days, table, checkpoint, comparison_to_date, output_mode="complete"), every=every)
-    return table.read(spark)
-
-
-def _scored_tweet_stream(tables: Tables) -> DataFrame:
-    messages = tables.topic(TWEETS).read_stream(tables.spark)
-    return tables.scorer(timed(from_customers(decode(messages, TWEETS))))
-
-
-def _maintain(
-    updates: DataFrame, name: str, keys: Sequence[str], work_dir: str | None, every: str | None
-) -> DataFrame:
-    """Merge the rows that each batch changes into a stored table, and read that table."""
-    spark = updates.sparkSession
-    workspace = Workspace.open(spark, work_dir)
-    table = KeyedTable(workspace.table(name), keys)
-    run(spark, load_into(updates, table, workspace.checkpoint(name), output_mode="update"), every=every)
-    return table.read(spark)
+def _merge_updates(totals: DataFrame, route: Route) -> DataStreamWriter:
+    """Only the rows that a batch changes reach the table."""
+    return load_into(totals, route.sink, route.checkpoint, output_mode="update")

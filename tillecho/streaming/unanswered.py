@@ -1,34 +1,32 @@
 """The list of complaints that support did not answer within an hour.
 
 A reply counts whenever it arrives, even before its complaint, so a stream-stream join with a watermark
-won't do. Replies are kept in a table of their own, and each batch is matched in both directions.
+won't do. Replies are kept in a table of their own, and each batch is matched with what is stored for the
+days that it touches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.feeds import TWEETS
 from tillecho.functions.dates import HOUR, time_slot
 from tillecho.functions.sentiment import is_complaint
-from tillecho.operators.facts import Enricher, from_customers, support_replies, timed
+from tillecho.operators.facts import Enricher, enrich_where, from_customers, support_replies, timed, with_time
 from tillecho.operators.frames import cached
 from tillecho.operators.joins import lookup_join
 from tillecho.operators.messages import decode
-from tillecho.sinks.lake import DELETED, AppendTable, KeyedTable
+from tillecho.operators.periods import overlaps, periods_around
+from tillecho.sinks.lake import DELETED, KeyedTable
 from tillecho.sinks.loads import Load
-from tillecho.sources.tables import Tables
-from tillecho.sources.topics import Topic
-from tillecho.streaming.runner import load_into, run
-from tillecho.workspace import Workspace
+from tillecho.streaming.runner import Route
 
 _COLUMNS = ["msg_offset", "tweet_id", "brand", "parsed_date"]
-_SLOT_KEYS = ["tweet_id", "slot"]
-_REPLY_SCHEMA = "tweet_id string, slot bigint, last_in_slot bigint, first_in_next bigint"
+_SLOT_KEYS = ["slot", "tweet_id"]
 
 
 @dataclass(frozen=True)
@@ -46,66 +44,63 @@ class UnansweredTable:
     def write(self, rows: DataFrame, load: Load) -> None:
         spark = rows.sparkSession
         with cached(rows):
-            new_replies = self._reply_slots(support_replies(rows))
-            self._replies.write(new_replies, load)
-            complaints = from_customers(rows).select(*_COLUMNS)
-            changes = self._mark_answered(complaints, self._replies.read(spark)).where(~F.col(DELETED))
-            if self._open.last_batch(spark) is not None:
-                changes = changes.unionByName(self._mark_answered(self.read(spark), new_replies).where(DELETED))
-            self._open.write(changes, load)
+            self._replies.write(self._reply_slots(support_replies(rows)), load)
+            replies = self._replies.read(spark)
+            complaints = from_customers(rows).select(*_COLUMNS, self._slot(), F.lit(False).alias("listed"))
+            if self._open.exists(spark):
+                periods = periods_around(rows, self._slot(), margin=self.deadline_seconds)
+                near = overlaps(F.col("slot"), F.col("slot"), periods)
+                listed = self._open.read(spark).where(near).withColumn("listed", F.lit(True))
+                complaints, replies = complaints.unionByName(listed), replies.where(near)
+            # A new complaint is added if it has no answer, and a listed one is removed if it has.
+            changes = self._mark_answered(complaints, replies).where(F.col(DELETED) == F.col("listed"))
+            self._open.write(changes.drop("listed"), load)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._open.read(spark)
+        return self._open.read(spark).select(*_COLUMNS)
 
     @property
     def _open(self) -> KeyedTable:
-        return KeyedTable(f"{self.path}/complaints", ["msg_offset"])
+        return KeyedTable(f"{self.path}/complaints", ["slot", "msg_offset"])
 
     @property
-    def _replies(self) -> AppendTable:
-        return AppendTable(f"{self.path}/replies", _REPLY_SCHEMA)
+    def _replies(self) -> KeyedTable:
+        return KeyedTable(f"{self.path}/replies", [*_SLOT_KEYS, "last_in_slot", "first_in_next"])
+
+    def _slot(self, slots_back: Column | int = 0) -> Column:
+        """The first second of a row's slot, or of an earlier one."""
+        number = time_slot(F.col("parsed_date"), self.deadline_seconds) - slots_back
+        return (number * self.deadline_seconds).alias("slot")
 
     def _reply_slots(self, replies: DataFrame) -> DataFrame:
         second, slots_back = F.unix_seconds("parsed_date"), F.col("slots_back")
         bounds = replies.withColumn("slots_back", F.explode(F.lit([0, 1]))).select(
             F.col("in_response_to_tweet_id").alias("tweet_id"),
-            (time_slot(F.col("parsed_date"), self.deadline_seconds) - slots_back).alias("slot"),
+            self._slot(slots_back),
             F.when(slots_back == 0, second).alias("last_in_slot"),
             F.when(slots_back == 1, second).alias("first_in_next"),
         )
         return _one_row_per_slot(bounds)
 
     def _mark_answered(self, complaints: DataFrame, reply_slots: DataFrame) -> DataFrame:
-        slotted = complaints.withColumn("slot", time_slot(F.col("parsed_date"), self.deadline_seconds))
-        relevant = reply_slots.join(slotted.select(*_SLOT_KEYS).distinct(), _SLOT_KEYS, "left_semi")
+        relevant = reply_slots.join(complaints.select(*_SLOT_KEYS).distinct(), _SLOT_KEYS, "left_semi")
         second = F.unix_seconds("parsed_date")
         in_time = (F.col("last_in_slot") >= second) | (F.col("first_in_next") <= second + self.deadline_seconds)
-        matched = lookup_join(slotted, _one_row_per_slot(relevant), _SLOT_KEYS)
-        return matched.select(*_COLUMNS, F.coalesce(in_time, F.lit(False)).alias(DELETED))
+        matched = lookup_join(complaints, _one_row_per_slot(relevant), _SLOT_KEYS)
+        return matched.select(*complaints.columns, F.coalesce(in_time, F.lit(False)).alias(DELETED))
 
 
 def support_events(messages: DataFrame, scorer: Enricher, tagger: Enricher) -> DataFrame:
     """The timed complaints, with their brand, and the timed tweets from support, in one pass."""
-    tweets = timed(decode(messages, TWEETS, [*TWEETS.declared, "in_response_to_tweet_id"]))
-    identified = F.col("inbound") & F.col("tweet_id").isNotNull()
-    scored = scorer(tweets.withColumn("text", F.when(identified, F.col("text"))))
-    events = tagger(scored.where(is_complaint() | ~F.col("inbound")))
-    return events.select(*_COLUMNS, "inbound", "in_response_to_tweet_id")
-
-
-def unanswered_job(
-    spark: SparkSession, topic: Topic, table: UnansweredTable, checkpoint: str, scorer: Enricher, tagger: Enricher
-) -> DataStreamWriter:
-    """Add complaints to the stored list as they arrive, and take them off it as answers do."""
-    return load_into(topic.read_stream(spark), table, checkpoint, lambda batch: support_events(batch, scorer, tagger))
-
-
-def stream_unanswered_complaints(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Match complaints with support replies on the topic, and return those not answered in an hour."""
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    table, checkpoint = UnansweredTable(workspace.table("unanswered")), workspace.checkpoint("unanswered")
-    run(spark, unanswered_job(spark, tables.topic(TWEETS), table, checkpoint, tables.scorer, tables.tagger))
-    return table.read(spark)
+    tweets = decode(messages, TWEETS, [*TWEETS.declared, "in_response_to_tweet_id"])
+    scored = enrich_where(tweets, F.col("inbound") & F.col("tweet_id").isNotNull(), scorer)
+    events = enrich_where(scored.where(is_complaint() | ~F.col("inbound")), is_complaint(), tagger)
+    return timed(with_time(events)).select(*_COLUMNS, "inbound", "in_response_to_tweet_id")
+
+
+def unanswered_job(spark: SparkSession, route: Route, scorer: Enricher, tagger: Enricher) -> DataStreamWriter:
+    """Add complaints to an UnansweredTable as they arrive, and take them off it as answers do."""
+    return route.job(spark, lambda messages: support_events(messages, scorer, tagger))
 
 
 def _one_row_per_slot(bounds: DataFrame) -> DataFrame:

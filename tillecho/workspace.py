@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from tillecho.folders import scratch_folder
+from tillecho.sinks.loads import Sink
+from tillecho.sinks.warehouse import Warehouse
+from tillecho.streaming.runner import Route, Source
 
 
 @dataclass(frozen=True)
@@ -29,3 +33,11 @@ class Workspace:
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
+
+    def route(self, name: str, source: Source, table_at: Callable[[str], Sink]) -> Route:
+        """From a source into the table of this name, which `table_at` opens, with a checkpoint of its own."""
+        return Route(source, table_at(self.table(name)), self.checkpoint(name))
+
+    def warehouse(self, spark: SparkSession) -> Warehouse:
+        """The configured warehouse or, in a local session without one, a database embedded in the workspace."""
+        return Warehouse.configured(spark) or Warehouse.embedded(spark, self.root)
