@@ -16,8 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop.fs
-        self._to_path = self._hadoop.Path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -37,11 +36,7 @@ class Folder:
     def names(self, pattern: str = "[^_.]*") -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
         found = self._fs.globStatus(self._to_path(f"{glob_escape(self.path)}/{pattern}"))
-        if not found:
-            return []
-        # One string crosses from the JVM, instead of several calls per entry.
-        paths = self._jvm.org.apache.commons.lang3.StringUtils.join(self._hadoop.FileUtil.stat2Paths(found), "\0")
-        return sorted(path.rpartition("/")[2] for path in paths.split("\0"))
+        return sorted(entry.getPath().getName() for entry in found or ())
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
