@@ -11,8 +11,11 @@ from tillecho.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off any UTC hour, so that a result that leans on the session's zone is wrong.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,7 +1,9 @@
-"""The files here are made up for the test. Like many real exports, they have further columns."""
+"""The files here are made up for the tests. Like many real exports, they have further columns."""
 
 import datetime as dt
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -23,21 +25,29 @@ TWEETS_CSV = (
 )
 
 
-@pytest.mark.parametrize("into", ["lake", "warehouse"])
-def test_publish_process_and_report(spark, tmp_path, into):
+@pytest.fixture
+def files(tmp_path):
     (tmp_path / "sales.csv").write_bytes(SALES_CSV.encode("windows-1252"))
     (tmp_path / "tweets.csv").write_bytes(TWEETS_CSV.encode())
-    shared = [f"--sales-topic={tmp_path}/s", f"--tweets-topic={tmp_path}/t", f"--checkpoints={tmp_path}/progress"]
+    return [f"--sales-files={tmp_path}/sales.csv", f"--tweets-files={tmp_path}/tweets.csv"]
+
+
+@pytest.fixture
+def topics(tmp_path):
+    return [f"--sales-topic={tmp_path}/s", f"--tweets-topic={tmp_path}/t", f"--checkpoints={tmp_path}/progress"]
+
+
+@pytest.mark.parametrize("into", ["lake", "warehouse"])
+def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog):
     if into == "lake":
-        target, table = [f"--facts={tmp_path}", "--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
+        facts, scoring, table = tmp_path, ["--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
     else:
         warehouse = Warehouse.embedded(spark, str(tmp_path))
-        target, table = [f"--facts={warehouse.url}"], warehouse.table
+        facts, scoring, table = warehouse.url, [], warehouse.table
 
-    files = [f"--sales-files={tmp_path}/sales.csv", f"--tweets-files={tmp_path}/tweets.csv"]
     for _ in range(2):
-        main(["publish", *files, *shared], spark)
-        main(["process", *target, *shared], spark)
+        main(["publish", *files, *topics], spark)
+        main(["process", f"--facts={facts}", *scoring, *topics], spark)
 
     (sent,) = FolderTopic(f"{tmp_path}/s").read(spark).collect()
     assert json.loads(sent.payload)["Ship Mode"] == "Post, €2"
@@ -45,12 +55,32 @@ def test_publish_process_and_report(spark, tmp_path, into):
     assert tuples(sales) == [(120.5, "Female", dt.date(2016, 11, 8))]
     tweets = table("fact_tweets").read(spark).select("text", "brand", "sentiment_label", "parsed_date")
     assert tuples(tweets) == [("my iPad is\nawful 😡", "Apple", "Negative", dt.datetime(2017, 10, 31, 22, 10, 47))]
+    assert "fact_tweets: batch 0 read 2 rows" in caplog.text
 
-    main(["dashboard", *target, f"--output={tmp_path}/reports"], spark)
+    main(["dashboard", f"--facts={facts}", f"--output={tmp_path}/reports"], spark)
     months = VersionedTable(f"{tmp_path}/reports/months").read(spark).select("month", "revenue", "n_complaints")
     assert tuples(months) == [(dt.date(2016, 11, 1), 120.5, 0), (dt.date(2017, 10, 1), 0.0, 1)]
 
 
+def test_process_with_header_names_and_a_packaged_dictionary(spark, tmp_path, files, topics, monkeypatch):
+    # This stands in for the optional package. Its answer differs from the starter dictionary's on purpose.
+    detector = SimpleNamespace(names=["Maria", "Pat"], get_gender={"Maria": "mostly_male", "Pat": "andy"}.get)
+    monkeypatch.setitem(sys.modules, "gender_guesser.detector", SimpleNamespace(Detector=lambda: detector))
+    warehouse = Warehouse.embedded(spark, tmp_path.as_uri())
+    main(["publish", *files, *topics], spark)
+    main(["process", f"--facts={warehouse.url}", "--header-names", "--names=gender-guesser", *topics], spark)
+
+    stored = warehouse.table("fact_sales").read(spark)
+    assert tuples(stored.select("Order ID", "Sub-Category", "gender_predicted")) == [("A-1", "Chairs", "Male")]
+    assert warehouse.table("fact_sales", {"order_id": "Order ID"}).read(spark).first().order_id == "A-1"
+
+
+def test_ingest_keeps_every_record_and_column(spark, tmp_path, files):
+    main(["ingest", *files, f"--checkpoints={tmp_path}/progress", f"--output={tmp_path}/lake"], spark)
+    tweets = AppendTable(f"{tmp_path}/lake/raw_tweets").read(spark).select("file_name", "tweet_id", "response_tweet_id")
+    assert tuples(tweets) == [("tweets.csv", 1, "2,3"), ("tweets.csv", 2, None)]
+
+
 def test_run_writes_a_report(spark, awkward_dir, tmp_path):
     main(["run", "daily_revenue", f"--data={awkward_dir}", f"--output={tmp_path}/report"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), specified(awkward_dir, "daily_revenue"))
@@ -61,6 +91,16 @@ def test_run_rejects_an_option_that_the_plan_lacks(spark, awkward_dir):
         main(["run", "daily_revenue", f"--data={awkward_dir}", "--every=1 minute"], spark)
 
 
+def test_obsolete_names_replaced_versions_and_leaves_them(spark, tmp_path, capsys):
+    table = VersionedTable(str(tmp_path))
+    table.replace(spark.range(1))
+    replaced = table.current_folder(spark)
+    table.replace(spark.range(2))
+    main(["obsolete", table.path], spark)
+    assert capsys.readouterr().out.split() == [replaced]
+    assert spark.read.parquet(replaced).count() == 1
+
+
 def test_list_describes_every_plan(capsys):
     main(["list"])
     assert "daily_revenue: Revenue and number of sales lines per day." in capsys.readouterr().out

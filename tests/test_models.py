@@ -6,6 +6,7 @@ The tweets and names written here are made up for the tests.
 import datetime as dt
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ from tillecho.models.themes import NO_THEME, assign_themes
 from tillecho.plans.brands import complaint_topics
 from tillecho.plans.conversations import predict_responsible_account
 from tillecho.plans.lookups import guess_gender_unlisted_names, train_sentiment_classifier
-from tillecho.plans.revenue import forecast_daily_revenue, revenue_complaint_regression
+from tillecho.plans.revenue import complaint_revenue_lead_test, forecast_daily_revenue, revenue_complaint_regression
 from tillecho.sinks.lake import VersionedTable
 
 LABELS = {"Positive", "Neutral", "Negative"}
@@ -137,6 +138,29 @@ def test_regression_on_constant_complaints_has_no_unique_fit(spark, tmp_path):
     assert {row[1:] for row in tuples(revenue_complaint_regression(spark, data_dir))} == {(None, None, 27)}
 
 
+def test_lead_test_against_numpy(spark, data_dir):
+    series = {
+        "complaints": {day: n for day, _, n in tuples(specified(data_dir, "daily_complaints"))},
+        "revenue": {day: revenue for day, revenue, _ in tuples(specified(data_dir, "daily_revenue"))},
+    }
+
+    def recent(name, day):
+        return [series[name].get(day - dt.timedelta(days=lag)) for lag in range(4)]
+
+    days = [day for day in series["revenue"] if None not in recent("revenue", day) + recent("complaints", day)]
+
+    def squared_error(target, *predictors):
+        x = [[1, day.weekday() >= 5, *[v for name in predictors for v in recent(name, day)[1:]]] for day in days]
+        return np.linalg.lstsq(np.array(x, dtype=float), [series[target][day] for day in days])[1][0]
+
+    expected = []
+    for leader, follower in permutations(series):
+        alone, helped = squared_error(follower, follower), squared_error(follower, follower, leader)
+        f_statistic = (alone - helped) / 3 / (helped / (len(days) - 8))
+        expected.append((leader, follower, len(days), f_statistic, 1 - helped / alone))
+    assert_same_rows(complaint_revenue_lead_test(spark, data_dir), expected)
+
+
 def test_forecast_rows_actuals_and_baseline(spark, data_dir):
     lines = records(specified(data_dir, "dated_lines"))
     lines = [row for row in lines if row["day"] and row["sub_category"] is not None]

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tillecho.folders import materialize
+from tillecho.functions.dates import DAY
 from tillecho.functions.stats import pearson
 from tillecho.operators.chains import chain_ends
 from tillecho.operators.frequent import frequent_values
 from tillecho.operators.gaps import missing_runs
 from tillecho.operators.joins import lookup_join
+from tillecho.operators.periods import overlaps, periods_around
 from tillecho.operators.ranking import exact_percentiles, value_counts
 from tillecho.session import setting
 
@@ -45,6 +47,24 @@ def test_lookup_join_spreads_hot_and_null_keys_over_all_tasks(spark, skewed):
     assert len(sizes) == 8 and max(sizes) < 1.2 * 30_000 / 8
 
 
+def test_lookup_join_spreads_exact_copies_too(spark):
+    copies = spark.range(30_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 7, id) AS k")
+    with setting(spark, BROADCAST_LIMIT, -1), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = lookup_join(copies, spark.range(30_000).selectExpr("id AS k", "-id AS found"), ["k"])
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.5 * 30_000 / 8
+
+
+def test_periods_cover_every_row_and_skip_the_longest_pauses(spark):
+    days = [-4000, 0, 1, 3, 50, 51, 900]
+    rows = spark.createDataFrame([(day * DAY + 7,) for day in days], "second long")
+    periods = periods_around(rows, F.col("second"), margin=60, max_periods=3)
+    covered_days = [(-4000, -4000), (0, 51), (900, 900)]
+    assert periods == [(first * DAY - 60, (last + 1) * DAY + 60) for first, last in covered_days]
+    assert rows.where(overlaps(F.col("second"), F.col("second"), periods)).count() == len(days)
+    assert periods_around(rows.limit(0), F.col("second"), margin=60) == []
+
+
 def test_chain_ends_against_walking_each_chain(spark, either_join):
     rng = random.Random(3)
     ids = rng.sample(range(10**6), 3000)

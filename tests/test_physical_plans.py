@@ -31,8 +31,8 @@ def test_loading_facts_needs_no_shuffle_no_python_and_one_parse(spark, sample_di
 
 
 def test_only_small_inputs_are_dealt_out(spark):
-    assert extra_tasks(spark, 100) is None
-    assert extra_tasks(spark, 10**12) is None
+    assert extra_tasks(spark.range(10)) is None
+    assert extra_tasks(spark.range(10**11)) is None
 
 
 def test_scans_read_only_what_a_report_needs(spark, sample_dir):

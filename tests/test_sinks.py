@@ -74,6 +74,18 @@ def test_rows_staged_twice_by_a_retried_task_arrive_once(spark, warehouse, monke
     assert_same_rows(warehouse.table("retried").read(spark), spark.range(10))
 
 
+def test_postgresql_gets_arrays_but_no_nul_character(spark):
+    # The address is made up for the test, and nothing connects to it.
+    table = Warehouse("jdbc:postgresql://db.example/shop").table("facts")
+    rows = spark.createDataFrame([("a\0b", ["x", "y"]), (None, None)], "text string, pair array<string>")
+    assert_same_rows(table.storable(rows), [("a\ufffdb", ["x", "y"]), (None, None)])
+
+
+def test_an_embedded_database_is_refused_on_a_remote_file_system(spark):
+    with pytest.raises(RuntimeError, match=f"{SETTING_PREFIX}url"):
+        Warehouse.embedded(spark, "hdfs://cluster.example/work")
+
+
 def test_warehouse_settings(spark):
     # The address and credentials are made up for the test.
     settings = {"url": "jdbc:postgresql://db.example/shop", "user": "someone", "password": "hidden", "connections": "3"}
@@ -127,6 +139,10 @@ def test_kafka_addresses_options_and_offsets(spark):
     assert topic == KafkaTopic("a.example:9092,b.example:9092", "sales")
     assert topic.reader_options(spark).items() >= {"subscribe": "sales", "startingOffsets": "earliest"}.items()
     assert topic.writer_options() == {"topic": "sales", "kafka.bootstrap.servers": topic.servers}
+    tuned = topic_at("kafka://a.example:9092/sales?kafka.security.protocol=SSL&minPartitions=3")
+    assert tuned.reader_options(spark).items() >= {"kafka.security.protocol": "SSL", "minPartitions": "3"}.items()
+    with pytest.raises(ValueError, match="needs servers and a topic"):
+        topic_at("kafka://a.example:9092")
 
     schema = "offset long, partition int, timestamp timestamp, value binary"
     kafka_rows = spark.createDataFrame([(0, 0, NOON, b"a"), (0, 1, NOON, b"b"), (1, 0, NOON, None)], schema)

@@ -1,16 +1,17 @@
-"""Publish CSV files, load the topics into fact tables, report on those, or run a plan on stored tables."""
+"""Load a sales feed and a tweet feed into fact tables, and report on them."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillecho.feeds import FEEDS, Feed
 from tillecho.lookups.brand_catalogue import default_brand_rules
+from tillecho.lookups.packaged_names import gender_guesser_names
 from tillecho.lookups.starter import starter_lexicon, starter_names
 from tillecho.models.pretrained import ModelScorer, model_named
 from tillecho.operators.brands import BrandTagger
@@ -19,14 +20,25 @@ from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans import available_plans
 from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
-from tillecho.sinks.lake import AppendTable, VersionedTable
+from tillecho.sinks.lake import AppendTable, VersionedTable, obsolete_folders
+from tillecho.sinks.loads import Sink
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
 from tillecho.sources.csv_files import open_csv_files
-from tillecho.sources.topics import Topic, topic_at
+from tillecho.sources.topics import FolderTopic, Topic, topic_at
+from tillecho.streaming.ingest import run_ingest
 from tillecho.streaming.processor import run_processor
+from tillecho.streaming.progress import progress_logged
 from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.runner import Route
 
+Command = Callable[[SparkSession, Namespace], None]
+BuiltIn = Mapping[str, Callable[[SparkSession], DataFrame]]
+
+# The lookup tables that can be given by name instead of by path.
+_NAMES: BuiltIn = {"starter": starter_names, "gender-guesser": gender_guesser_names}
+_LEXICONS: BuiltIn = {"starter": starter_lexicon}
+_RULES: BuiltIn = {"catalogue": default_brand_rules}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -35,40 +47,44 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         for name, plan in sorted(available_plans().items()):
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
-    else:
-        args.action(spark or build_session(args.master, dict(args.conf)), args)
-
-
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    routes = [
-        Route(
-            open_csv_files(spark, getattr(args, f"{feed.name}_files"), feed),
-            _topic(args, feed),
-            f"{args.checkpoints}/publish_{feed.name}",
-        )
-        for feed in FEEDS
-    ]
+        return
+    spark = spark or build_session(args.master, dict(args.conf))
+    with progress_logged(spark):
+        args.action(spark, args)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the records of new CSV files to the topics."""
+    routes = [_file_route(spark, args, feed, _topic(args, feed)) for feed in FEEDS]
+    for route in routes:
+        if isinstance(route.sink, FolderTopic):
+            route.sink.create(spark)
     run_publisher(spark, routes, args.every)
 
 
-def _process(spark: SparkSession, args: argparse.Namespace) -> None:
-    def lookup(path: str | None, default: Callable[[SparkSession], DataFrame]) -> DataFrame:
-        return spark.read.parquet(path) if path else default(spark)
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of new CSV files to raw_sales and raw_tweets, with all their columns."""
+    routes = [_file_route(spark, args, feed, AppendTable(f"{args.output}/raw_{feed.name}")) for feed in FEEDS]
+    run_ingest(spark, routes, args.every)
 
+
+def process(spark: SparkSession, args: Namespace) -> None:
+    """Decode and enrich the topics' new messages, and append them to fact_sales and fact_tweets."""
     sales, tweets = (
-        Route(_topic(args, feed), _fact_table(spark, args.facts, feed), f"{args.checkpoints}/fact_{feed.name}")
+        Route(_topic(args, feed), _fact_table(spark, args, feed), f"{args.checkpoints}/fact_{feed.name}")
         for feed in FEEDS
     )
     if args.model:
         scorer = ModelScorer(model_named(args.model))
     else:
-        scorer = SentimentScorer(lookup(args.lexicon, starter_lexicon))
-    tagger = BrandTagger(lookup(args.rules, default_brand_rules))
-    run_processor(spark, sales, tweets, lookup(args.names, starter_names), scorer, tagger, args.every)
+        scorer = SentimentScorer(_lookup(spark, args.lexicon, _LEXICONS))
+    tagger = BrandTagger(_lookup(spark, args.rules, _RULES))
+    run_processor(spark, sales, tweets, _lookup(spark, args.names, _NAMES), scorer, tagger, args.every)
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines, facts = (_fact_table(spark, args.facts, feed).read(spark) for feed in FEEDS)
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Compute the dashboard's reports from the fact tables."""
+    lines, facts = (_fact_table(spark, args, feed).read(spark) for feed in FEEDS)
     for name, report in dashboard_tables(lines, facts).items():
         if args.output:
             VersionedTable(f"{args.output}/{name}").replace(report)
@@ -77,7 +93,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
             report.show(truncate=60)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run a plan on a folder of stored tables."""
     plan = available_plans()[args.plan]
     options = {name: value for name in ("work_dir", "every") if (value := getattr(args, name))}
     if unknown := options.keys() - inspect.signature(plan).parameters.keys():
@@ -89,59 +106,102 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _topic(args: argparse.Namespace, feed: Feed) -> Topic:
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of lake tables that later writes have replaced. Nothing is deleted."""
+    for table in args.tables:
+        for folder in obsolete_folders(spark, table):
+            print(folder)
+
+
+def _topic(args: Namespace, feed: Feed) -> Topic:
     return topic_at(getattr(args, f"{feed.name}_topic"))
 
 
-def _fact_table(spark: SparkSession, location: str, feed: Feed) -> AppendTable | WarehouseTable:
+def _file_route(spark: SparkSession, args: Namespace, feed: Feed, sink: Sink) -> Route:
+    files = open_csv_files(spark, getattr(args, f"{feed.name}_files"), feed)
+    return Route(files, sink, f"{args.checkpoints}/{args.command}_{feed.name}")
+
+
+def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> AppendTable | WarehouseTable:
     name = f"fact_{feed.name}"
-    if location.startswith("jdbc:"):
-        return Warehouse.configured(spark, location).table(name)
-    return AppendTable(f"{location}/{name}", FACT_SCHEMAS[feed])
+    if args.facts.startswith("jdbc:"):
+        headers = {field.name: field.key for field in feed.pick()}
+        return Warehouse.configured(spark, args.facts).table(name, headers if args.header_names else None)
+    if args.header_names:
+        raise SystemExit("--header-names needs a JDBC URL in --facts")
+    return AppendTable(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
+
 
+def _lookup(spark: SparkSession, name_or_path: str, built_in: BuiltIn) -> DataFrame:
+    return built_in[name_or_path](spark) if name_or_path in built_in else spark.read.parquet(name_or_path)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillecho", description=__doc__)
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillecho", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_key_value, metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    publish = commands.add_parser("publish", help="publish new CSV files to the topics")
-    publish.set_defaults(action=_publish)
-    for feed in FEEDS:
-        publish.add_argument(f"--{feed.name}-files", required=True, help=f"{feed.encoding} CSV file or folder")
-
-    process = commands.add_parser("process", help="load the topics into fact_sales and fact_tweets")
-    process.set_defaults(action=_process)
-    process.add_argument("--names", help="Parquet name dictionary")
-    process.add_argument("--rules", help="Parquet brand rules")
-    sentiment = process.add_mutually_exclusive_group()
-    sentiment.add_argument("--lexicon", help="Parquet sentiment lexicon")
-    sentiment.add_argument("--model", help="sentiment model: textblob, starter or package.module:loader")
-
-    dashboard = commands.add_parser("dashboard", help="compute the dashboard's reports from the fact tables")
-    dashboard.set_defaults(action=_dashboard)
-    dashboard.add_argument("--output", help="folder in which the reports are replaced; without it they are printed")
-
-    commands.add_parser("list", help="list the plans that `run` knows")
-    run = commands.add_parser("run", help="run a plan on a folder of stored tables")
-    run.set_defaults(action=_run)
-    run.add_argument("plan", choices=available_plans(), metavar="PLAN")
-    run.add_argument("--data", required=True, help="folder with the stored tables")
-    run.add_argument("--work-dir", help="folder in which the plan keeps its tables and resumes")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it a preview is printed")
-
-    for command in (publish, process):
-        command.add_argument("--checkpoints", required=True, help="shared folder for saved progress")
-        for feed in FEEDS:
-            command.add_argument(f"--{feed.name}-topic", required=True, help="kafka://host:port/topic or a folder")
-    for command in (process, dashboard):
-        command.add_argument("--facts", required=True, help="JDBC URL of the warehouse, or a folder in the lake")
-    for command in (publish, process, run):
-        command.add_argument("--every", metavar="INTERVAL", help="keep streaming, for example '10 seconds'")
+    def command(action: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(added)
+        return added
+
+    command(publish, _file_options, _topic_options, _progress_options)
+    command(process, _topic_options, _fact_options, _lookup_options, _progress_options)
+    command(dashboard, _fact_options).add_argument("--output", help="folder for the reports; else they are printed")
+    command(ingest, _file_options, _progress_options).add_argument("--output", required=True, help="folder in the lake")
+    command(run, _plan_options, _interval_option)
+    command(obsolete).add_argument("tables", nargs="+", metavar="TABLE", help="folder of a lake table")
+    commands.add_parser("list", help="List the plans that `run` knows.")
     return parser
 
 
+def _file_options(parser: ArgumentParser) -> None:
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed.name}-files", required=True, help=f"{feed.encoding} CSV file or folder")
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed.name}-topic", required=True, help="kafka://host:port/topic or a folder")
+
+
+def _fact_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--facts", required=True, help="JDBC URL of the warehouse, or a folder in the lake")
+    parser.add_argument("--header-names", action="store_true", help="name warehouse columns as in the CSV headers")
+
+
+def _lookup_options(parser: ArgumentParser) -> None:
+    def table_option(built_in: BuiltIn) -> dict[str, str]:
+        default = next(iter(built_in))
+        return {"default": default, "help": f"a Parquet table, or {' or '.join(built_in)} (default: {default})"}
+
+    parser.add_argument("--names", **table_option(_NAMES))
+    parser.add_argument("--rules", **table_option(_RULES))
+    sentiment = parser.add_mutually_exclusive_group()
+    sentiment.add_argument("--lexicon", **table_option(_LEXICONS))
+    sentiment.add_argument("--model", help="score with a model instead: textblob, starter or package.module:loader")
+
+
+def _progress_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoints", required=True, help="shared folder for saved progress")
+    _interval_option(parser)
+
+
+def _interval_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", metavar="INTERVAL", help="keep streaming, for example '10 seconds'")
+
+
+def _plan_options(parser: ArgumentParser) -> None:
+    parser.add_argument("plan", choices=available_plans(), metavar="PLAN")
+    parser.add_argument("--data", required=True, help="folder with the stored tables")
+    parser.add_argument("--work-dir", help="folder in which the plan keeps its tables and resumes")
+    parser.add_argument("--output", help="new folder for the result as Parquet; else a preview is printed")
+
+
 def _key_value(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

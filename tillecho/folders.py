@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillecho.session import runs_locally
 
+_VISIBLE = "[^_.]*"
+
 
 class Folder:
     """A path on the file system that its URI names."""
@@ -29,14 +33,14 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def size(self) -> int:
-        """Total bytes of the files at or below the path."""
-        return self._fs.getContentSummary(self._root).getLength()
-
-    def names(self, pattern: str = "[^_.]*") -> list[str]:
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._to_path(f"{glob_escape(self.path)}/{pattern}"))
-        return sorted(entry.getPath().getName() for entry in found or ())
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def last_name(self, pattern: str = _VISIBLE) -> str | None:
+        """The last of `names`, without fetching the others, of which a long-running stream leaves many."""
+        entries = self._entries(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
@@ -65,6 +69,9 @@ class Folder:
         self._fs.deleteOnExit(self._to_path(path))
         return path
 
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._to_path(f"{glob_escape(self.path)}/{pattern}")) or ()
+
 
 def glob_escape(path: str) -> str:
     """A glob pattern that matches exactly this path."""

@@ -26,7 +26,7 @@ _WINDOWS_CHARACTERS = {
 
 
 def spark_charset(encoding: str) -> str:
-    """The character set to read with; `typed_cell` makes up the difference.
+    """The character set to read with; `with_true_characters` makes up the difference.
 
     Spark reads Windows-1252 only behind a session-wide legacy switch, which a library should not flip.
     """
@@ -40,6 +40,14 @@ def file_text(content: Column, encoding: str) -> Column:
     return F.decode(content, spark_charset(encoding))
 
 
+def with_true_characters(text: Column, encoding: str) -> Column:
+    """Text that was read in the `spark_charset` of an encoding, as that encoding means it."""
+    if encoding != WINDOWS_1252:
+        return text
+    repaired = F.translate(text, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
+    return F.when(text.rlike(r"[\x80-\x9f]"), repaired).otherwise(text)
+
+
 def csv_records(text: Column) -> Column:
     """The records of a whole file as an array of texts, header first and without blank lines."""
     return F.regexp_extract_all(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
@@ -51,18 +59,13 @@ def ends_quoted(line: Column, starts_quoted: bool) -> Column:
     return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(starts_quoted)
 
 
-def typed_cell(cell: Column, data_type: str, encoding: str) -> Column:
+def typed_cell(cell: Column, data_type: str) -> Column:
     """A cell as its declared type; null if it doesn't spell a value of that type or doesn't fit."""
     if data_type == "string":
-        return _windows_text(cell) if encoding == WINDOWS_1252 else cell
+        return cell
     if data_type == "boolean":
         return F.when(cell.rlike(r"(?i)\A(?:true|false)\z"), cell.try_cast("boolean"))
     if data_type == "double":
         number = cell.try_cast("double")
         return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
     return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast(data_type))
-
-
-def _windows_text(cell: Column) -> Column:
-    repaired = F.translate(cell, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
-    return F.when(cell.rlike(r"[\x80-\x9f]"), repaired).otherwise(cell)

@@ -1,70 +1,67 @@
-"""How much daily revenue changes with each complaint on that day and the days before.
-
-Spark reduces the days to the sums of the normal equations. They are whole numbers and are solved in
-exact fractions, so whether the fit is unique is decided without a tolerance.
-"""
+"""Linear models of daily revenue and daily complaints, each on the other's recent past."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from fractions import Fraction
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.functions.constants import constant_table
 from tillecho.functions.dates import calendar_days, iso_weekday
+from tillecho.models.least_squares import Moments
 
-# Money has four decimal places.
+# Money has four decimal places, so it is a whole number of these units.
 _MONEY_UNITS = 10_000
 
-_FIT_SCHEMA = "term string, coefficient double, std_error double, n_rows bigint"
+_EFFECTS_SCHEMA = "term string, coefficient double, std_error double, n_days bigint"
+_LEAD_SCHEMA = "leader string, follower string, n_days bigint, f_statistic double, explained_share double"
 
 
 def complaint_effects(revenue: DataFrame, complaints: DataFrame, n_lags: int = 3) -> DataFrame:
-    """Regress daily revenue on the complaints of that and the `n_lags` previous days, and on weekends."""
-    lags = {f"lag{k}": F.max("n_complaints").over(calendar_days(-k, -k)) for k in range(n_lags + 1)}
-    days = complaints.withColumns(lags).dropna(subset=list(lags)).join(revenue, "day")
-    terms = {"intercept": F.lit(1), **{name: F.col(name) for name in lags}, "weekend": iso_weekday(F.col("day")) >= 6}
-    return least_squares(days, terms, F.col("revenue")).withColumnRenamed("n_rows", "n_days")
+    """Regress daily revenue on the complaints of that and the `n_lags` previous days, and on weekends.
+
+    There is one row per `term`. Its estimates are null if the fit isn't unique.
+    """
+    counts, lags = _with_past(complaints, F.col("n_complaints"), "lag", n_lags)
+    money = (F.col("revenue") * _MONEY_UNITS).alias("money")
+    moments = Moments.of(counts.join(revenue, "day").select(*_calendar_terms(), *lags, money))
+
+    terms = ["intercept", *lags, "weekend"]
+    results = [{"term": term, "n_days": moments.n_rows} for term in terms]
+    if fit := moments.fit("money", terms):
+        for result, coefficient, std_error in zip(results, fit.coefficients, fit.std_errors):
+            result.update(coefficient=coefficient / _MONEY_UNITS, std_error=std_error / _MONEY_UNITS)
+    return constant_table(revenue.sparkSession, results, _EFFECTS_SCHEMA)
 
 
-def least_squares(rows: DataFrame, terms: Mapping[str, Column], money: Column) -> DataFrame:
-    """Fit an amount on whole-number terms: per `term`, its `coefficient` and classical `std_error`.
+def lead_tests(revenue: DataFrame, complaints: DataFrame, n_lags: int = 3) -> DataFrame:
+    """Test both ways whether one series' past improves a forecast of the other from its own (Granger, 1969).
 
-    Both are null if the fit isn't unique or there are no more rows than terms.
+    `explained_share` is the part of the `follower`'s squared error that the `leader`'s past removes. Without
+    a lead, `f_statistic` is about 1. Both are null if the fit isn't unique or leaves no error.
     """
-    k = len(terms)
-    values = [*terms.values(), money * _MONEY_UNITS]
-    products = ", ".join(f"sum(v{i} * v{j})" for i in range(k + 1) for j in range(k + 1))
-    n_rows, sums = (
-        rows.select(*[value.cast("decimal(19,0)").alias(f"v{i}") for i, value in enumerate(values)])
-        .selectExpr("count(*)", f"array({products})")
-        .first()
-    )
-    moments = np.array([Fraction(total or 0) for total in sums]).reshape(k + 1, k + 1)
-    inverse = _invert(moments[:k, :k]) if n_rows > k else None
-
-    results = [{"term": name, "n_rows": n_rows} for name in terms]
-    if inverse is not None:
-        coefficients = inverse @ moments[:k, k]
-        variance = (moments[k, k] - coefficients @ moments[:k, k]) / (n_rows - k)
-        for i, result in enumerate(results):
-            result["coefficient"] = float(coefficients[i] / _MONEY_UNITS)
-            result["std_error"] = math.sqrt(variance * inverse[i, i]) / _MONEY_UNITS
-    return constant_table(rows.sparkSession, results, _FIT_SCHEMA)
-
-
-def _invert(gram: np.ndarray) -> np.ndarray | None:
-    """Gauss-Jordan elimination. A Gram matrix is singular exactly if a diagonal pivot is 0."""
-    k = len(gram)
-    work = np.hstack([gram, np.identity(k, dtype=object)])
-    for i in range(k):
-        if work[i, i] == 0:
-            return None
-        pivot_row = work[i] / work[i, i]
-        work -= np.outer(work[:, i], pivot_row)
-        work[i] = pivot_row
-    return work[:, k:]
+    counts, count_lags = _with_past(complaints, F.col("n_complaints"), "complaints", n_lags)
+    amounts, amount_lags = _with_past(revenue, F.col("revenue") * _MONEY_UNITS, "revenue", n_lags)
+    moments = Moments.of(counts.join(amounts, "day").select(*_calendar_terms(), *count_lags, *amount_lags))
+
+    lags, results = {"complaints": count_lags, "revenue": amount_lags}, []
+    for leader, follower in (("complaints", "revenue"), ("revenue", "complaints")):
+        today, *own_past = lags[follower]
+        own_terms = ["intercept", "weekend", *own_past]
+        all_terms = own_terms + lags[leader][1:]
+        alone, helped = moments.fit(today, own_terms), moments.fit(today, all_terms)
+        result = {"leader": leader, "follower": follower, "n_days": moments.n_rows}
+        if helped and helped.residual:
+            gain, noise = alone.residual - helped.residual, helped.residual / (moments.n_rows - len(all_terms))
+            result.update(f_statistic=float(gain / n_lags / noise), explained_share=float(gain / alone.residual))
+        results.append(result)
+    return constant_table(revenue.sparkSession, results, _LEAD_SCHEMA)
+
+
+def _with_past(days: DataFrame, value: Column, prefix: str, n_lags: int) -> tuple[DataFrame, list[str]]:
+    """The days whose `n_lags` previous days are all known, and their columns with the value 0 to `n_lags` days ago."""
+    lags = {f"{prefix}{k}": F.max(value).over(calendar_days(-k, -k)) for k in range(n_lags + 1)}
+    return days.withColumns(lags).select("day", *lags).dropna(), list(lags)
+
+
+def _calendar_terms() -> list[Column]:
+    return [F.lit(1).alias("intercept"), (iso_weekday(F.col("day")) >= 6).alias("weekend")]

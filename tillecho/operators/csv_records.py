@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.functions.cells import CSV_DIALECT, csv_records, ends_quoted, file_text, typed_cell
+from tillecho.functions.cells import CSV_DIALECT, csv_records, ends_quoted, file_text, typed_cell, with_true_characters
 from tillecho.functions.constants import let
 from tillecho.operators.frames import deal_out, with_columns_once
 
@@ -102,10 +102,11 @@ def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _typed(records: DataFrame, feed: Feed, origin: str) -> DataFrame:
-    cells = [F.get("cells", F.get("positions", i)) for i in range(len(feed.fields))]
-    return with_columns_once(records, cells=_cells(F.col("record"), _width(feed))).select(
-        origin, *[typed_cell(cell, f.type, feed.encoding).alias(f.name) for cell, f in zip(cells, feed.fields)]
-    )
+    values = [
+        typed_cell(F.get("cells", F.get("positions", i)), field.type).alias(field.name)
+        for i, field in enumerate(feed.fields)
+    ]
+    return with_columns_once(records, cells=_cells(F.col("record"), feed, _width(feed))).select(origin, *values)
 
 
 def _positions(header: Column, feed: Feed) -> Column:
@@ -117,14 +118,16 @@ def _positions(header: Column, feed: Feed) -> Column:
         positions = F.transform(keys, lambda key: F.array_position(names, key).cast("int") - 1)
         return F.when(names[width].isNull(), positions).otherwise(too_wide)
 
-    return let(_cells(header, width + 1), find)
+    return let(_cells(header, feed, width + 1), find)
 
 
 def _width(feed: Feed) -> int:
     return len(feed.fields) + _SPARE_COLUMNS
 
 
-def _cells(record: Column, width: int) -> Column:
+def _cells(record: Column, feed: Feed, width: int) -> Column:
+    """The first `width` cells of a record as an array of texts."""
     names = [f"c{i}" for i in range(width)]
-    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(with_true_characters(record, feed.encoding), schema, CSV_DIALECT)
     return let(parsed, lambda row: F.array(*[row[name] for name in names]))

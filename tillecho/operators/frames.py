@@ -43,13 +43,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def extra_tasks(spark: SparkSession, input_bytes: int, enough_per_core: int = _WELL_SPLIT_BYTES) -> int | None:
+def extra_tasks(rows: DataFrame, enough_per_core: int = _WELL_SPLIT_BYTES) -> int | None:
     """How many tasks a small input should be dealt out to; None if it needs no such shuffle.
 
     A few megabytes of Parquet are read by one or two tasks, yet hold enough text to keep every core
     busy. Inputs with `enough_per_core` bytes split well as they are.
     """
-    cores = parallelism(spark)
+    cores, input_bytes = parallelism(rows.sparkSession), estimated_bytes(rows)
     tasks = min(cores, input_bytes // _MIN_BYTES_PER_TASK)
     return tasks if tasks > 1 and input_bytes < cores * enough_per_core else None
 

@@ -57,7 +57,7 @@ def lookup_join(
     n_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
     salts = constant({str(key): math.ceil(share * n_pieces) for key, share in hot.items()}, "map<string, int>")
     n_salts = F.when(is_hot, salts.cast("map<bigint, int>")[F.xxhash64(*keys)]).otherwise(1)
-    # The salt depends on the row alone, so a task that is run again sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    # The partition tells copies of a row apart. Unlike a random salt, it is the same when a task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from tillecho.operators.joins import lookup_join
 
 def judged_texts(tweets: DataFrame, labels: DataFrame) -> DataFrame:
     """Each valid verdict on a customer's tweet, with its `text`. Repeated verdicts count, repeated tweets don't."""
-    judged = labels.select("tweet_id").distinct()
-    texts = from_customers(tweets).select("tweet_id", "text").distinct().join(judged, "tweet_id", "left_semi")
-    return lookup_join(labels.where(F.col("verdict").isin(*LABELS)), texts, ["tweet_id"], "inner")
+    verdicts = labels.where(F.col("verdict").isin(*LABELS))
+    texts = from_customers(tweets).select("tweet_id", "text")
+    judged = lookup_join(texts, verdicts.select("tweet_id").distinct(), ["tweet_id"], "left_semi").distinct()
+    return lookup_join(verdicts, judged, ["tweet_id"], "inner")

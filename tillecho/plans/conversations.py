@@ -36,6 +36,12 @@ def complaint_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.response_times(tables.tweet_facts, tables.read("tweets"))
 
 
+def complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many complaints about each brand still wait for a first answer at the end of each day."""
+    tables = Tables(spark, data_dir)
+    return conversations.backlog(tables.tweet_facts, tables.read("tweets"))
+
+
 def predict_responsible_account(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from past answers which account a tweet is meant for, and route the tweets of the last 56 days.
 

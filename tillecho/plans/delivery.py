@@ -28,6 +28,17 @@ def tweet_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.tweet_delays(Tables(spark, data_dir).topic(TWEETS).read(spark))
 
 
+def late_sales_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's revenue grew as late messages came in, and so when the figure can be trusted."""
+    return delivery.late_revenue(Tables(spark, data_dir).topic(SALES).read(spark))
+
+
+def edited_tweet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How edits change tweets' labels and brands, and so what an append-only fact table gets wrong."""
+    tables = Tables(spark, data_dir)
+    return delivery.tweet_edits(tables.topic(TWEETS).read(spark), tables.scorer, tables.tagger)
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each feed's history misses, and that the daily comparison therefore leaves out."""
     tables = Tables(spark, data_dir)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillecho.functions.sentiment import is_complaint
 from tillecho.models.forecast import backtest
-from tillecho.models.regression import complaint_effects
-from tillecho.operators.facts import enrich_where
+from tillecho.models.regression import complaint_effects, lead_tests
 from tillecho.operators.frames import decimals_as_doubles
 from tillecho.reports import correlation
 from tillecho.reports.daily import complaints_by_day, monthly_figures, revenue_by_day, shared_days
@@ -71,7 +69,7 @@ def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the link sits: every brand's daily complaints against every product group's daily revenue."""
     tables = Tables(spark, data_dir)
     revenue = revenue_by_day(tables.order_lines, "sub_category")
-    complaints = complaints_by_day(enrich_where(tables.scored_tweets, is_complaint(), tables.tagger), "brand")
+    complaints = complaints_by_day(tables.tweets_with_tagged_complaints, "brand")
     return decimals_as_doubles(correlation.brand_product_matrix(revenue, complaints))
 
 
@@ -81,6 +79,12 @@ def revenue_complaint_regression(spark: SparkSession, data_dir: str) -> DataFram
     return complaint_effects(revenue_by_day(tables.order_lines), complaints_by_day(tables.scored_tweets))
 
 
+def complaint_revenue_lead_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recent complaints tell more about revenue than recent revenue alone does, and the reverse."""
+    tables = Tables(spark, data_dir)
+    return lead_tests(revenue_by_day(tables.order_lines), complaints_by_day(tables.scored_tweets))
+
+
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks of sales as forecast from what came before, beside the actual and a flat baseline."""
     tables = Tables(spark, data_dir)

@@ -31,6 +31,11 @@ def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(sales.top_customers(tables.order_lines, tables.first_names))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers come back: the share of each month's new customers who order in each later month."""
+    return decimals_as_doubles(sales.cohorts(Tables(spark, data_dir).order_lines))
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile of order values in each state."""
     return estimates.order_value_quantiles(Tables(spark, data_dir).order_lines)

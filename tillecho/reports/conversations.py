@@ -6,10 +6,11 @@ once. Only ids and labels are shuffled, never texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillecho.folders import materialize
+from tillecho.functions.dates import utc_day
 from tillecho.functions.sentiment import is_complaint
 from tillecho.operators.chains import chain_ends
 from tillecho.operators.facts import Enricher, enrich_where, support_replies, timed, with_time
@@ -78,17 +79,8 @@ def inherited_brands(tweets: DataFrame, tagger: Enricher) -> DataFrame:
 
 def response_times(facts: DataFrame, tweets: DataFrame) -> DataFrame:
     """Per brand, how many complaints support answers, with the exact median and 90th percentile wait."""
-    second = F.unix_seconds("parsed_date")
-    asked = timed(facts.where(is_complaint())).select("tweet_id", "brand", second.alias("asked"))
-    complaints = materialize(asked.distinct())
-    replies = timed(with_time(support_replies(tweets)))
-    answers = replies.select(F.col(_PARENT).alias("tweet_id"), second.alias("answered"))
-    waits = (
-        lookup_join(answers, complaints, ["tweet_id"], "inner")
-        .where(F.col("answered") >= F.col("asked"))
-        .groupBy("tweet_id", "brand")
-        .agg(F.min(F.col("answered") - F.col("asked")).alias("wait"))
-    )
+    complaints = _timed_complaints(facts)
+    waits = _first_answers(complaints, tweets).withColumn("wait", F.col("answered") - F.col("asked"))
     counts = value_counts(waits, "brand", "wait")
     return (
         complaints.groupBy("brand")
@@ -97,3 +89,38 @@ def response_times(facts: DataFrame, tweets: DataFrame) -> DataFrame:
         .join(exact_percentiles(counts, "brand", "wait", {"median_wait_s": 50, "p90_wait_s": 90}), "brand", "left")
         .fillna({"n_answered": 0})
     )
+
+
+def backlog(facts: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Per brand and UTC day with either, the complaints made and first answered, and those open at its end."""
+    complaints = _timed_complaints(facts)
+
+    def events(rows: DataFrame, second: str, opens: bool) -> DataFrame:
+        return rows.select("brand", utc_day(F.timestamp_seconds(second)).alias("day"), F.lit(opens).alias("opens"))
+
+    so_far = Window.partitionBy("brand").orderBy("day")
+    return (
+        events(complaints, "asked", True)
+        .union(events(_first_answers(complaints, tweets), "answered", False))
+        .groupBy("brand", "day")
+        .agg(F.count_if("opens").alias("n_made"), F.count_if(~F.col("opens")).alias("n_answered"))
+        .withColumn("n_open", F.sum(F.col("n_made") - F.col("n_answered")).over(so_far))
+    )
+
+
+def _timed_complaints(facts: DataFrame) -> DataFrame:
+    """Each complaint with a valid time once, with its brand and the second at which it was `asked`."""
+    complaints = timed(facts.where(is_complaint())).withColumn("asked", F.unix_seconds("parsed_date"))
+    return materialize(complaints.select("tweet_id", "brand", "asked").distinct())
+
+
+def _first_answers(complaints: DataFrame, tweets: DataFrame) -> DataFrame:
+    """The complaints that got a reply from support not dated before them, with the second it was `answered`."""
+    replies = timed(with_time(support_replies(tweets)))
+    answers = replies.select(F.col(_PARENT).alias("tweet_id"), F.unix_seconds("parsed_date").alias("answered"))
+    return (
+        lookup_join(answers, complaints, ["tweet_id"], "inner")
+        .where(F.col("answered") >= F.col("asked"))
+        .groupBy(*complaints.columns)
+        .agg(F.min("answered").alias("answered"))
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillecho.functions.dates import order_day
 from tillecho.functions.names import first_name, plain_spelling
 from tillecho.functions.stats import ratio, share, total
+from tillecho.operators.facts import dated
 from tillecho.operators.frames import with_columns_once
 from tillecho.operators.gender import with_gender
 from tillecho.operators.ranking import top_per_group
@@ -75,6 +76,23 @@ def top_customers(lines: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def cohorts(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order again so many months later.
+
+    A customer is reduced to one row per month first, so even the busiest has only a few rows in the window.
+    """
+    cohort = Window.partitionBy("cohort")
+    return (
+        dated(lines.where(F.col("customer_name").isNotNull()))
+        .groupBy("customer_name", F.trunc("day", "month").alias("month"))
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_name")))
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("n_customers"), total("sales").alias("revenue"))
+        .withColumn("retention", ratio("n_customers", F.max("n_customers").over(cohort)))
+    )
+
+
 def unlisted_names(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The `first_name_totals` of names that the dictionary misses, with a listed name that is spelt alike."""
     spelling = plain_spelling(F.col("first_name"))

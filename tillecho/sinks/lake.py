@@ -1,7 +1,7 @@
 """Parquet tables that a stream can write to safely: appended to, merged into or replaced.
 
 No write changes or deletes a file that readers can see. Folders that a later write has made obsolete
-are listed by `obsolete`, for a retention job to remove once no reader can still be using them.
+are listed by `obsolete_folders`, for a retention job to remove once no reader can still be using them.
 """
 
 from __future__ import annotations
@@ -63,8 +63,8 @@ class VersionedTable:
 
     def current(self, spark: SparkSession) -> str | None:
         """The version that readers see, or None if there is none yet."""
-        markers = self._markers(spark).names()
-        return markers[-1].partition("-")[2] if markers else None
+        marker = self._markers(spark).last_name()
+        return marker.partition("-")[2] if marker else None
 
     def current_folder(self, spark: SparkSession) -> str:
         version = self.current(spark)
@@ -73,8 +73,10 @@ class VersionedTable:
         return self.folder(version)
 
     def switch_to(self, spark: SparkSession, version: str) -> None:
+        """Make a version current. Switching to an earlier one rolls the table back."""
         markers = self._markers(spark)
-        number = max((int(name.partition("-")[0]) + 1 for name in markers.names()), default=0)
+        previous = markers.last_name()
+        number = int(previous.partition("-")[0]) + 1 if previous else 0
         markers.touch(f"{number:012d}-{version}")
 
     def publish(self, spark: SparkSession, save: Callable[[str], None]) -> None:
@@ -96,8 +98,10 @@ class VersionedTable:
         return rows if with_hidden else _visible(rows)
 
     def obsolete(self, spark: SparkSession) -> list[str]:
-        published = {marker.partition("-")[2] for marker in self._markers(spark).names()}
-        return [self.folder(version) for version in sorted(published - {self.current(spark)})]
+        """The folders of the versions that were current before."""
+        published = [marker.partition("-")[2] for marker in self._markers(spark).names()]
+        replaced = set(published) - set(published[-1:])
+        return [self.folder(version) for version in Folder(spark, self.path).names() if version in replaced]
 
     def _markers(self, spark: SparkSession) -> Folder:
         return Folder(spark, f"{self.path}/_versions")
@@ -171,9 +175,10 @@ class KeyedTable:
         return _visible(rows.where(~F.col(DELETED)))
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._runs(spark))
+        return Folder(spark, self.path).last_name() is not None
 
     def obsolete(self, spark: SparkSession) -> list[str]:
+        """The folders of the runs that were merged into later ones."""
         absorbed = set(self._runs(spark)) - set(self._live_runs(spark))
         return [f"{self.path}/{run.name}" for run in sorted(absorbed)]
 
@@ -196,5 +201,10 @@ class KeyedTable:
         return live
 
 
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders that new readers of the table at a path no longer open, whichever kind it is."""
+    return VersionedTable(path).obsolete(spark) + KeyedTable(path, keys=()).obsolete(spark)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.drop(*[name for name in rows.columns if name.startswith("_")])

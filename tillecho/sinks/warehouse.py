@@ -7,12 +7,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillecho.operators.frames import cached
 from tillecho.session import runs_locally
@@ -51,14 +51,14 @@ class Warehouse:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Warehouse:
         """A Derby database inside this JVM, for trying things out. Other processes cannot see it."""
-        if not runs_locally(spark):
-            raise RuntimeError(f"executors cannot share an embedded database; set {SETTING_PREFIX}url")
-        folder = folder.removeprefix("file:")
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/database;create=true", connections=2)
+        location = urlsplit(folder)
+        if not runs_locally(spark) or location.scheme not in ("", "file"):
+            raise RuntimeError(f"an embedded database needs a local session and folder; set {SETTING_PREFIX}url")
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
+        return cls(f"jdbc:derby:{location.path}/database;create=true", connections=2)
 
-    def table(self, name: str) -> WarehouseTable:
-        return WarehouseTable(self, name)
+    def table(self, name: str, stored_names: Mapping[str, str] | None = None) -> WarehouseTable:
+        return WarehouseTable(self, name, stored_names or {})
 
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -78,10 +78,12 @@ class WarehouseTable:
     Spark commits each task's rows separately, so a load goes to a staging table first. One transaction
     then copies it over and records it in `<name>_loads`: readers never see part of a load, and a load
     that is sent again is skipped. The extra column `load_slice` lets Spark read the table in parallel.
+    `stored_names` gives columns other names in the database than they have in Spark.
     """
 
     warehouse: Warehouse
     name: str
+    stored_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", self.name, re.ASCII):
@@ -91,7 +93,7 @@ class WarehouseTable:
         with self.warehouse.connect(rows.sparkSession) as connection:
             if self._is_recorded(connection, load):
                 return
-            with cached(self._storable(rows).repartition(self.warehouse.connections)) as rows:
+            with cached(self._sliced(self.storable(rows))) as rows:
                 n_rows = rows.count()
                 self._save(rows.limit(0), self.name, "ignore")
                 if not any(self._deliver(connection, rows, n_rows, load) for _ in range(_STAGING_ATTEMPTS)):
@@ -99,7 +101,7 @@ class WarehouseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         warehouse = self.warehouse
-        return spark.read.jdbc(
+        rows = spark.read.jdbc(
             warehouse.url,
             self.name,
             column=_SLICE,
@@ -107,7 +109,21 @@ class WarehouseTable:
             upperBound=_N_SLICES,
             numPartitions=warehouse.connections,
             properties={"fetchsize": str(_ROWS_PER_INSERT), **warehouse.options},
-        ).drop(_SLICE)
+        )
+        return rows.drop(_SLICE).withColumnsRenamed({stored: name for name, stored in self.stored_names.items()})
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows as this database can hold them.
+
+        PostgreSQL rejects the NUL character, so one such tweet would stop a stream for good; it becomes
+        U+FFFD. Other databases have no arrays and get lists as JSON text.
+        """
+        if self.warehouse.url.startswith("jdbc:postgresql:"):
+            nul, replacement = F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")
+            adapted = {name: F.replace(name, nul, replacement) for name, kind in rows.dtypes if kind == "string"}
+        else:
+            adapted = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+        return rows.withColumns(adapted).withColumnsRenamed(dict(self.stored_names))
 
     def _deliver(self, connection: JavaObject, rows: DataFrame, n_rows: int, load: Load) -> bool:
         """Stage and commit a load. False, with nothing stored, if a retried task staged its rows twice."""
@@ -136,12 +152,12 @@ class WarehouseTable:
             _execute(connection, f"CREATE TABLE {ledger} (load_id VARCHAR(100) PRIMARY KEY, n_rows BIGINT)")
             return False
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
-        """PostgreSQL stores lists as arrays; other databases get them as JSON text."""
-        if not self.warehouse.url.startswith("jdbc:postgresql:"):
-            lists = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]
-            rows = rows.withColumns({name: F.to_json(name) for name in lists})
-        return rows.withColumn(_SLICE, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_N_SLICES)))
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """One task per connection. Slices depend on row order, so they are given after the shuffle, which a
+        retried task must repeat exactly.
+        """
+        slice_number = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_N_SLICES))
+        return rows.repartition(self.warehouse.connections).withColumn(_SLICE, slice_number)
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": str(_ROWS_PER_INSERT), **self.warehouse.options}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.folders import Folder, glob_escape
+from tillecho.folders import glob_escape
 from tillecho.functions.cells import CSV_DIALECT, spark_charset
 from tillecho.operators.csv_records import parse_files, parse_lines
 from tillecho.operators.frames import extra_tasks
@@ -64,9 +64,7 @@ class CsvTable(CsvSource):
     origin = "file_id"
 
     def parse(self, raw: DataFrame) -> DataFrame:
-        spark = raw.sparkSession
-        tasks = extra_tasks(spark, Folder(spark, self.path).size(), _BALANCED_BYTES_PER_CORE)
-        return parse_files(raw, self.feed, self.origin, tasks)
+        return parse_files(raw, self.feed, self.origin, extra_tasks(raw, _BALANCED_BYTES_PER_CORE))
 
     def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
         return load("parquet", FILE_TABLE_SCHEMA).select(self.origin, "content")

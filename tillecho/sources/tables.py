@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillecho.feeds import Feed
-from tillecho.folders import Folder
+from tillecho.feeds import TWEETS, Feed
+from tillecho.functions.sentiment import is_complaint
 from tillecho.operators.brands import RULE_SCHEMA, BrandTagger
-from tillecho.operators.facts import from_customers, with_time
+from tillecho.operators.facts import enrich_where, from_customers, with_time
 from tillecho.operators.frames import deal_out, extra_tasks
 from tillecho.operators.sentiment import SentimentScorer
+from tillecho.sinks.history import history_table
 from tillecho.sources.csv_files import FILE_TABLE_SCHEMA, CsvTable
 from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic, topic_at
 
@@ -38,13 +40,18 @@ SCHEMAS = {
 }
 
 TOPIC_SETTING_PREFIX = "spark.tillecho.topic."
+BACKFILL_SETTING = "spark.tillecho.backfill.tweets"
 
 _TABLE_PREFIXES = {"sales": "order", "tweets": "tweet"}
 
 
 @dataclass
 class Tables:
-    """Opens `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
+    """Opens `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+
+    Scoring and tagging the tweets is most of a report's work. If `spark.tillecho.backfill.tweets` names
+    the table that `backfill_fact_tweets` wrote, scores and tags are read from there instead.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -57,7 +64,8 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table in enough tasks to use every core, for work that is costly per row."""
-        return deal_out(self.read(name), self._extra_tasks(name))
+        rows = self.read(name)
+        return deal_out(rows, extra_tasks(rows))
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -86,23 +94,38 @@ class Tables:
     @cached_property
     def scored_tweets(self) -> DataFrame:
         """The customers' tweets with their time and sentiment, for reports that need no brand."""
+        if self._backfill is not None:
+            return self._backfill
         return with_time(self.scorer(from_customers(self.tweets)))
 
     @cached_property
     def tweet_facts(self) -> DataFrame:
         """The customers' tweets with time, sentiment and brand. Rows that a report filters out are not tagged."""
+        if self._backfill is not None:
+            return self._backfill
         return with_time(self.tagger(self.scorer(from_customers(self.tweets))))
 
+    @cached_property
+    def tweets_with_tagged_complaints(self) -> DataFrame:
+        """Like `tweet_facts`, for reports that count all tweets but need the brand only of complaints."""
+        if self._backfill is not None:
+            return self._backfill
+        return enrich_where(self.scored_tweets, is_complaint(), self.tagger)
+
     def topic(self, feed: Feed) -> Topic:
         """The feed's stored messages, unless `spark.tillecho.topic.<feed>` gives another address."""
         if address := self.spark.conf.get(f"{TOPIC_SETTING_PREFIX}{feed.name}", None):
             return topic_at(address)
         name = f"{_TABLE_PREFIXES[feed.name]}_messages"
-        return FolderTopic(self.path(name), min_partitions=self._extra_tasks(name))
+        return FolderTopic(self.path(name), min_partitions=extra_tasks(self.read(name)))
 
     def files(self, feed: Feed) -> CsvTable:
         """The feed's stored CSV files."""
         return CsvTable(self.path(f"{_TABLE_PREFIXES[feed.name]}_files"), feed)
 
-    def _extra_tasks(self, name: str) -> int | None:
-        return extra_tasks(self.spark, Folder(self.spark, self.path(name)).size())
+    @cached_property
+    def _backfill(self) -> DataFrame | None:
+        path = self.spark.conf.get(BACKFILL_SETTING, None)
+        if not path:
+            return None
+        return history_table(path, TWEETS).read(self.spark).withColumn("tweet_id", F.col("tweet_id").cast("bigint"))

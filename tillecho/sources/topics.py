@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillecho.sources.files import file_stream, read_files
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload binary"
 
 _KAFKA_PARTITION_BITS = 16
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -57,23 +59,23 @@ class FolderTopic:
     def write(self, rows: DataFrame, load: Load) -> None:
         spark = rows.sparkSession
         folder = Folder(spark, self.path)
-        segments = folder.names("segment-*")
-        if any(name.endswith(f"-{load.id}") for name in segments):
+        if folder.names(f"segment-*-{load.id}"):
             return
-        number = int(segments[-1].split("-")[1]) + 1 if segments else 0
+        number, first_offset = self._next_segment(spark, folder.last_name("segment-*"))
         messages = rows.select(
-            (F.monotonically_increasing_id() + self._next_offset(spark, segments)).alias("msg_offset"),
+            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
             F.current_timestamp().alias("sent_at"),
             "payload",
         )
-        folder.add_parquet(f"segment-{number:012d}-{load.id}", messages)
+        folder.add_parquet(f"segment-{number:012d}-{first_offset}-{load.id}", messages)
 
-    def _next_offset(self, spark: SparkSession, segments: Sequence[str]) -> int:
-        for name in reversed(segments):
-            highest = _read_messages(spark, f"{self.path}/{name}").agg(F.max("msg_offset")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
+    def _next_segment(self, spark: SparkSession, previous: str | None) -> tuple[int, int]:
+        """The number and first offset of the subfolder that follows one named `previous`."""
+        if previous is None:
+            return 0, 0
+        _, number, first_offset, _ = previous.split("-", 3)
+        highest = _read_messages(spark, f"{self.path}/{previous}").agg(F.max("msg_offset")).first()[0]
+        return int(number) + 1, int(first_offset) if highest is None else highest + 1
 
 
 @dataclass(frozen=True)
@@ -81,21 +83,20 @@ class KafkaTopic:
     """A Kafka topic; the session needs the `spark-sql-kafka-0-10` package.
 
     All cores share the reading, even of a topic with a single partition. `options` go to the connector,
-    for example `kafka.security.protocol`. Spark publishes to Kafka at least once, so a retried task may
-    repeat messages.
+    for example `kafka.security.protocol` or `maxOffsetsPerTrigger`. Spark publishes to Kafka at least
+    once, so a retried task may repeat messages.
     """
 
     servers: str
     name: str
-    max_messages_per_batch: int = 10_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(spark)).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
-        return from_kafka_records(reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch).load())
+        options = {"maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_CORE * parallelism(spark), **self.reader_options(spark)}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def write(self, rows: DataFrame, load: Load) -> None:
         values = rows.select(F.col("payload").alias("value"))
@@ -122,13 +123,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or in the folder at any other address."""
-    if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        if not (servers and name):
-            raise ValueError(f"expected kafka://host:port/topic, got {address}")
-        return KafkaTopic(servers, name)
-    return FolderTopic(address)
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or in the folder at another address."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    parts = urlsplit(address)
+    name = parts.path.strip("/")
+    if not (parts.netloc and name):
+        raise ValueError("a Kafka address needs servers and a topic, as in kafka://host:port/topic")
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
 def _read_messages(spark: SparkSession, path: str) -> DataFrame:

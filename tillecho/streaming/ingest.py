@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillecho.functions.dates import utc_day
 from tillecho.session import parallelism
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
-from tillecho.streaming.runner import Route, run
+from tillecho.streaming.runner import Route, checkpointed, run
 
 # A day's messages are written in pieces of about 65,000 offsets, so a busy day is split over tasks.
 _PIECE_BITS = 16
@@ -24,14 +24,12 @@ def run_ingest(spark: SparkSession, routes: Sequence[Route], every: str | None =
 
 def archive_job(spark: SparkSession, topic: Topic, path: str, checkpoint: str) -> DataStreamWriter:
     """Store every message once and byte for byte, in one subfolder per UTC day of sending."""
-    return (
+    by_day = (
         topic.read_stream(spark)
         .withColumn("day", utc_day(F.col("sent_at")))
         .repartition(parallelism(spark), "day", F.shiftright("msg_offset", _PIECE_BITS))
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .options(path=path, checkpointLocation=checkpoint)
     )
+    return checkpointed(by_day, checkpoint).format("parquet").partitionBy("day").option("path", path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

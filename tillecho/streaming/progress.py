@@ -1,0 +1,45 @@
+"""Following running jobs in the log."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import listener
+
+logger = logging.getLogger(__name__)
+
+
+class ProgressLog(listener.StreamingQueryListener):
+    """Logs the size and duration of every batch. A job is named after its checkpoint."""
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        logger.info("%s: started as job %s", event.name, event.id)
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        batch = event.progress
+        logger.info(
+            "%s: batch %d read %d rows in %.1f s; %d rows of state",
+            batch.name,
+            batch.batchId,
+            batch.numInputRows,
+            batch.batchDuration / 1000,
+            sum(operator.numRowsTotal for operator in batch.stateOperators),
+        )
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        if event.exception:
+            logger.error("job %s failed; a restart delivers its last batch again", event.id)
+
+
+@contextmanager
+def progress_logged(spark: SparkSession) -> Iterator[None]:
+    """Log the progress of the jobs that run inside the block."""
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(log)

@@ -5,7 +5,6 @@ A job is a `DataStreamWriter` that has not been started, so callers may also sta
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -16,8 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillecho.session import parallelism, setting, shuffle_partitions
 from tillecho.sinks.loads import Load, Sink
 
-logger = logging.getLogger(__name__)
-
 _POLL_SECONDS = 0.2
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -56,9 +53,13 @@ def load_into(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sink.write(prepare(batch) if prepare else batch, Load(query_id.replace("-", ""), batch_id))
-        logger.info("stored batch %d of %s", batch_id, checkpoint)
 
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(deliver)
+    return checkpointed(stream, checkpoint).outputMode(output_mode).foreachBatch(deliver)
+
+
+def checkpointed(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """A writer that resumes from a checkpoint, and that progress reports know by it."""
+    return stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
 
 
 def run(spark: SparkSession, *jobs: DataStreamWriter, every: str | None = None) -> None:
