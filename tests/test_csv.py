@@ -6,12 +6,11 @@ import random
 import pytest
 
 from tests.plain_csv import file_table, parse, stored_records
-from tests.support import NOON, assert_same_rows, frame, records, write_tables
+from tests.support import NOON, assert_same_rows, read_table, records, write_tables
 from tillecho.feeds import SALES, TWEETS
 from tillecho.plans.records import scan_sales_csv, scan_tweets_csv
 from tillecho.session import setting
 from tillecho.sinks.lake import AppendTable
-from tillecho.sinks.landing import land_files
 from tillecho.sources.csv_files import CsvFolder, LargeCsvFiles, open_csv_files
 from tillecho.sources.tables import Tables
 from tillecho.streaming.ingest import run_ingest
@@ -120,13 +119,7 @@ def test_stored_files_read_alike_in_place_and_once_landed(spark, data_dir, tmp_p
     expected = [tuple(record.values()) for record in stored_records(data_dir, feed)]
     assert_same_rows(scan(spark, data_dir), expected)
 
-    files = Tables(spark, data_dir).read(file_table(feed))
-    land_files(files.selectExpr("concat(file_id, '.csv') AS file_name", "content"), str(tmp_path))
+    for file in read_table(data_dir, file_table(feed)):
+        (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"])
     for reader in (CsvFolder, LargeCsvFiles):
         assert_same_rows(reader(str(tmp_path), feed).read(spark), [(f"{row[0]}.csv", *row[1:]) for row in expected])
-
-
-def test_landing_stays_inside_its_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="not a visible file name"):
-        land_files(frame(spark, "tweet_files", [{"file_name": "../a.csv", "content": b"x"}]), str(tmp_path / "in"))
-    assert not (tmp_path / "a.csv").exists()

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
 from tests.plain_csv import stored_records
+from tests.side_by_side import started_cases
 from tests.support import (
     LEXICON,
     NOON,
@@ -28,7 +29,6 @@ from tests.support import (
     write_tables,
 )
 from tillecho.feeds import FEEDS, SALES, TWEETS
-from tillecho.operators.messages import decode
 from tillecho.plans import available_plans
 from tillecho.plans.live import stream_complaint_alerts, stream_complaint_sessions, stream_unanswered_complaints
 from tillecho.plans.loading import archive_topics_to_lake, files_to_dashboard, publish_both_feeds, stream_batch_sink
@@ -36,12 +36,12 @@ from tillecho.reports.delivery import file_deliveries
 from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sinks.warehouse import SETTING_PREFIX, Warehouse
 from tillecho.sources.csv_files import CsvFolder
-from tillecho.sources.tables import TOPIC_SETTING_PREFIX, Tables
-from tillecho.sources.topics import FolderTopic
+from tillecho.sources.tables import Tables
+from tillecho.sources.topics import TOPIC_SETTING_PREFIX, FolderTopic
 from tillecho.streaming.ingest import run_ingest
 from tillecho.streaming.processor import fact_sales_job, run_processor
 from tillecho.streaming.publisher import run_publisher
-from tillecho.streaming.replay import IncompleteReplay, replay_and_switch, version_job
+from tillecho.streaming.replay import IncompleteReplay, decoded_fields, replay_and_switch, version_job
 from tillecho.streaming.runner import Route, run
 
 TOPIC_PLANS = [
@@ -102,17 +102,30 @@ def after_each(spark, tmp_path, job, batches, *columns):
     return results
 
 
+@pytest.fixture(scope="module")
+def disturbed_runs(request, spark, tmp_path_factory):
+    """Per plan, its result after shuffled parts and a repeated batch, and after one more run without input."""
+    root = tmp_path_factory.mktemp("disturbed")
+
+    def compute(session, name):
+        job, data_dir, work_dir = available_plans()[name], root / name / "data", root / name / "work"
+        for part in arrivals(data_dir, ["order_messages", "tweet_messages"]):
+            result = job(session, str(data_dir), work_dir)
+            if part == 1:
+                forget_last_commits(work_dir)
+        return result.toArrow(), job(session, str(data_dir), work_dir).toArrow()
+
+    with started_cases(request, spark, compute) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", TOPIC_PLANS)
-def test_shuffled_parts_and_a_repeated_batch_give_the_same_result(spark, awkward_dir, tmp_path, name):
-    job, data_dir, work_dir = available_plans()[name], tmp_path / "data", tmp_path / "work"
-    for part in arrivals(data_dir, ["order_messages", "tweet_messages"]):
-        result = job(spark, str(data_dir), work_dir)
-        if part == 1:
-            forget_last_commits(work_dir)
+def test_shuffled_parts_and_a_repeated_batch_give_the_same_result(request, disturbed_runs, awkward_dir, name):
+    result, after_another_run = disturbed_runs[request.node.name].result()
     expected = specified(awkward_dir, name)
     assert expected.num_rows
     assert_same_rows(result, expected)
-    assert_same_rows(job(spark, str(data_dir), work_dir), expected)
+    assert_same_rows(after_another_run, expected)
 
 
 def test_settings_name_the_topic_and_the_warehouse(spark, awkward_dir, tmp_path):
@@ -284,12 +297,25 @@ def test_the_archive_keeps_bytes_and_one_day_reads_alone(spark, awkward_dir, tmp
     )
 
 
+def test_the_archive_can_be_processed_again_without_the_leftovers_of_a_failed_batch(spark, awkward_dir, tmp_path):
+    archive_topics_to_lake(spark, awkward_dir, tmp_path)
+    archive, facts = tmp_path / "tables" / "archive_sales", AppendTable(f"{tmp_path}/facts")
+    stored = next(archive.glob("day=*/*.parquet"))
+    stored.with_name("leftover.parquet").write_bytes(stored.read_bytes())
+
+    route = Route(FolderTopic(str(archive)), facts, f"{tmp_path}/again")
+    run(spark, fact_sales_job(spark, route, Tables(spark, awkward_dir).first_names, traced=True))
+    assert_same_rows(facts.read(spark).drop("msg_offset", "batch_id"), specified(awkward_dir, "stream_fact_sales"))
+    traces = [(row["msg_offset"], 0) for row in read_table(awkward_dir, "order_messages")]
+    assert_same_rows(facts.read(spark).select("msg_offset", "batch_id"), traces)
+
+
 def test_readers_switch_to_a_replayed_version_only_once_it_is_complete(spark, awkward_dir, tmp_path):
     table, checkpoints = VersionedTable(f"{tmp_path}/facts"), f"{tmp_path}/checkpoints"
     topic = FolderTopic(f"{tmp_path}/data/order_messages.parquet")
 
     def fields(*names):
-        return lambda messages: decode(messages, SALES, names).select("msg_offset", *names)
+        return decoded_fields(SALES, names)
 
     for part in arrivals(tmp_path / "data", ["order_messages"], n_parts=2):
         if part == 0:

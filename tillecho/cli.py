@@ -24,7 +24,7 @@ from tillecho.sinks.lake import AppendTable, VersionedTable, obsolete_folders
 from tillecho.sinks.loads import Sink
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
 from tillecho.sources.csv_files import open_csv_files
-from tillecho.sources.topics import FolderTopic, Topic, topic_at
+from tillecho.sources.topics import Topic, topic_at
 from tillecho.streaming.ingest import run_ingest
 from tillecho.streaming.processor import run_processor
 from tillecho.streaming.progress import progress_logged
@@ -55,11 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of new CSV files to the topics."""
-    routes = [_file_route(spark, args, feed, _topic(args, feed)) for feed in FEEDS]
-    for route in routes:
-        if isinstance(route.sink, FolderTopic):
-            route.sink.create(spark)
-    run_publisher(spark, routes, args.every)
+    run_publisher(spark, [_file_route(spark, args, feed, _topic(args, feed)) for feed in FEEDS], args.every)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +75,7 @@ def process(spark: SparkSession, args: Namespace) -> None:
     else:
         scorer = SentimentScorer(_lookup(spark, args.lexicon, _LEXICONS))
     tagger = BrandTagger(_lookup(spark, args.rules, _RULES))
-    run_processor(spark, sales, tweets, _lookup(spark, args.names, _NAMES), scorer, tagger, args.every)
+    run_processor(spark, sales, tweets, _lookup(spark, args.names, _NAMES), scorer, tagger, args.every, args.trace)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +146,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command(publish, _file_options, _topic_options, _progress_options)
-    command(process, _topic_options, _fact_options, _lookup_options, _progress_options)
+    command(process, _topic_options, _fact_options, _enrichment_options, _progress_options)
     command(dashboard, _fact_options).add_argument("--output", help="folder for the reports; else they are printed")
     command(ingest, _file_options, _progress_options).add_argument("--output", required=True, help="folder in the lake")
     command(run, _plan_options, _interval_option)
@@ -174,13 +170,14 @@ def _fact_options(parser: ArgumentParser) -> None:
     parser.add_argument("--header-names", action="store_true", help="name warehouse columns as in the CSV headers")
 
 
-def _lookup_options(parser: ArgumentParser) -> None:
+def _enrichment_options(parser: ArgumentParser) -> None:
     def table_option(built_in: BuiltIn) -> dict[str, str]:
         default = next(iter(built_in))
         return {"default": default, "help": f"a Parquet table, or {' or '.join(built_in)} (default: {default})"}
 
     parser.add_argument("--names", **table_option(_NAMES))
     parser.add_argument("--rules", **table_option(_RULES))
+    parser.add_argument("--trace", action="store_true", help="store each fact's message offset and batch number")
     sentiment = parser.add_mutually_exclusive_group()
     sentiment.add_argument("--lexicon", **table_option(_LEXICONS))
     sentiment.add_argument("--model", help="score with a model instead: textblob, starter or package.module:loader")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillecho.jvm import hadoop_settings, java_class
 from tillecho.session import runs_locally
 
 _VISIBLE = "[^_.]*"
@@ -20,16 +21,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
-        self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def uri(self) -> str:
-        return self._fs.makeQualified(self._root).toUri().toString()
+        self._fs = self._root.getFileSystem(hadoop_settings(spark))
 
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._root).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 

@@ -22,7 +22,7 @@ LABELS = (POSITIVE, NEUTRAL, NEGATIVE)
 # A contribution of 1: hundredths of a weight times hundredths of an intensifier times halves.
 FULL_CONTRIBUTION = 100 * 100 * 2
 
-_POLAR, _INTENSIFIER, _NEGATOR = 1, 2, 3
+ENTRY_TYPE = "struct<polarity: bigint, intensity: bigint, negates: boolean>"
 
 # Java tests a class of listed characters faster than a range.
 _TOKEN = f"[{string.ascii_lowercase}']+"
@@ -45,26 +45,21 @@ def word_pairs(words: Column) -> Column:
 
 
 def lexicon_entry(kind: Column, weight: Column) -> Column:
-    """A lexicon row as one integer: the weight, with the kind in the two lowest bits."""
-    kind_bits = (
-        F.when(kind == "polar", _POLAR)
-        .when(kind == "intensifier", _INTENSIFIER)
-        .when(kind == "negator", _NEGATOR)
+    """A lexicon row as an `ENTRY_TYPE`. A weight is null for words of another kind."""
+    return F.struct(
+        F.when(kind == "polar", weight.cast("bigint")).alias("polarity"),
+        F.when(kind == "intensifier", weight.cast("bigint")).alias("intensity"),
+        (kind == "negator").alias("negates"),
     )
-    return weight.cast("bigint") * 4 + kind_bits
 
 
 def contribution(entry: Column, previous: Column, before_previous: Column) -> Column:
     """What a word adds to the score, given the entries of the two words before it; null unless polar."""
-    intensified = _kind(previous) == _INTENSIFIER
-    negated = _kind(F.when(intensified, before_previous).otherwise(previous)) == _NEGATOR
-    amount = (
-        _weight(entry)
-        * F.when(intensified, _weight(previous)).otherwise(100)
-        * F.when(negated, -1).otherwise(2)
-    )
+    polarity, intensity = entry["polarity"], previous["intensity"]
+    negated = F.when(intensity.isNull(), previous["negates"]).otherwise(before_previous["negates"])
+    amount = polarity * F.coalesce(intensity, F.lit(100)) * F.when(negated, -1).otherwise(2)
     clamped = F.greatest(F.least(amount, F.lit(FULL_CONTRIBUTION)), F.lit(-FULL_CONTRIBUTION))
-    return F.when(_kind(entry) == _POLAR, clamped)
+    return F.when(polarity.isNotNull(), clamped)
 
 
 def mean_contribution(total: Column, n_polar: Column) -> Column:
@@ -95,11 +90,3 @@ def sentiment_label(score: Column) -> Column:
 def is_complaint() -> Column:
     """Whether a scored customer tweet is a complaint."""
     return F.col("sentiment_score") < 0
-
-
-def _kind(entry: Column) -> Column:
-    return entry.bitwiseAND(3)
-
-
-def _weight(entry: Column) -> Column:
-    return F.shiftright(entry, 2)

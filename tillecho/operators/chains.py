@@ -62,6 +62,7 @@ def _pass(table: DataFrame, key: str) -> DataFrame:
     targets = table.selectExpr(f"{key} AS target", "end AS its_end", "hops AS its_hops", "next AS its_next")
     rows = table.where(F.col("next").isNotNull())
     broadcast = fits_broadcast(targets)
+    # A target that turns hot only in a later jump is left to Spark's adaptive skew join.
     hot = {} if broadcast else hot_keys(rows, ["next"])
     n_jumps = _JUMPS_WITH_BROADCAST if broadcast else _JUMPS_WITH_SHUFFLE
 

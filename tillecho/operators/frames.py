@@ -6,9 +6,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillecho.jvm import estimated_bytes
 from tillecho.session import parallelism
 
 _MIN_BYTES_PER_TASK = 128 * 1024
@@ -38,11 +39,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which for a stored table comes from its file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def extra_tasks(rows: DataFrame, enough_per_core: int = _WELL_SPLIT_BYTES) -> int | None:
     """How many tasks a small input should be dealt out to; None if it needs no such shuffle.
 

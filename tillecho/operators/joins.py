@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.functions.constants import constant
-from tillecho.operators.frames import estimated_bytes
+from tillecho.jvm import broadcast_limit, estimated_bytes
 from tillecho.operators.frequent import frequent_values
 from tillecho.session import shuffle_partitions
 
@@ -23,8 +23,7 @@ _PIECES_PER_PARTITION = 64
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's limit for broadcasts."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:

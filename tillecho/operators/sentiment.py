@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillecho.functions.constants import constant
 from tillecho.functions.sentiment import (
+    ENTRY_TYPE,
     contribution,
     lexicon_entry,
     mean_contribution,
@@ -71,6 +72,6 @@ def _hash_lookup(entries: Sequence[Row]) -> Callable[[Column], Column]:
     buckets = [{} for _ in range(n_buckets)]
     for word, entry, word_hash in entries:
         if word:
-            buckets[word_hash % n_buckets][word] = entry
-    table = constant(buckets, "array<map<string, bigint>>")
+            buckets[word_hash % n_buckets][word] = entry.asDict()
+    table = constant(buckets, f"array<map<string, {ENTRY_TYPE}>>")
     return lambda word: table[F.hash(word).bitwiseAND(n_buckets - 1)][word]

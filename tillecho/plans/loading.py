@@ -16,7 +16,7 @@ from tillecho.reports.delivery import archive_totals, published_records
 from tillecho.sinks.lake import AppendTable
 from tillecho.sinks.warehouse import Warehouse
 from tillecho.sources.tables import Tables
-from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic
+from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
 from tillecho.streaming.ingest import archive_job, read_archive
 from tillecho.streaming.processor import fact_sales_job, fact_tweets_job, run_processor
 from tillecho.streaming.publisher import publish_history, run_publisher
@@ -35,14 +35,14 @@ def publish_both_feeds(
 
 def replay_tweet_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the tweet history for reprocessing, and list the messages as a consumer decodes them."""
-    topic = FolderTopic(Workspace.open(spark, work_dir).topic(TWEETS.name))
+    topic = Workspace.open(spark, work_dir).topic(spark, TWEETS)
     publish_history(Tables(spark, data_dir).tweets, TWEETS, topic)
     return decode(topic.read(spark), TWEETS).select(*TWEETS.declared, F.col("payload").cast("string"))
 
 
 def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the sales history for reprocessing, and list the messages as a consumer decodes them."""
-    topic = FolderTopic(Workspace.open(spark, work_dir).topic(SALES.name))
+    topic = Workspace.open(spark, work_dir).topic(spark, SALES)
     publish_history(Tables(spark, data_dir).spread("order_lines"), SALES, topic)
     fields = ["row_id", *SALES.declared]
     return decode(topic.read(spark), SALES, fields).select(*fields)
@@ -145,7 +145,7 @@ def quarantine_bad_messages(
 
 
 def _publish_files(tables: Tables, workspace: Workspace, every: str | None = None) -> dict[Feed, Topic]:
-    topics = {feed: FolderTopic(workspace.topic(feed.name)).create(tables.spark) for feed in FEEDS}
+    topics = {feed: workspace.topic(tables.spark, feed) for feed in FEEDS}
     routes = [Route(tables.files(feed), topics[feed], workspace.checkpoint(f"publish_{feed.name}")) for feed in FEEDS]
     run_publisher(tables.spark, routes, every)
     return topics

@@ -1 +1 @@
-SELECT * EXCLUDE (payload, well_formed, row_id) FROM sales_on_topic
+SELECT * EXCLUDE (sent_day, payload, well_formed, row_id) FROM sales_on_topic

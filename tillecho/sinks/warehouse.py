@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillecho.jvm import java_class, jdbc_connection
 from tillecho.operators.frames import cached
 from tillecho.session import runs_locally
 from tillecho.sinks.loads import Load
@@ -54,22 +55,13 @@ class Warehouse:
         location = urlsplit(folder)
         if not runs_locally(spark) or location.scheme not in ("", "file"):
             raise RuntimeError(f"an embedded database needs a local session and folder; set {SETTING_PREFIX}url")
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
+        properties = java_class(spark, "java.lang.System").getProperties()
+        properties.putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
         return cls(f"jdbc:derby:{location.path}/database;create=true", connections=2)
 
     def table(self, name: str, stored_names: Mapping[str, str] | None = None) -> WarehouseTable:
         return WarehouseTable(self, name, stored_names or {})
 
-    @contextmanager
-    def connect(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """A connection opened the way Spark opens its own, so that jars given to Spark are found."""
-        sql = spark._jvm.org.apache.spark.sql
-        options = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
-        jdbc_options = sql.execution.datasources.jdbc.JDBCOptions(options)
-        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(jdbc_options)
-        with closing(factory.apply(-1)) as connection:
-            yield connection
-
 
 @dataclass(frozen=True)
 class WarehouseTable:
@@ -90,7 +82,7 @@ class WarehouseTable:
             raise ValueError(f"not a plain table name: {self.name!r}")
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        with self.warehouse.connect(rows.sparkSession) as connection:
+        with closing(jdbc_connection(rows.sparkSession, self.warehouse.url, self.warehouse.options)) as connection:
             if self._is_recorded(connection, load):
                 return
             with cached(self._sliced(self.storable(rows))) as rows:

@@ -23,28 +23,30 @@ def file_stream(
     **options: str,
 ) -> DataFrame:
     """Stream a file, or each file in a folder, once. A backlog is worked off in batches sized to the cluster."""
-    _require_location(spark, path)
+    location = _existing(spark, path)
     if max_files_per_batch:
         limit = {"maxFilesPerTrigger": max_files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * parallelism(spark)}
     reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **limit, **options)
-    return reader.load(_as_pattern(path), file_format, schema)
+    return reader.load(_as_pattern(path) if location.is_file() else glob_escape(path), file_format, schema)
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
     """Read at once what `file_stream` would deliver."""
-    _require_location(spark, path)
-    return spark.read.load(glob_escape(path), file_format, schema, recursiveFileLookup=True, **options)
+    pattern = glob_escape(_existing(spark, path).path)
+    return spark.read.load(pattern, file_format, schema, recursiveFileLookup=True, **options)
 
 
 def _as_pattern(path: str) -> str:
     """A glob pattern for just this path. Spark streams a single file only if a pattern names it."""
-    parent, slash, name = glob_escape(path.rstrip("/")).rpartition("/")
+    parent, slash, name = glob_escape(path).rpartition("/")
     escaped_name = name.replace(",", "\\,")
     return f"{parent}{slash}{{{escaped_name}}}"
 
 
-def _require_location(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
+def _existing(spark: SparkSession, path: str) -> Folder:
+    location = Folder(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"input location does not exist: {path}")
+    return location

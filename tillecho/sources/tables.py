@@ -16,7 +16,7 @@ from tillecho.operators.frames import deal_out, extra_tasks
 from tillecho.operators.sentiment import SentimentScorer
 from tillecho.sinks.history import history_table
 from tillecho.sources.csv_files import FILE_TABLE_SCHEMA, CsvTable
-from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic, topic_at
+from tillecho.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic, configured_topic
 
 SCHEMAS = {
     "tweets": (
@@ -39,7 +39,6 @@ SCHEMAS = {
     "tweet_labels": "tweet_id bigint, verdict string, held_out boolean",
 }
 
-TOPIC_SETTING_PREFIX = "spark.tillecho.topic."
 BACKFILL_SETTING = "spark.tillecho.backfill.tweets"
 
 _TABLE_PREFIXES = {"sales": "order", "tweets": "tweet"}
@@ -113,9 +112,9 @@ class Tables:
         return enrich_where(self.scored_tweets, is_complaint(), self.tagger)
 
     def topic(self, feed: Feed) -> Topic:
-        """The feed's stored messages, unless `spark.tillecho.topic.<feed>` gives another address."""
-        if address := self.spark.conf.get(f"{TOPIC_SETTING_PREFIX}{feed.name}", None):
-            return topic_at(address)
+        """The feed's configured topic, else its stored messages."""
+        if topic := configured_topic(self.spark, feed):
+            return topic
         name = f"{_TABLE_PREFIXES[feed.name]}_messages"
         return FolderTopic(self.path(name), min_partitions=extra_tasks(self.read(name)))
 

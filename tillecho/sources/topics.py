@@ -10,6 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillecho.feeds import Feed
 from tillecho.folders import Folder
 from tillecho.operators.frames import deal_out
 from tillecho.session import parallelism
@@ -17,6 +18,7 @@ from tillecho.sinks.loads import Load
 from tillecho.sources.files import file_stream, read_files
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload binary"
+TOPIC_SETTING_PREFIX = "spark.tillecho.topic."
 
 _KAFKA_PARTITION_BITS = 16
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -25,6 +27,9 @@ _BATCH_MESSAGES_PER_CORE = 1_000_000
 class Topic(Protocol):
     """An append-only log of keyless messages, read as `MESSAGE_SCHEMA` from its earliest one."""
 
+    def create(self, spark: SparkSession) -> Topic:
+        """This topic, ready for consumers even before its first message."""
+
     def read(self, spark: SparkSession) -> DataFrame: ...
 
     def read_stream(self, spark: SparkSession) -> DataFrame: ...
@@ -91,6 +96,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def create(self, spark: SparkSession) -> KafkaTopic:
+        """Kafka topics are created by the broker or its operators."""
+        return self
+
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(spark)).load())
 
@@ -133,5 +142,11 @@ def topic_at(address: str) -> Topic:
     return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
+def configured_topic(spark: SparkSession, feed: Feed) -> Topic | None:
+    """The topic that `spark.tillecho.topic.<feed>` names, if it is set."""
+    address = spark.conf.get(f"{TOPIC_SETTING_PREFIX}{feed.name}", None)
+    return topic_at(address) if address else None
+
+
 def _read_messages(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, "parquet", MESSAGE_SCHEMA)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.functions.dates import utc_day
 from tillecho.session import parallelism
+from tillecho.sinks.loads import Sink
+from tillecho.sources.csv_files import CsvSource
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
 from tillecho.streaming.runner import Route, checkpointed, run
 
@@ -17,8 +19,8 @@ from tillecho.streaming.runner import Route, checkpointed, run
 _PIECE_BITS = 16
 
 
-def run_ingest(spark: SparkSession, routes: Sequence[Route], every: str | None = None) -> None:
-    """Append all columns of the new files of each route's CsvSource to its table."""
+def run_ingest(spark: SparkSession, routes: Sequence[Route[CsvSource, Sink]], every: str | None = None) -> None:
+    """Append all columns of each route's new files to its table."""
     run(spark, *[route.job(spark, route.source.parse) for route in routes], every=every)
 
 

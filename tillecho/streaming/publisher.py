@@ -10,19 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillecho.feeds import Feed
 from tillecho.operators.messages import encode
 from tillecho.sinks.loads import Load
+from tillecho.sources.csv_files import CsvSource
 from tillecho.sources.topics import Topic
 from tillecho.streaming.runner import Route, run
 
 
-def publish_job(spark: SparkSession, route: Route) -> DataStreamWriter:
-    """Publish the records of every file that the checkpoint doesn't list yet, from a CsvSource to a topic."""
+def publish_job(spark: SparkSession, route: Route[CsvSource, Topic]) -> DataStreamWriter:
+    """Publish the records of every file that the checkpoint doesn't list yet."""
     files = route.source
     return route.job(spark, lambda raw: encode(files.parse(raw).drop(files.origin), files.feed))
 
 
-def run_publisher(spark: SparkSession, routes: Sequence[Route], every: str | None = None) -> None:
+def run_publisher(spark: SparkSession, routes: Sequence[Route[CsvSource, Topic]], every: str | None = None) -> None:
     """Publish several feeds at once. If any input location is missing, nothing is published."""
-    run(spark, *[publish_job(spark, route) for route in routes], every=every)
+    jobs = [publish_job(spark, route) for route in routes]
+    for route in routes:
+        route.sink.create(spark)
+    run(spark, *jobs, every=every)
 
 
 def publish_history(records: DataFrame, feed: Feed, topic: Topic, name: str = "history") -> None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillecho.feeds import Feed
+from tillecho.operators.messages import decode
 from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sources.topics import Topic
 from tillecho.streaming.runner import load_into, run
@@ -16,6 +18,11 @@ class IncompleteReplay(RuntimeError):
     """The new version lacks messages that readers can see now, so it was not made current."""
 
 
+def decoded_fields(feed: Feed, names: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The `to_rows` of a version that holds these fields of every message."""
+    return lambda messages: decode(messages, feed, names).select("msg_offset", *names)
+
+
 def version_job(
     spark: SparkSession,
     topic: Topic,

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Generic, Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,12 +23,16 @@ class Source(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame: ...
 
 
+SourceT = TypeVar("SourceT", bound=Source)
+SinkT = TypeVar("SinkT", bound=Sink)
+
+
 @dataclass(frozen=True)
-class Route:
+class Route(Generic[SourceT, SinkT]):
     """Where a job reads, where it writes, and where it records how far it has come."""
 
-    source: Source
-    sink: Sink
+    source: SourceT
+    sink: SinkT
     checkpoint: str
 
     def job(self, spark: SparkSession, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:

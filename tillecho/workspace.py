@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tillecho.feeds import Feed
 from tillecho.folders import scratch_folder
-from tillecho.sinks.loads import Sink
 from tillecho.sinks.warehouse import Warehouse
-from tillecho.streaming.runner import Route, Source
+from tillecho.sources.topics import FolderTopic, Topic, configured_topic
+from tillecho.streaming.runner import Route, SinkT, SourceT
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,9 @@ class Workspace:
         """Jobs resume in a given `work_dir`. Without one they start afresh in shared scratch space."""
         return cls(str(work_dir) if work_dir else scratch_folder(spark, "work"))
 
-    def topic(self, name: str) -> str:
-        return f"{self.root}/topics/{name}"
+    def topic(self, spark: SparkSession, feed: Feed) -> Topic:
+        """Where a feed is published: its configured topic, else a folder in the workspace."""
+        return configured_topic(spark, feed) or FolderTopic(f"{self.root}/topics/{feed.name}")
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -34,7 +36,7 @@ class Workspace:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def route(self, name: str, source: Source, table_at: Callable[[str], Sink]) -> Route:
+    def route(self, name: str, source: SourceT, table_at: Callable[[str], SinkT]) -> Route[SourceT, SinkT]:
         """From a source into the table of this name, which `table_at` opens, with a checkpoint of its own."""
         return Route(source, table_at(self.table(name)), self.checkpoint(name))
 
