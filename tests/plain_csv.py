@@ -7,6 +7,8 @@ import re
 from tests.support import read_table
 from tillecho.feeds import SALES
 
+csv.field_size_limit(10**9)
+
 
 def file_table(feed):
     return "order_files" if feed is SALES else "tweet_files"

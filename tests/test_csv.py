@@ -101,6 +101,12 @@ def test_a_large_file_reads_alike_wherever_it_is_split(spark, tmp_path, block_by
         check(spark, tmp_path, "large", TWEETS, text)
 
 
+def test_a_large_file_whose_every_piece_starts_inside_a_record(spark, tmp_path):
+    two_line_records = [f'{n},a,True,t,"first\nsecond ""{n}""",' for n in range(7000)]
+    endless_record = '7000,a,True,t,"' + "1,a,True,t,no record,\n" * 10_000 + '",'
+    check(spark, tmp_path, "large", TWEETS, "\n".join([TWEET_HEADER, *two_line_records, endless_record, "7001"]))
+
+
 def test_a_compressed_file_is_read(spark, tmp_path):
     content = TWEET_FILES["quotes"].encode()
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))

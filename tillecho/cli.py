@@ -27,7 +27,6 @@ from tillecho.sources.csv_files import open_csv_files
 from tillecho.sources.topics import Topic, topic_at
 from tillecho.streaming.ingest import run_ingest
 from tillecho.streaming.processor import run_processor
-from tillecho.streaming.progress import progress_logged
 from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.runner import Route
 
@@ -47,10 +46,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         for name, plan in sorted(available_plans().items()):
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
-        return
-    spark = spark or build_session(args.master, dict(args.conf))
-    with progress_logged(spark):
-        args.action(spark, args)
+    else:
+        args.action(spark or build_session(args.master, dict(args.conf)), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

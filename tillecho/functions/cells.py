@@ -11,8 +11,8 @@ WINDOWS_1252 = "windows-1252"
 CSV_DIALECT = {"escape": '"'}
 
 # A quote opens a quoted cell only at the start of a cell, and only there may a record span lines.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|"|\r(?!\n))++'
-_CLOSED_LINE = r'\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'
+_RECORD = r'(?:[^"\r\n]+|(?<![^,\n])"(?:[^"]+|"")*+"?|"|\r(?!\n))++'
+_ALL_QUOTES_CLOSED = r'\A(?:[^"]+|(?<![^,\n])"(?:[^"]+|"")*+"|(?<=[^,\n])")*+\z'
 
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -49,23 +49,31 @@ def with_true_characters(text: Column, encoding: str) -> Column:
 
 
 def csv_records(text: Column) -> Column:
-    """The records of a whole file as an array of texts, header first and without blank lines."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
+    """The records of a text that starts with one, as an array without blank lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_quoted(line: Column, starts_quoted: bool) -> Column:
-    """Whether a line ends inside a quoted cell, given whether it starts inside one."""
-    text = F.concat(F.lit('"'), line) if starts_quoted else line
-    return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(starts_quoted)
+def ends_quoted(lines: Column, starts_quoted: bool) -> Column:
+    """Whether some lines end inside a quoted cell, given whether they start inside one."""
+    return ~(_in_quotes(lines) if starts_quoted else lines).rlike(_ALL_QUOTES_CLOSED)
+
+
+def rest_of_record(lines: Column) -> Column:
+    """For lines that start inside a quoted cell, how many characters the cell's record goes on for."""
+    return F.length(F.regexp_extract(_in_quotes(lines), _RECORD, 0)) - 1
 
 
 def typed_cell(cell: Column, data_type: str) -> Column:
-    """A cell as its declared type; null if it doesn't spell a value of that type or doesn't fit."""
+    """A cell as its declared type; null if it is empty, doesn't spell a value of that type or doesn't fit."""
     if data_type == "string":
-        return cell
+        return F.when(cell != "", cell)
     if data_type == "boolean":
         return F.when(cell.rlike(r"(?i)\A(?:true|false)\z"), cell.try_cast("boolean"))
     if data_type == "double":
         number = cell.try_cast("double")
         return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
     return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast(data_type))
+
+
+def _in_quotes(text: Column) -> Column:
+    return F.concat(F.lit('"'), text)

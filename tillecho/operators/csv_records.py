@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.functions.cells import CSV_DIALECT, csv_records, ends_quoted, file_text, typed_cell, with_true_characters
+from tillecho.functions.cells import CSV_DIALECT, csv_records, file_text, typed_cell, with_true_characters
 from tillecho.functions.constants import let
+from tillecho.operators.csv_chunks import whole_record_chunks
 from tillecho.operators.frames import deal_out, with_columns_once
 
 # A header may have so many columns more than the feed has fields.
@@ -20,88 +21,27 @@ def parse_files(files: DataFrame, feed: Feed, origin: str, tasks: int | None = N
     With `tasks`, the records are dealt out to so many tasks before they are parsed, so that one large
     file doesn't keep the other cores waiting.
     """
-    records = (
-        files.select(origin, csv_records(file_text(F.col("content"), feed.encoding)).alias("records"))
-        .withColumn("positions", _positions(F.get("records", 0), feed))
-        .select(origin, "positions", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
-    )
-    return _typed(deal_out(records, tasks), feed, origin)
+    text = F.ltrim(file_text(F.col("content"), feed.encoding), F.lit("\N{BYTE ORDER MARK}"))
+    texts = files.select(origin, csv_records(text).alias("records"), F.lit(True).alias("holds_header"))
+    return _typed_rows(texts.withColumn("header", F.get("records", 0)), feed, origin, tasks)
 
 
 def parse_lines(lines: DataFrame, feed: Feed, origin: str) -> DataFrame:
-    """Like `parse_files`, for files that many tasks read at once: a row is a line of a `block` of a `file`.
-
-    A quoted cell may hold line breaks, so a block cannot tell on its own where its records start. Each
-    block is therefore followed both ways, as starting inside and outside of quotes. Chaining the outcomes
-    of a file's blocks shows which way is true for each, and so the lines that form a record are known
-    without any task having seen the whole file.
-    """
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    text = file_text(F.col("content"), feed.encoding)
-    numbered = lines.select(origin, "file", "block", F.monotonically_increasing_id().alias("place"), text.alias("text"))
-    either_way = numbered.repartition("file", "block").withColumns(
-        {"opens": ends_quoted(F.col("text"), False), "stays": ends_quoted(F.col("text"), True)}
-    )
-    followed = _chained(either_way, in_block)
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    counted = followed.withColumns({f"n_{way}": F.count_if(~F.col(way)).over(before) for way in ("opens", "stays")})
-
-    placed = counted.join(_block_starts(followed, feed), ["file", "block"]).where(
-        F.struct("block", "place") > F.col("header")
-    )
-    number = F.col("n_before") + F.when(F.col("starts_quoted"), F.col("n_stays")).otherwise(F.col("n_opens"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
-    records = (
-        placed.groupBy(origin, "file", "positions", number.alias("number"))
-        .agg(F.regexp_replace(F.array_join(parts["text"], "\n"), r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
-    return _typed(records, feed, origin)
-
-
-def _block_starts(followed: DataFrame, feed: Feed) -> DataFrame:
-    """Per block: whether it starts inside quotes, how many records end before it, and its file's header."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    has_text = ~F.col("text").isin("", "\r")
-    blocks = followed.groupBy("file", "block").agg(
-        *[F.max_by(way, "place").alias(way) for way in ("opens", "stays")],
-        *[F.count_if(~F.col(way)).alias(f"n_{way}") for way in ("opens", "stays")],
-        F.min(F.when(has_text, F.struct("block", "place", "text"))).alias("first_line"),
+    """Like `parse_files`, for files that many tasks read at once: a row is a line of a `block` of a `file`."""
+    texts = lines.select(
+        F.struct("file", origin).alias("file"), "block", file_text(F.col("content"), feed.encoding).alias("text")
     )
-    n_records = F.when(F.col("starts_quoted"), F.col("n_stays")).otherwise(F.col("n_opens"))
-    return (
-        _chained(blocks, in_file)
-        .withColumn("starts_quoted", F.lag("opens", default=False).over(in_file))
-        .withColumn("header", F.min("first_line").over(in_file))
-        .select(
-            "file",
-            "block",
-            "starts_quoted",
-            (F.sum(n_records).over(in_file) - n_records).alias("n_before"),
-            _positions(F.rtrim("header.text", F.lit("\r")), feed).alias("positions"),
-            F.col("header").dropFields("text").alias("header"),
-        )
-    )
-
-
-def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Make `opens` and `stays` describe everything up to a part of a text, instead of that part alone.
-
-    They tell whether a text ends inside quotes if it starts outside, or inside, of them. A part for which
-    they agree settles the matter; from there on, only the parts that swap inside and outside count.
-    """
-    opens, stays, swapped = F.col("opens"), F.col("stays"), F.col("swapped")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        parts.withColumn("swapped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(F.when(opens == stays, opens != swapped), ignorenulls=True).over(so_far))
-        .withColumn("opens", F.coalesce("settled", F.lit(False)) != swapped)
-        .withColumn("stays", F.coalesce("settled", F.lit(True)) != swapped)
-        .drop("swapped", "settled")
+    chunks = whole_record_chunks(texts).select(
+        F.col("file")[origin].alias(origin), csv_records(F.col("text")).alias("records"), "holds_header", "header"
     )
+    return _typed_rows(chunks, feed, origin)
 
 
-def _typed(records: DataFrame, feed: Feed, origin: str) -> DataFrame:
+def _typed_rows(texts: DataFrame, feed: Feed, origin: str, tasks: int | None = None) -> DataFrame:
+    """A row for each of the `records` of a text, except the first of a text that `holds_header`."""
+    data = F.slice("records", F.when(F.col("holds_header"), 2).otherwise(1), F.size("records"))
+    located = with_columns_once(texts, positions=_positions(F.col("header"), feed))
+    records = deal_out(located.select(origin, "positions", F.explode(data).alias("record")), tasks)
     values = [
         typed_cell(F.get("cells", F.get("positions", i)), field.type).alias(field.name)
         for i, field in enumerate(feed.fields)
@@ -116,7 +56,7 @@ def _positions(header: Column, feed: Feed) -> Column:
 
     def find(names: Column) -> Column:
         positions = F.transform(keys, lambda key: F.array_position(names, key).cast("int") - 1)
-        return F.when(names[width].isNull(), positions).otherwise(too_wide)
+        return F.when(F.get(names, width).isNull(), positions).otherwise(too_wide)
 
     return let(_cells(header, feed, width + 1), find)
 
@@ -126,8 +66,8 @@ def _width(feed: Feed) -> int:
 
 
 def _cells(record: Column, feed: Feed, width: int) -> Column:
-    """The first `width` cells of a record as an array of texts."""
-    names = [f"c{i}" for i in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    parsed = F.from_csv(with_true_characters(record, feed.encoding), schema, CSV_DIALECT)
-    return let(parsed, lambda row: F.array(*[row[name] for name in names]))
+    """At least the first `width` cells of a record, as an array. Without quotes it needs no CSV parser."""
+    text, names = with_true_characters(record, feed.encoding), [f"c{i}" for i in range(width)]
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    parsed_cells = let(parsed, lambda row: F.array(*[row[name] for name in names]))
+    return F.when(record.contains('"'), parsed_cells).otherwise(F.split(text, ","))

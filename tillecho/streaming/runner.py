@@ -5,6 +5,7 @@ A job is a `DataStreamWriter` that has not been started, so callers may also sta
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, Protocol, TypeVar
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillecho.session import parallelism, setting, shuffle_partitions
 from tillecho.sinks.loads import Load, Sink
 
+logger = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -87,5 +90,19 @@ def run(spark: SparkSession, *jobs: DataStreamWriter, every: str | None = None)
 
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+    running, logged = list(queries), {}
+    while running:
+        for query in list(running):
+            if query.awaitTermination(_POLL_SECONDS):
+                running.remove(query)
+            if logger.isEnabledFor(logging.INFO):
+                _log_new_batch(query, logged)
+
+
+def _log_new_batch(query: StreamingQuery, logged: dict[str, int]) -> None:
+    """Log a job's latest batch, unless it was empty or `logged` has its number for that job."""
+    batch = query.lastProgress
+    if batch and batch.numInputRows and logged.get(batch.name) != batch.batchId:
+        logged[batch.name] = batch.batchId
+        seconds = batch.batchDuration / 1000
+        logger.info("%s: batch %d read %d rows in %.1f s", batch.name, batch.batchId, batch.numInputRows, seconds)
