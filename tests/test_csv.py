@@ -65,6 +65,12 @@ def test_windows_characters_and_numbers(spark, tmp_path, kind):
     check(spark, tmp_path, kind, SALES, "\r\n".join([SALES_HEADER, *lines]))
 
 
+def test_a_noncharacter_does_not_leak_into_the_next_record(spark, tmp_path, kind):
+    content = f'{TWEET_HEADER}\n1,a,True,t,"x\uffff9,y",2\n3,a,True,t,"z",4\n'.encode()
+    rows = source(spark, tmp_path, kind, TWEETS, content).read(spark)
+    assert_same_rows(rows.select("tweet_id", "text"), [(1, "x\ufffd9,y"), (3, "z")])
+
+
 def test_cells_are_found_by_their_header(spark, tmp_path, kind):
     check(spark, tmp_path, kind, TWEETS, "text,extra,inbound,tweet_id,a,b,c,created_at\nhello,x,true,5,,,,t\n")
 

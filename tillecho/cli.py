@@ -40,6 +40,7 @@ _RULES: BuiltIn = {"catalogue": default_brand_rules}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillecho").setLevel(logging.INFO)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillecho.functions.constants import let
+
 WINDOWS_1252 = "windows-1252"
 
 # A quote inside a quoted cell is doubled; a backslash means nothing.
@@ -53,6 +55,18 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def csv_cells(record: Column, width: int) -> Column:
+    """At least the first `width` cells of a record, as an array. Without quotes it needs no CSV parser.
+
+    The noncharacter U+FFFF becomes U+FFFD: Spark's parser would take it for the end of the record, and
+    return what follows it in place of the next one. That parser also drops NUL from quoted cells.
+    """
+    text, names = F.replace(record, F.lit("\uffff"), F.lit("\ufffd")), [f"c{i}" for i in range(width)]
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    parsed_cells = let(parsed, lambda row: F.array(*[row[name] for name in names]))
+    return F.when(text.contains('"'), parsed_cells).otherwise(F.split(text, ","))
+
+
 def ends_quoted(lines: Column, starts_quoted: bool) -> Column:
     """Whether some lines end inside a quoted cell, given whether they start inside one."""
     return ~(_in_quotes(lines) if starts_quoted else lines).rlike(_ALL_QUOTES_CLOSED)

@@ -34,6 +34,8 @@ _LONG_TERM = 7
 
 
 class Term(NamedTuple):
+    """Lower-case text to find, and which of the `KINDS` says where it may stand."""
+
     kind: str
     text: str
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in Spark's JVM, by its full name."""
     return getattr(spark._jvm, name)
 
 

@@ -17,6 +17,8 @@ from tillecho.operators.brands import RULE_SCHEMA
 
 
 class Rule(NamedTuple):
+    """A brand with the terms that find it anywhere, as whole words, or at the start of a word."""
+
     brand: str
     substrings: Sequence[str] = ()
     words: Sequence[str] = ()

@@ -49,6 +49,7 @@ NAMES = {
 
 
 def starter_lexicon(spark: SparkSession) -> DataFrame:
+    """`WORDS` as a table for a SentimentScorer."""
     rows = [
         {"word": word, "kind": kind, "weight": weight}
         for (kind, weight), words in WORDS.items()
@@ -58,6 +59,7 @@ def starter_lexicon(spark: SparkSession) -> DataFrame:
 
 
 def starter_names(spark: SparkSession) -> DataFrame:
+    """`NAMES` as a table for `with_gender`."""
     rows = [
         {"first_name": name, "name_class": name_class}
         for name_class, names in NAMES.items()

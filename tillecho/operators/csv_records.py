@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.functions.cells import CSV_DIALECT, csv_records, file_text, typed_cell, with_true_characters
+from tillecho.functions.cells import csv_cells, csv_records, file_text, typed_cell, with_true_characters
 from tillecho.functions.constants import let
 from tillecho.operators.csv_chunks import whole_record_chunks
 from tillecho.operators.frames import deal_out, with_columns_once
@@ -66,8 +66,4 @@ def _width(feed: Feed) -> int:
 
 
 def _cells(record: Column, feed: Feed, width: int) -> Column:
-    """At least the first `width` cells of a record, as an array. Without quotes it needs no CSV parser."""
-    text, names = with_true_characters(record, feed.encoding), [f"c{i}" for i in range(width)]
-    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    parsed_cells = let(parsed, lambda row: F.array(*[row[name] for name in names]))
-    return F.when(record.contains('"'), parsed_cells).otherwise(F.split(text, ","))
+    return csv_cells(with_true_characters(record, feed.encoding), width)

@@ -27,6 +27,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

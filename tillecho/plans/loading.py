@@ -14,7 +14,7 @@ from tillecho.operators.messages import decode
 from tillecho.reports.daily import daily_dashboard, fact_counts
 from tillecho.reports.delivery import archive_totals, published_records
 from tillecho.sinks.lake import AppendTable
-from tillecho.sinks.warehouse import Warehouse
+from tillecho.sinks.warehouse import NoWarehouse
 from tillecho.sources.tables import Tables
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
 from tillecho.streaming.ingest import archive_job, read_archive
@@ -75,12 +75,13 @@ def stream_batch_sink(
     every: str | None = None,
     table: str = "live_fact_sales",
 ) -> DataFrame:
-    """Stream the sales facts into a named table: in the warehouse if one is configured, else in the lake."""
+    """Stream the sales facts into a warehouse table, or into the lake on a cluster that has no warehouse."""
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    if warehouse := Warehouse.configured(spark):
-        route = Route(tables.topic(SALES), warehouse.table(table), workspace.checkpoint(f"warehouse_{table}"))
-    else:
-        route = _fact_route(workspace, SALES, tables.topic(SALES), table)
+    topic = tables.topic(SALES)
+    try:
+        route = Route(topic, workspace.warehouse(spark).table(table), workspace.checkpoint(f"warehouse_{table}"))
+    except NoWarehouse:
+        route = _fact_route(workspace, SALES, topic, table)
     run(spark, fact_sales_job(spark, route, tables.first_names), every=every)
     return route.sink.read(spark)
 

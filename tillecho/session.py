@@ -54,4 +54,5 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

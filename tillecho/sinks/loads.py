@@ -27,6 +27,8 @@ class Load:
 
 
 class Sink(Protocol):
+    """Anything that a job can deliver its batches to: a table or a topic."""
+
     def write(self, rows: DataFrame, load: Load) -> None:
         """Store the rows unless this load is stored already. A failed write raises."""
 

@@ -26,6 +26,10 @@ _ROWS_PER_INSERT = 10_000
 _STAGING_ATTEMPTS = 3
 
 
+class NoWarehouse(RuntimeError):
+    """No database is configured, and the executors could not share an embedded one."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database. `options` are Spark's JDBC options, such as `user` and `password`.
@@ -54,7 +58,7 @@ class Warehouse:
         """A Derby database inside this JVM, for trying things out. Other processes cannot see it."""
         location = urlsplit(folder)
         if not runs_locally(spark) or location.scheme not in ("", "file"):
-            raise RuntimeError(f"an embedded database needs a local session and folder; set {SETTING_PREFIX}url")
+            raise NoWarehouse(f"an embedded database needs a local session and folder; set {SETTING_PREFIX}url")
         properties = java_class(spark, "java.lang.System").getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
         return cls(f"jdbc:derby:{location.path}/database;create=true", connections=2)
@@ -145,8 +149,9 @@ class WarehouseTable:
             return False
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """One task per connection. Slices depend on row order, so they are given after the shuffle, which a
-        retried task must repeat exactly.
+        """The rows in one task per connection, each with its slice.
+
+        Slices depend on row order, so they are given after the shuffle, which a retry must repeat exactly.
         """
         slice_number = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_N_SLICES))
         return rows.repartition(self.warehouse.connections).withColumn(_SLICE, slice_number)

@@ -23,6 +23,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Source(Protocol):
+    """Anything that a job can read from its start: a topic, CSV files or an appended table."""
+
     def read_stream(self, spark: SparkSession) -> DataFrame: ...
 
 

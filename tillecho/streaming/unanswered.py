@@ -44,17 +44,15 @@ class UnansweredTable:
     def write(self, rows: DataFrame, load: Load) -> None:
         spark = rows.sparkSession
         with cached(rows):
-            self._replies.write(self._reply_slots(support_replies(rows)), load)
-            replies = self._replies.read(spark)
-            complaints = from_customers(rows).select(*_COLUMNS, self._slot(), F.lit(False).alias("listed"))
+            new_complaints = from_customers(rows).select(*_COLUMNS, self._slot())
+            new_replies = self._reply_slots(support_replies(rows))
+            self._replies.write(new_replies, load)
+
+            near = overlaps(F.col("slot"), F.col("slot"), periods_around(rows, self._slot(), self.deadline_seconds))
+            changes = self._additions(new_complaints, self._replies.read(spark).where(near))
             if self._open.exists(spark):
-                periods = periods_around(rows, self._slot(), margin=self.deadline_seconds)
-                near = overlaps(F.col("slot"), F.col("slot"), periods)
-                listed = self._open.read(spark).where(near).withColumn("listed", F.lit(True))
-                complaints, replies = complaints.unionByName(listed), replies.where(near)
-            # A new complaint is added if it has no answer, and a listed one is removed if it has.
-            changes = self._mark_answered(complaints, replies).where(F.col(DELETED) == F.col("listed"))
-            self._open.write(changes.drop("listed"), load)
+                changes = changes.unionByName(self._removals(self._open.read(spark).where(near), new_replies))
+            self._open.write(changes, load)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._open.read(spark).select(*_COLUMNS)
@@ -82,11 +80,19 @@ class UnansweredTable:
         )
         return _one_row_per_slot(bounds)
 
+    def _additions(self, new_complaints: DataFrame, all_replies: DataFrame) -> DataFrame:
+        """The batch's complaints that no reply so far answers."""
+        relevant = all_replies.join(new_complaints.select(*_SLOT_KEYS).distinct(), _SLOT_KEYS, "left_semi")
+        return self._mark_answered(new_complaints, _one_row_per_slot(relevant)).where(~F.col(DELETED))
+
+    def _removals(self, listed: DataFrame, new_replies: DataFrame) -> DataFrame:
+        """The listed complaints that the batch's replies answer."""
+        return self._mark_answered(listed, new_replies).where(F.col(DELETED))
+
     def _mark_answered(self, complaints: DataFrame, reply_slots: DataFrame) -> DataFrame:
-        relevant = reply_slots.join(complaints.select(*_SLOT_KEYS).distinct(), _SLOT_KEYS, "left_semi")
         second = F.unix_seconds("parsed_date")
         in_time = (F.col("last_in_slot") >= second) | (F.col("first_in_next") <= second + self.deadline_seconds)
-        matched = lookup_join(complaints, _one_row_per_slot(relevant), _SLOT_KEYS)
+        matched = lookup_join(complaints, reply_slots, _SLOT_KEYS)
         return matched.select(*complaints.columns, F.coalesce(in_time, F.lit(False)).alias(DELETED))
 
 

@@ -16,6 +16,8 @@ from tillecho.streaming.runner import Route, SinkT, SourceT
 
 @dataclass(frozen=True)
 class Workspace:
+    """A folder that all executors can reach, with a subfolder per kind of thing."""
+
     root: str
 
     @classmethod
