@@ -37,9 +37,10 @@ def topics(tmp_path):
     return [f"--sales-topic={tmp_path}/s", f"--tweets-topic={tmp_path}/t", f"--checkpoints={tmp_path}/progress"]
 
 
-@pytest.mark.parametrize("into", ["lake", "warehouse"])
-def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog):
-    if into == "lake":
+@pytest.mark.parametrize("into", ["lake", "object store", "warehouse"])
+def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog, monkeypatch):
+    monkeypatch.setattr("tillecho.cli.is_on_object_store", lambda path: into == "object store")
+    if into != "warehouse":
         facts, scoring, table = tmp_path, ["--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
     else:
         warehouse = Warehouse.embedded(spark, str(tmp_path))
@@ -56,6 +57,7 @@ def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog
     tweets = table("fact_tweets").read(spark).select("text", "brand", "sentiment_label", "parsed_date")
     assert tuples(tweets) == [("my iPad is\nawful 😡", "Apple", "Negative", dt.datetime(2017, 10, 31, 22, 10, 47))]
     assert "fact_tweets: batch 0 read 2 rows" in caplog.text
+    assert (tmp_path / "fact_sales" / "_spark_metadata").exists() == (into == "object store")
 
     main(["dashboard", f"--facts={facts}", f"--output={tmp_path}/reports"], spark)
     months = VersionedTable(f"{tmp_path}/reports/months").read(spark).select("month", "revenue", "n_complaints")

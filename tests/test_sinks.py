@@ -151,6 +151,11 @@ def test_kafka_addresses_options_and_offsets(spark):
     assert len({row.msg_offset for row in stored}) == 3
 
 
+def test_object_stores_are_known_by_their_scheme():
+    assert folders.is_on_object_store("s3a://example-bucket/facts")
+    assert not any(map(folders.is_on_object_store, ["hdfs://cluster.example/facts", "/data/s3a", "facts"]))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert folders.scratch_folder(spark, "test").startswith(folders.shared_root(spark))
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillecho.feeds import FEEDS, Feed
+from tillecho.folders import is_on_object_store
 from tillecho.lookups.brand_catalogue import default_brand_rules
 from tillecho.lookups.packaged_names import gender_guesser_names
 from tillecho.lookups.starter import starter_lexicon, starter_names
@@ -20,7 +21,7 @@ from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans import available_plans
 from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
-from tillecho.sinks.lake import AppendTable, VersionedTable, obsolete_folders
+from tillecho.sinks.lake import AppendTable, StreamedTable, VersionedTable, obsolete_folders
 from tillecho.sinks.loads import Sink
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
 from tillecho.sources.csv_files import open_csv_files
@@ -45,8 +46,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillecho").setLevel(logging.INFO)
     if args.command == "list":
-        for name, plan in sorted(available_plans().items()):
-            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+        _describe(args.plan)
     else:
         args.action(spark or build_session(args.master, dict(args.conf)), args)
 
@@ -64,6 +64,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def process(spark: SparkSession, args: Namespace) -> None:
     """Decode and enrich the topics' new messages, and append them to fact_sales and fact_tweets."""
+    if args.trace and is_on_object_store(args.facts):
+        raise SystemExit("--trace is not available for facts on an object store")
     sales, tweets = (
         Route(_topic(args, feed), _fact_table(spark, args, feed), f"{args.checkpoints}/fact_{feed.name}")
         for feed in FEEDS
@@ -107,6 +109,15 @@ def obsolete(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+def _describe(chosen: str | None) -> None:
+    plans = available_plans()
+    if chosen:
+        print(inspect.getdoc(plans[chosen]))
+    else:
+        for name, plan in sorted(plans.items()):
+            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+
+
 def _topic(args: Namespace, feed: Feed) -> Topic:
     return topic_at(getattr(args, f"{feed.name}_topic"))
 
@@ -116,14 +127,15 @@ def _file_route(spark: SparkSession, args: Namespace, feed: Feed, sink: Sink) ->
     return Route(files, sink, f"{args.checkpoints}/{args.command}_{feed.name}")
 
 
-def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> AppendTable | WarehouseTable:
+def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTable | StreamedTable | AppendTable:
     name = f"fact_{feed.name}"
     if args.facts.startswith("jdbc:"):
         headers = {field.name: field.key for field in feed.pick()}
         return Warehouse.configured(spark, args.facts).table(name, headers if args.header_names else None)
     if args.header_names:
         raise SystemExit("--header-names needs a JDBC URL in --facts")
-    return AppendTable(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
+    kind = StreamedTable if is_on_object_store(args.facts) else AppendTable
+    return kind(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
 
 
 def _lookup(spark: SparkSession, name_or_path: str, built_in: BuiltIn) -> DataFrame:
@@ -149,7 +161,8 @@ def _parser() -> ArgumentParser:
     command(ingest, _file_options, _progress_options).add_argument("--output", required=True, help="folder in the lake")
     command(run, _plan_options, _interval_option)
     command(obsolete).add_argument("tables", nargs="+", metavar="TABLE", help="folder of a lake table")
-    commands.add_parser("list", help="List the plans that `run` knows.")
+    listing = commands.add_parser("list", help="List the plans that `run` knows, or describe one in full.")
+    listing.add_argument("plan", nargs="?", choices=available_plans(), metavar="PLAN")
     return parser
 
 

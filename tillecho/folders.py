@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillecho.jvm import hadoop_settings, java_class
 from tillecho.session import runs_locally
 
 _VISIBLE = "[^_.]*"
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss", "wasb", "wasbs")
 
 
 class Folder:
@@ -79,6 +81,11 @@ def glob_escape(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_on_object_store(path: str) -> bool:
+    """Whether the path's file system renames a folder by copying its files one by one."""
+    return urlsplit(path).scheme in _OBJECT_STORES
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
     context = spark.sparkContext

@@ -14,30 +14,53 @@ from tillecho.workspace import Workspace
 
 
 def conversation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tweet's conversation, found by following replies to their start, so that a case counts once."""
+    """Each tweet's conversation, found by following replies to their start, so that a case counts once.
+
+    One row per tweet of either side: `root_id`, its `depth` below that root, and the conversation's
+    `n_tweets`. A reply to a tweet that isn't stored starts its own conversation. On a reply loop all three
+    are null.
+    """
     return conversations.roots(Tables(spark, data_dir).read("tweets"))
 
 
 def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, the mood in which customers end the conversations that they opened with a complaint."""
+    """Per brand, the mood in which customers end the conversations that they opened with a complaint.
+
+    The `outcome` is the label of the opener's deepest later tweet, or `Silent` if they wrote no more. Each
+    row counts such cases and gives their mean length in tweets.
+    """
     tables = Tables(spark, data_dir)
     return conversations.outcomes(tables.tweets, tables.scorer, tables.tagger)
 
 
 def inherit_brand_in_conversation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand of follow-up tweets that name none, recovered from earlier tweets in their reply chain."""
+    """The brand of follow-up tweets that name none, recovered from earlier tweets in their reply chain.
+
+    One row per customer tweet that only a fallback rule or none wins. `source_tweet_id` is the nearest tweet
+    up the chain that names a brand, `hops` replies away. Without one, both are null and the tweet keeps its
+    own tag.
+    """
     tables = Tables(spark, data_dir)
     return conversations.inherited_brands(tables.tweets, tables.tagger)
 
 
 def complaint_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, how many complaints get an answer from support, and how fast."""
+    """Per brand, how many complaints get an answer from support, and how fast.
+
+    A wait is the seconds to support's first direct reply that isn't dated before the complaint. The median
+    and 90th percentile are exact, and null for a brand that never answers. Copies and undated tweets add
+    nothing.
+    """
     tables = Tables(spark, data_dir)
     return conversations.response_times(tables.tweet_facts, tables.read("tweets"))
 
 
 def complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many complaints about each brand still wait for a first answer at the end of each day."""
+    """How many complaints about each brand still wait for a first answer at the end of each day.
+
+    One row per brand and day on which a complaint was made or first answered. A complaint that is never
+    answered stays in `n_open` for good.
+    """
     tables = Tables(spark, data_dir)
     return conversations.backlog(tables.tweet_facts, tables.read("tweets"))
 

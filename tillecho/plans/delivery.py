@@ -13,34 +13,59 @@ from tillecho.sources.tables import Tables
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types on each topic, to reveal fields that the fact tables drop or null."""
+    """The keys and value types on each topic, to reveal fields that the fact tables drop or null.
+
+    One row per feed, top-level `field` and `value_kind`, with the offset at which it first appeared.
+    `declared` tells whether the fact table reads the field. Messages that are no JSON object are not counted.
+    """
     tables = Tables(spark, data_dir)
     return union_all(delivery.field_census(tables.topic(feed).read(spark), feed) for feed in FEEDS)
 
 
 def sales_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows that the sender lost or repeated around its restarts, told by their running numbers."""
+    """Sales rows that the sender lost or repeated around its restarts, told by their running numbers.
+
+    A `lost` finding is a run of absent numbers between the lowest and highest `Row ID` seen. A `repeated`
+    finding is one number, with `n_rows` surplus messages. A message too damaged to show its number looks
+    lost.
+    """
     return delivery.lost_and_repeated_sales(Tables(spark, data_dir).topic(SALES).read(spark))
 
 
 def tweet_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late tweets reach the topic, and so how long the dashboard's daily figures keep changing."""
+    """How late tweets reach the topic, and so how long the dashboard's daily figures keep changing.
+
+    One row per UTC day of sending. A delay is the seconds from the time written in a tweet to `sent_at`;
+    negative ones are counted as `n_early` and point to a wrong clock.
+    """
     return delivery.tweet_delays(Tables(spark, data_dir).topic(TWEETS).read(spark))
 
 
 def late_sales_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's revenue grew as late messages came in, and so when the figure can be trusted."""
+    """How each day's revenue grew as late messages came in, and so when the figure can be trusted.
+
+    One row per order day, with `last_sent`, the day of its latest message. Repeated messages count each time,
+    as in the fact table.
+    """
     return delivery.late_revenue(Tables(spark, data_dir).topic(SALES).read(spark))
 
 
 def edited_tweet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How edits change tweets' labels and brands, and so what an append-only fact table gets wrong."""
+    """How edits change tweets' labels and brands, and so what an append-only fact table gets wrong.
+
+    One row per pair of labels, counting the customers' tweets whose text differs between their first and
+    their last message.
+    """
     tables = Tables(spark, data_dir)
     return delivery.tweet_edits(tables.topic(TWEETS).read(spark), tables.scorer, tables.tagger)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each feed's history misses, and that the daily comparison therefore leaves out."""
+    """The days that each feed's history misses, and that the daily comparison therefore leaves out.
+
+    One row per feed and run of days. The pauses between stray records that are far older than the rest don't
+    count.
+    """
     tables = Tables(spark, data_dir)
     histories = {SALES: dated(tables.order_lines), TWEETS: timed(with_time(tables.read("tweets")))}
     return union_all(

@@ -17,7 +17,11 @@ from tillecho.workspace import Workspace
 def upsert_fact_tweets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The latest version of each customer tweet, although tweets are sent again or edited."""
+    """The latest version of each customer tweet, although tweets are sent again or edited.
+
+    One row per tweet id. The message with the highest offset replaces all others whole, in whatever order
+    they are read. Messages from support or without an id change nothing.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("current_tweets", tables.topic(TWEETS), current.current_tweets_table)
     run(spark, current.current_tweets_job(spark, route, tables.scorer, tables.tagger), every=every)
@@ -29,7 +33,11 @@ def upsert_fact_tweets(
 def stream_dedup_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The sales messages without those that the sender repeated after a restart."""
+    """The sales messages without those that the sender repeated after a restart.
+
+    Of the messages with one `Row ID`, the one with the lowest offset stays, however much later the others
+    come. Messages without a number cannot be told to be repeats, so all of them stay.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("unique_sales", tables.topic(SALES), current.unique_sales_table)
     run(spark, current.unique_sales_job(spark, route), every=every)
@@ -39,7 +47,11 @@ def stream_dedup_sales(
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Live sales totals per day, state and category."""
+    """Live sales totals per day, state and category.
+
+    A message counts towards its order date whenever it arrives, and again if it is repeated. Undated ones are
+    left out, while a missing state or category is a group of its own.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("daily_revenue", tables.topic(SALES), totals.daily_sales_table)
     run(spark, totals.daily_sales_job(spark, route), every=every)
@@ -49,7 +61,11 @@ def stream_daily_revenue(
 def stream_hourly_brand_sentiment(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Live sentiment counts per hour and brand."""
+    """Live sentiment counts per hour and brand.
+
+    Customers' tweets count in the UTC hour in which they were written, repeats and edits included. An hour is
+    reported from its first tweet on and is never closed.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("hourly_sentiment", tables.topic(TWEETS), totals.hourly_sentiment_table)
     run(spark, totals.hourly_sentiment_job(spark, route, tables.scorer, tables.tagger), every=every)
@@ -59,7 +75,11 @@ def stream_hourly_brand_sentiment(
 def stream_complaint_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Alerts on complaints that pile up about a brand within a sliding hour; later tweets can withdraw one."""
+    """Alerts on complaints that pile up about a brand within a sliding hour; later tweets can withdraw one.
+
+    A window starts every quarter of an hour. It has an alert while it holds at least three complaints about a
+    known brand and they are the majority of that brand's tweets.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("complaint_alerts", tables.topic(TWEETS), totals.alerts_table)
     run(spark, totals.alerts_job(spark, route, tables.scorer, tables.tagger), every=every)
@@ -69,7 +89,11 @@ def stream_complaint_alerts(
 def stream_revenue_vs_complaints(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Live daily revenue beside daily complaints, with their correlation to date."""
+    """Live daily revenue beside daily complaints, with their correlation to date.
+
+    One row per day that both topics have reached. `r_to_date` is Pearson's r over that and all earlier rows,
+    and null while it is undefined.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     table, checkpoint = VersionedTable(workspace.table("comparison")), workspace.checkpoint("comparison")
     job = totals.comparison_job(spark, tables.topic(SALES), tables.topic(TWEETS), table, checkpoint, tables.scorer)
@@ -80,7 +104,11 @@ def stream_revenue_vs_complaints(
 def stream_complaint_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Each customer's complaints merged into episodes that end after 30 quiet minutes, to spot escalations."""
+    """Each customer's complaints merged into episodes that end after 30 quiet minutes, to spot escalations.
+
+    One row per episode, running ones included, with its first and last time, its size and its worst score. A
+    late complaint can extend an episode or join two.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("episodes", tables.topic(TWEETS), EpisodeTable)
     run(spark, episodes_job(spark, route, tables.scorer), every=every)
@@ -90,7 +118,11 @@ def stream_complaint_sessions(
 def stream_unanswered_complaints(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The complaints on the topic that have no answer from support within an hour."""
+    """The complaints on the topic that have no answer from support within an hour.
+
+    One row per complaint message. It is listed at once, and taken off when a reply arrives that was written
+    within the hour after it, even if that reply was read first.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     route = workspace.route("unanswered", tables.topic(TWEETS), UnansweredTable)
     run(spark, unanswered_job(spark, route, tables.scorer, tables.tagger), every=every)

@@ -17,7 +17,7 @@ from tillecho.sinks.lake import AppendTable
 from tillecho.sinks.warehouse import NoWarehouse
 from tillecho.sources.tables import Tables
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
-from tillecho.streaming.ingest import archive_job, read_archive
+from tillecho.streaming.ingest import archive_job, archive_table
 from tillecho.streaming.processor import fact_sales_job, fact_tweets_job, run_processor
 from tillecho.streaming.publisher import publish_history, run_publisher
 from tillecho.streaming.quarantine import QUARANTINE_SCHEMA, Validator
@@ -28,13 +28,20 @@ from tillecho.workspace import Workspace
 def publish_both_feeds(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Publish all CSV records, and list the messages on the topics with their id and count of nulls."""
+    """Publish all CSV records, and list the messages on the topics with their id and count of nulls.
+
+    A message is a JSON object keyed by the CSV header, with null for an empty cell. Each feed saves its own
+    progress, so a rerun publishes only new files.
+    """
     topics = _publish_files(Tables(spark, data_dir), Workspace.open(spark, work_dir), every)
     return union_all(published_records(topic.read(spark), feed) for feed, topic in topics.items())
 
 
 def replay_tweet_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the tweet history for reprocessing, and list the messages as a consumer decodes them."""
+    """Publish the tweet history for reprocessing, and list the messages as a consumer decodes them.
+
+    Every stored row becomes a message, from either side and copies too, and no value changes on the way.
+    """
     topic = Workspace.open(spark, work_dir).topic(spark, TWEETS)
     publish_history(Tables(spark, data_dir).tweets, TWEETS, topic)
     return decode(topic.read(spark), TWEETS).select(*TWEETS.declared, F.col("payload").cast("string"))
@@ -51,7 +58,11 @@ def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_fact_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream the sales topic into `fact_sales`, and return that table."""
+    """Stream the sales topic into `fact_sales`, and return that table.
+
+    Every message becomes one row with a gender guess and a date, even a repeated or unreadable one. A failed
+    write stops the job, and a batch that is delivered again after a restart is stored once.
+    """
     tables = Tables(spark, data_dir)
     route = _fact_route(Workspace.open(spark, work_dir), SALES, tables.topic(SALES))
     run(spark, fact_sales_job(spark, route, tables.first_names), every=every)
@@ -61,7 +72,11 @@ def stream_fact_sales(
 def stream_fact_tweets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream the tweet topic into `fact_tweets`, and return that table."""
+    """Stream the tweet topic into `fact_tweets`, and return that table.
+
+    Every message from a customer becomes one row with sentiment, brand and time, repeats and edits included.
+    The table stores `brand_info` as a list; it is returned as `brand|category`.
+    """
     tables = Tables(spark, data_dir)
     route = _fact_route(Workspace.open(spark, work_dir), TWEETS, tables.topic(TWEETS))
     run(spark, fact_tweets_job(spark, route, tables.scorer, tables.tagger), every=every)
@@ -89,14 +104,22 @@ def stream_batch_sink(
 def stream_both_feeds(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load both fact tables at once, and count their rows by day, category and label."""
+    """Load both fact tables at once, and count their rows by day, category and label.
+
+    The `label` is the gender guess for sales and the sentiment for tweets. Each feed has its own checkpoint,
+    and a failure of either ends both.
+    """
     tables = Tables(spark, data_dir)
     topics = {feed: tables.topic(feed) for feed in FEEDS}
     return fact_counts(*_load_facts(tables, topics, Workspace.open(spark, work_dir), every))
 
 
 def files_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run everything: CSV files to topics to fact tables to the daily comparison of both feeds."""
+    """Run everything: CSV files to topics to fact tables to the daily comparison of both feeds.
+
+    One row per day that both fact tables cover, which also tells how many rows got a gender or a brand. Every
+    stage saves its progress, so a rerun handles only new files.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     return daily_dashboard(*_load_facts(tables, _publish_files(tables, workspace), workspace))
 
@@ -104,15 +127,15 @@ def files_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None
 def archive_topics_to_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Archive both topics for later reprocessing, and report the archive's totals per feed and day."""
+    """Archive both topics for later reprocessing, and report the archive's totals per feed and day.
+
+    Nothing is decoded, so damaged messages are kept byte for byte too. The totals are read back from the
+    archive, to be checked against the broker's.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    paths = {feed: workspace.table(f"archive_{feed.name}") for feed in FEEDS}
-    jobs = [
-        archive_job(spark, tables.topic(feed), path, workspace.checkpoint(f"archive_{feed.name}"))
-        for feed, path in paths.items()
-    ]
-    run(spark, *jobs, every=every)
-    return union_all(archive_totals(read_archive(spark, path), feed) for feed, path in paths.items())
+    routes = {feed: workspace.route(f"archive_{feed.name}", tables.topic(feed), archive_table) for feed in FEEDS}
+    run(spark, *[archive_job(spark, route) for route in routes.values()], every=every)
+    return union_all(archive_totals(route.sink.read(spark), feed) for feed, route in routes.items())
 
 
 def read_message_stream(
@@ -130,7 +153,11 @@ def read_message_stream(
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Sort both topics into good tables and a quarantine, and list the quarantine with its reasons."""
+    """Sort both topics into good tables and a quarantine, and list the quarantine with its reasons.
+
+    The `reason` is the first that applies of `empty`, `malformed`, `no_id`, `bad_date` and `no_value`. The
+    quarantine keeps the payload, so that a message can be repaired and sent again.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     quarantine = AppendTable(workspace.table("quarantine"), QUARANTINE_SCHEMA)
     routes = [

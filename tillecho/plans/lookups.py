@@ -22,19 +22,31 @@ from tillecho.workspace import Workspace
 
 
 def brand_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each brand rule matches and wins, to find dead rules and rules that earlier ones hide."""
+    """How often each brand rule matches and wins, to find dead rules and rules that earlier ones hide.
+
+    One row per rule, over the customers' tweets with copies counted once. `top_rival` is the priority of the
+    rule that most often wins a tweet that this one matches too.
+    """
     tables = Tables(spark, data_dir)
     return rules.coverage(tables.tweets, tables.tagger)
 
 
 def untagged_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for new rules: the hundred handles most addressed in tweets that no brand rule matches."""
+    """Candidates for new rules: the hundred handles most addressed in tweets that no brand rule matches.
+
+    Handles are compared in lower case, and those of digits only are customers and left out. `n_authors` tells
+    a company from one customer's habit. Copies count once.
+    """
     tables = Tables(spark, data_dir)
     return rules.unknown_handles(tables.tweets, tables.tagger)
 
 
 def brand_tag_vs_responder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags against the support accounts that answered. A tag spread over many accounts is suspect."""
+    """Tags against the support accounts that answered. A tag spread over many accounts is suspect.
+
+    One row per account and brand, counting each answered customer tweet once per account, with its share of
+    that account's and of that brand's tweets.
+    """
     tables = Tables(spark, data_dir)
     return rules.tags_by_responder(tables.tweets, tables.tagger)
 
@@ -56,13 +68,21 @@ def retag_after_rule_edits(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon's labels against hand-made verdicts: how many complaints it finds, and how many it invents."""
+    """The lexicon's labels against hand-made verdicts: how many complaints it finds, and how many it invents.
+
+    One row per verdict and label. Where the two are the same, `verdict_share` is the recall and `label_share`
+    the precision.
+    """
     tables = Tables(spark, data_dir)
     return lexicon.agreement(_examples(tables), tables.scorer)
 
 
 def unlisted_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for the lexicon: words that tip the hand-made verdict in tweets that it finds neutral."""
+    """Candidates for the lexicon: words that tip the hand-made verdict in tweets that it finds neutral.
+
+    A word is listed from three examples on, if its `lean` is at least 0.8 towards positive or towards
+    negative.
+    """
     tables = Tables(spark, data_dir)
     return lexicon.missing_words(_examples(tables), tables.lexicon, tables.scorer)
 
@@ -85,13 +105,21 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def unlisted_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First names that the dictionary misses, the revenue behind them, and a listed name spelt alike."""
+    """First names that the dictionary misses, the revenue behind them, and a listed name spelt alike.
+
+    The `suggestion` is a dictionary name with the same ASCII letters in any case, if there is one. Names that
+    the dictionary lists as ambiguous are not missing.
+    """
     tables = Tables(spark, data_dir)
     return decimals_as_doubles(sales.unlisted_names(tables.order_lines, tables.first_names))
 
 
 def guess_gender_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer first name with its dictionary label and the label that its spelling suggests."""
+    """Every customer first name with its dictionary label and the label that its spelling suggests.
+
+    The model never sees the name that it labels, so comparing the two labels on listed names shows how far to
+    trust it on the others.
+    """
     tables = Tables(spark, data_dir)
     names = (
         sales.first_name_totals(tables.order_lines)

@@ -20,12 +20,20 @@ _TAG_COLUMNS = ("tweet_id", "priority", "brand", "category")
 
 
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the Windows-1252 sales files as a typed row."""
+    """Every record of the Windows-1252 sales files as a typed row.
+
+    An empty cell, or one that isn't the number it should be, is null and its record stays. Text is never
+    trimmed.
+    """
     return Tables(spark, data_dir).files(SALES).read(spark)
 
 
 def scan_tweets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the UTF-8 tweet files as a typed row."""
+    """Every record of the UTF-8 tweet files as a typed row.
+
+    A quoted text may span lines. An empty cell, or one that doesn't fit its type, is null and its record
+    stays.
+    """
     return Tables(spark, data_dir).files(TWEETS).read(spark)
 
 

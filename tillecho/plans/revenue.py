@@ -14,59 +14,101 @@ from tillecho.sources.tables import Tables
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and number of sales lines per day."""
+    """Revenue and number of sales lines per day.
+
+    Returns count against revenue, and copies count each time. Lines without a valid date are left out, and a
+    day without lines has no row.
+    """
     return decimals_as_doubles(revenue_by_day(Tables(spark, data_dir).order_lines))
 
 
 def daily_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers' tweets and complaints per UTC day. A complaint is a tweet with a negative score."""
+    """Customers' tweets and complaints per UTC day. A complaint is a tweet with a negative score.
+
+    Copies count each time. Tweets without a valid time are left out, and a day without tweets has no row.
+    """
     return complaints_by_day(Tables(spark, data_dir).scored_tweets)
 
 
 def revenue_vs_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue beside daily complaints, on the days that both feeds cover."""
+    """Daily revenue beside daily complaints, on the days that both feeds cover.
+
+    A day that one feed misses is dropped rather than filled with 0, since an outage says nothing about
+    customers.
+    """
     return decimals_as_doubles(_days(spark, data_dir))
 
 
 def monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' headline figures per month, with revenue growth and complaints per order."""
+    """Both feeds' headline figures per month, with revenue growth and complaints per order.
+
+    One row per month that either feed covers, with 0 for the other. Growth is null unless the calendar month
+    before had a positive revenue.
+    """
     tables = Tables(spark, data_dir)
     return decimals_as_doubles(monthly_figures(tables.order_lines, tables.scored_tweets))
 
 
 def complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly daily complaints move with daily revenue, as Pearson's r."""
+    """How strongly daily complaints move with daily revenue, as Pearson's r.
+
+    A single row, over the days of `revenue_vs_complaints`. The correlation is null if there is only one day
+    or a series never changes.
+    """
     return correlation.overall(_days(spark, data_dir))
 
 
 def lagged_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether complaints lead or follow revenue: the correlation at lags of up to two weeks."""
+    """Whether complaints lead or follow revenue: the correlation at lags of up to two weeks.
+
+    One row for each `lag_days` from -14 to 14; at a positive lag the complaints come first. Lags count
+    calendar days, so a missing day costs a pair and shifts nothing.
+    """
     tables = Tables(spark, data_dir)
     return correlation.lagged(revenue_by_day(tables.order_lines), complaints_by_day(tables.scored_tweets))
 
 
 def rolling_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the link changes over time: the correlation over the 28 calendar days that end on each day."""
+    """How the link changes over time: the correlation over the 28 calendar days that end on each day.
+
+    One row per shared day, with the window's means. Missing days shorten a window, and below seven days its
+    correlation is null.
+    """
     return correlation.rolling(_days(spark, data_dir))
 
 
 def robust_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the correlation survives outliers, weekday patterns, trends and changes in tweet volume."""
+    """Whether the correlation survives outliers, weekday patterns, trends and changes in tweet volume.
+
+    One row per `variant`: `rank` correlates ranks, `weekday_adjusted` the differences from the weekday's
+    mean, `daily_change` those from the day before, and `complaint_share` uses complaints per tweet.
+    """
     return correlation.robust_variants(_days(spark, data_dir))
 
 
 def corr_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval for the correlation, from resampling whole weeks, as neighbouring days are alike."""
+    """A 95% interval for the correlation, from resampling whole weeks, as neighbouring days are alike.
+
+    A single row, the same on every run. With fewer than ten weeks the bounds are null.
+    """
     return correlation.weekly_bootstrap(_days(spark, data_dir))
 
 
 def revenue_around_complaint_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean revenue in the week before and after the tenth of days with the most complaints."""
+    """Mean revenue in the week before and after the tenth of days with the most complaints.
+
+    One row for each `offset_days` from -7 to 7. `revenue_ratio` compares with the mean of all shared days, so
+    a value below 1 after a peak suggests lost sales.
+    """
     return correlation.around_peaks(_days(spark, data_dir))
 
 
 def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the link sits: every brand's daily complaints against every product group's daily revenue."""
+    """Where the link sits: every brand's daily complaints against every product group's daily revenue.
+
+    One row per brand and sub-category, over all days that both feeds cover, with 0 on a day on which one of
+    them has nothing. Among so many pairs, some will look strong by chance.
+    """
     tables = Tables(spark, data_dir)
     revenue = revenue_by_day(tables.order_lines, "sub_category")
     complaints = complaints_by_day(tables.tweets_with_tagged_complaints, "brand")
@@ -74,19 +116,31 @@ def brand_product_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_complaint_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much revenue changes per complaint on the same and the three previous days, allowing for weekends."""
+    """How much revenue changes per complaint on the same and the three previous days, allowing for weekends.
+
+    One row per `term` of an ordinary least-squares fit, with its coefficient and standard error. Both are
+    null if the days don't determine a single fit.
+    """
     tables = Tables(spark, data_dir)
     return complaint_effects(revenue_by_day(tables.order_lines), complaints_by_day(tables.scored_tweets))
 
 
 def complaint_revenue_lead_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether recent complaints tell more about revenue than recent revenue alone does, and the reverse."""
+    """Whether recent complaints tell more about revenue than recent revenue alone does, and the reverse.
+
+    One row per direction of a Granger test over three days. An `f_statistic` far above 1 speaks for a lead,
+    though not for a cause.
+    """
     tables = Tables(spark, data_dir)
     return lead_tests(revenue_by_day(tables.order_lines), complaints_by_day(tables.scored_tweets))
 
 
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last four weeks of sales as forecast from what came before, beside the actual and a flat baseline."""
+    """The last four weeks of sales as forecast from what came before, beside the actual and a flat baseline.
+
+    One row per sub-category and day. The `baseline` is the daily mean of the eight weeks before, and nothing
+    from within the four weeks reaches the forecast.
+    """
     tables = Tables(spark, data_dir)
     lines = tables.order_lines.where(F.col("sub_category").isNotNull())
     return backtest(revenue_by_day(lines, "sub_category"), complaints_by_day(tables.scored_tweets))

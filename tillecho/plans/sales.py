@@ -10,32 +10,56 @@ from tillecho.sources.tables import Tables
 
 
 def sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, revenue and profit by guessed gender within each product category."""
+    """Customers, revenue and profit by guessed gender within each product category.
+
+    A customer is a distinct `customer_name`. `revenue_share` is the label's part of its category, `Unknown`
+    included.
+    """
     tables = Tables(spark, data_dir)
     return decimals_as_doubles(sales.by_gender(tables.order_lines, tables.first_names))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for drilling down: everything at depth 0, then by state, category and sub-category."""
+    """Totals for drilling down: everything at depth 0, then by state, category and sub-category.
+
+    `depth` tells a column that is summed over from one that is null in the data. Orders are counted once per
+    row, so unlike the other figures they don't add up from level to level.
+    """
     return decimals_as_doubles(sales.drill_down(Tables(spark, data_dir).order_lines))
 
 
 def discount_profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product group's margin by level of discount, to show where it starts to lose money."""
+    """Each product group's margin by level of discount, to show where it starts to lose money.
+
+    The `band` is `none`, `low` up to 20%, `medium` up to 50%, `high` beyond, or `unknown` for a missing or
+    impossible discount.
+    """
     return decimals_as_doubles(sales.margin_by_discount(Tables(spark, data_dir).order_lines))
 
 
 def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most revenue in each state."""
+    """The ten customers with the most revenue in each state.
+
+    Each comes with a gender guess, a count of orders and the last order date. Equal revenues are ranked by
+    name, and lines without a state or name are left out.
+    """
     tables = Tables(spark, data_dir)
     return decimals_as_doubles(sales.top_customers(tables.order_lines, tables.first_names))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether customers come back: the share of each month's new customers who order in each later month."""
+    """Whether customers come back: the share of each month's new customers who order in each later month.
+
+    One row per `cohort`, the month of a customer's first dated line, and number of `months_later` in which
+    any of them ordered.
+    """
     return decimals_as_doubles(sales.cohorts(Tables(spark, data_dir).order_lines))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile of order values in each state."""
+    """Estimates of the median, 90th and 99th percentile of order values in each state.
+
+    An order's value is the sum of its lines in that state. Each estimate is the value of a real order, at
+    most one place in 10,000 from the exact one.
+    """
     return estimates.order_value_quantiles(Tables(spark, data_dir).order_lines)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.folders import Folder
 from tillecho.operators.ranking import first_per_group
@@ -27,7 +28,7 @@ _LOAD_ID = "load_id"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """One subfolder per load. With a `schema`, the table reads as empty until its first load."""
+    """One subfolder per load, which appears by a rename. With a `schema`, it reads as empty until the first."""
 
     path: str
     schema: str | None = None
@@ -46,6 +47,25 @@ class AppendTable:
         return file_stream(spark, self.path, "parquet", self.read(spark).schema)
 
 
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table that one stream appends to through Spark's own file sink.
+
+    A manifest commits each batch, so unlike an AppendTable it is safe on object stores, which cannot rename
+    a folder atomically. In return, the rows must be prepared in steps that work on a stream.
+    """
+
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy(list(self.partition_by)).option("path", self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table that is replaced as a whole. Readers see one complete version at any time.

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.functions.dates import utc_day
 from tillecho.session import parallelism
+from tillecho.sinks.lake import StreamedTable
 from tillecho.sinks.loads import Sink
 from tillecho.sources.csv_files import CsvSource
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
-from tillecho.streaming.runner import Route, checkpointed, run
+from tillecho.streaming.runner import Route, run
 
 # A day's messages are written in pieces of about 65,000 offsets, so a busy day is split over tasks.
 _PIECE_BITS = 16
@@ -24,16 +25,16 @@ def run_ingest(spark: SparkSession, routes: Sequence[Route[CsvSource, Sink]], ev
     run(spark, *[route.job(spark, route.source.parse) for route in routes], every=every)
 
 
-def archive_job(spark: SparkSession, topic: Topic, path: str, checkpoint: str) -> DataStreamWriter:
-    """Store every message once and byte for byte, in one subfolder per UTC day of sending."""
-    by_day = (
-        topic.read_stream(spark)
-        .withColumn("day", utc_day(F.col("sent_at")))
-        .repartition(parallelism(spark), "day", F.shiftright("msg_offset", _PIECE_BITS))
-    )
-    return checkpointed(by_day, checkpoint).format("parquet").partitionBy("day").option("path", path)
+def archive_table(path: str) -> StreamedTable:
+    """One feed's messages in a subfolder per UTC day of sending. A filter on `day` reads only that day."""
+    return StreamedTable(path, f"{MESSAGE_SCHEMA}, day date", partition_by=["day"])
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One feed's archive. A filter on `day` reads only that day's files."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, day date").parquet(path)
+def archive_job(spark: SparkSession, route: Route[Topic, StreamedTable]) -> DataStreamWriter:
+    """Store every message in an `archive_table`, once and byte for byte."""
+
+    def by_day(messages: DataFrame) -> DataFrame:
+        piece = F.shiftright("msg_offset", _PIECE_BITS)
+        return messages.withColumn("day", utc_day(F.col("sent_at"))).repartition(parallelism(spark), "day", piece)
+
+    return route.job(spark, by_day)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillecho.session import parallelism, setting, shuffle_partitions
+from tillecho.sinks.lake import StreamedTable
 from tillecho.sinks.loads import Load, Sink
 
 logger = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ class Source(Protocol):
 
 
 SourceT = TypeVar("SourceT", bound=Source)
-SinkT = TypeVar("SinkT", bound=Sink)
+SinkT = TypeVar("SinkT", bound=Sink | StreamedTable)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Route(Generic[SourceT, SinkT]):
 
 def load_into(
     stream: DataFrame,
-    sink: Sink,
+    sink: Sink | StreamedTable,
     checkpoint: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
@@ -58,17 +59,14 @@ def load_into(
     name includes the id that Spark keeps in the checkpoint, so batches of a new checkpoint, which count
     from 0 again, are not mistaken for stored ones.
     """
+    if isinstance(sink, StreamedTable):
+        return sink.attach(_checkpointed(prepare(stream) if prepare else stream, checkpoint))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sink.write(prepare(batch) if prepare else batch, Load(query_id.replace("-", ""), batch_id))
 
-    return checkpointed(stream, checkpoint).outputMode(output_mode).foreachBatch(deliver)
-
-
-def checkpointed(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-    """A writer that resumes from a checkpoint, and that progress reports know by it."""
-    return stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    return _checkpointed(stream, checkpoint).outputMode(output_mode).foreachBatch(deliver)
 
 
 def run(spark: SparkSession, *jobs: DataStreamWriter, every: str | None = None) -> None:
@@ -91,6 +89,11 @@ def run(spark: SparkSession, *jobs: DataStreamWriter, every: str | None = None)
                 query.stop()
 
 
+def _checkpointed(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """A writer that resumes from a checkpoint, and that progress reports know by it."""
+    return stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+
+
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     running, logged = list(queries), {}
     while running:
