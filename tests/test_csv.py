@@ -7,7 +7,7 @@ import pytest
 
 from tests.plain_csv import file_table, parse, stored_records
 from tests.support import NOON, assert_same_rows, read_table, records, write_tables
-from tillecho.feeds import SALES, TWEETS
+from tillecho.feeds import SALES, TWEETS, Field
 from tillecho.plans.records import scan_sales_csv, scan_tweets_csv
 from tillecho.session import setting
 from tillecho.sinks.lake import AppendTable
@@ -84,6 +84,10 @@ def test_unknown_columns_of_landed_files_are_kept_as_text(spark, tmp_path, kind)
     assert (row["row_id"], row["ship_mode"], row["sales"], row["profit"]) == (1, "€ 5", 2.5, None)
 
 
+def test_an_unknown_header_never_takes_a_known_column_name():
+    assert SALES.with_columns(["SALES", "Ship Mode", "ship-mode"]).fields == (*SALES.fields, Field("Ship Mode"))
+
+
 @pytest.mark.parametrize("reader", [CsvFolder, LargeCsvFiles])
 def test_each_file_has_its_own_header(spark, tmp_path, reader):
     (tmp_path / "later").mkdir()
@@ -116,7 +120,7 @@ def test_a_large_file_whose_every_piece_starts_inside_a_record(spark, tmp_path):
 def test_a_compressed_file_is_read(spark, tmp_path):
     content = TWEET_FILES["quotes"].encode()
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
-    rows = LargeCsvFiles(str(tmp_path), TWEETS).read(spark).drop("file_name")
+    rows = open_csv_files(spark, str(tmp_path), TWEETS).read(spark).drop("file_name")
     assert_same_rows(rows, [tuple(record.values()) for record in parse(content, TWEETS)])
 
 

@@ -86,7 +86,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
             VersionedTable(f"{args.output}/{name}").replace(report)
         else:
             print(name)
-            report.show(truncate=60)
+            report.orderBy(report.columns).show(truncate=60)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

@@ -36,9 +36,11 @@ class Feed:
         return [by_name[name] for name in names or self.declared]
 
     def with_columns(self, header: Sequence[str]) -> Feed:
-        """This feed with a text field added for each header name that it doesn't know."""
-        known = {field.key for field in self.fields}
-        return replace(self, fields=self.fields + tuple(Field(key) for key in header if key not in known))
+        """This feed with a text field added for each header whose column name it doesn't have yet."""
+        by_name = {field.name: field for field in self.fields}
+        for field in map(Field, header):
+            by_name.setdefault(field.name, field)
+        return replace(self, fields=tuple(by_name.values()))
 
 
 SALES = Feed(

@@ -26,12 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Set a SQL option inside the block and restore it afterwards."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:

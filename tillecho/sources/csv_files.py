@@ -26,6 +26,7 @@ FILE_TABLE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, cont
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A value holds 2 GB at most, so with this much compressed input per core no single file can dominate.
@@ -98,14 +99,18 @@ class LargeCsvFiles(CsvSource):
 def open_csv_files(
     spark: SparkSession, path: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> CsvSource:
-    """The reader that suits the files now at a path. The largest file's extra columns are kept as text."""
+    """The reader that suits the files now at a path. The largest file's extra columns are kept as text.
+
+    Files are read whole if all of them are small and none is compressed.
+    """
+    needs_lines = (F.col("length") > max_whole_bytes) | F.col("path").rlike(_COMPRESSED)
     files = read_files(spark, path, "binaryFile", _BINARY_FILE_SCHEMA)
-    largest = files.select("path", "length").orderBy(F.desc("length"), "path").first()
+    largest, by_line = files.agg(F.max_by("path", F.struct("length", "path")), F.bool_or(needs_lines)).first()
     if largest is None:
         return LargeCsvFiles(path, feed)
     reader = spark.read.options(header=True, multiLine=True, encoding=spark_charset(feed.encoding), **CSV_DIALECT)
-    feed = feed.with_columns(reader.csv(glob_escape(largest.path)).columns)
-    return LargeCsvFiles(path, feed) if largest.length > max_whole_bytes else CsvFolder(path, feed)
+    feed = feed.with_columns(reader.csv(glob_escape(largest)).columns)
+    return LargeCsvFiles(path, feed) if by_line else CsvFolder(path, feed)
 
 
 def _file_name() -> Column:
