@@ -93,7 +93,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, work_dir: str
     The accuracy on the held-out verdicts is logged and stored in `sentiment_accuracy`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    with cached(_examples(tables)) as examples:
+    with cached(tables.spread("tweets", _examples(tables))) as examples:
         model = fit_classifier(examples.where(~F.col("held_out")))
         if model is not None:
             saved = VersionedTable(workspace.model("sentiment"))

@@ -72,10 +72,10 @@ class CsvTable(CsvSource):
 
 
 class CsvFolder(CsvSource):
-    """A folder in which small files land. Each is read whole by one task, and nothing is shuffled."""
+    """A folder in which small files land. Each is read whole, and only a small batch is shuffled."""
 
     def parse(self, raw: DataFrame) -> DataFrame:
-        return parse_files(raw, self.feed, self.origin)
+        return parse_files(raw, self.feed, self.origin, extra_tasks(raw, MAX_WHOLE_FILE_BYTES))
 
     def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
         return load("binaryFile", _BINARY_FILE_SCHEMA).select(_file_name().alias(self.origin), "content")

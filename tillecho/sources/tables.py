@@ -61,10 +61,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """A table in enough tasks to use every core, for work that is costly per row."""
+    def spread(self, name: str, derived: DataFrame | None = None) -> DataFrame:
+        """A table, or rows `derived` from it, in enough tasks to use every core for work that is costly per row."""
         rows = self.read(name)
-        return deal_out(rows, extra_tasks(rows))
+        return deal_out(rows if derived is None else derived, extra_tasks(rows))
 
     @cached_property
     def order_lines(self) -> DataFrame:
