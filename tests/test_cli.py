@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, specified, tuples
+from tests.support import NAMES, assert_same_rows, specified, tuples, write_tables
 from tillecho.cli import main
+from tillecho.operators.facts import with_flat_brand_info
 from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sinks.warehouse import Warehouse
 from tillecho.sources.topics import FolderTopic
@@ -59,8 +60,10 @@ def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog
     assert "fact_tweets: batch 0 read 2 rows" in caplog.text
     assert (tmp_path / "fact_sales" / "_spark_metadata").exists() == (into == "object store")
 
-    main(["dashboard", f"--facts={facts}", f"--output={tmp_path}/reports"], spark)
-    months = VersionedTable(f"{tmp_path}/reports/months").read(spark).select("month", "revenue", "n_complaints")
+    output = facts if into == "warehouse" else f"{tmp_path}/reports"
+    main(["dashboard", f"--facts={facts}", f"--output={output}"], spark)
+    report = table("report_months") if into == "warehouse" else VersionedTable(f"{output}/months")
+    months = report.read(spark).select("month", "revenue", "n_complaints")
     assert tuples(months) == [(dt.date(2016, 11, 1), 120.5, 0), (dt.date(2017, 10, 1), 0.0, 1)]
 
 
@@ -77,6 +80,22 @@ def test_process_with_header_names_and_a_packaged_dictionary(spark, tmp_path, fi
     assert warehouse.table("fact_sales", {"order_id": "Order ID"}).read(spark).first().order_id == "A-1"
 
 
+def test_process_takes_lookup_tables_but_refuses_a_repeated_key(spark, awkward_dir, tmp_path):
+    def process(names_dir):
+        tables = {"sales-topic": "order_messages", "tweets-topic": "tweet_messages"}
+        tables |= {"lexicon": "sentiment_lexicon", "rules": "brand_rules"}
+        inputs = [f"--{option}={awkward_dir}/{name}.parquet" for option, name in tables.items()]
+        outputs = [f"--facts={tmp_path}", f"--checkpoints={tmp_path}/progress"]
+        main(["process", *inputs, f"--names={names_dir}/first_names.parquet", *outputs], spark)
+
+    with pytest.raises(ValueError, match="repeated first_name: 'Maria'"):
+        process(write_tables(tmp_path / "flawed", first_names=NAMES + NAMES[:1]))
+    process(awkward_dir)
+    sales, tweets = (AppendTable(f"{tmp_path}/{name}").read(spark) for name in ("fact_sales", "fact_tweets"))
+    assert_same_rows(sales, specified(awkward_dir, "stream_fact_sales"))
+    assert_same_rows(with_flat_brand_info(tweets), specified(awkward_dir, "stream_fact_tweets"))
+
+
 def test_ingest_keeps_every_record_and_column(spark, tmp_path, files):
     main(["ingest", *files, f"--checkpoints={tmp_path}/progress", f"--output={tmp_path}/lake"], spark)
     tweets = AppendTable(f"{tmp_path}/lake/raw_tweets").read(spark).select("file_name", "tweet_id", "response_tweet_id")

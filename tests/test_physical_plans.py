@@ -9,6 +9,9 @@ from tillecho.operators.facts import sales_facts, tweet_facts
 from tillecho.operators.frames import extra_tasks
 from tillecho.operators.messages import decode
 from tillecho.plans import available_plans
+from tillecho.session import setting
+from tillecho.sinks.lake import KeyedTable
+from tillecho.sinks.loads import Load
 from tillecho.sources.tables import Tables
 
 
@@ -56,3 +59,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["brand_product_corr_matrix", "brand_co_mentions", "lagged_complaint_revenue_corr"])
 def test_reports_on_pairs_use_only_equality_joins(spark, sample_dir, name):
     assert not re.search("CartesianProduct|NestedLoop", job_plan(spark, sample_dir, name))
+
+
+def test_a_filter_on_a_key_reaches_the_files_of_a_merged_table(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["id"])
+    for batch_id in range(3):
+        table.write(spark.range(10), Load("test", batch_id))
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        assert re.search(r"PushedFilters: \[.*GreaterThan\(id,7\)", plan(table.read(spark).where("id > 7")))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillecho.feeds import FEEDS, Feed
 from tillecho.folders import is_on_object_store
-from tillecho.lookups.brand_catalogue import default_brand_rules
-from tillecho.lookups.packaged_names import gender_guesser_names
-from tillecho.lookups.starter import starter_lexicon, starter_names
+from tillecho.lookups.kinds import LEXICONS, NAME_DICTIONARIES, RULE_TABLES, LookupKind
 from tillecho.models.pretrained import ModelScorer, model_named
 from tillecho.operators.brands import BrandTagger
 from tillecho.operators.facts import FACT_SCHEMAS
@@ -22,7 +22,7 @@ from tillecho.plans import available_plans
 from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
 from tillecho.sinks.lake import AppendTable, StreamedTable, VersionedTable, obsolete_folders
-from tillecho.sinks.loads import Sink
+from tillecho.sinks.loads import Load, Sink
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
 from tillecho.sources.csv_files import open_csv_files
 from tillecho.sources.topics import Topic, topic_at
@@ -32,12 +32,6 @@ from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.runner import Route
 
 Command = Callable[[SparkSession, Namespace], None]
-BuiltIn = Mapping[str, Callable[[SparkSession], DataFrame]]
-
-# The lookup tables that can be given by name instead of by path.
-_NAMES: BuiltIn = {"starter": starter_names, "gender-guesser": gender_guesser_names}
-_LEXICONS: BuiltIn = {"starter": starter_lexicon}
-_RULES: BuiltIn = {"catalogue": default_brand_rules}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -73,20 +67,24 @@ def process(spark: SparkSession, args: Namespace) -> None:
     if args.model:
         scorer = ModelScorer(model_named(args.model))
     else:
-        scorer = SentimentScorer(_lookup(spark, args.lexicon, _LEXICONS))
-    tagger = BrandTagger(_lookup(spark, args.rules, _RULES))
-    run_processor(spark, sales, tweets, _lookup(spark, args.names, _NAMES), scorer, tagger, args.every, args.trace)
+        scorer = SentimentScorer(LEXICONS.open(spark, args.lexicon))
+    tagger, names = BrandTagger(RULE_TABLES.open(spark, args.rules)), NAME_DICTIONARIES.open(spark, args.names)
+    run_processor(spark, sales, tweets, names, scorer, tagger, args.every, args.trace)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute the dashboard's reports from the fact tables."""
     lines, facts = (_fact_table(spark, args, feed).read(spark) for feed in FEEDS)
+    started = int(time.time())
     for name, report in dashboard_tables(lines, facts).items():
-        if args.output:
-            VersionedTable(f"{args.output}/{name}").replace(report)
-        else:
+        if not args.output:
             print(name)
             report.orderBy(report.columns).show(truncate=60)
+        elif args.output.startswith("jdbc:"):
+            snapshot = report.withColumn("computed_at", F.timestamp_seconds(F.lit(started)))
+            Warehouse.configured(spark, args.output).table(f"report_{name}").write(snapshot, Load("dashboard", started))
+        else:
+            VersionedTable(f"{args.output}/{name}").replace(report)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -138,10 +136,6 @@ def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTa
     return kind(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
 
 
-def _lookup(spark: SparkSession, name_or_path: str, built_in: BuiltIn) -> DataFrame:
-    return built_in[name_or_path](spark) if name_or_path in built_in else spark.read.parquet(name_or_path)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillecho", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -157,7 +151,7 @@ def _parser() -> ArgumentParser:
 
     command(publish, _file_options, _topic_options, _progress_options)
     command(process, _topic_options, _fact_options, _enrichment_options, _progress_options)
-    command(dashboard, _fact_options).add_argument("--output", help="folder for the reports; else they are printed")
+    command(dashboard, _fact_options).add_argument("--output", help="JDBC URL or folder; else reports are printed")
     command(ingest, _file_options, _progress_options).add_argument("--output", required=True, help="folder in the lake")
     command(run, _plan_options, _interval_option)
     command(obsolete).add_argument("tables", nargs="+", metavar="TABLE", help="folder of a lake table")
@@ -182,15 +176,15 @@ def _fact_options(parser: ArgumentParser) -> None:
 
 
 def _enrichment_options(parser: ArgumentParser) -> None:
-    def table_option(built_in: BuiltIn) -> dict[str, str]:
-        default = next(iter(built_in))
-        return {"default": default, "help": f"a Parquet table, or {' or '.join(built_in)} (default: {default})"}
+    def table_option(kind: LookupKind) -> dict[str, str]:
+        built_in = " or ".join(kind.built_in)
+        return {"default": kind.default, "help": f"a Parquet table, or {built_in} (default: {kind.default})"}
 
-    parser.add_argument("--names", **table_option(_NAMES))
-    parser.add_argument("--rules", **table_option(_RULES))
+    parser.add_argument("--names", **table_option(NAME_DICTIONARIES))
+    parser.add_argument("--rules", **table_option(RULE_TABLES))
     parser.add_argument("--trace", action="store_true", help="store each fact's message offset and batch number")
     sentiment = parser.add_mutually_exclusive_group()
-    sentiment.add_argument("--lexicon", **table_option(_LEXICONS))
+    sentiment.add_argument("--lexicon", **table_option(LEXICONS))
     sentiment.add_argument("--model", help="score with a model instead: textblob, starter or package.module:loader")
 
 
