@@ -16,13 +16,18 @@ _MIN_BYTES_PER_TASK = 128 * 1024
 _WELL_SPLIT_BYTES = 6 * 1024 * 1024
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for expressions that are too costly to evaluate twice.
 
     Catalyst copies a column's expression into every filter on it. It doesn't look through a
     generator, so the values are passed through one that yields a single row.
     """
-    kept = [name for name in rows.columns if name not in columns]
+    kept = [quoted(name) for name in rows.columns if name not in columns]
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillecho.functions.constants import constant
 from tillecho.jvm import broadcast_limit, estimated_bytes
+from tillecho.operators.frames import quoted
 from tillecho.operators.frequent import frequent_values
 from tillecho.session import shuffle_partitions
 
@@ -57,6 +58,8 @@ def lookup_join(
     salts = constant({str(key): math.ceil(share * n_pieces) for key, share in hot.items()}, "map<string, int>")
     n_salts = F.when(is_hot, salts.cast("map<bigint, int>")[F.xxhash64(*keys)]).otherwise(1)
     # The partition tells copies of a row apart. Unlike a random salt, it is the same when a task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = "_salt".ljust(1 + max(map(len, [*rows.columns, *lookup.columns])), "_")
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
