@@ -1,9 +1,9 @@
 """Near duplicates by SimHash (Charikar, 2002), found through an index of the fingerprints' bytes.
 
-Fingerprints that differ in at most d bits agree in at least 8 - d of their 8 byte positions. Each distinct fingerprint
-is posted under its (position, byte) pairs. Within a posting list the shared bytes are tallied per pair, and pairs
-that reach 8 - d are verified bit by bit. A byte has few values, so a crowded list is first split by further
-positions, in a way that keeps every near pair together in some list.
+Fingerprints that differ in at most d bits agree in at least 8 - d of their 8 byte positions. Distinct fingerprints are
+indexed by (position, byte). Within a posting list the shared bytes are tallied per pair, and pairs that reach 8 - d
+are verified bit by bit. One byte would put a 256th of the corpus in each list, so lists are intersected with those of
+two later positions, and of more while they are crowded, in a way that keeps every near pair together in some list.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tillecho.operators.frames import union_all
 from tillecho.operators.joins import lookup_join
 
 _LIST = ["mask", "bytes"]
+_LEAST_POSITIONS = 3
 
 
 def simhash(text: Column | str = "text", shingle_words: int = 3) -> Column:
@@ -94,6 +95,9 @@ def _postings(distinct: DataFrame, max_distance: int, list_limit: int) -> DataFr
         )
         if n_shared == N_BYTES - max_distance:
             break
+        if n_shared < _LEAST_POSITIONS:
+            unsettled = postings
+            continue
         crowded = materialize(postings.groupBy(*_LIST).count().where(F.col("count") > list_limit).select(*_LIST))
         if crowded.isEmpty():
             break
