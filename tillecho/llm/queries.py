@@ -39,14 +39,22 @@ URL_RULES = [
 
 MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a table of a few megabytes, which one task would read although its texts can keep all cores busy."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+def in_even_portions(docs: DataFrame) -> DataFrame:
+    """Deal out a table of a few megabytes, which one task would read although its texts can keep all cores busy.
+
+    Spark's Arrow batches are sized for short rows, so a session that sets no limit on their bytes is given one.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 6 * MEGABYTE)
+    cores = spark.sparkContext.defaultParallelism
     return docs.repartition(cores) if 2 * MEGABYTE < estimated_bytes(docs) < cores * 3 * MEGABYTE else docs
 
 
@@ -118,7 +126,7 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return in_even_portions(read_table(spark, data_dir, "documents"))
 
 
 def _fold(n_folds: int) -> Column:
