@@ -15,7 +15,7 @@ from tillecho.llm.bpe import Tokenizer
 from tillecho.llm.mixing import repeat_rows, with_mix, with_size_and_quality
 from tillecho.llm.pii import redact_personal_data
 from tillecho.llm.quality import PROSE_POLICY, with_ledger
-from tillecho.llm.queries import MIX, read_table, spread
+from tillecho.llm.queries import MIX, in_even_portions, read_table
 from tillecho.llm.simhash import drop_near_duplicates
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -65,4 +65,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _input(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(COLUMNS))
+    return in_even_portions(docs.select(COLUMNS))
