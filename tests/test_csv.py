@@ -1,20 +1,22 @@
 """The files here are made up for the tests, and their damage is deliberate."""
 
 import gzip
+import json
 import random
 
 import pytest
 
 from tests.plain_csv import file_table, parse, stored_records
 from tests.support import NOON, assert_same_rows, read_table, records, write_tables
-from tillecho.feeds import SALES, TWEETS, Field
+from tillecho.feeds import SALES, TWEETS
 from tillecho.plans.records import scan_sales_csv, scan_tweets_csv
 from tillecho.session import setting
-from tillecho.sinks.lake import AppendTable
-from tillecho.sources.csv_files import CsvFolder, LargeCsvFiles, open_csv_files
+from tillecho.sources.csv_files import CsvFolder
 from tillecho.sources.tables import Tables
-from tillecho.streaming.ingest import run_ingest
-from tillecho.streaming.runner import Route
+from tillecho.sources.topics import FolderTopic
+from tillecho.streaming.ingest import raw_table, run_ingest
+from tillecho.streaming.publisher import publish_stored_job
+from tillecho.streaming.runner import Route, run
 
 TWEET_HEADER = ",".join(field.key for field in TWEETS.fields)
 SALES_HEADER = ",".join(field.key for field in SALES.fields)
@@ -24,6 +26,7 @@ TWEET_FILES = {
     "header only": TWEET_HEADER,
     "quotes": f'{TWEET_HEADER}\n1,a,True,t,"x, ""y""\n\nz",2\n2,"",FALSE,"""",back\\,\n3,a,true,t,"ends in \\",4',
     "stray quote": f'{TWEET_HEADER}\n1,a,True,t,24" wide,2\n2,a,True,t,"next",3\n',
+    "after the quote": f'{TWEET_HEADER}\n1,"a"b"c,True,"\0","never closed,2\n',
     "spaces": f"{TWEET_HEADER}\n 1, a ,true , , \ttext ,2 \n#2,a,yes,t,😀,3.0\n",
     "ragged": f"{TWEET_HEADER}\n\n1,a\n\n\n2,a,1,t,x,3,surplus\n,,,,,\n99999999999999999999\n \n",
     "crlf": f'{TWEET_HEADER}\r\n1,a,True,t,"one\ntwo",2\r\n\r\n2,a,True,t,"last"\r\n3,a,True,t,short\r\n',
@@ -39,7 +42,7 @@ def source(spark, folder, kind, feed, content):
         file = {"file_id": 1, "file_name": "a.csv", "landed_at": NOON, "content": content}
         return Tables(spark, write_tables(folder, **{file_table(feed): [file]})).files(feed)
     (folder / "a.csv").write_bytes(content)
-    return open_csv_files(spark, str(folder), feed, max_whole_bytes=0 if kind == "large" else 10**6)
+    return CsvFolder(str(folder), feed)
 
 
 def check(spark, folder, kind, feed, text):
@@ -48,7 +51,7 @@ def check(spark, folder, kind, feed, text):
     assert_same_rows(rows, [tuple(record.values()) for record in parse(content, feed)])
 
 
-@pytest.fixture(params=["table", "folder", "large"])
+@pytest.fixture(params=["table", "folder"])
 def kind(request):
     return request.param
 
@@ -68,32 +71,33 @@ def test_windows_characters_and_numbers(spark, tmp_path, kind):
 def test_a_noncharacter_does_not_leak_into_the_next_record(spark, tmp_path, kind):
     content = f'{TWEET_HEADER}\n1,a,True,t,"x\uffff9,y",2\n3,a,True,t,"z",4\n'.encode()
     rows = source(spark, tmp_path, kind, TWEETS, content).read(spark)
-    assert_same_rows(rows.select("tweet_id", "text"), [(1, "x\ufffd9,y"), (3, "z")])
+    assert_same_rows(rows.select("tweet_id", "text"), [(1, "x\uffff9,y"), (3, "z")])
 
 
 def test_cells_are_found_by_their_header(spark, tmp_path, kind):
     check(spark, tmp_path, kind, TWEETS, "text,extra,inbound,tweet_id,a,b,c,created_at\nhello,x,true,5,,,,t\n")
 
 
-@pytest.mark.parametrize("kind", ["folder", "large"])
-def test_unknown_columns_of_landed_files_are_kept_as_text(spark, tmp_path, kind):
-    files = source(spark, tmp_path, kind, SALES, "Row ID,Ship.Mode,Sales\r\n1,€ 5,2.5\r\n".encode(SALES.encoding))
-    raw = AppendTable(f"{tmp_path}/_raw")
-    run_ingest(spark, [Route(files, raw, f"{tmp_path}/_progress")])
-    (row,) = records(raw.read(spark))
-    assert (row["row_id"], row["ship_mode"], row["sales"], row["profit"]) == (1, "€ 5", 2.5, None)
+def test_every_file_keeps_exactly_its_own_columns_in_the_raw_table_and_on_the_topic(spark, tmp_path):
+    header = "Row ID,Ship.Mode,Sales,tag,tag,tag.1,SALES,Sales"
+    files = source(spark, tmp_path, "folder", SALES, f"{SALES_HEADER}\n1,{'long' * 99}\n".encode())
+    raw, topic = raw_table(f"{tmp_path}/_work/raw", SALES), FolderTopic(f"{tmp_path}/_work/topic")
+    for _ in range(2):
+        run_ingest(spark, [Route(files, raw, f"{tmp_path}/_work/ingest")])
+        run(spark, publish_stored_job(spark, Route(raw, topic, f"{tmp_path}/_work/publish"), SALES))
+        (tmp_path / "b.csv").write_bytes(f"{header}\r\n2,€ 5,2.5,007,,c,d\r\n".encode(SALES.encoding))
 
+    others = {"Ship.Mode": "€ 5", "tag": "007", "tag.1": None, "tag.1.1": "c", "SALES": "d", "Sales.1": None}
+    assert {row["row_id"]: dict(row["other_cells"]) for row in records(raw.read(spark))} == {1: {}, 2: others}
+    first, second = (json.loads(row.payload) for row in topic.read(spark).orderBy("msg_offset").collect())
+    assert ",".join(first) == SALES_HEADER and second == {"Row ID": 2, "Sales": 2.5, **others}
 
-def test_an_unknown_header_never_takes_a_known_column_name():
-    assert SALES.with_columns(["SALES", "Ship Mode", "ship-mode"]).fields == (*SALES.fields, Field("Ship Mode"))
 
-
-@pytest.mark.parametrize("reader", [CsvFolder, LargeCsvFiles])
-def test_each_file_has_its_own_header(spark, tmp_path, reader):
+def test_each_file_has_its_own_header(spark, tmp_path):
     (tmp_path / "later").mkdir()
     (tmp_path / "a.csv").write_text("text,tweet_id\nfirst,1\n")
     (tmp_path / "later" / "a.csv").write_text("\n\ntweet_id,text\n2,second\n")
-    rows = reader(str(tmp_path), TWEETS).read(spark)
+    rows = CsvFolder(str(tmp_path), TWEETS).read(spark)
     assert_same_rows(rows.select("tweet_id", "text"), [(1, "first"), (2, "second")])
 
 
@@ -108,26 +112,27 @@ def test_a_large_file_reads_alike_wherever_it_is_split(spark, tmp_path, block_by
     rows = [f"{n},{cell()},True,{cell()},{cell()},{n}" for n in range(40)]
     text = "".join(row + rng.choice(["\n", "\r\n", "\n\n"]) for row in [TWEET_HEADER, *rows])
     with setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
-        check(spark, tmp_path, "large", TWEETS, text)
+        check(spark, tmp_path, "folder", TWEETS, text)
 
 
 def test_a_large_file_whose_every_piece_starts_inside_a_record(spark, tmp_path):
     two_line_records = [f'{n},a,True,t,"first\nsecond ""{n}""",' for n in range(7000)]
     endless_record = '7000,a,True,t,"' + "1,a,True,t,no record,\n" * 10_000 + '",'
-    check(spark, tmp_path, "large", TWEETS, "\n".join([TWEET_HEADER, *two_line_records, endless_record, "7001"]))
+    check(spark, tmp_path, "folder", TWEETS, "\n".join([TWEET_HEADER, *two_line_records, endless_record, "7001"]))
 
 
-def test_a_compressed_file_is_read(spark, tmp_path):
-    content = TWEET_FILES["quotes"].encode()
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
-    rows = open_csv_files(spark, str(tmp_path), TWEETS).read(spark).drop("file_name")
-    assert_same_rows(rows, [tuple(record.values()) for record in parse(content, TWEETS)])
+def test_a_compressed_file_that_lands_later_is_read(spark, tmp_path):
+    content, raw = TWEET_FILES["quotes"].encode(), raw_table(f"{tmp_path}/_work/raw", TWEETS)
+    route = Route(source(spark, tmp_path, "folder", TWEETS, content), raw, f"{tmp_path}/_work/ingest")
+    run_ingest(spark, [route])
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    run_ingest(spark, [route])
+    rows = raw.read(spark).select([field.name for field in TWEETS.fields])
+    assert_same_rows(rows, [tuple(record.values()) for record in parse(content, TWEETS)] * 2)
 
 
-def test_a_table_rejects_a_header_that_is_too_wide(spark, tmp_path):
-    content = (",".join(f"c{i}" for i in range(100)) + ",text\n1\n").encode()
-    with pytest.raises(Exception, match="Feed.with_columns"):
-        source(spark, tmp_path, "table", TWEETS, content).read(spark).collect()
+def test_a_header_may_have_any_number_of_columns(spark, tmp_path, kind):
+    check(spark, tmp_path, kind, TWEETS, ",".join(f"c{i}" for i in range(300)) + ",text\n" + '"x",' * 300 + "last\n")
 
 
 @pytest.mark.parametrize("feed, scan", [(SALES, scan_sales_csv), (TWEETS, scan_tweets_csv)], ids=["sales", "tweets"])
@@ -137,5 +142,4 @@ def test_stored_files_read_alike_in_place_and_once_landed(spark, data_dir, tmp_p
 
     for file in read_table(data_dir, file_table(feed)):
         (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"])
-    for reader in (CsvFolder, LargeCsvFiles):
-        assert_same_rows(reader(str(tmp_path), feed).read(spark), [(f"{row[0]}.csv", *row[1:]) for row in expected])
+    assert_same_rows(CsvFolder(str(tmp_path), feed).read(spark), [(f"{row[0]}.csv", *row[1:]) for row in expected])

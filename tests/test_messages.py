@@ -1,6 +1,7 @@
 """The payloads here are made up for the tests, and their damage is deliberate."""
 
 import json
+import time
 
 from tests.support import assert_same_rows, frame, message, read_table, records, tuples
 from tillecho.feeds import SALES, TWEETS
@@ -33,6 +34,10 @@ def test_text_fields(spark):
         "123456789012345678901234567890": "123456789012345678901234567890",
         "7000049842.0": "7000049842.0",
         "1.50": "1.50",
+        "-0": "-0",
+        "1e400": "1e400",
+        '12000000.0, "meta": {"text": 1}': "12000000.0",
+        '{"a" : [1.50, true]}': '{"a":[1.50,true]}',
         '"1.50"': "1.50",
         "true": "true",
         "[1,2]": "[1,2]",
@@ -64,6 +69,8 @@ def test_keys(spark):
         '{"Sales": 1, "Sales": 2}': 2.0,
         '{"Sales": 1, "Sales": "2"}': None,
         '{"Sales": 1, "Sales": NaN}': None,
+        '{"Sales": 1, "Sales": {"a": 1, "a": 2}}': None,
+        '{"Sales": {"a": {"b": 1, "b": 2}, "Sales": 7}, "Sales": 4}': 4.0,
         '{"SALES": 1}': None,
         '{"meta": {"Sales": 1}}': None,
         '{"S\\u0061les": 1}': 1.0,
@@ -76,6 +83,7 @@ def test_only_one_whole_object_is_well_formed(spark):
     whole = '{"text": "a", "meta": {"k": [1]}}'
     broken = [None, b"\xff\xfe", b'{"text": "\xff"}', "null", "7", '"text"', "{'text': 'a'}", '{"text": "a",}']
     broken += [f"[{whole}]", f"{whole}]", f"{whole} junk", whole * 2, f"{whole},{whole}", '{"text": "a", "n": nan}']
+    broken += [f"{whole},null] junk", whole + ",{}]", f'{whole},"k":1', "{1: 2}", '{"text": 01}', '{"text": "\\x"}']
     broken += [whole[:end] for end in range(len(whole))]
     assert decoded(spark, TWEETS, "text", [whole, "{}", *broken], "well_formed") == [True] * 2 + [False] * len(broken)
     assert set(decoded(spark, TWEETS, "text", broken)) == {None}
@@ -86,6 +94,12 @@ def test_a_long_text_is_decoded_whole(spark):
     assert decoded(spark, TWEETS, "text", [{"inbound": float("nan"), "text": text}]) == [text]
 
 
+def test_decoding_takes_linear_time_whatever_a_text_repeats(spark):
+    text, started = "NaN, " * 200_000, time.monotonic()
+    assert decoded(spark, TWEETS, "text", [{"text": text, "more": [float("nan")] * 100_000}]) == [text]
+    assert time.monotonic() - started < 30
+
+
 def test_field_census_tells_how_values_are_written(spark):
     payload = (
         '{"a": 1, "a": "1", "b": 2.0, "c": 1e3, "d": 123456789012345678901234, "e": NaN, "f": "true", "g": false,'

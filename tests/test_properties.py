@@ -12,7 +12,7 @@ from tests.plain_csv import parse
 from tests.support import LEXICON, NAMES, assert_same_rows, frame, message, records
 from tillecho.feeds import SALES, TWEETS
 from tillecho.operators.brands import BrandTagger
-from tillecho.operators.csv_records import parse_files
+from tillecho.operators.csv_records import FILE_DIFFERENCES, parse_files
 from tillecho.operators.facts import sales_facts, tweet_facts
 from tillecho.operators.messages import decode, encode
 from tillecho.operators.sentiment import SentimentScorer
@@ -41,7 +41,8 @@ def test_csv_reads_back_what_python_writes(spark, rng):
 
     files = [{"file_id": n, "content": content()} for n in range(100)]
     expected = [(file["file_id"], *row.values()) for file in files for row in parse(file["content"], TWEETS)]
-    assert_same_rows(parse_files(frame(spark, "tweet_files", files), TWEETS, "file_id"), expected)
+    parsed = parse_files(frame(spark, "tweet_files", files), TWEETS, "file_id")
+    assert_same_rows(parsed.drop(*FILE_DIFFERENCES), expected)
 
 
 @few_large_examples
@@ -79,3 +80,48 @@ def test_every_text_gets_a_bounded_score_and_a_tag_whatever_its_case(spark, rng)
     results = facts.select("tweet_id", "sentiment_score", "sentiment_label", "brand", "category").distinct().collect()
     assert len(results) == len(texts)
     assert all(None not in row and -1 <= row.sentiment_score <= 1 for row in results)
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def read_by_python(payload):
+    try:
+        record = json.loads(payload, parse_int=Number, parse_float=Number, parse_constant=lambda _: None)
+    except ValueError:
+        record = None
+    if not isinstance(record, dict):
+        return False, None, None
+    state, sales = record.get("State"), record.get("Sales")
+    state = state if state is None or isinstance(state, str) else json.dumps(state)
+    return True, shortened(state), float(sales) if isinstance(sales, Number) and abs(float(sales)) < 1e308 else None
+
+
+def shortened(state):
+    """Nested values may be spaced in any way, so only their kind is compared. UTF-8 has no lone surrogates."""
+    return state and (state[0] if state[0] in "[{" else state.encode(errors="replace"))
+
+
+@few_large_examples
+@given(generators)
+def test_decoding_agrees_with_python_on_nested_reordered_and_damaged_payloads(spark, rng):
+    def value(depth):
+        if depth and rng.random() < 0.3:
+            return rng.choice([members(depth - 1), f"[{value(depth - 1)} ,{value(depth - 1)}]"])
+        return rng.choice([json.dumps(text(rng))] * 3 + ["NaN", "null", "true", "-0", "7", "12000000.0", "1.5E+3"])
+
+    def members(depth):
+        keys = rng.choices(["State", "Sales", "other"], k=rng.randrange(5))
+        return "{" + ", ".join(f'"{key}":{value(depth)}' for key in keys) + "}"
+
+    def payload():
+        whole = members(3)
+        at = rng.randrange(len(whole) + 1)
+        return rng.choice([whole, whole[:at] + rng.choice([*SIGNS, "", *"{[."]) + whole[at + rng.randrange(3) :]])
+
+    payloads = [payload() for _ in range(4000)]
+    messages = frame(spark, "order_messages", [message(*numbered) for numbered in enumerate(payloads)])
+    for row in records(decode(messages, SALES, ["state", "sales"])):
+        sent = payloads[row["msg_offset"]]
+        assert (row["well_formed"], shortened(row["state"]), row["sales"]) == read_by_python(sent), sent

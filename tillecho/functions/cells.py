@@ -10,7 +10,7 @@ from tillecho.functions.constants import let
 WINDOWS_1252 = "windows-1252"
 
 # A quote inside a quoted cell is doubled; a backslash means nothing.
-CSV_DIALECT = {"escape": '"'}
+_INSIDE = '(?:[^"]++|"")*+'
 
 # A quote opens a quoted cell only at the start of a cell, and only there may a record span lines.
 _RECORD = r'(?:[^"\r\n]+|(?<![^,\n])"(?:[^"]+|"")*+"?|"|\r(?!\n))++'
@@ -55,16 +55,22 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def csv_cells(record: Column, width: int) -> Column:
-    """At least the first `width` cells of a record, as an array. Without quotes it needs no CSV parser.
+def first_record(text: Column) -> Column:
+    """The first of those records; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
-    The noncharacter U+FFFF becomes U+FFFD: Spark's parser would take it for the end of the record, and
-    return what follows it in place of the next one. That parser also drops NUL from quoted cells.
-    """
-    text, names = F.replace(record, F.lit("\uffff"), F.lit("\ufffd")), [f"c{i}" for i in range(width)]
-    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    parsed_cells = let(parsed, lambda row: F.array(*[row[name] for name in names]))
-    return F.when(text.contains('"'), parsed_cells).otherwise(F.split(text, ","))
+
+def csv_cells(record: Column) -> Column:
+    """All cells of a record, however many, as an array. Nothing but their quoting is changed."""
+
+    def unquoted(cell: Column) -> Column:
+        def with_rest(inside: Column) -> Column:
+            return F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substr(cell, F.length(inside) + 3))
+
+        return F.when(cell.startswith('"'), let(F.regexp_extract(cell, f'"({_INSIDE})', 1), with_rest)).otherwise(cell)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_INSIDE}"?)?+[^,]*+)'))
+    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
 
 
 def ends_quoted(lines: Column, starts_quoted: bool) -> Column:

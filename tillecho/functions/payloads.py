@@ -1,82 +1,100 @@
 """Reading JSON message payloads strictly, but without ever failing on one.
 
-Spark's JSON reader is lenient in ways that would let damage through: it ignores anything after the
-first object, reads quoted words as numbers and turns a bare NaN, which senders write for an empty
-cell, into text. These expressions close those gaps.
+Spark's JSON reader is lenient in ways that would let damage through: it ignores anything after the first object,
+reads quoted words as numbers and rewrites numbers that it reads as text. It also rejects the bare NaN that senders
+write for an empty cell. One linear pass therefore turns each bare number, boolean and NaN into a string that starts
+with a mark. All values are then read as text, and typed by how they were written.
 """
 
 from __future__ import annotations
 
-import re
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillecho.functions.constants import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No sender can know the mark, so no payload can imitate it. It never reaches a result.
+_MARK = f"m{secrets.token_hex(8)}"
 
-# A NaN stands outside all strings if an even number of unescaped quotes follows it.
-_NO_QUOTE = r'(?:[^"\\]++|\\.)*+'
-_BARE_NAN = rf'NaN(?=\s*+[,\]}}](?:{_NO_QUOTE}"{_NO_QUOTE}")*+{_NO_QUOTE}\z)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
-_REWRITTEN_FRACTION = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|NaN"
+_UP_TO_NEXT_BARE = rf'\G((?:{_STRING}|[\s,:{{}}\[\]nul]++)*+)({_BARE})(?!\s*+:)'
 
 
 def json_text(payload: Column) -> Column:
-    """Payload bytes as text with each bare NaN turned into a JSON null; null if they aren't UTF-8."""
+    """Payload bytes as JSON text with its bare values marked; null if they aren't UTF-8."""
     text = payload.cast("string")
-    repaired = F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "null")).otherwise(text)
-    return F.when(F.is_valid_utf8(text), repaired)
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _UP_TO_NEXT_BARE, f'$1"{_MARK}$2"'))
 
 
-def json_object(text: Column, data_type: str) -> Column:
-    """The text parsed as a struct or map; null unless it is exactly one complete JSON object.
+def json_object(text: Column, keys: Sequence[str] | None = None) -> Column:
+    """The values of a `json_text` under these keys, or a map of all; null unless it is exactly one JSON object.
 
-    It is parsed as the first element of a pair, which makes the parser read it to its end.
+    It is parsed as the first element of a pair, and counts only if the parser then finds the second.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return let(pair, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    fields = ", ".join(f"`{key}`: string" for key in [*(keys or ()), _MARK])
+    element = "map<string, string>" if keys is None else f"struct<{fields}>"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
 
+    def first_of_pair(parsed: Column) -> Column:
+        pair = parsed[_MARK]
+        return F.when(parsed["damaged"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_MARK].isNotNull(), pair[0])
 
-def as_text(value: Column, text: Column, key: str) -> Column:
-    """A value read as a string, with a number kept as it was written: `12000000.0`, not `1.2E7`."""
-    written = F.regexp_extract(text, rf'(?s)\A.*"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    rewritten = value.rlike(_REWRITTEN_FRACTION) & (written.try_cast("double") == value.try_cast("double"))
-    return F.when(rewritten, written).otherwise(value)
+    return let(F.from_json(wrapped, f"{_MARK} array<{element}>, damaged string", _STRICT), first_of_pair)
+
+
+def is_bare(value: Column) -> Column:
+    """Whether a value of a `json_object` was written as a number, a boolean or NaN."""
+    return value.startswith(_MARK)
+
+
+def as_text(value: Column) -> Column:
+    """A string as it is, and any other value as its JSON text with numbers as they were written; null for NaN."""
+    nested = F.regexp_replace(value, f'"{_MARK}([^"]*+)"', "$1")
+    return F.when(~value.contains(_MARK), value).when(is_bare(value), _written(value)).otherwise(nested)
 
 
 def as_typed(value: Column, data_type: str) -> Column:
-    """A variant as a boolean, int, bigint or double; null if it was not written as one."""
-    if data_type == "double":
-        return F.to_json(value).try_cast(data_type)
-    fits = F.schema_of_variant(value) == ("BOOLEAN" if data_type == "boolean" else "BIGINT")
-    return F.when(fits, F.try_variant_get(value, "$", data_type))
+    """A value as a boolean, int, bigint or double; null if it was not written as one or doesn't fit."""
+    if data_type == "boolean":
+        return F.when(value == f"{_MARK}true", True).when(value == f"{_MARK}false", False)
+    number = _written(value).try_cast(data_type)
+    return F.when(F.abs(number) < float("inf"), number) if data_type == "double" else number
 
 
 def as_id(value: Column) -> Column:
-    """The digits of a variant that is a whole number however it was written: `12.0` gives `12`."""
-    whole = F.try_variant_get(value, "$", "decimal(38,0)")
+    """The digits of a whole number however it was written: `12.0` gives `12`."""
+    written = _written(value)
+    # Turning a number with thousands of places into a decimal would take minutes.
+    whole = F.when(written.rlike(r"\A[\d.-]{1,60}(?:[eE][+-]?\d\d?)?\z"), written.try_cast("decimal(38,0)"))
     return F.when(whole == as_typed(value, "double"), whole.cast("string"))
 
 
 def value_kinds(text: Column) -> Column:
-    """The JSON type of each top-level value, in the order of the keys; null unless the text is an object.
+    """The JSON type of each top-level value, in the order of the keys; null unless the `json_text` is an object.
 
     A space is put after every quote. Outside strings it means nothing, and it lets each string be told
-    from the number or word that it may spell.
+    from the object or array that it may spell.
     """
 
     def kind(value: Column) -> Column:
         return (
-            F.when(value.isNull(), "empty")
-            .when(value.startswith(" "), "string")
-            .when(value.isin("true", "false"), "boolean")
+            F.when(value.isNull() | (value == f" {_MARK}NaN"), "empty")
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")
-            .when(value.rlike(r"\A-?\d+\z"), "integer")
+            .when(~value.startswith(f" {_MARK}"), "string")
+            .when(value.isin(f" {_MARK}true", f" {_MARK}false"), "boolean")
+            .when(value.rlike(rf"{_MARK}-?\d+\z"), "integer")
             .otherwise("fraction")
         )
 
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.transform(F.map_values(json_object(marked, "map<string, string>")), kind)
+    return F.transform(F.map_values(json_object(F.replace(text, F.lit('"'), F.lit('" ')))), kind)
+
+
+def _written(value: Column) -> Column:
+    return F.when(is_bare(value) & (value != f"{_MARK}NaN"), F.substr(value, F.lit(len(_MARK) + 1)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillecho.functions.cells import ends_quoted, rest_of_record
+from tillecho.functions.cells import ends_quoted, first_record, rest_of_record
 
 _LINES_PER_PIECE = 4096
 
@@ -19,7 +19,7 @@ _LINES_PER_PIECE = 4096
 def whole_record_chunks(lines: DataFrame) -> DataFrame:
     """Regroup the `text` of lines, as read from each `block` of a `file`, into chunks of whole records.
 
-    Each chunk comes with its file's `header` line, and with whether it `holds_header` itself.
+    Each chunk comes with its file's `header` record, and with whether it `holds_header` itself.
     """
     pieces = _pieces(lines)
     carried, text = F.col("carried"), F.col("text")
@@ -57,7 +57,7 @@ def _boundaries(pieces: DataFrame) -> DataFrame:
         ends_quoted(text, starts_quoted=True).alias("stays"),
         rest_of_record(text).alias("rest"),
         F.length(text).alias("length"),
-        F.regexp_substr(text, F.lit(r"[^\r\n]+")).alias("first_line"),
+        first_record(text).alias("first_record"),
     )
 
     # A piece that ends alike either way settles the state; after it, only pieces that swap the state count.
@@ -72,8 +72,8 @@ def _boundaries(pieces: DataFrame) -> DataFrame:
             "piece",
             "carried",
             F.count_if(F.col("carried") < F.col("length")).over(before).alias("previous_chunk"),
-            F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
-            (F.count("first_line").over(before) == 0).alias("holds_header"),
+            F.first("first_record", ignorenulls=True).over(in_file).alias("header"),
+            (F.count("first_record").over(before) == 0).alias("holds_header"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""Cutting CSV files into records, and typing their cells by each file's own header."""
+"""Cutting CSV files into records, and typing their cells by each file's own header.
+
+Beside the feed's fields, a record has two columns that make up for how its file differs from the feed:
+`other_cells` maps the header's further names to their cells, and `absent_keys` lists the fields that it lacks.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,10 @@ from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
 from tillecho.functions.cells import csv_cells, csv_records, file_text, typed_cell, with_true_characters
-from tillecho.functions.constants import let
 from tillecho.operators.csv_chunks import whole_record_chunks
 from tillecho.operators.frames import deal_out, with_columns_once
 
-# A header may have so many columns more than the feed has fields.
-_SPARE_COLUMNS = 8
+FILE_DIFFERENCES = {"other_cells": "map<string, string>", "absent_keys": "array<string>"}
 
 
 def parse_files(files: DataFrame, feed: Feed, origin: str, tasks: int | None = None) -> DataFrame:
@@ -39,31 +41,39 @@ def parse_lines(lines: DataFrame, feed: Feed, origin: str) -> DataFrame:
 
 def _typed_rows(texts: DataFrame, feed: Feed, origin: str, tasks: int | None = None) -> DataFrame:
     """A row for each of the `records` of a text, except the first of a text that `holds_header`."""
+    keys, names = F.lit([field.key for field in feed.fields]), F.col("names")
+    columns = F.transform(names, lambda name, position: F.struct(name.alias("name"), position.alias("position")))
+    located = with_columns_once(
+        with_columns_once(texts, names=_told_apart(_cells(F.col("header"), feed))),
+        positions=F.transform(keys, lambda key: F.array_position(names, key).cast("int") - 1),
+        others=F.filter(columns, lambda column: ~F.array_contains(keys, column["name"])),
+        absent_keys=F.array_except(keys, names),
+    )
     data = F.slice("records", F.when(F.col("holds_header"), 2).otherwise(1), F.size("records"))
-    located = with_columns_once(texts, positions=_positions(F.col("header"), feed))
-    records = deal_out(located.select(origin, "positions", F.explode(data).alias("record")), tasks)
-    values = [
-        typed_cell(F.get("cells", F.get("positions", i)), field.type).alias(field.name)
-        for i, field in enumerate(feed.fields)
-    ]
-    return with_columns_once(records, cells=_cells(F.col("record"), feed, _width(feed))).select(origin, *values)
+    records = located.select(origin, "positions", "others", "absent_keys", F.explode(data).alias("record"))
 
+    def cell(position: Column, data_type: str = "string") -> Column:
+        return typed_cell(F.get("cells", position), data_type)
 
-def _positions(header: Column, feed: Feed) -> Column:
-    """For each field of the feed, the index of its cell; -1 if the header lacks it."""
-    keys, width = F.lit([field.key for field in feed.fields]), _width(feed)
-    too_wide = F.raise_error(f"a CSV header has more than {width} columns; declare them with Feed.with_columns")
+    other_cells = F.transform("others", lambda column: F.struct(column["name"], cell(column["position"])))
+    return with_columns_once(deal_out(records, tasks), cells=_cells(F.col("record"), feed)).select(
+        origin,
+        *[cell(F.get("positions", i), field.type).alias(field.name) for i, field in enumerate(feed.fields)],
+        F.map_from_entries(other_cells).alias("other_cells"),
+        "absent_keys",
+    )
 
-    def find(names: Column) -> Column:
-        positions = F.transform(keys, lambda key: F.array_position(names, key).cast("int") - 1)
-        return F.when(F.get(names, width).isNull(), positions).otherwise(too_wide)
 
-    return let(_cells(header, feed, width + 1), find)
+def _told_apart(names: Column) -> Column:
+    """Header names with `.1`, `.2` and so on appended to the later uses of one."""
 
+    def add(taken: Column, name: Column) -> Column:
+        numbered = F.transform(taken, lambda _, n: F.concat_ws(".", name, n + 1))
+        first_free = F.when(F.array_contains(taken, name), F.get(F.array_except(numbered, taken), 0)).otherwise(name)
+        return F.array_append(taken, first_free)
 
-def _width(feed: Feed) -> int:
-    return len(feed.fields) + _SPARE_COLUMNS
+    return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
-def _cells(record: Column, feed: Feed, width: int) -> Column:
-    return csv_cells(with_true_characters(record, feed.encoding), width)
+def _cells(record: Column, feed: Feed) -> Column:
+    return csv_cells(with_true_characters(record, feed.encoding))

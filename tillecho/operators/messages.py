@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,29 @@ from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed, Field
 from tillecho.functions.payloads import as_id, as_text, as_typed, json_object, json_text
-from tillecho.operators.frames import with_columns_once
+from tillecho.operators.csv_records import FILE_DIFFERENCES
+from tillecho.operators.frames import quoted, with_columns_once
 
 # Tweet ids are numbers in files but compared as text once decoded, and replies write them like 12.0.
 _DECODED_TYPES = {"tweet_id": "string", "in_response_to_tweet_id": "id"}
 
 
 def encode(records: DataFrame, feed: Feed) -> DataFrame:
-    """One `payload` per record: a UTF-8 JSON object of all columns under their header names."""
+    """One `payload` per record: a UTF-8 JSON object of all columns under their header names.
+
+    A record from a CSV file gets exactly the keys of that file's header.
+    """
     keys = {field.name: field.key for field in feed.fields}
-    record = F.struct(*[records[i].alias(keys.get(name, name)) for i, name in enumerate(records.columns)])
-    return records.select(F.to_json(record, {"ignoreNullFields": "false"}).cast("binary").alias("payload"))
+    values = {keys.get(name, name): quoted(name) for name in records.columns if name not in FILE_DIFFERENCES}
+    payload = _as_json(values)
+    if FILE_DIFFERENCES.keys() <= set(records.columns):
+        absent, others = F.col("absent_keys"), F.col("other_cells")
+        parts = [F.when(~F.array_contains(absent, key), _as_json({key: value})) for key, value in values.items()]
+        parts.append(F.when(F.size(others) > 0, F.to_json(others)))
+        members = F.transform(F.array(*parts), lambda part: F.substr(part, F.lit(2), F.length(part) - 2))
+        merged = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        payload = F.when(F.size(absent) + F.size(others) == 0, payload).otherwise(merged)
+    return records.select(payload.cast("binary").alias("payload"))
 
 
 def decode(messages: DataFrame, feed: Feed, names: Sequence[str] = ()) -> DataFrame:
@@ -30,9 +42,8 @@ def decode(messages: DataFrame, feed: Feed, names: Sequence[str] = ()) -> DataFr
     payload that is not a JSON object. Keys are case-sensitive, and the last of a repeated key counts.
     """
     fields = [replace(field, type=_DECODED_TYPES.get(field.name, field.type)) for field in feed.pick(*names)]
-    layout = ", ".join(f"`{f.key}`: {'string' if f.type == 'string' else 'variant'}" for f in fields)
-    texts = messages.withColumn("_json", json_text(F.col("payload")))
-    parsed = with_columns_once(texts, _record=json_object(F.col("_json"), f"struct<{layout}>"))
+    record = json_object(json_text(F.col("payload")), [field.key for field in fields])
+    parsed = with_columns_once(messages, _record=record)
     return parsed.select(
         *messages.columns,
         F.col("_record").isNotNull().alias("well_formed"),
@@ -40,8 +51,12 @@ def decode(messages: DataFrame, feed: Feed, names: Sequence[str] = ()) -> DataFr
     )
 
 
+def _as_json(values: Mapping[str, Column]) -> Column:
+    return F.to_json(F.struct(*[value.alias(key) for key, value in values.items()]), {"ignoreNullFields": "false"})
+
+
 def _value(field: Field) -> Column:
     value = F.col("_record")[field.key]
     if field.type == "string":
-        return as_text(value, F.col("_json"), field.key)
+        return as_text(value)
     return as_id(value) if field.type == "id" else as_typed(value, field.type)

@@ -16,19 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.folders import glob_escape
-from tillecho.functions.cells import CSV_DIALECT, spark_charset
-from tillecho.operators.csv_records import parse_files, parse_lines
+from tillecho.operators.csv_records import FILE_DIFFERENCES, parse_files, parse_lines
 from tillecho.operators.frames import extra_tasks
 from tillecho.sources.files import file_stream, read_files
 
 FILE_TABLE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, content binary"
 
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 # A value holds 2 GB at most, so with this much compressed input per core no single file can dominate.
 _BALANCED_BYTES_PER_CORE = 512 * 1024 * 1024
 
@@ -43,8 +36,8 @@ class CsvSource(ABC):
     origin: ClassVar[str] = "file_name"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records of all files that are there now."""
-        return self.parse(self._open(partial(read_files, spark, self.path)))
+        """The feed's fields of the records of all files that are there now."""
+        return self.parse(self._open(partial(read_files, spark, self.path))).drop(*FILE_DIFFERENCES)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The raw input of new files. Each batch of it goes through `parse`."""
@@ -52,7 +45,7 @@ class CsvSource(ABC):
 
     @abstractmethod
     def parse(self, raw: DataFrame) -> DataFrame:
-        """The typed records in a batch of raw input."""
+        """The typed records in a batch of raw input, with all columns of their own files."""
 
     @abstractmethod
     def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
@@ -72,17 +65,10 @@ class CsvTable(CsvSource):
 
 
 class CsvFolder(CsvSource):
-    """A folder in which small files land. Each is read whole, and only a small batch is shuffled."""
-
-    def parse(self, raw: DataFrame) -> DataFrame:
-        return parse_files(raw, self.feed, self.origin, extra_tasks(raw, MAX_WHOLE_FILE_BYTES))
-
-    def _open(self, load: Callable[..., DataFrame]) -> DataFrame:
-        return load("binaryFile", _BINARY_FILE_SCHEMA).select(_file_name().alias(self.origin), "content")
+    """A file, or a folder in which files of any size land, compressed or not.
 
-
-class LargeCsvFiles(CsvSource):
-    """A file, or a folder of files, of any size. Each is split over the cluster despite quoted line breaks."""
+    A file that isn't compressed is split over the cluster despite quoted line breaks.
+    """
 
     def parse(self, raw: DataFrame) -> DataFrame:
         return parse_lines(raw, self.feed, self.origin)
@@ -96,23 +82,6 @@ class LargeCsvFiles(CsvSource):
         )
 
 
-def open_csv_files(
-    spark: SparkSession, path: str, feed: Feed, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> CsvSource:
-    """The reader that suits the files now at a path. The largest file's extra columns are kept as text.
-
-    Files are read whole if all of them are small and none is compressed.
-    """
-    needs_lines = (F.col("length") > max_whole_bytes) | F.col("path").rlike(_COMPRESSED)
-    files = read_files(spark, path, "binaryFile", _BINARY_FILE_SCHEMA)
-    largest, by_line = files.agg(F.max_by("path", F.struct("length", "path")), F.bool_or(needs_lines)).first()
-    if largest is None:
-        return LargeCsvFiles(path, feed)
-    reader = spark.read.options(header=True, multiLine=True, encoding=spark_charset(feed.encoding), **CSV_DIALECT)
-    feed = feed.with_columns(reader.csv(glob_escape(largest)).columns)
-    return LargeCsvFiles(path, feed) if by_line else CsvFolder(path, feed)
-
-
 def _file_name() -> Column:
     """Spark reports names as in a URI, where a plus sign, unlike in a form, stands for itself."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

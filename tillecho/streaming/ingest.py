@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillecho.feeds import Feed
 from tillecho.functions.dates import utc_day
+from tillecho.operators.csv_records import FILE_DIFFERENCES
 from tillecho.session import parallelism
-from tillecho.sinks.lake import StreamedTable
+from tillecho.sinks.lake import AppendTable, StreamedTable
 from tillecho.sinks.loads import Sink
 from tillecho.sources.csv_files import CsvSource
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
@@ -20,6 +22,12 @@ from tillecho.streaming.runner import Route, run
 _PIECE_BITS = 16
 
 
+def raw_table(path: str, feed: Feed) -> AppendTable:
+    """Landed records with their `file_name`. Its schema stays the same whatever columns later files bring."""
+    columns = {"file_name": "string", **{field.name: field.type for field in feed.fields}, **FILE_DIFFERENCES}
+    return AppendTable(path, ", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
+
+
 def run_ingest(spark: SparkSession, routes: Sequence[Route[CsvSource, Sink]], every: str | None = None) -> None:
     """Append all columns of each route's new files to its table."""
     run(spark, *[route.job(spark, route.source.parse) for route in routes], every=every)
