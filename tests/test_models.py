@@ -10,6 +10,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     LEXICON,
@@ -24,6 +25,7 @@ from tests.support import (
     tweet,
     write_tables,
 )
+from tillecho.models.forecast import daily_factors
 from tillecho.models.name_gender import guess_from_spelling
 from tillecho.models.themes import NO_THEME, assign_themes
 from tillecho.plans.brands import complaint_topics
@@ -219,6 +221,18 @@ def test_themes_recover_planted_subjects(spark):
             assert row["theme"] == NO_THEME
 
 
+def test_rare_words_still_give_a_theme(spark):
+    word = F.concat(F.lit("zq"), F.translate((F.col("id") % 10_500).cast("string"), "0123456789", "abcdefghij"))
+    complaints = spark.range(31_500, numPartitions=2).select(word.alias("text"))
+    themed = assign_themes(complaints, frame(spark, "sentiment_lexicon", []).select("word"), n_themes=2)
+    assert themed.where(F.col("theme") != NO_THEME).count() == 31_500
+
+
+def test_the_forecast_learns_from_days_older_than_a_year():
+    factors = daily_factors({step: 200 if step % 7 == 0 else 100 for step in range(-800, -400)}, {})
+    assert factors[0] > 1.5 * factors[1]
+
+
 def test_every_complaint_is_counted_under_one_theme(spark, data_dir):
     facts = records(specified(data_dir, "tweet_history_facts"))
     brands = list({row["tweet_id"]: row["brand"] for row in facts if row["is_complaint"]}.values())

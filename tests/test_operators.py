@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from tillecho.folders import materialize
 from tillecho.functions.dates import DAY
 from tillecho.functions.stats import pearson
+from tillecho.operators import joins
 from tillecho.operators.chains import chain_ends
 from tillecho.operators.frequent import frequent_values
 from tillecho.operators.gaps import missing_runs
@@ -85,6 +86,15 @@ def test_chain_ends_against_walking_each_chain(spark, either_join):
     assert_same_rows(ends, [(node, *walk(node)) for node in parents])
 
 
+def test_a_root_that_turns_hot_on_the_second_jump_is_salted(spark, monkeypatch):
+    found, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda *arguments: found.append(hot_keys(*arguments)) or found[-1])
+    nodes = spark.range(2000).withColumn("up", F.expr("CASE WHEN id > 50 THEN id % 50 + 1 WHEN id > 0 THEN 0 END"))
+    with setting(spark, BROADCAST_LIMIT, -1):
+        assert chain_ends(nodes, "id", "up").where("end.id = 0").count() == 2000
+    assert not found[0] and max(found[1].values()) > 0.9
+
+
 def test_missing_runs_across_block_edges(spark):
     rng = random.Random(5)
     powers = [sign * 2**bits for sign in (1, -1) for bits in (0, 16, 17, 32, 48, 62)]

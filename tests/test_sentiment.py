@@ -1,7 +1,10 @@
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from tests.support import LEXICON, assert_same_rows, frame, records
-from tillecho.models.pretrained import MODEL_SETTING, ModelScorer, word_valence_model
+from tillecho.models.pretrained import MODEL_SETTING, ModelScorer, scorer_named
+from tillecho.models.sentiment_classifier import fit_classifier
 from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans.records import score_sentiment_pretrained
 from tillecho.session import setting
@@ -75,9 +78,21 @@ def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
         ModelScorer(load)(texts(spark, ["good"])).collect()
 
 
-def test_word_valence_model():
-    model = word_valence_model({"good": 0.5, "awful": -1.0})()
-    assert list(model(["Good", "good but awful", "", "other"])) == [0.5, -0.25, 0.0, 0.0]
+def test_without_a_model_the_word_list_runs_in_the_jvm_with_a_warning(spark, awkward_dir, caplog, capsys):
+    score_sentiment_pretrained(spark, awkward_dir).explain()
+    assert "Python" not in capsys.readouterr().out and "names no model" in caplog.text
+
+
+def test_a_saved_spark_model_is_opened_by_its_path(spark, tmp_path):
+    verdicts = spark.sql("VALUES ('yay', 'Positive'), ('boo', 'Negative'), ('so', 'Neutral')").toDF("text", "verdict")
+    fit_classifier(verdicts).save(f"{tmp_path}/learned")
+    by_length = SQLTransformer(statement="SELECT *, try_divide(1, length(text) - 2) AS prediction FROM __THIS__")
+    PipelineModel([by_length]).save(f"{tmp_path}/other")
+    rows = texts(spark, ["yay", "boo", "so", None]).coalesce(1)
+    labels = scorer_named(spark, f"{tmp_path}/learned")(rows).select("text", "sentiment_label")
+    assert_same_rows(labels, [*map(tuple, verdicts.collect()), (None, "Neutral")])
+    scores = scorer_named(spark, f"{tmp_path}/other")(rows).select("sentiment_score", "model_failed")
+    assert_same_rows(scores, [(1.0, False), (1.0, False), (0.0, True), (0.0, False)])
 
 
 def test_pretrained_scores_cover_every_customer_tweet(spark, sample_dir):

@@ -18,9 +18,9 @@ from tillecho.folders import checkpoint
 from tillecho.functions.constants import constant
 from tillecho.functions.stats import total
 
-HORIZON_DAYS, BASELINE_DAYS, TRAINING_DAYS = 28, 56, 364
+HORIZON_DAYS, BASELINE_DAYS = 28, 56
 COMPLAINT_LAGS = 3
-LEVEL_HALF_LIFE_DAYS = 42
+LEVEL_HALF_LIFE_DAYS, PATTERN_HALF_LIFE_DAYS = 42, 728
 
 # An effect is halved if it rests on so few days.
 _RIDGE_DAYS = 4.0
@@ -33,9 +33,8 @@ def backtest(revenue: DataFrame, complaints: DataFrame) -> DataFrame:
     first_day = F.date_sub(F.lit(revenue.agg(F.max("day")).first()[0]).cast("date"), HORIZON_DAYS - 1)
     # Steps count days from the start of the horizon, so the past is negative.
     step = F.datediff("day", first_day)
-    in_training = step.between(-TRAINING_DAYS, -1)
-    daily_totals = dict(revenue.where(in_training).groupBy(step).agg(F.sum("revenue").cast("double")).collect())
-    daily_complaints = dict(complaints.where(in_training).select(step, "n_complaints").collect())
+    daily_totals = dict(revenue.where(step < 0).groupBy(step).agg(F.sum("revenue").cast("double")).collect())
+    daily_complaints = dict(complaints.where(step < 0).select(step, "n_complaints").collect())
 
     # Days that the whole feed misses carry no weight; a day without sales of one group counts as 0.
     total_weight = sum(2 ** (past / LEVEL_HALF_LIFE_DAYS) for past in sorted(daily_totals)) or 1.0
@@ -45,7 +44,7 @@ def backtest(revenue: DataFrame, complaints: DataFrame) -> DataFrame:
         .groupBy("sub_category")
         .agg(
             (total(F.when(step >= -BASELINE_DAYS, F.col("revenue"))).cast("double") / BASELINE_DAYS).alias("baseline"),
-            total(F.when(in_training, F.col("revenue") * weight).cast("decimal(28,6)")).alias("level"),
+            total((F.col("revenue") * weight).cast("decimal(28,6)")).alias("level"),
         )
     )
     factors = constant(daily_factors(daily_totals, daily_complaints), "array<double>")
@@ -64,11 +63,11 @@ def backtest(revenue: DataFrame, complaints: DataFrame) -> DataFrame:
 
 
 def daily_factors(totals: Mapping[int, float], complaints: Mapping[int, int]) -> list[float]:
-    """For each horizon day, revenue relative to an average day, by ridge regression on the past year.
+    """For each horizon day, revenue relative to an average day, by ridge regression on all earlier days.
 
-    Both inputs are keyed by negative steps. Complaints that aren't known yet count as usual.
+    Both inputs are keyed by negative steps. Older days weigh less, and complaints that aren't known yet count as usual.
     """
-    steps = pd.RangeIndex(-TRAINING_DAYS, HORIZON_DAYS)
+    steps = pd.RangeIndex(min([0, *totals, *complaints]), HORIZON_DAYS)
 
     def relative_to_surroundings(values: Mapping[int, float]) -> pd.Series:
         series = pd.Series(values, dtype=float).reindex(steps)
@@ -82,5 +81,6 @@ def daily_factors(totals: Mapping[int, float], complaints: Mapping[int, int]) ->
 
     known = features[target.notna()]
     penalty = _RIDGE_DAYS * np.identity(features.shape[1])
-    effects = np.linalg.solve(known.T @ known + penalty, known.T @ target.dropna().to_numpy())
+    weighted = known.T * np.exp2(steps[target.notna()].to_numpy() / PATTERN_HALF_LIFE_DAYS)
+    effects = np.linalg.solve(weighted @ known + penalty, weighted @ target.dropna().to_numpy())
     return np.clip(1 + features[-HORIZON_DAYS:] @ effects, 0, _MAX_FACTOR).tolist()

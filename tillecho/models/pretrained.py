@@ -1,23 +1,32 @@
 """Scoring sentiment with a ready-made model instead of a lexicon table.
 
-A model is any function from a list of texts to one polarity each. It is given as a loader, a function
-without arguments that returns the model, so that each task loads it once and it needn't be picklable.
+A model is a saved Spark ML pipeline, or any function from a list of texts to one polarity each. A function is
+given as a loader that returns it, so that each task loads it once and it needn't be picklable.
 The loaders made here are closures, which reach the executors without this package being installed.
 """
 
 from __future__ import annotations
 
+import logging
 import pkgutil
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillecho.functions.sentiment import sentiment_label
-from tillecho.lookups.starter import WORDS
+from tillecho.functions.sentiment import NEGATIVE, POSITIVE, sentiment_label
+from tillecho.lookups.starter import starter_lexicon
+from tillecho.models.sentiment_classifier import classify
+from tillecho.operators.facts import Enricher
 from tillecho.operators.frames import with_columns_once
+from tillecho.operators.sentiment import SentimentScorer
+
+logger = logging.getLogger(__name__)
 
 MODEL_SETTING = "spark.tillecho.sentiment.model"
 
@@ -54,24 +63,32 @@ class ModelScorer:
         self._polarity = F.pandas_udf(polarity, "double")
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        score = F.col("sentiment_score")
-        return with_columns_once(rows, sentiment_score=self._polarity("text")).withColumns(
-            {
-                "sentiment_score": F.coalesce(score, F.lit(0.0)),
-                "sentiment_label": sentiment_label(score),
-                "model_failed": score.isNull(),
-            }
-        )
+        return _labelled(with_columns_once(rows, sentiment_score=self._polarity("text")))
+
 
+class SavedModelScorer:
+    """Like `ModelScorer`, for a saved Spark ML pipeline, which runs in the JVM.
 
-def word_valence_model(valences: Mapping[str, float]) -> ModelLoader:
-    """The mean valence of a text's listed words."""
+    One from `train_sentiment_classifier` scores its confidence, signed by its label. Any other must turn `text`
+    into a polarity in `prediction`.
+    """
 
-    def model(texts: list[str]) -> Sequence[float]:
-        words = pd.Series(texts).str.lower().str.findall(r"[a-z']+").explode()
-        return words.map(valences).groupby(level=0).mean().fillna(0.0)
+    def __init__(self, path: str):
+        self._model = PipelineModel.load(path)
 
-    return lambda: model
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        first = self._model.stages[0]
+        filled = rows.withColumns({"_text": F.col("text"), "text": F.coalesce("text", F.lit(""))})
+        if isinstance(first, StringIndexerModel) and first.getInputCol() == "verdict":
+            label = F.col("predicted_label")
+            sign = F.when(label == POSITIVE, 1).when(label == NEGATIVE, -1).otherwise(0)
+            scored = classify(filled, self._model).withColumn("prediction", sign * F.col("confidence"))
+        else:
+            scored = self._model.transform(filled)
+        polarity = F.col("prediction").cast("double")
+        score = F.when(F.col("_text").isNull(), 0.0).when(F.abs(polarity) < float("inf"), polarity)
+        restored = scored.withColumns({"text": F.col("_text"), "sentiment_score": score})
+        return _labelled(restored.select(*dict.fromkeys([*rows.columns, "sentiment_score"])))
 
 
 def textblob_model() -> ModelLoader:
@@ -86,14 +103,30 @@ def textblob_model() -> ModelLoader:
     return load
 
 
-def configured_model(spark: SparkSession) -> ModelLoader:
-    """The model that `spark.tillecho.sentiment.model` names; by default the starter word list."""
-    return model_named(spark.conf.get(MODEL_SETTING, "starter"))
+def configured_scorer(spark: SparkSession) -> Enricher:
+    """The model that `spark.tillecho.sentiment.model` names; without one the starter word list, with a warning."""
+    name = spark.conf.get(MODEL_SETTING, None)
+    if not name:
+        logger.warning("%s names no model; the starter word list will miss many complaints", MODEL_SETTING)
+    return scorer_named(spark, name or "starter")
 
 
-def model_named(name: str) -> ModelLoader:
-    """`starter`, `textblob`, or the loader at `package.module:function`."""
+def scorer_named(spark: SparkSession, name: str) -> Enricher:
+    """`starter`, `textblob`, the loader at `package.module:function`, or the folder of a saved Spark ML pipeline."""
     if name == "starter":
-        polar = {weight: words.split() for (kind, weight), words in WORDS.items() if kind == "polar"}
-        return word_valence_model({word: weight / 100 for weight, words in polar.items() for word in words})
-    return textblob_model() if name == "textblob" else pkgutil.resolve_name(name)
+        by_word_list = SentimentScorer(starter_lexicon(spark))
+        return lambda rows: _labelled(by_word_list(rows))
+    if name == "textblob":
+        return ModelScorer(textblob_model())
+    return ModelScorer(pkgutil.resolve_name(name)) if re.fullmatch(r"[\w.]+:\w+", name) else SavedModelScorer(name)
+
+
+def _labelled(scored: DataFrame) -> DataFrame:
+    score = F.col("sentiment_score")
+    return scored.withColumns(
+        {
+            "sentiment_score": F.coalesce(score, F.lit(0.0)),
+            "sentiment_label": sentiment_label(score),
+            "model_failed": score.isNull(),
+        }
+    )

@@ -17,7 +17,8 @@ from tillecho.functions.constants import let
 from tillecho.functions.sentiment import NEUTRAL, word_pairs
 from tillecho.models.text import signs
 
-MAX_FEATURES = 1 << 17
+# Terms are hashed into so many slots, all of which the vocabulary has room for.
+N_SLOTS = 1 << 20
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
@@ -26,7 +27,7 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         StringIndexer(inputCol="verdict", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=N_SLOTS),
         NaiveBayes(),
     ]
     return Pipeline(stages=stages).fit(examples.select("verdict", _terms().alias("terms")))
@@ -47,4 +48,5 @@ def classify(tweets: DataFrame, model: PipelineModel | None) -> DataFrame:
 def _terms() -> Column:
     """A start mark tells how a text opens, and gives even an empty text one term."""
     marked = F.array_prepend(signs(F.col("text")), "^")
-    return let(marked, lambda words: F.concat(words, word_pairs(words)))
+    terms = let(marked, lambda words: F.concat(words, word_pairs(words)))
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), N_SLOTS).cast("string"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillecho.folders import materialize
 from tillecho.operators.frames import union_all
-from tillecho.operators.joins import fits_broadcast, hot_keys, lookup_join
+from tillecho.operators.joins import fits_broadcast, lookup_join
 
 # A jump against a broadcast table costs no shuffle, so a pass can afford more of them.
 _JUMPS_WITH_BROADCAST = 8
@@ -62,8 +62,6 @@ def _pass(table: DataFrame, key: str) -> DataFrame:
     targets = table.selectExpr(f"{key} AS target", "end AS its_end", "hops AS its_hops", "next AS its_next")
     rows = table.where(F.col("next").isNotNull())
     broadcast = fits_broadcast(targets)
-    # A target that turns hot only in a later jump is left to Spark's adaptive skew join.
-    hot = {} if broadcast else hot_keys(rows, ["next"])
     n_jumps = _JUMPS_WITH_BROADCAST if broadcast else _JUMPS_WITH_SHUFFLE
 
     # A finished node looks itself up, to no effect; under a null key they would all meet in one task.
@@ -73,7 +71,9 @@ def _pass(table: DataFrame, key: str) -> DataFrame:
     jump = _moved(found, F.when(onward, F.col("its_next")))
     last_jump = _moved(found & ~onward, F.when(onward, F.col("next")))
     for moved in [jump] * (n_jumps - 1) + [last_jump]:
-        joined = lookup_join(rows.withColumn("target", target), targets, ["target"], hot=hot)
+        rows = rows.withColumn("target", target)
+        # Any jump can make a target hot, and finding those that are reads the rows once more.
+        joined = lookup_join(rows if broadcast else materialize(rows), targets, ["target"])
         rows = joined.select(*[moved.get(name, name) for name in table.columns])
     return rows
 

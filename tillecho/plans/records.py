@@ -9,7 +9,7 @@ from tillecho.feeds import SALES, TWEETS
 from tillecho.functions.dates import order_day, tweet_time, utc_day
 from tillecho.functions.names import first_name
 from tillecho.lookups.brand_catalogue import default_brand_rules
-from tillecho.models.pretrained import ModelLoader, ModelScorer, configured_model
+from tillecho.models.pretrained import ModelLoader, ModelScorer, configured_scorer
 from tillecho.operators.brands import BrandTagger
 from tillecho.operators.facts import from_customers, with_flat_brand_info
 from tillecho.operators.gender import with_gender
@@ -104,7 +104,7 @@ def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment_pretrained(spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None) -> DataFrame:
     """The score and label of every customer tweet from a ready-made model: the given or the configured one."""
-    scorer = ModelScorer(load_model or configured_model(spark))
+    scorer = ModelScorer(load_model) if load_model else configured_scorer(spark)
     scored = scorer(from_customers(Tables(spark, data_dir).tweets))
     return scored.select("tweet_id", "sentiment_score", "sentiment_label", "model_failed")
 
