@@ -1,10 +1,12 @@
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, specified, write_tables
+from tests.support import assert_same_rows, specified, write_part, write_tables
 from tillecho.plans import available_plans
 from tillecho.plans.backfill import backfill_fact_tweets
-from tillecho.sources.tables import BACKFILL_SETTING
+from tillecho.sinks.loads import ChangedInput
+from tillecho.sources.history import file_loads
+from tillecho.sources.tables import BACKFILL_SETTING, Tables
 
 
 @pytest.mark.parametrize("name", ["backfill_fact_sales", "backfill_fact_tweets", "warehouse_append"])
@@ -14,6 +16,32 @@ def test_a_second_backfill_leaves_the_same_tables(spark, awkward_dir, tmp_path,
     assert_same_rows(result, specified(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["warehouse_append", "sink_jdbc_append", "publish_messages", "replay_tweet_history"])
+def test_a_rerun_delivers_new_files_and_refuses_changed_ones(spark, awkward_dir, tmp_path, name):
+    tables, plan, histories = awkward_tables(), available_plans()[name], ["tweets", "order_lines"]
+    data_dir = write_tables(tmp_path / "data", **tables | {history: tables[history][:50] for history in histories})
+    plan(spark, data_dir, tmp_path)
+    for history in histories:
+        write_part(data_dir, history, tables[history][50:], "new")
+    for _ in range(2):
+        result = plan(spark, data_dir, tmp_path)
+    if name == "replay_tweet_history":
+        assert_same_rows(result.select("tweet_id"), [(str(row["tweet_id"]),) for row in tables["tweets"]])
+    else:
+        assert_same_rows(result, specified(awkward_dir, name))
+
+    for history in histories:
+        write_part(data_dir, history, tables[history][:70])
+    with pytest.raises(ChangedInput):
+        plan(spark, data_dir, tmp_path)
+
+
+def test_loads_do_not_grow_with_the_history(spark, awkward_dir):
+    history = Tables(spark, awkward_dir).order_lines
+    sizes = [rows.count() for _, rows in file_loads(history, "order_lines", max_rows=200)]
+    assert max(sizes) == 200 and sum(sizes) == history.count()
+
+
 @pytest.fixture(scope="module")
 def backfilled(spark, awkward_dir, tmp_path_factory):
     """A session that knows a backfill, and tables that lack the lexicon and rules to score or tag anything."""

@@ -10,6 +10,7 @@ import pytest
 from tests.support import NAMES, assert_same_rows, specified, tuples, write_tables
 from tillecho.cli import main
 from tillecho.operators.facts import with_flat_brand_info
+from tillecho.sinks.facts import FactTable
 from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sinks.warehouse import Warehouse
 from tillecho.sources.topics import FolderTopic
@@ -45,11 +46,11 @@ def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog
         facts, scoring, table = tmp_path, ["--model=starter"], lambda name: AppendTable(f"{tmp_path}/{name}")
     else:
         warehouse = Warehouse.embedded(spark, str(tmp_path))
-        facts, scoring, table = warehouse.url, [], warehouse.table
+        facts, scoring, table = warehouse.url, ["--lexicon=starter"], warehouse.table
 
     for _ in range(2):
         main(["publish", *files, *topics], spark)
-        main(["process", f"--facts={facts}", *scoring, *topics], spark)
+        main(["process", f"--facts={facts}", "--names=starter", *scoring, *topics], spark)
 
     (sent,) = FolderTopic(f"{tmp_path}/s").read(spark).collect()
     assert json.loads(sent.payload)["Ship Mode"] == "Post, €2"
@@ -73,7 +74,8 @@ def test_process_with_header_names_and_a_packaged_dictionary(spark, tmp_path, fi
     monkeypatch.setitem(sys.modules, "gender_guesser.detector", SimpleNamespace(Detector=lambda: detector))
     warehouse = Warehouse.embedded(spark, tmp_path.as_uri())
     main(["publish", *files, *topics], spark)
-    main(["process", f"--facts={warehouse.url}", "--header-names", "--names=gender-guesser", *topics], spark)
+    lookups = ["--names=gender-guesser", "--lexicon=starter"]
+    main(["process", f"--facts={warehouse.url}", "--header-names", *lookups, *topics], spark)
 
     stored = warehouse.table("fact_sales").read(spark)
     assert tuples(stored.select("Order ID", "Sub-Category", "gender_predicted")) == [("A-1", "Chairs", "Male")]
@@ -98,10 +100,29 @@ def test_process_takes_lookup_tables_but_refuses_a_repeated_key(spark, awkward_d
 
 def test_ingest_keeps_every_record_and_column(spark, tmp_path, files):
     main(["ingest", *files, f"--checkpoints={tmp_path}/progress", f"--output={tmp_path}/lake"], spark)
-    tweets = AppendTable(f"{tmp_path}/lake/raw_tweets").read(spark).select("file_name", "tweet_id", "response_tweet_id")
+    tweets = AppendTable(f"{tmp_path}/lake/raw_tweets").read(spark)
+    tweets = tweets.select("file_name", "tweet_id", "other_cells.response_tweet_id")
     assert tuples(tweets) == [("tweets.csv", 1, "2,3"), ("tweets.csv", 2, None)]
 
 
+@pytest.mark.parametrize("given", ["--names=starter", "--lexicon=starter"])
+def test_process_never_falls_back_to_the_starter_lists(spark, tmp_path, topics, given):
+    with pytest.raises(SystemExit):
+        main(["process", f"--facts={tmp_path}", given, *topics], spark)
+
+
+def test_compact_and_repair(spark, tmp_path, files, topics):
+    options = [f"--facts={tmp_path}", "--names=starter", "--lexicon=starter", *topics[:2]]
+    main(["publish", *files, *topics], spark)
+    for checkpoints in ("lost", "new"):
+        main(["process", *options, f"--checkpoints={tmp_path}/{checkpoints}"], spark)
+    table = FactTable(f"{tmp_path}/fact_tweets", "brand string")
+    main(["compact", f"--facts={tmp_path}"], spark)
+    assert tuples(table.read(spark)) == [("Apple",)] * 2 and len(table.read(spark).inputFiles()) == 1
+    main(["repair", *options], spark)
+    assert tuples(table.read(spark)) == [("Apple",)]
+
+
 def test_run_writes_a_report(spark, awkward_dir, tmp_path):
     main(["run", "daily_revenue", f"--data={awkward_dir}", f"--output={tmp_path}/report"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), specified(awkward_dir, "daily_revenue"))

@@ -1,10 +1,13 @@
+import datetime as dt
 import random
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, tuples
 from tillecho import folders
+from tillecho.jvm import jdbc_connection
 from tillecho.sinks.lake import DELETED, AppendTable, KeyedTable, VersionedTable
 from tillecho.sinks.loads import Load
 from tillecho.sinks.warehouse import SETTING_PREFIX, Warehouse, WarehouseTable
@@ -119,12 +122,41 @@ def test_a_keyed_table_follows_upserts_and_deletes(spark, tmp_path):
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert_same_rows(keyed.read(spark), [item for item in expected.items() if item[1] is not None])
 
-    # Eleven batches are held in runs of eight, two and one.
-    assert len(keyed.obsolete(spark)) == 11 - 3
+    assert len(list(tmp_path.glob("batches-*"))) - len(keyed.obsolete(spark)) <= 3
     with pytest.raises(ValueError, match="another checkpoint"):
         keyed.write(keyed.read(spark), Load("other", 0))
 
 
+def test_small_batches_leave_a_large_run_alone_and_a_full_merge_drops_deletions(spark, tmp_path):
+    keyed, large = KeyedTable(str(tmp_path), ["id"]), spark.range(100_000)
+    keyed.write(large, Load("w", 0))
+    for batch_id in range(1, 9):
+        keyed.write(spark.range(-batch_id, 1 - batch_id, numPartitions=1), Load("w", batch_id))
+    assert len(list(tmp_path.glob(f"batches-{0:012d}-*"))) == 1
+
+    keyed.write(large.withColumn(DELETED, F.lit(True)), Load("w", 9))
+    assert spark.read.parquet(*keyed.read(spark).inputFiles()).count() == 8
+
+
+@pytest.mark.parametrize("store", [AppendTable, FolderTopic, lambda path: KeyedTable(path, ["id"])])
+def test_stores_that_rename_folders_refuse_an_object_store(spark, store):
+    with pytest.raises(ValueError, match="object store"):
+        store("s3a://example-bucket/table").write(spark.range(1), Load("a"))
+
+
+def test_a_table_made_by_its_owner_takes_loads_without_being_altered(spark, warehouse):
+    with closing(jdbc_connection(spark, warehouse.url, {})) as connection:
+        connection.createStatement().execute("CREATE TABLE owned (parsed_date DATE, state VARCHAR(20), sales DOUBLE)")
+        connection.createStatement().execute("INSERT INTO owned VALUES ('2020-01-01', 'old', 1)")
+    rows = [(NOON.date(), "new ", 2.5), (None, None, None)]
+    sent = spark.createDataFrame([row[::-1] for row in rows], "sales double, state string, parsed_date date")
+    for batch_id in (0, 1, 1):
+        warehouse.table("owned").write(sent, Load("a", batch_id))
+    stored = warehouse.table("owned").read(spark)
+    assert_same_rows(stored, [(dt.date(2020, 1, 1), "old", 1.0), *rows, *rows])
+    assert stored.rdd.getNumPartitions() == warehouse.connections
+
+
 def test_folder_topic_offsets_rise_from_load_to_load(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for number, (size, load) in enumerate([(50, Load("b")), (0, Load("b", 1)), (9, Load("b")), (50, Load("a"))]):

@@ -8,6 +8,7 @@ import json
 import os
 import random
 from dataclasses import dataclass
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,6 +30,9 @@ from tests.support import (
     write_tables,
 )
 from tillecho.feeds import FEEDS, SALES, TWEETS
+from tillecho.folders import Folder, shared_root
+from tillecho.operators.brands import BrandTagger
+from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans import available_plans
 from tillecho.plans.live import stream_complaint_alerts, stream_complaint_sessions, stream_unanswered_complaints
 from tillecho.plans.loading import archive_topics_to_lake, files_to_dashboard, publish_both_feeds, stream_batch_sink
@@ -46,6 +50,7 @@ from tillecho.streaming.runner import Route, run
 
 TOPIC_PLANS = [
     "archive_topics_to_lake",
+    "lookup_hit_rates",
     "quarantine_bad_messages",
     "stream_batch_sink",
     "stream_both_feeds",
@@ -139,6 +144,23 @@ def test_settings_name_the_topic_and_the_warehouse(spark, awkward_dir, tmp_path)
     assert_same_rows(warehouse.table("sold").read(spark), specified(awkward_dir, "stream_batch_sink"))
 
 
+@pytest.mark.parametrize("name", ["stream_complaint_alerts", "stream_revenue_vs_complaints"])
+def test_live_totals_take_lookups_of_any_size_and_free_their_scratch(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tillecho.sources.tables.SentimentScorer", partial(SentimentScorer, max_inline_words=1))
+    monkeypatch.setattr("tillecho.sources.tables.BrandTagger", partial(BrandTagger, max_inline_rules=1))
+    scratch = Folder(spark, shared_root(spark))
+    before = scratch.names()
+    assert_same_rows(available_plans()[name](spark, awkward_dir, tmp_path), specified(awkward_dir, name))
+    assert scratch.names() == before
+
+
+def test_a_lookup_that_fits_badly_is_named_in_a_warning(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, sentiment_lexicon=LEXICON, tweet_messages=[message(0, tweet(1, "meh"))])
+    rates = available_plans()["lookup_hit_rates"](spark, data_dir).select("lookup", "hit_rate", "too_low")
+    assert tuples(rates) == [("brand_rules", 0.0, True), ("sentiment_lexicon", 1.0, False)]
+    assert "brand_rules fits the data badly" in caplog.text and "sentiment_lexicon fits" not in caplog.text
+
+
 def test_a_late_complaint_joins_two_episodes(spark, tmp_path):
     batches = [
         [tweet(1, "bad", 0), tweet(2, "awful", 3600), tweet(3, "bad", 5401)],

@@ -8,26 +8,28 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillecho.feeds import FEEDS, Feed
 from tillecho.folders import is_on_object_store
 from tillecho.lookups.kinds import LEXICONS, NAME_DICTIONARIES, RULE_TABLES, LookupKind
-from tillecho.models.pretrained import ModelScorer, model_named
+from tillecho.models.pretrained import scorer_named
 from tillecho.operators.brands import BrandTagger
-from tillecho.operators.facts import FACT_SCHEMAS
+from tillecho.operators.facts import FACT_SCHEMAS, Enricher
 from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans import available_plans
 from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
-from tillecho.sinks.lake import AppendTable, StreamedTable, VersionedTable, obsolete_folders
+from tillecho.sinks.facts import TARGET_FILE_BYTES, FactTable
+from tillecho.sinks.lake import StreamedTable, VersionedTable, obsolete_folders
 from tillecho.sinks.loads import Load, Sink
+from tillecho.sinks.repair import repair as repair_table
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
-from tillecho.sources.csv_files import open_csv_files
+from tillecho.sources.csv_files import CsvFolder
 from tillecho.sources.topics import Topic, topic_at
-from tillecho.streaming.ingest import run_ingest
-from tillecho.streaming.processor import run_processor
+from tillecho.streaming.ingest import raw_table, run_ingest
+from tillecho.streaming.processor import expected_facts, run_processor
 from tillecho.streaming.publisher import run_publisher
 from tillecho.streaming.runner import Route
 
@@ -52,7 +54,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the records of new CSV files to raw_sales and raw_tweets, with all their columns."""
-    routes = [_file_route(spark, args, feed, AppendTable(f"{args.output}/raw_{feed.name}")) for feed in FEEDS]
+    routes = [_file_route(spark, args, feed, raw_table(f"{args.output}/raw_{feed.name}", feed)) for feed in FEEDS]
     run_ingest(spark, routes, args.every)
 
 
@@ -64,12 +66,23 @@ def process(spark: SparkSession, args: Namespace) -> None:
         Route(_topic(args, feed), _fact_table(spark, args, feed), f"{args.checkpoints}/fact_{feed.name}")
         for feed in FEEDS
     )
-    if args.model:
-        scorer = ModelScorer(model_named(args.model))
-    else:
-        scorer = SentimentScorer(LEXICONS.open(spark, args.lexicon))
-    tagger, names = BrandTagger(RULE_TABLES.open(spark, args.rules)), NAME_DICTIONARIES.open(spark, args.names)
-    run_processor(spark, sales, tweets, names, scorer, tagger, args.every, args.trace)
+    run_processor(spark, sales, tweets, *_lookups(spark, args), args.every, args.trace)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the lake's fact tables into a few per month. `process` may keep running."""
+    for table in _lake_tables(spark, args).values():
+        table.compact(spark, args.file_mb << 20)
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Make the lake's fact tables agree with their topics again. Let `process` catch up and end first."""
+    tables = _lake_tables(spark, args)
+    expected = expected_facts({feed: _topic(args, feed).read(spark) for feed in FEEDS}, *_lookups(spark, args))
+    for feed, table in tables.items():
+        days = repair_table(table, expected[feed], VersionedTable(f"{args.facts}/repairs_of_{feed.name}"))
+        print(table.path)
+        days.where(F.col("n_missing") + F.col("n_surplus") > 0).orderBy("day").show()
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +116,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of lake tables that later writes have replaced. Nothing is deleted."""
     for table in args.tables:
-        for folder in obsolete_folders(spark, table):
+        for folder in obsolete_folders(spark, table) + FactTable(table, schema="").obsolete(spark):
             print(folder)
 
 
@@ -116,23 +129,35 @@ def _describe(chosen: str | None) -> None:
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _lookups(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Enricher, Enricher]:
+    scorer = scorer_named(spark, args.model) if args.model else SentimentScorer(LEXICONS.open(spark, args.lexicon))
+    return NAME_DICTIONARIES.open(spark, args.names), scorer, BrandTagger(RULE_TABLES.open(spark, args.rules))
+
+
+def _lake_tables(spark: SparkSession, args: Namespace) -> dict[Feed, FactTable]:
+    tables = {feed: _fact_table(spark, args, feed) for feed in FEEDS}
+    if not all(isinstance(table, FactTable) for table in tables.values()):
+        raise SystemExit(f"{args.command} needs facts in a folder that is not on an object store")
+    return tables
+
+
 def _topic(args: Namespace, feed: Feed) -> Topic:
     return topic_at(getattr(args, f"{feed.name}_topic"))
 
 
 def _file_route(spark: SparkSession, args: Namespace, feed: Feed, sink: Sink) -> Route:
-    files = open_csv_files(spark, getattr(args, f"{feed.name}_files"), feed)
+    files = CsvFolder(getattr(args, f"{feed.name}_files"), feed)
     return Route(files, sink, f"{args.checkpoints}/{args.command}_{feed.name}")
 
 
-def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTable | StreamedTable | AppendTable:
+def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTable | StreamedTable | FactTable:
     name = f"fact_{feed.name}"
     if args.facts.startswith("jdbc:"):
         headers = {field.name: field.key for field in feed.pick()}
         return Warehouse.configured(spark, args.facts).table(name, headers if args.header_names else None)
     if args.header_names:
         raise SystemExit("--header-names needs a JDBC URL in --facts")
-    kind = StreamedTable if is_on_object_store(args.facts) else AppendTable
+    kind = StreamedTable if is_on_object_store(args.facts) else FactTable
     return kind(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
 
 
@@ -150,9 +175,12 @@ def _parser() -> ArgumentParser:
         return added
 
     command(publish, _file_options, _topic_options, _progress_options)
-    command(process, _topic_options, _fact_options, _enrichment_options, _progress_options)
+    processing = command(process, _topic_options, _fact_options, _enrichment_options, _progress_options)
+    processing.add_argument("--trace", action="store_true", help="store each fact's message offset and batch number")
     command(dashboard, _fact_options).add_argument("--output", help="JDBC URL or folder; else reports are printed")
     command(ingest, _file_options, _progress_options).add_argument("--output", required=True, help="folder in the lake")
+    command(compact, _fact_options).add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    command(repair, _topic_options, _fact_options, _enrichment_options)
     command(run, _plan_options, _interval_option)
     command(obsolete).add_argument("tables", nargs="+", metavar="TABLE", help="folder of a lake table")
     listing = commands.add_parser("list", help="List the plans that `run` knows, or describe one in full.")
@@ -176,16 +204,14 @@ def _fact_options(parser: ArgumentParser) -> None:
 
 
 def _enrichment_options(parser: ArgumentParser) -> None:
-    def table_option(kind: LookupKind) -> dict[str, str]:
-        built_in = " or ".join(kind.built_in)
-        return {"default": kind.default, "help": f"a Parquet table, or {built_in} (default: {kind.default})"}
-
-    parser.add_argument("--names", **table_option(NAME_DICTIONARIES))
-    parser.add_argument("--rules", **table_option(RULE_TABLES))
-    parser.add_argument("--trace", action="store_true", help="store each fact's message offset and batch number")
-    sentiment = parser.add_mutually_exclusive_group()
-    sentiment.add_argument("--lexicon", **table_option(LEXICONS))
-    sentiment.add_argument("--model", help="score with a model instead: textblob, starter or package.module:loader")
+    def table_help(kind: LookupKind) -> str:
+        return f"a Parquet table, or {' or '.join(kind.built_in)}"
+
+    parser.add_argument("--names", required=True, help=table_help(NAME_DICTIONARIES))
+    parser.add_argument("--rules", default="catalogue", help=f"{table_help(RULE_TABLES)} (the default)")
+    sentiment = parser.add_mutually_exclusive_group(required=True)
+    sentiment.add_argument("--lexicon", help=table_help(LEXICONS))
+    sentiment.add_argument("--model", help="the folder of a saved Spark ML model, textblob or package.module:loader")
 
 
 def _progress_options(parser: ArgumentParser) -> None:

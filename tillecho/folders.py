@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +19,8 @@ from tillecho.session import runs_locally
 _VISIBLE = "[^_.]*"
 _OBJECT_STORES = ("s3", "s3a", "gs", "oss", "wasb", "wasbs")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on the file system that its URI names."""
@@ -33,6 +37,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._root).isFile()
 
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -66,10 +73,13 @@ class Folder:
             raise
 
     def add_temporary(self, label: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
+        """Create a new subfolder that is removed when the current `scratch_scope` or the application ends."""
         path = f"{self.path}/{label}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._to_path(path))
-        self._fs.deleteOnExit(self._to_path(path))
+        if scope := _scope.get():
+            scope.callback(self._fs.delete, self._to_path(path), True)
+        else:
+            self._fs.deleteOnExit(self._to_path(path))
         return path
 
     def _entries(self, pattern: str) -> Sequence[JavaObject]:
@@ -86,6 +96,12 @@ def is_on_object_store(path: str) -> bool:
     return urlsplit(path).scheme in _OBJECT_STORES
 
 
+def require_atomic_rename(path: str) -> None:
+    """Refuse a place where a crash could leave half of a renamed folder for readers to take as whole."""
+    if is_on_object_store(path):
+        raise ValueError(f"{path} is on an object store, but this needs a file system that renames folders atomically")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
     context = spark.sparkContext
@@ -100,10 +116,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as the current `scratch_scope`, or else the application."""
     return Folder(spark, shared_root(spark)).add_temporary(f"tillecho-{label}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that the block makes when it ends, so that a long-running job doesn't pile them up."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table, which has a known size and outlives executors."""
     spark = rows.sparkSession

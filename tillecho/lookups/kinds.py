@@ -15,15 +15,11 @@ from tillecho.lookups.starter import starter_lexicon, starter_names
 
 @dataclass(frozen=True)
 class LookupKind:
-    """Tables with one row per `key`. The first of the `built_in` ones is the default."""
+    """Tables with one row per `key`."""
 
     key: str
     built_in: Mapping[str, Callable[[SparkSession], DataFrame]]
 
-    @property
-    def default(self) -> str:
-        return next(iter(self.built_in))
-
     def open(self, spark: SparkSession, name_or_path: str) -> DataFrame:
         """A built-in table or a Parquet one. A repeated key is refused, since a join on it would multiply facts."""
         if name_or_path in self.built_in:

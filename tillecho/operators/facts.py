@@ -60,6 +60,12 @@ def dated(lines: DataFrame) -> DataFrame:
     return with_columns_once(lines, day=order_day(F.col("order_date"))).where(F.col("day").isNotNull())
 
 
+def fact_day(facts: DataFrame) -> Column:
+    """The day of either fact table's `parsed_date`, in UTC if that is an instant."""
+    parsed = F.col("parsed_date")
+    return parsed if dict(facts.dtypes)["parsed_date"] == "date" else utc_day(parsed)
+
+
 def enrich_where(rows: DataFrame, condition: Column, enricher: Enricher) -> DataFrame:
     """Spend an enricher's work only on the rows that meet a condition. The rest count as having no text."""
     masked = rows.withColumns({"_whole_text": F.col("text"), "text": F.when(condition, F.col("text"))})

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillecho.feeds import SALES, TWEETS
-from tillecho.sinks.lake import VersionedTable
+from tillecho.feeds import FEEDS, SALES, TWEETS
+from tillecho.operators.facts import Enricher
+from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sources.tables import Tables
-from tillecho.streaming import current, totals
+from tillecho.streaming import current, hit_rates, totals
 from tillecho.streaming.episodes import EpisodeTable, episodes_job
-from tillecho.streaming.runner import run
+from tillecho.streaming.runner import Route, run, run_in_turn
 from tillecho.streaming.unanswered import UnansweredTable, unanswered_job
 from tillecho.workspace import Workspace
 
@@ -67,8 +69,9 @@ def stream_hourly_brand_sentiment(
     reported from its first tweet on and is never closed.
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    route = workspace.route("hourly_sentiment", tables.topic(TWEETS), totals.hourly_sentiment_table)
-    run(spark, totals.hourly_sentiment_job(spark, route, tables.scorer, tables.tagger), every=every)
+    scores, scoring = _scoring(tables, workspace, "hourly_scores", tables.tagger)
+    route = workspace.route("hourly_sentiment", scores, totals.hourly_sentiment_table)
+    run_in_turn(spark, [scoring], [totals.hourly_sentiment_job(spark, route)], every=every)
     return route.sink.read(spark)
 
 
@@ -81,8 +84,9 @@ def stream_complaint_alerts(
     known brand and they are the majority of that brand's tweets.
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
-    route = workspace.route("complaint_alerts", tables.topic(TWEETS), totals.alerts_table)
-    run(spark, totals.alerts_job(spark, route, tables.scorer, tables.tagger), every=every)
+    scores, scoring = _scoring(tables, workspace, "alert_scores", tables.tagger)
+    route = workspace.route("complaint_alerts", scores, totals.alerts_table)
+    run_in_turn(spark, [scoring], [totals.alerts_job(spark, route)], every=every)
     return route.sink.read(spark)
 
 
@@ -96,8 +100,9 @@ def stream_revenue_vs_complaints(
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
     table, checkpoint = VersionedTable(workspace.table("comparison")), workspace.checkpoint("comparison")
-    job = totals.comparison_job(spark, tables.topic(SALES), tables.topic(TWEETS), table, checkpoint, tables.scorer)
-    run(spark, job, every=every)
+    scores, scoring = _scoring(tables, workspace, "comparison_scores")
+    comparing = totals.comparison_job(spark, tables.topic(SALES), scores, table, checkpoint)
+    run_in_turn(spark, [scoring], [comparing], every=every)
     return table.read(spark)
 
 
@@ -127,3 +132,30 @@ def stream_unanswered_complaints(
     route = workspace.route("unanswered", tables.topic(TWEETS), UnansweredTable)
     run(spark, unanswered_job(spark, route, tables.scorer, tables.tagger), every=every)
     return route.sink.read(spark)
+
+
+def lookup_hit_rates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """How much of the live feeds the name dictionary, lexicon and brand rules recognise, per day of sending.
+
+    A hit is a sale with a listed first name, a customer tweet with a polar word, or one that a rule other than a
+    fallback matches. A rate below `threshold` is marked `too_low` and logged as a warning.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, work_dir)
+    counts = hit_rates.hit_counts_table(workspace.table("hit_counts"))
+    sales, tweets = (Route(tables.topic(feed), counts, workspace.checkpoint(f"hits_{feed.name}")) for feed in FEEDS)
+    counting = [
+        hit_rates.name_hits_job(spark, sales, tables.first_names),
+        hit_rates.text_hits_job(spark, tweets, tables.lexicon, tables.read("brand_rules")),
+    ]
+    report = workspace.route("hit_rates", counts, VersionedTable)
+    run_in_turn(spark, counting, [hit_rates.hit_rates_job(spark, report, threshold)], every=every)
+    return report.sink.read(spark)
+
+
+def _scoring(
+    tables: Tables, workspace: Workspace, name: str, tagger: Enricher | None = None
+) -> tuple[AppendTable, DataStreamWriter]:
+    route = workspace.route(name, tables.topic(TWEETS), totals.scores_table)
+    return route.sink, totals.scores_job(tables.spark, route, tables.scorer, tagger)

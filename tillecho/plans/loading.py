@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,22 @@ from tillecho.operators.frames import union_all
 from tillecho.operators.messages import decode
 from tillecho.reports.daily import daily_dashboard, fact_counts
 from tillecho.reports.delivery import archive_totals, published_records
-from tillecho.sinks.lake import AppendTable
+from tillecho.sinks.facts import FactTable
+from tillecho.sinks.lake import AppendTable, VersionedTable
 from tillecho.sinks.warehouse import NoWarehouse
-from tillecho.sources.tables import Tables
+from tillecho.sources.files import ParquetFiles
+from tillecho.sources.history import require_only_new_files
+from tillecho.sources.tables import SCHEMAS, Tables
 from tillecho.sources.topics import MESSAGE_SCHEMA, Topic
 from tillecho.streaming.ingest import archive_job, archive_table
 from tillecho.streaming.processor import fact_sales_job, fact_tweets_job, run_processor
-from tillecho.streaming.publisher import publish_history, run_publisher
+from tillecho.streaming.publisher import publish_stored_job, run_publisher
 from tillecho.streaming.quarantine import QUARANTINE_SCHEMA, Validator
 from tillecho.streaming.runner import Route, run
 from tillecho.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def publish_both_feeds(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
@@ -41,16 +47,15 @@ def replay_tweet_history(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Publish the tweet history for reprocessing, and list the messages as a consumer decodes them.
 
     Every stored row becomes a message, from either side and copies too, and no value changes on the way.
+    A rerun publishes the files that the history has gained, and refuses one that has changed.
     """
-    topic = Workspace.open(spark, work_dir).topic(spark, TWEETS)
-    publish_history(Tables(spark, data_dir).tweets, TWEETS, topic)
+    topic = _publish_history(Tables(spark, data_dir), "tweets", TWEETS, Workspace.open(spark, work_dir))
     return decode(topic.read(spark), TWEETS).select(*TWEETS.declared, F.col("payload").cast("string"))
 
 
 def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the sales history for reprocessing, and list the messages as a consumer decodes them."""
-    topic = Workspace.open(spark, work_dir).topic(spark, SALES)
-    publish_history(Tables(spark, data_dir).spread("order_lines"), SALES, topic)
+    topic = _publish_history(Tables(spark, data_dir), "order_lines", SALES, Workspace.open(spark, work_dir))
     fields = ["row_id", *SALES.declared]
     return decode(topic.read(spark), SALES, fields).select(*fields)
 
@@ -95,8 +100,9 @@ def stream_batch_sink(
     topic = tables.topic(SALES)
     try:
         route = Route(topic, workspace.warehouse(spark).table(table), workspace.checkpoint(f"warehouse_{table}"))
-    except NoWarehouse:
+    except NoWarehouse as reason:
         route = _fact_route(workspace, SALES, topic, table)
+        logger.warning("writing to %s instead of a warehouse: %s", route.sink.path, reason)
     run(spark, fact_sales_job(spark, route, tables.first_names), every=every)
     return route.sink.read(spark)
 
@@ -179,6 +185,14 @@ def _publish_files(tables: Tables, workspace: Workspace, every: str | None = Non
     return topics
 
 
+def _publish_history(tables: Tables, name: str, feed: Feed, workspace: Workspace) -> Topic:
+    spark, history = tables.spark, ParquetFiles(tables.path(name), SCHEMAS[name])
+    require_only_new_files(spark, history.path, VersionedTable(workspace.table(f"published_files_of_{name}")))
+    route = Route(history, workspace.topic(spark, feed).create(spark), workspace.checkpoint(f"replay_{name}"))
+    run(spark, publish_stored_job(spark, route, feed))
+    return route.sink
+
+
 def _load_facts(
     tables: Tables, topics: Mapping[Feed, Topic], workspace: Workspace, every: str | None = None
 ) -> list[DataFrame]:
@@ -188,4 +202,4 @@ def _load_facts(
 
 
 def _fact_route(workspace: Workspace, feed: Feed, topic: Topic, name: str | None = None) -> Route:
-    return workspace.route(name or f"fact_{feed.name}", topic, lambda path: AppendTable(path, FACT_SCHEMAS[feed]))
+    return workspace.route(name or f"fact_{feed.name}", topic, lambda path: FactTable(path, FACT_SCHEMAS[feed]))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.feeds import SALES, TWEETS, Feed
-from tillecho.functions.dates import utc_day
-from tillecho.operators.facts import FACT_SCHEMAS
+from tillecho.operators.facts import FACT_SCHEMAS, fact_day
 from tillecho.sinks.lake import VersionedTable
 
 # What these tables keep beside the facts: a line's number, and a tweet's author and winning rule.
@@ -21,6 +20,7 @@ def history_table(path: str, feed: Feed) -> VersionedTable:
 
 def replace_history(path: str, feed: Feed, facts: DataFrame) -> DataFrame:
     """Store facts as the new version of a `history_table`, and read them back. Undated ones have a null month."""
-    table, day = history_table(path, feed), F.col("parsed_date")
-    table.replace(facts.withColumn("month", F.trunc(utc_day(day) if feed is TWEETS else day, "month")))
+    table = history_table(path, feed)
+    # Otherwise every task would write a file per month. Unlike a repartition, this splits a busy month.
+    table.replace(facts.withColumn("month", F.trunc(fact_day(facts), "month")).hint("rebalance", "month"))
     return table.read(facts.sparkSession).drop("month")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillecho.folders import Folder
+from tillecho.folders import Folder, require_atomic_rename
 from tillecho.operators.ranking import first_per_group
 from tillecho.sinks.loads import Load
 from tillecho.sources.files import file_stream
@@ -25,6 +25,9 @@ DELETED = "_deleted"
 _BATCH_ID = "_batch_id"
 _LOAD_ID = "load_id"
 
+# A run is merged with the newer ones once it is at most so many times as large as they are together.
+_MERGE_RATIO = 1.5
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -34,6 +37,7 @@ class AppendTable:
     schema: str | None = None
 
     def write(self, rows: DataFrame, load: Load) -> None:
+        require_atomic_rename(self.path)
         folder, name = Folder(rows.sparkSession, self.path), f"{_LOAD_ID}={load.id}"
         if not folder.names(name):
             folder.add_parquet(name, rows)
@@ -44,7 +48,8 @@ class AppendTable:
         return spark.read.load(self.path, "parquet", self.schema, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return file_stream(spark, self.path, "parquet", self.read(spark).schema)
+        Folder(spark, self.path).create()
+        return file_stream(spark, self.path, "parquet", self.schema or self.read(spark).schema)
 
 
 @dataclass(frozen=True)
@@ -143,19 +148,15 @@ class _Run(NamedTuple):
     def name(self) -> str:
         return f"batches-{self.first:012d}-{self.last:012d}-{self.writer}"
 
-    @property
-    def span(self) -> int:
-        return self.last - self.first + 1
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key, kept up to date by one stream.
 
     Of the rows with a key, the one with the highest (or lowest) `version` counts; by default that is
-    the one written last. A batch never rewrites the whole table to change a few keys. It is merged with
-    the newest stored runs only while they span no more batches than it does, so after n batches a row
-    has been rewritten, and a reader combines runs, at most log2(n) times. Files are sorted by the keys,
+    the one written last. Each batch is stored as a run of its own, and runs are merged only with
+    runs of similar size, so small batches leave a large run alone. How often a row is rewritten, and how many
+    runs a reader combines, grows with the logarithm of the table's size. Files are sorted by the keys,
     so a filter on the first key skips most of them.
     """
 
@@ -165,6 +166,7 @@ class KeyedTable:
     highest_wins: bool = True
 
     def write(self, rows: DataFrame, load: Load) -> None:
+        require_atomic_rename(self.path)
         spark = rows.sparkSession
         runs = self._live_runs(spark)
         if runs and runs[-1].writer != load.writer:
@@ -177,13 +179,9 @@ class KeyedTable:
         changes = rows.withColumn(_BATCH_ID, F.lit(load.batch_id).cast("bigint"))
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        merged, absorbed = _Run(load.batch_id, load.batch_id, load.writer), []
-        while runs and runs[-1].span <= merged.span:
-            absorbed.append(runs.pop())
-            merged = merged._replace(first=absorbed[-1].first)
-        if absorbed:
-            changes = changes.unionByName(self._scan(spark, absorbed))
-        Folder(spark, self.path).add_parquet(merged.name, self._current_rows(changes).sortWithinPartitions(*self.keys))
+        own = _Run(load.batch_id, load.batch_id, load.writer)
+        self._store(own, changes, is_oldest=not runs)
+        self._merge_newest(spark, [*runs, own])
 
     def read(self, spark: SparkSession) -> DataFrame:
         runs = self._live_runs(spark)
@@ -202,6 +200,20 @@ class KeyedTable:
         absorbed = set(self._runs(spark)) - set(self._live_runs(spark))
         return [f"{self.path}/{run.name}" for run in sorted(absorbed)]
 
+    def _store(self, run: _Run, rows: DataFrame, is_oldest: bool) -> None:
+        """A deletion is kept only while an older run may hold its key."""
+        rows = self._current_rows(rows)
+        rows = rows.where(~F.col(DELETED)) if is_oldest else rows
+        Folder(rows.sparkSession, self.path).add_parquet(run.name, rows.sortWithinPartitions(*self.keys))
+
+    def _merge_newest(self, spark: SparkSession, runs: Sequence[_Run]) -> None:
+        sizes = [Folder(spark, f"{self.path}/{run.name}").n_bytes() for run in runs]
+        first = len(runs) - 1
+        while first and sizes[first - 1] <= _MERGE_RATIO * sum(sizes[first:]):
+            first -= 1
+        if first < len(runs) - 1:
+            self._store(runs[-1]._replace(first=runs[first].first), self._scan(spark, runs[first:]), first == 0)
+
     def _current_rows(self, rows: DataFrame) -> DataFrame:
         order = F.desc(self.version) if self.highest_wins else F.asc(self.version)
         return first_per_group(rows, self.keys, [order])

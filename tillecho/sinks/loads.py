@@ -10,16 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class ChangedInput(RuntimeError):
+    """Input that was delivered before now holds other rows, so it can neither be skipped nor be sent again."""
+
+
 @dataclass(frozen=True)
 class Load:
-    """Names one delivery of rows: the `batch_id`-th of a `writer`, such as a checkpointed stream."""
+    """Names one delivery of rows: the `batch_id`-th of a `writer`, such as a checkpointed stream.
+
+    A load from input that may change describes its `content`, which a warehouse table checks when it comes again.
+    """
 
     writer: str
     batch_id: int = 0
+    content: str = ""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_]{1,64}", self.writer):
             raise ValueError(f"a writer's name is 1 to 64 letters, digits and underscores: {self.writer!r}")
+        if not re.fullmatch(r"[A-Za-z0-9_]{0,48}", self.content):
+            raise ValueError(f"a load's content is described by up to 48 such characters: {self.content!r}")
 
     @property
     def id(self) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillecho.jvm import java_class, jdbc_connection
 from tillecho.operators.frames import cached
 from tillecho.session import runs_locally
-from tillecho.sinks.loads import Load
+from tillecho.sinks.loads import ChangedInput, Load
 
 SETTING_PREFIX = "spark.tillecho.warehouse."
 
@@ -69,11 +69,12 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A table that is created from its first load's schema and then appended to.
+    """A table that is appended to by column name, and created from the first load's schema if it is missing.
 
     Spark commits each task's rows separately, so a load goes to a staging table first. One transaction
     then copies it over and records it in `<name>_loads`: readers never see part of a load, and a load
-    that is sent again is skipped. The extra column `load_slice` lets Spark read the table in parallel.
+    that is sent again is skipped. A table created here has an extra column, `load_slice`, by which Spark
+    reads it in parallel; a table that exists is never altered.
     `stored_names` gives columns other names in the database than they have in Spark.
     """
 
@@ -86,7 +87,7 @@ class WarehouseTable:
             raise ValueError(f"not a plain table name: {self.name!r}")
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        with closing(jdbc_connection(rows.sparkSession, self.warehouse.url, self.warehouse.options)) as connection:
+        with self._connect(rows.sparkSession) as connection:
             if self._is_recorded(connection, load):
                 return
             with cached(self._sliced(self.storable(rows))) as rows:
@@ -95,17 +96,20 @@ class WarehouseTable:
                 if not any(self._deliver(connection, rows, n_rows, load) for _ in range(_STAGING_ATTEMPTS)):
                     raise RuntimeError(f"load {load.id} did not reach {self.name} with its {n_rows} rows")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, split_by: str = "parsed_date") -> DataFrame:
+        """All rows. A table without `load_slice` is read in ranges of the date or number `split_by`, if it has that."""
         warehouse = self.warehouse
-        rows = spark.read.jdbc(
-            warehouse.url,
-            self.name,
-            column=_SLICE,
-            lowerBound=0,
-            upperBound=_N_SLICES,
-            numPartitions=warehouse.connections,
-            properties={"fetchsize": str(_ROWS_PER_INSERT), **warehouse.options},
-        )
+        with self._connect(spark) as connection:
+            existing = self._columns(connection)
+            column, bounds = existing.get(_SLICE), [0, _N_SLICES]
+            if not column and (column := existing.get(split_by.lower())):
+                name = _quoted(connection, column)
+                bounds = [_first_value(connection, f"SELECT {end}({name}) FROM {self.name}") for end in ("MIN", "MAX")]
+        options = {"fetchsize": _ROWS_PER_INSERT, **warehouse.options, "url": warehouse.url, "dbtable": self.name}
+        if column and None not in bounds:
+            options |= {"partitionColumn": column, "numPartitions": warehouse.connections}
+            options |= {"lowerBound": bounds[0], "upperBound": bounds[1]}
+        rows = spark.read.format("jdbc").options(**options).load()
         return rows.drop(_SLICE).withColumnsRenamed({stored: name for name, stored in self.stored_names.items()})
 
     def storable(self, rows: DataFrame) -> DataFrame:
@@ -124,13 +128,15 @@ class WarehouseTable:
     def _deliver(self, connection: JavaObject, rows: DataFrame, n_rows: int, load: Load) -> bool:
         """Stage and commit a load. False, with nothing stored, if a retried task staged its rows twice."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        quote = connection.getMetaData().getIdentifierQuoteString()
-        columns = ", ".join(quote + name.replace(quote, quote * 2) + quote for name in rows.columns)
+        existing = self._columns(connection)
+        sent = [name for name in rows.columns if name != _SLICE or _SLICE in existing]
+        sources = ", ".join(_quoted(connection, name) for name in sent)
+        targets = ", ".join(_quoted(connection, existing.get(name.lower(), name)) for name in sent)
         try:
             self._save(rows, staging, "error")
             with _transaction(connection):
-                _execute(connection, f"INSERT INTO {self.name}_loads VALUES ('{load.id}', {n_rows})")
-                copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                _execute(connection, f"INSERT INTO {self.name}_loads VALUES ('{_ledger_entry(load)}', {n_rows})")
+                copy = f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {staging}"
                 complete = _execute(connection, copy) == n_rows
                 if complete:
                     connection.commit()
@@ -141,12 +147,25 @@ class WarehouseTable:
 
     def _is_recorded(self, connection: JavaObject, load: Load) -> bool:
         ledger = f"{self.name}_loads"
+        same_name = f"LIKE '{load.id}:%'" if load.content else f"= '{load.id}'"
         try:
-            with closing(connection.createStatement()) as statement:
-                return statement.executeQuery(f"SELECT 1 FROM {ledger} WHERE load_id = '{load.id}'").next()
+            recorded = _first_value(connection, f"SELECT load_id FROM {ledger} WHERE load_id {same_name}")
         except Py4JJavaError:
-            _execute(connection, f"CREATE TABLE {ledger} (load_id VARCHAR(100) PRIMARY KEY, n_rows BIGINT)")
+            _execute(connection, f"CREATE TABLE {ledger} (load_id VARCHAR(140) PRIMARY KEY, n_rows BIGINT)")
             return False
+        if recorded not in (None, _ledger_entry(load)):
+            raise ChangedInput(f"{self.name} holds load {load.id} with other content; add rows as new files")
+        return recorded is not None
+
+    def _connect(self, spark: SparkSession) -> closing[JavaObject]:
+        return closing(jdbc_connection(spark, self.warehouse.url, self.warehouse.options))
+
+    def _columns(self, connection: JavaObject) -> dict[str, str]:
+        """The table's column names, by their lower case."""
+        with closing(connection.createStatement()) as statement:
+            layout = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+            names = [layout.getColumnName(number + 1) for number in range(layout.getColumnCount())]
+        return {name.lower(): name for name in names}
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """The rows in one task per connection, each with its slice.
@@ -161,6 +180,21 @@ class WarehouseTable:
         rows.write.jdbc(self.warehouse.url, table, mode, options)
 
 
+def _ledger_entry(load: Load) -> str:
+    return f"{load.id}:{load.content}" if load.content else load.id
+
+
+def _quoted(connection: JavaObject, name: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return quote + name.replace(quote, quote * 2) + quote
+
+
+def _first_value(connection: JavaObject, sql: str) -> str | None:
+    with closing(connection.createStatement()) as statement:
+        result = statement.executeQuery(sql)
+        return result.getString(1) if result.next() else None
+
+
 def _execute(connection: JavaObject, sql: str) -> int:
     with closing(connection.createStatement()) as statement:
         return statement.executeLargeUpdate(sql)

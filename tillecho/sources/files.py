@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,17 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _ANY_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class ParquetFiles:
+    """A stored table that grows by new files, as the source of a job."""
+
+    path: str
+    schema: str
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return file_stream(spark, self.path, "parquet", self.schema)
+
+
 def file_stream(
     spark: SparkSession,
     path: str,

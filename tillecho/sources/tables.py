@@ -32,6 +32,7 @@ SCHEMAS = {
     "order_messages": MESSAGE_SCHEMA,
     "tweet_files": FILE_TABLE_SCHEMA,
     "order_files": FILE_TABLE_SCHEMA,
+    "tweet_exports": FILE_TABLE_SCHEMA,
     "brand_rules": RULE_SCHEMA,
     "brand_rule_edits": f"edit_id bigint, edit_kind string, {RULE_SCHEMA}",
     "first_names": "first_name string, name_class string",

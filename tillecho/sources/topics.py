@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillecho.feeds import Feed
-from tillecho.folders import Folder
+from tillecho.folders import Folder, require_atomic_rename
 from tillecho.operators.frames import deal_out
 from tillecho.session import parallelism
 from tillecho.sinks.loads import Load
@@ -62,6 +62,7 @@ class FolderTopic:
         return deal_out(messages, self.min_partitions)
 
     def write(self, rows: DataFrame, load: Load) -> None:
+        require_atomic_rename(self.path)
         spark = rows.sparkSession
         folder = Folder(spark, self.path)
         if folder.names(f"segment-*-{load.id}"):

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillecho.feeds import Feed
+from tillecho.operators.frames import deal_out, extra_tasks
 from tillecho.operators.messages import encode
-from tillecho.sinks.loads import Load
 from tillecho.sources.csv_files import CsvSource
 from tillecho.sources.topics import Topic
-from tillecho.streaming.runner import Route, run
+from tillecho.streaming.runner import Route, Source, run
 
 
 def publish_job(spark: SparkSession, route: Route[CsvSource, Topic]) -> DataStreamWriter:
@@ -29,6 +29,10 @@ def run_publisher(spark: SparkSession, routes: Sequence[Route[CsvSource, Topic]]
     run(spark, *jobs, every=every)
 
 
-def publish_history(records: DataFrame, feed: Feed, topic: Topic, name: str = "history") -> None:
-    """Publish stored records in one load. A folder topic ignores a second load of the same `name`."""
-    topic.write(encode(records, feed), Load(name))
+def publish_stored_job(spark: SparkSession, route: Route[Source, Topic], feed: Feed) -> DataStreamWriter:
+    """Publish the rows that a history or raw table has gained since the checkpoint."""
+
+    def messages(rows: DataFrame) -> DataFrame:
+        return encode(deal_out(rows, extra_tasks(rows)).drop(CsvSource.origin), feed)
+
+    return route.job(spark, messages)

@@ -13,6 +13,7 @@ from typing import Generic, Protocol, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillecho.folders import scratch_scope
 from tillecho.session import parallelism, setting, shuffle_partitions
 from tillecho.sinks.lake import StreamedTable
 from tillecho.sinks.loads import Load, Sink
@@ -64,7 +65,8 @@ def load_into(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink.write(prepare(batch) if prepare else batch, Load(query_id.replace("-", ""), batch_id))
+        with scratch_scope():
+            sink.write(prepare(batch) if prepare else batch, Load(query_id.replace("-", ""), batch_id))
 
     return _checkpointed(stream, checkpoint).outputMode(output_mode).foreachBatch(deliver)
 
@@ -89,6 +91,12 @@ def run(spark: SparkSession, *jobs: DataStreamWriter, every: str | None = None)
                 query.stop()
 
 
+def run_in_turn(spark: SparkSession, *steps: Sequence[DataStreamWriter], every: str | None = None) -> None:
+    """Like `run`, for steps whose jobs read what the step before writes, and so must drain after it."""
+    for jobs in [[job for step in steps for job in step]] if every else steps:
+        run(spark, *jobs, every=every)
+
+
 def _checkpointed(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
     """A writer that resumes from a checkpoint, and that progress reports know by it."""
     return stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)

@@ -2,6 +2,7 @@
 
 A message counts however late it comes, so these aggregations have no watermark. Their state holds one
 row per label and day or time window: it grows with the calendar, not with the number of messages.
+Tweets are first scored and tagged batch by batch into a narrow table, which works for lookups of any size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tillecho.operators.facts import Enricher, dated, from_customers, timed, wit
 from tillecho.operators.messages import decode
 from tillecho.reports import correlation
 from tillecho.reports.daily import tweet_counts
-from tillecho.sinks.lake import DELETED, KeyedTable, VersionedTable
+from tillecho.sinks.lake import DELETED, AppendTable, KeyedTable, VersionedTable
 from tillecho.streaming.runner import Route, Source, load_into
 
 
@@ -38,16 +39,33 @@ def daily_sales_job(spark: SparkSession, route: Route) -> DataStreamWriter:
     return _merge_updates(totals, route)
 
 
+def scores_table(path: str) -> AppendTable:
+    """The time, sentiment and brand of each customer tweet that has a time."""
+    columns = "parsed_date timestamp, day date, sentiment_score double, sentiment_label string, brand string"
+    return AppendTable(path, columns)
+
+
+def scores_job(spark: SparkSession, route: Route, scorer: Enricher, tagger: Enricher | None = None) -> DataStreamWriter:
+    """Append to a `scores_table` from the tweet topic. Without a tagger, the brand is null."""
+
+    def scores(messages: DataFrame) -> DataFrame:
+        scored = scorer(timed(with_time(from_customers(decode(messages, TWEETS)))))
+        tagged = tagger(scored) if tagger else scored.withColumn("brand", F.lit(None).cast("string"))
+        return tagged.select("parsed_date", "day", "sentiment_score", "sentiment_label", "brand")
+
+    return route.job(spark, scores)
+
+
 def hourly_sentiment_table(path: str) -> KeyedTable:
     """The mix of sentiment per UTC hour and brand."""
     return KeyedTable(path, ["hour_start", "brand"])
 
 
-def hourly_sentiment_job(spark: SparkSession, route: Route, scorer: Enricher, tagger: Enricher) -> DataStreamWriter:
-    """Keep an `hourly_sentiment_table` up to date from the tweet topic."""
+def hourly_sentiment_job(spark: SparkSession, route: Route) -> DataStreamWriter:
+    """Keep an `hourly_sentiment_table` up to date from a `scores_table`."""
     hour_start = F.timestamp_seconds(time_slot(F.col("parsed_date"), HOUR) * HOUR)
     counts = (
-        tagger(_scored_tweets(spark, route.source, scorer))
+        route.source.read_stream(spark)
         .groupBy(hour_start.alias("hour_start"), "brand")
         .agg(
             F.count("*").alias("n_tweets"),
@@ -67,18 +85,16 @@ def alerts_table(path: str) -> KeyedTable:
 def alerts_job(
     spark: SparkSession,
     route: Route,
-    scorer: Enricher,
-    tagger: Enricher,
     window: str = "60 minutes",
     slide: str = "15 minutes",
     min_complaints: int = 3,
 ) -> DataStreamWriter:
-    """Raise an alert for each window in which most of a brand's tweets are complaints, or withdraw it.
+    """Raise an alert for each window of a `scores_table` with mostly complaints about a brand, or withdraw it.
 
     Counts only rise, so a window below `min_complaints` never had an alert that needs withdrawing.
     """
     changes = (
-        tagger(_scored_tweets(spark, route.source, scorer))
+        route.source.read_stream(spark)
         .where(F.col("brand") != UNKNOWN_BRAND)
         .groupBy(F.window("parsed_date", window, slide), "brand")
         .agg(*tweet_counts())
@@ -90,17 +106,16 @@ def alerts_job(
 
 
 def comparison_job(
-    spark: SparkSession, sales: Source, tweets: Source, table: VersionedTable, checkpoint: str, scorer: Enricher
+    spark: SparkSession, sales: Source, scores: Source, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
     """Keep both feeds' totals on their shared days, and the correlation to date, up to date.
 
-    Both topics flow into one aggregation, so it doesn't matter which runs ahead. One late message changes
-    the correlation of every later day, so the table, which has one row per day, is replaced each time.
+    The sales topic and a `scores_table` flow into one aggregation, so it doesn't matter which runs ahead. One late
+    message changes the correlation of every later day, so the table, with its one row per day, is replaced each time.
     """
     lines = dated(decode(sales.read_stream(spark), SALES, ["order_date", "sales"])).select("day", "sales")
-    scores = _scored_tweets(spark, tweets, scorer).select("day", "sentiment_score")
     days = (
-        lines.unionByName(scores, allowMissingColumns=True)
+        lines.unionByName(scores.read_stream(spark).select("day", "sentiment_score"), allowMissingColumns=True)
         .groupBy("day")
         .agg(
             total("sales").alias("revenue"),
@@ -113,10 +128,6 @@ def comparison_job(
     return load_into(days, table, checkpoint, correlation.to_date, output_mode="complete")
 
 
-def _scored_tweets(spark: SparkSession, topic: Source, scorer: Enricher) -> DataFrame:
-    return timed(with_time(scorer(from_customers(decode(topic.read_stream(spark), TWEETS)))))
-
-
 def _merge_updates(totals: DataFrame, route: Route) -> DataStreamWriter:
     """Only the rows that a batch changes reach the table."""
     return load_into(totals, route.sink, route.checkpoint, output_mode="update")
