@@ -16,7 +16,7 @@ LABEL = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int3
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 _SYLLABLES = "ka lo mi ren tas vu pé dor sil nu ba gro".split()
-_CLASHING = """_fields _row _salt _head _tail _group _plan _identity _winner _redacted row key size range count group
+_CLASHING = """_fields _row _salt _head _tail _group _plan _id _winner _redacted row key size range count group
     fingerprint score kept n_words n_tokens secrets personal_data signatures token_ids host verdict TARGET a.b"""
 
 

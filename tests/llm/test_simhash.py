@@ -46,7 +46,15 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, expected, tmp_path):
 def test_one_row_of_each_group_stays(spark, expected):
     firsts = {(row["doc_id"], row["text"], "?") for row, (own, _, first) in zip(ROWS, expected) if own == first}
     kept = drop_near_duplicates(with_clashes(frame(spark, ROWS)))
-    assert_same_rows(kept.select("doc_id", "text", "_identity"), list(firsts))
+    assert_same_rows(kept.select("doc_id", "text", "_id"), list(firsts))
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    kept = drop_near_duplicates(frame(spark, ROWS[:2]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept.explain()
+    # One exchange moves the documents, and the other the keys of those that stay.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(_no_id") == 2
 
 
 @pytest.mark.parametrize("max_distance, list_limit", [(2, 3), (3, 1000)])

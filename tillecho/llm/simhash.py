@@ -53,10 +53,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the row with the smallest id, null last. A hash of the text settles ties, and of rows equal in id and
     text any one stays.
     """
-    name = spare_name(docs, "identity")
-    identity = record(is_null=F.col("doc_id").isNull(), doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    firsts = _grouped(docs, identity, shingle_words, max_distance).groupBy("group").agg(F.min("identity").alias(name))
-    return docs.withColumn(name, identity).dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
+    # Plain keys without nulls let the join reuse the shuffle that drops repeated rows, so texts move only once.
+    keys = {
+        spare_name(docs, "no_id"): F.col("doc_id").isNull(),
+        spare_name(docs, "id"): F.coalesce("doc_id", F.lit(0).cast(docs.select("doc_id").schema[0].dataType)),
+        spare_name(docs, "text_hash"): F.xxhash64("text"),
+    }
+    grouped = _grouped(docs, record(**keys), shingle_words, max_distance)
+    firsts = grouped.groupBy("group").agg(F.min("identity").alias("first")).select("first.*")
+    return docs.withColumns(keys).dropDuplicates(list(keys)).join(firsts, list(keys), "left_semi").drop(*keys)
 
 
 def near_links(distinct: DataFrame, max_distance: int, list_limit: int = 256) -> DataFrame:
