@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, frame, odd_documents, prose, span_row, with_clashes, write_corpus
+from tests.llm.corpus import frame, odd_documents, prose, span_row, with_clashes, write_corpus
 from tests.support import assert_same_rows, read_table
 from tillecho.llm.kernels import crf, lstm
 from tillecho.llm.kernels.personal_data import KINDS
