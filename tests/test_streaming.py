@@ -30,7 +30,6 @@ from tests.support import (
     write_tables,
 )
 from tillecho.feeds import FEEDS, SALES, TWEETS
-from tillecho.folders import Folder, shared_root
 from tillecho.operators.brands import BrandTagger
 from tillecho.operators.sentiment import SentimentScorer
 from tillecho.plans import available_plans
@@ -148,10 +147,9 @@ def test_settings_name_the_topic_and_the_warehouse(spark, awkward_dir, tmp_path)
 def test_live_totals_take_lookups_of_any_size_and_free_their_scratch(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr("tillecho.sources.tables.SentimentScorer", partial(SentimentScorer, max_inline_words=1))
     monkeypatch.setattr("tillecho.sources.tables.BrandTagger", partial(BrandTagger, max_inline_rules=1))
-    scratch = Folder(spark, shared_root(spark))
-    before = scratch.names()
+    monkeypatch.setattr("tillecho.folders.shared_root", lambda _: f"{tmp_path}/scratch")
     assert_same_rows(available_plans()[name](spark, awkward_dir, tmp_path), specified(awkward_dir, name))
-    assert scratch.names() == before
+    assert list((tmp_path / "scratch").iterdir()) == []
 
 
 def test_a_lookup_that_fits_badly_is_named_in_a_warning(spark, tmp_path, caplog):
