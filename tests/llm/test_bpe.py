@@ -1,9 +1,12 @@
 import os
 import struct
+import sys
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +60,14 @@ def test_ids_and_decoding_equal_the_library(spark, library, sample_dir, tmp_path
     assert_same_rows(encode_and_decode(spark, write_corpus(tmp_path, rows)), expected)
 
 
+def test_the_newest_letters_and_all_white_space_are_split_as_the_library_does(spark, library):
+    characters = regex.findall(r"[\p{L}\p{N}\p{Z}\p{Cc}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    doubtful = [character for character in characters if unicodedata.category(character)[0] in "CZ"]
+    texts = [f"{character}'s 1{character}'t a {character} b" for character in doubtful]
+    encoded = frame(spark, documents(texts)).coalesce(1).select(Tokenizer().encode())
+    assert [ids for (ids,) in encoded.collect()] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_decoding_undoes_encoding_and_tolerates_odd_ids(spark, library):
     tokenizer = Tokenizer()
     docs = with_clashes(frame(spark, documents(TEXTS))).coalesce(1).withColumn("token_ids", tokenizer.encode())

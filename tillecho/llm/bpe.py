@@ -1,18 +1,23 @@
 """Byte-level BPE encoding and decoding with a published vocabulary, without a shuffle.
 
 The ids are those of the `tokenizers` library without added special tokens, truncation or padding. The merging is
-done by the segment trees of `kernels.merge_tree`. What counts as a letter or digit follows the `regex` package, so
-characters too new for that library's Unicode tables may be split differently.
+done by the segment trees of `kernels.merge_tree`. That library is asked only which characters it takes for letters
+and digits, since this depends on its version of Unicode; executors don't need it.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import sys
+from functools import cache
 from pathlib import Path
 
+import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillecho.llm.columns import whole_text, with_fields
 from tillecho.llm.kernels.batches import MEGABYTE, streaming_udf
@@ -81,4 +86,22 @@ def _codec(settings: dict) -> Codec:
     tokens |= {number: marker.encode() for marker, number in specials.items()}
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
     merges = [(to_bytes(left), to_bytes(right)) for left, right in pairs]
-    return Codec([tokens.get(number, b"") for number in range(max(tokens) + 1)], merges, specials)
+    return Codec([tokens.get(number, b"") for number in range(max(tokens) + 1)], merges, specials, _piece_pattern())
+
+
+@cache
+def _piece_pattern() -> str:
+    """The pieces that byte-level tokenizers merge within: contractions, words, numbers, other marks and white space."""
+    # Naming the ASCII members first spares most characters the list of exceptions.
+    letter, digit = f"[a-zA-Z{_known_members('L')}]", f"[0-9{_known_members('N')}]"
+    return rf"(?V1)'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+
+
+def _known_members(category: str) -> str:
+    """A character class for a Unicode category, less the members that are too new for the `tokenizers` library."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    members = "".join(regex.findall(rf"\p{{{category}}}+", characters))
+    # The library cuts them into runs that it knows and runs that it doesn't, in turn.
+    unknown_runs = ByteLevel(add_prefix_space=False).pre_tokenize_str(members)[1::2]
+    exceptions = "".join(f"{members[start]}-{members[end - 1]}" for _, (start, end) in unknown_runs)
+    return rf"[^\P{{{category}}}{exceptions}]"

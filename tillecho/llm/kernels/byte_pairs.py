@@ -13,14 +13,16 @@ import regex
 from tillecho.llm.kernels.batches import lists_of
 from tillecho.llm.kernels.merge_tree import GAP, Merges
 
-# The pieces that byte-level tokenizers merge within: contractions, words, numbers, other marks and white space.
-_PIECE = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 
 class Codec:
-    """`tokens` gives each id's bytes, `merges` the pairs by rank, and `specials` the ids of whole marker strings."""
+    """`tokens` gives each id's bytes, `merges` the pairs by rank, and `specials` the ids of whole marker strings.
+
+    No merge reaches beyond one match of the pattern `piece`.
+    """
 
-    def __init__(self, tokens: Sequence[bytes], merges: Sequence[tuple[bytes, bytes]], specials: Mapping[str, int]):
+    def __init__(
+        self, tokens: Sequence[bytes], merges: Sequence[tuple[bytes, bytes]], specials: Mapping[str, int], piece: str
+    ):
         ids = {token: number for number, token in enumerate(tokens)}
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         self._merges = Merges(np.array(rules, np.int64).reshape(-1, 3))
@@ -29,7 +31,7 @@ class Codec:
         self._specials = dict(specials)
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._piece = regex.compile(_PIECE)
+        self._piece = regex.compile(piece)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A piece is merged once, however often the slice holds it."""
