@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpus import LABEL, frame, odd_documents, prose, with_clashes, write_corpus
+from tests.llm.corpus import LABEL, documents, frame, odd_documents, prose, with_clashes, write_corpus
 from tests.support import read_table, records, tuples
 from tillecho.llm.kernels.positive_unlabelled import SparseRows, fit_weights, negative_risk
 from tillecho.llm.queries import score_toxicity
@@ -39,6 +39,14 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert np.mean([row.predicted for row in held_out if not toxic[row.doc_id]]) < 0.03
 
 
+def test_no_telling_term_is_left_out_however_many_there_are(spark):
+    abusive = " ".join(map(str, range(20_000)))
+    harmless = " ".join(map(str, range(20_000, 40_000)))
+    confirmed, unlabelled = [abusive] * 8, [abusive] * 8 + [harmless] * 72
+    model = ToxicityModel.fit(frame(spark, documents(confirmed)), frame(spark, documents(unlabelled)), prior=0.1)
+    assert len(model.vectorizer.chosen_terms) > 19_500
+
+
 def test_without_confirmed_texts_all_score_the_prior(spark):
     docs = with_clashes(frame(spark, ROWS[-20:])).coalesce(1)
     model = ToxicityModel.from_labels(docs, frame(spark, [{"doc_id": -n, "toxic": n // 4} for n in range(1, 5)], LABEL))

@@ -36,16 +36,14 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_rows: int = 50_000, max_terms: int = 16_384
-    ) -> ToxicityModel:
+    def fit(cls, confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_rows: int = 50_000) -> ToxicityModel:
         """`prior` is the share of toxic texts among the unlabelled ones, which may include the confirmed ones.
 
-        The weights of at most `max_terms` terms are fitted on at most `max_rows` rows of either kind. If there are
+        Every term that stands out gets a weight, fitted on at most `max_rows` rows of either kind. If there are
         no rows of one kind, or no term stands out, every text scores the prior.
         """
         prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
-        vectorizer = Vectorizer(_telling_terms(confirmed, unlabelled, prior, max_terms))
+        vectorizer = Vectorizer(_telling_terms(confirmed, unlabelled, prior))
         positive, mixed = (_sampled_vectors(docs, vectorizer, max_rows) for docs in (confirmed, unlabelled))
         n_slots = len(vectorizer.chosen_terms)
         if not (n_slots and positive.n_rows and mixed.n_rows):
@@ -76,8 +74,8 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int) -> np.ndarray:
-    """The terms for which chance is the worst explanation of how many confirmed texts hold them."""
+def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
+    """All terms that more confirmed texts hold than chance explains. Being hashes, there are 2^TERM_BITS at most."""
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
         return docs.select(whole_text()).mapInArrow(task_document_counts, "term long, n_docs long").toDF("term", name)
@@ -91,8 +89,7 @@ def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, prior: float, ma
     evidence = found * F.log(found / expected) - found + expected
     # A term that only toxic texts use has a lift of 1 / prior.
     stands_out = (found > max(_MIN_LIFT, prior**-0.5) * expected) & (evidence > _MIN_EVIDENCE)
-    best = counts.where(stands_out).orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
+    return counts.where(stands_out).select("term").toArrow()["term"].to_numpy()
 
 
 def _sampled_vectors(docs: DataFrame, vectorizer: Vectorizer, max_rows: int) -> SparseRows:
