@@ -3,15 +3,18 @@
 import datetime as dt
 import json
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import NAMES, assert_same_rows, specified, tuples, write_tables
 from tillecho.cli import main
+from tillecho.operators.brands import BrandTagger
 from tillecho.operators.facts import with_flat_brand_info
+from tillecho.operators.sentiment import SentimentScorer
 from tillecho.sinks.facts import FactTable
-from tillecho.sinks.lake import AppendTable, VersionedTable
+from tillecho.sinks.lake import AppendTable, MarkedTable, VersionedTable
 from tillecho.sinks.warehouse import Warehouse
 from tillecho.sources.topics import FolderTopic
 
@@ -59,7 +62,7 @@ def test_publish_process_and_report(spark, tmp_path, files, topics, into, caplog
     tweets = table("fact_tweets").read(spark).select("text", "brand", "sentiment_label", "parsed_date")
     assert tuples(tweets) == [("my iPad is\nawful 😡", "Apple", "Negative", dt.datetime(2017, 10, 31, 22, 10, 47))]
     assert "fact_tweets: batch 0 read 2 rows" in caplog.text
-    assert (tmp_path / "fact_sales" / "_spark_metadata").exists() == (into == "object store")
+    assert (tmp_path / "fact_sales" / "_stored").exists() == (into == "object store")
 
     output = facts if into == "warehouse" else f"{tmp_path}/reports"
     main(["dashboard", f"--facts={facts}", f"--output={output}"], spark)
@@ -146,3 +149,15 @@ def test_obsolete_names_replaced_versions_and_leaves_them(spark, tmp_path, capsy
 def test_list_describes_every_plan(capsys):
     main(["list"])
     assert "daily_revenue: Revenue and number of sales lines per day." in capsys.readouterr().out
+
+
+def test_facts_on_an_object_store_take_lookups_that_are_too_large_for_a_plan(
+    spark, tmp_path, files, topics, monkeypatch
+):
+    monkeypatch.setattr("tillecho.cli.is_on_object_store", lambda path: True)
+    monkeypatch.setattr("tillecho.cli.BrandTagger", partial(BrandTagger, max_inline_rules=0))
+    monkeypatch.setattr("tillecho.cli.SentimentScorer", partial(SentimentScorer, max_inline_words=0))
+    main(["publish", *files, *topics], spark)
+    main(["process", f"--facts={tmp_path}", "--names=starter", "--lexicon=starter", "--trace", *topics], spark)
+    stored = MarkedTable(f"{tmp_path}/fact_tweets", "brand string, sentiment_label string, batch_id bigint")
+    assert tuples(stored.read(spark)) == [("Apple", "Negative", 0)]

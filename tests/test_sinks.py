@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, tuples
 from tillecho import folders
 from tillecho.jvm import jdbc_connection
-from tillecho.sinks.lake import DELETED, AppendTable, KeyedTable, VersionedTable
+from tillecho.sinks.lake import (
+    DELETED,
+    AppendTable,
+    KeyedTable,
+    MarkedTable,
+    StreamedTable,
+    VersionedTable,
+    obsolete_folders,
+)
 from tillecho.sinks.loads import Load
 from tillecho.sinks.warehouse import SETTING_PREFIX, Warehouse, WarehouseTable
 from tillecho.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
+from tillecho.streaming.runner import Route, run
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +28,10 @@ def warehouse(spark, tmp_path_factory):
     return Warehouse.embedded(spark, str(tmp_path_factory.mktemp("warehouse")))
 
 
-@pytest.fixture(params=["lake", "warehouse"])
+@pytest.fixture(params=["lake", "object store", "warehouse"])
 def table(request, tmp_path):
+    if request.param == "object store":
+        return MarkedTable(str(tmp_path / "table"), "id bigint")
     if request.param == "lake":
         return AppendTable(str(tmp_path / "table"))
     return request.getfixturevalue("warehouse").table(request.node.originalname)
@@ -45,6 +56,27 @@ def test_a_failed_load_stores_nothing_and_can_be_resent(spark, table):
     assert table.read(spark).count() == 101
 
 
+def test_an_attempt_without_its_marker_is_not_read_and_is_obsolete_once_resent(spark, tmp_path, monkeypatch):
+    table = MarkedTable(str(tmp_path), "id bigint")
+    with monkeypatch.context() as crash:
+        crash.setattr(folders.Folder, "touch", lambda folder, name: None)
+        table.write(spark.range(2), Load("a", 1))
+    (unfinished,) = tmp_path.iterdir()
+    assert table.read(spark).collect() == obsolete_folders(spark, table.path) == []
+    table.write(spark.range(2), Load("a", 1))
+    assert tuples(table.read(spark)) == [(0,), (1,)]
+    assert obsolete_folders(spark, table.path) == [str(unfinished)]
+
+
+def test_a_marked_table_continues_a_streamed_one_from_its_checkpoint(spark, tmp_path):
+    source = AppendTable(f"{tmp_path}/source", "id bigint")
+    for number, kind in enumerate([StreamedTable, MarkedTable]):
+        source.write(spark.range(number, number + 1), Load("a", number))
+        route = Route(source, kind(f"{tmp_path}/table", "id bigint"), f"{tmp_path}/progress")
+        run(spark, route.job(spark))
+    assert tuples(route.sink.read(spark)) == [(0,), (1,)]
+
+
 def test_the_warehouse_returns_values_unchanged(spark, warehouse):
     schema = "text string, amount double, flag boolean, day date, at timestamp"
     rows = [("😀 é 注文\n'x' " * 20_000, 104997.88, True, NOON.date(), NOON), ("", -0.1, False, None, None), (None,) * 5]

@@ -22,7 +22,7 @@ from tillecho.plans import available_plans
 from tillecho.reports.dashboard import dashboard_tables
 from tillecho.session import build_session
 from tillecho.sinks.facts import TARGET_FILE_BYTES, FactTable
-from tillecho.sinks.lake import StreamedTable, VersionedTable, obsolete_folders
+from tillecho.sinks.lake import MarkedTable, VersionedTable, obsolete_folders
 from tillecho.sinks.loads import Load, Sink
 from tillecho.sinks.repair import repair as repair_table
 from tillecho.sinks.warehouse import Warehouse, WarehouseTable
@@ -60,8 +60,6 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def process(spark: SparkSession, args: Namespace) -> None:
     """Decode and enrich the topics' new messages, and append them to fact_sales and fact_tweets."""
-    if args.trace and is_on_object_store(args.facts):
-        raise SystemExit("--trace is not available for facts on an object store")
     sales, tweets = (
         Route(_topic(args, feed), _fact_table(spark, args, feed), f"{args.checkpoints}/fact_{feed.name}")
         for feed in FEEDS
@@ -150,14 +148,14 @@ def _file_route(spark: SparkSession, args: Namespace, feed: Feed, sink: Sink) ->
     return Route(files, sink, f"{args.checkpoints}/{args.command}_{feed.name}")
 
 
-def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTable | StreamedTable | FactTable:
+def _fact_table(spark: SparkSession, args: Namespace, feed: Feed) -> WarehouseTable | MarkedTable | FactTable:
     name = f"fact_{feed.name}"
     if args.facts.startswith("jdbc:"):
         headers = {field.name: field.key for field in feed.pick()}
         return Warehouse.configured(spark, args.facts).table(name, headers if args.header_names else None)
     if args.header_names:
         raise SystemExit("--header-names needs a JDBC URL in --facts")
-    kind = StreamedTable if is_on_object_store(args.facts) else FactTable
+    kind = MarkedTable if is_on_object_store(args.facts) else FactTable
     return kind(f"{args.facts}/{name}", FACT_SCHEMAS[feed])
 
 

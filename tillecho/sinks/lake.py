@@ -24,6 +24,7 @@ from tillecho.sources.files import file_stream
 DELETED = "_deleted"
 _BATCH_ID = "_batch_id"
 _LOAD_ID = "load_id"
+_STORED = "_stored"
 
 # A run is merged with the newer ones once it is at most so many times as large as they are together.
 _MERGE_RATIO = 1.5
@@ -52,6 +53,41 @@ class AppendTable:
         return file_stream(spark, self.path, "parquet", self.schema or self.read(spark).schema)
 
 
+@dataclass(frozen=True)
+class MarkedTable:
+    """An appended table that needs no rename of a folder, for object stores.
+
+    Each attempt at a load gets a subfolder, which counts once an empty marker file with its name is created. Read
+    it with `read`, which passes over failed attempts. It may continue a StreamedTable, whose rows it then includes.
+    """
+
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, load: Load) -> None:
+        markers = Folder(rows.sparkSession, f"{self.path}/{_STORED}/{load.id}")
+        if not markers.names():
+            attempt = f"{_LOAD_ID}={load.id}-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{attempt}")
+            markers.touch(attempt)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in self._stored(spark)]
+        rows = spark.read.schema(self.schema).parquet(*folders)
+        if Folder(spark, f"{self.path}/_spark_metadata").exists():
+            return StreamedTable(self.path, self.schema).read(spark).unionByName(rows)
+        return rows
+
+    def obsolete(self, spark: SparkSession) -> list[str]:
+        """The failed attempts at loads that have since been stored."""
+        stored = {name.rpartition("-")[0]: name for name in self._stored(spark)}
+        attempts = Folder(spark, self.path).names(f"{_LOAD_ID}=*")
+        return [f"{self.path}/{name}" for name in attempts if stored.get(name.rpartition("-")[0], name) != name]
+
+    def _stored(self, spark: SparkSession) -> list[str]:
+        return Folder(spark, f"{self.path}/{_STORED}").names(f"*/{_LOAD_ID}=*")
+
+
 @dataclass(frozen=True)
 class StreamedTable:
     """A table that one stream appends to through Spark's own file sink.
@@ -235,7 +271,8 @@ class KeyedTable:
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
     """The subfolders that new readers of the table at a path no longer open, whichever kind it is."""
-    return VersionedTable(path).obsolete(spark) + KeyedTable(path, keys=()).obsolete(spark)
+    kinds = [VersionedTable(path), KeyedTable(path, keys=()), MarkedTable(path, schema="")]
+    return [folder for table in kinds for folder in table.obsolete(spark)]
 
 
 def _visible(rows: DataFrame) -> DataFrame:
