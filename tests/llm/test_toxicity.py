@@ -47,6 +47,12 @@ def test_no_telling_term_is_left_out_however_many_there_are(spark):
     assert len(model.vectorizer.chosen_terms) > 19_500
 
 
+def test_without_a_telling_term_all_score_the_prior(spark):
+    docs = frame(spark, documents([prose(1)] * 4))
+    model = ToxicityModel.fit(docs, docs, prior=0.25)
+    assert [row.score for row in model.score(docs).collect()] == pytest.approx([0.25] * 4)
+
+
 def test_without_confirmed_texts_all_score_the_prior(spark):
     docs = with_clashes(frame(spark, ROWS[-20:])).coalesce(1)
     model = ToxicityModel.from_labels(docs, frame(spark, [{"doc_id": -n, "toxic": n // 4} for n in range(1, 5)], LABEL))
