@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, frame, lower_ascii, odd_documents, prose, with_clashes, words, write_corpus
 from tests.support import assert_same_rows, read_table
-from tillecho.llm.kernels.context_mixing import ORDERS, task_bit_counts, total_bits
+from tillecho.llm.kernels.context_mixing import ORDERS, task_bit_counts, task_log_odds, total_bits, warmed_up
 from tillecho.llm.language_model import ContextMixingModel
 from tillecho.llm.queries import score_likelihood
 from tillecho.llm.unigrams import UnigramModel
@@ -30,6 +30,42 @@ def plain_base_scores(rows, training):
     ]
 
 
+def bits_in_context(text):
+    """Per byte of a text and its end, each bit with the contexts that it is predicted from."""
+    data = b"\xff" * max(ORDERS) + lower_ascii(text).encode() + b"\xff"
+    for at in range(max(ORDERS), len(data)):
+        bits = f"{data[at]:08b}"
+        yield [(int(bits[n]), [(data[at - order : at], bits[:n]) for order in ORDERS]) for n in range(8)]
+
+
+def plain_total_bits(text, training):
+    """The mixing model one bit at a time, with contexts that are not hashed."""
+    seen = [step for known in training for byte in bits_in_context(known) for step in byte]
+    counts = Counter((context, bit) for bit, contexts in seen for context in contexts)
+
+    def log_odds(context):
+        zeros, ones = (max(counts[context, bit] - 1, 0) + 0.4 for bit in (0, 1))
+        return round(12 * math.log(ones / zeros)) / 12
+
+    weights, corrections, total = np.full((8, 2, len(ORDERS)), 1.2 / len(ORDERS)), np.zeros((8, 21)), 0.0
+    steps = list(bits_in_context(text))
+    for first in range(0, len(steps), 256):
+        gradient, errors = np.zeros_like(weights), np.zeros_like(corrections)
+        for byte in steps[first : first + 256]:
+            for place, (bit, contexts) in enumerate(byte):
+                inputs = np.array([log_odds(context) for context in contexts])
+                gate = int(inputs[-1] != 0)
+                mixed = min(max(weights[place, gate] @ inputs, -10), 10)
+                cell = int(mixed + 10.5)
+                one = 1 / (1 + math.exp(-min(max(mixed + corrections[place, cell], -10), 10)))
+                total -= math.log2(one if bit else 1 - one)
+                gradient[place, gate] += (bit - one) * inputs
+                errors[place, cell] += bit - one
+        weights += (0.001 * gradient).clip(-0.1, 0.1)
+        corrections += 0.005 * errors
+    return total
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return ContextMixingModel.fit(with_clashes(frame(spark, TRAINING)), table_bits=18)
@@ -74,6 +110,14 @@ def test_every_bit_of_every_text_is_counted_once_per_order():
     assert np.frombuffer(data, np.uint32).reshape(-1, 2).sum(axis=0).tolist() == list(len(ORDERS) * np.bincount(bits))
 
 
+def test_code_lengths_equal_a_plain_walk_over_the_bits():
+    training, texts = [prose(n, 60) for n in range(4)], [prose(9, 150), prose(9, 70)[::-1], "Ünï 😀", ""]
+    shards = task_log_odds(task_bit_counts(23, iter([pa.record_batch({"text": training})])))
+    table = np.frombuffer(b"".join(shard["log_odds"][0].as_py() for shard in shards), np.int8)
+    bits = total_bits(table, warmed_up(table, []), pa.array(texts)).to_pylist()
+    assert bits == pytest.approx([plain_total_bits(text, training) for text in texts], rel=2e-3)
+
+
 def test_a_score_ignores_the_other_texts_and_is_a_probability(model):
     texts = [prose(n, 3 * n) for n in range(40)]
     alone = [total_bits(model.table, model.start, pa.array([text]))[0].as_py() for text in texts]

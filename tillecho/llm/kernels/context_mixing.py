@@ -26,6 +26,12 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOG_ODDS_UNIT = 1 / 12
 _BYTES_PER_FLUSH = 512 * MEGABYTE
 
+# Per bit place and byte: the bit, and its cell in the tree of a context. Cells are numbered depth first, beginning
+# with the branch of the letters, so that the eight lookups for most bytes fall into one cache line.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).view(np.int8)
+_STEPS = np.where(_BITS == _BITS[:, [ord("a")]], 1, 128 >> np.arange(8)[:, None])
+_PATHS = _STEPS.cumsum(axis=0) - _STEPS
+
 _BLOCK = 256
 _TEXTS_AT_ONCE = 16
 _MAX_LOG_ODDS = 10
@@ -79,7 +85,8 @@ def warmed_up(table: np.ndarray, texts: Sequence[str]) -> Mixer:
 def total_bits(table: np.ndarray, start: Mixer, texts: pa.Array) -> pa.Array:
     """The code length of each text and its end. Every text begins with the same mixer and adapts a copy of it."""
     grams, starts, lengths = _grams(texts)
-    bits = np.zeros(len(texts))
+    # Numpy puts its own large arrays on huge pages, unlike unpickled ones, which speeds up random lookups.
+    table, bits = table.copy(), np.zeros(len(texts))
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         chosen = longest_first[first : first + _TEXTS_AT_ONCE]
@@ -97,16 +104,20 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _context_cells(grams: np.ndarray, order: int, table_bits: int) -> np.ndarray:
     """Where the 255 cells of a context begin. They overlap those of others, of which most are never used."""
-    context = (grams << 8) >> (64 - 8 * order) | np.uint64(order << 56)
-    mixed = context * _HASH_FACTOR
-    return (((mixed ^ (mixed >> 32)) * _HASH_FACTOR) >> (64 - table_bits)).view(np.int64)
+    mixed = grams << 8
+    mixed >>= 64 - 8 * order
+    mixed |= order << 56
+    mixed *= _HASH_FACTOR
+    mixed ^= mixed >> 32
+    mixed *= _HASH_FACTOR
+    mixed >>= 64 - table_bits
+    return mixed.view(np.int64)
 
 
 def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per bit place of the top byte: the earlier bits under a leading 1, and the bit itself."""
-    marked = (grams >> 56).astype(np.int16) | 256
-    paths = np.stack([marked >> shift for shift in reversed(range(8))])
-    return (paths >> 1).astype(np.int64), paths & 1
+    """Per bit place of the top byte: the cell that its earlier bits lead to, and the bit itself."""
+    top = (grams >> 56).view(np.int64)
+    return _PATHS.take(top, axis=1, mode="wrap"), _BITS.take(top, axis=1, mode="wrap")
 
 
 def _count_bits(counts: np.ndarray, table_bits: int, texts: pa.Array) -> None:
@@ -146,26 +157,50 @@ def _code_side_by_side(
     return bits, mixer
 
 
+def _predictions(table: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stored log-odds as [predictor, bit place, text, byte], and the bits that they predict."""
+    grams, table_bits = block.ravel(), len(table).bit_length() - 1
+    paths, bits = _bit_paths(grams)
+    stored, cells = np.empty((len(ORDERS), *paths.shape), np.int8), np.empty_like(paths)
+    for own, order in zip(stored, ORDERS):
+        np.add(paths, _context_cells(grams, order, table_bits), out=cells)
+        table.take(cells, out=own, mode="wrap")
+    return stored.reshape(-1, 8, *block.shape), bits.reshape(8, *block.shape)
+
+
 def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-    """The bits that one block of each text costs. The mixer is then moved towards the block, in place."""
-    table_bits = len(table).bit_length() - 1
-    paths, bits = _bit_paths(block)
-    stored = np.stack([table.take(_context_cells(block, order, table_bits) + paths) for order in ORDERS], axis=2)
-    inputs = np.multiply(stored, _LOG_ODDS_UNIT, dtype=np.float32)
-    gate = (stored[:, :, -1] != 0).astype(np.float32)
-
-    by_gate = mixer.weights @ inputs
-    mixed = (by_gate[:, :, 0] + gate * (by_gate[:, :, 1] - by_gate[:, :, 0])).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    first_cells = np.arange(0, mixer.corrections.size, _MAP_CELLS).reshape(-1, 8).T[:, :, None]
-    cells = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.int32) + first_cells
-    refined = (mixed + mixer.corrections.take(cells)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    sign = (2 * bits - 1).astype(np.float32)
-    chance = 1 / (1 + np.exp(-sign * refined))
-
-    error = sign * (1 - chance) * is_text.astype(np.float32)
-    gated = error * gate
-    gradient = np.stack([error - gated, gated], axis=2) @ inputs.mT
-    mixer.weights[...] += (_MIXER_RATE * gradient).clip(-_MAX_STEP, _MAX_STEP)
+    """The bits that one block of each text costs. The mixer is then moved towards the block, in place.
+
+    Steps overwrite their input where they can, so that the block stays in the processor's cache.
+    """
+    stored, bits = _predictions(table, block)
+    inputs = stored.astype(np.float32).transpose(1, 2, 0, 3)
+    gate = (stored[-1] != 0).view(np.int8).astype(np.float32)
+    sign = ((2 * bits - 1) * is_text.view(np.int8)).astype(np.float32)
+
+    unknown, known = both = np.empty((2, *gate.shape), np.float32)
+    by_gate = both.transpose(1, 2, 0, 3)
+    np.matmul(mixer.weights * _LOG_ODDS_UNIT, inputs, out=by_gate)
+    known -= unknown
+    known *= gate
+    log_odds = _bounded(unknown + known)
+
+    cells = (log_odds + (_MAX_LOG_ODDS + 0.5)).astype(np.int16)
+    cells += np.arange(0, mixer.corrections.size, _MAP_CELLS, np.int16).reshape(-1, 8).T[:, :, None]
+    cells = cells.astype(np.intp)
+    log_odds += mixer.corrections.take(cells, mode="wrap")
+    log_odds *= sign
+    odds = np.exp(_bounded(log_odds), out=log_odds)
+    total = odds + 1
+    error, chance = np.divide(sign, total, out=sign), np.divide(odds, total, out=odds)
+
+    np.multiply(error, gate, out=known)
+    np.subtract(error, known, out=unknown)
+    mixer.weights[...] += (_MIXER_RATE * _LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
     errors = np.bincount(cells.ravel(), error.ravel(), mixer.corrections.size)
     mixer.corrections[...] += _MAP_RATE * errors.reshape(mixer.corrections.shape)
     return -(np.log2(chance.prod(axis=0)) * is_text).sum(axis=1, dtype=float)
+
+
+def _bounded(log_odds: np.ndarray) -> np.ndarray:
+    return log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds)
