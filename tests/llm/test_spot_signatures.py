@@ -16,7 +16,13 @@ def variant(seed):
     return " ".join(token for token in tokens if chance.random() > 0.01) + " All of the rights are with the owner."
 
 
-ROWS = odd_documents([*map(variant, range(60)), variant(3).upper(), "home | shop | cart", "home | shop | help", "the"])
+def listing(stem, n_words):
+    return " ".join(f"{stem}{n}" for n in range(n_words))
+
+
+MENUS = ["home | shop | cart", "home | shop | help", "the"]
+GAPS = [f"{listing('x', n)} of the {listing('y', n)} and {listing('z', 49 - n)}" for n in (0, 24, 25, 49)]
+ROWS = odd_documents([*map(variant, range(60)), variant(3).upper(), *MENUS, *GAPS])
 
 
 def plain_signatures(text, chain_length=2, distance=1):
@@ -27,8 +33,10 @@ def plain_signatures(text, chain_length=2, distance=1):
         return tuple(itertools.islice(content, distance - 1, chain_length * distance, distance))
 
     anchored = {(token, *chain(at)) for at, token in enumerate(tokens) if token in COMMON_WORDS}
-    starts = [at for at, token in enumerate(tokens) if token not in COMMON_WORDS]
-    return frozenset(anchored | {chain(at) for at in (starts[:1] if anchored else starts)})
+    runs = itertools.groupby(range(len(tokens)), key=lambda at: tokens[at] in COMMON_WORDS)
+    gaps = [list(run) for is_common, run in runs if not is_common]
+    starts = [gap[0] for gap in gaps[:1]] + [at for gap in gaps if len(gap) > 24 or not anchored for at in gap]
+    return frozenset(anchored | set(map(chain, starts)))
 
 
 def jaccard(a, b, floor=0.0):
@@ -49,6 +57,20 @@ def test_likeness_equals_that_of_plain_signature_sets(spark, chain_length, dista
     )
 
 
+def test_a_shared_footer_does_not_hide_a_body_without_common_words(spark):
+    body, other_body, footer = listing("слово", 200), listing("слово", 5) + " " + listing("λέξη", 200), " Back to top"
+    texts = {"text": body + footer, "bare": body, "other": other_body + footer}
+    rows = spark.range(1).withColumns({name: F.lit(text) for name, text in texts.items()})
+    compared = SpotSigs().compare(rows, {"bare": "bare", "other": "other"}).first()
+    assert compared.near_bare > 0.95 and compared.near_other < 0.05
+
+
+def test_a_menu_within_prose_leaves_the_signatures_alone(spark):
+    texts = [f"the old mill stood {menu} by the quiet river" for menu in ("", listing("link", 20))]
+    plain, with_menu = spark.range(1).select(*(SpotSigs().signatures(F.lit(text)) for text in texts)).first()
+    assert plain == with_menu
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8])
 def test_matching_equals_a_comparison_of_all_pairs(spark, threshold):
     sets = [(row["doc_id"], plain_signatures(row["text"])) for row in ROWS]

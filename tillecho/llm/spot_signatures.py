@@ -43,27 +43,43 @@ class Matches(NamedTuple):
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """Signatures of an anchor and a chain of `chain_length` content words, taking every `spot_distance`-th."""
+    """Signatures of an anchor and a chain of `chain_length` content words, taking every `spot_distance`-th.
+
+    Up to `max_gap` words without an anchor, such as a menu, are passed over.
+    """
 
     anchors: Sequence[str] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
+    max_gap: int = 24
 
     def signatures(self, text: Column | str) -> Column:
         """The sorted set of a whole text's hashed signatures, ignoring case and punctuation.
 
-        The start of the text is an anchor too. In a text without common words a chain starts at every word, so
-        that lists and other languages can be told apart. A null or empty text, or one without words, has none.
+        The start of the text is an anchor too. In a longer gap between anchors, and in a text without common words,
+        a chain starts at every word, so that lists and other languages can be told apart even under a shared footer.
+        A null or empty text, or one without words, has no signatures.
         """
 
         def chain(content: Column, first: Column) -> list[Column]:
             return [F.get(content, first + (n * self.spot_distance - 1)) for n in range(1, self.chain_length + 1)]
 
+        def in_long_gaps(spots: Column, n_content: Column) -> Column:
+            passed_over = F.when(F.size(spots) > 0, self.max_gap).otherwise(0)
+
+            def places(gap: Column) -> Column:
+                start = F.coalesce(F.get(spots, gap - 1) - (gap - 1), F.lit(0))
+                end = F.coalesce(F.get(spots, gap) - gap, n_content)
+                return F.when(end - start > passed_over, F.sequence(start, end - 1))
+
+            return F.flatten(F.array_compact(F.transform(F.sequence(F.lit(0), F.size(spots)), places)))
+
         def sign(words: Column, spots: Column, content: Column) -> Column:
             # An anchor at place `spot`, after n other anchors, comes after `spot - n` content words.
             anchored = F.transform(spots, lambda spot, n: F.xxhash64(words[spot], *chain(content, spot - n)))
-            unanchored = F.when(F.size(spots) > 0, F.slice(content, 1, 1)).otherwise(content)
-            return F.array_union(anchored, F.transform(unanchored, lambda _, at: F.xxhash64(*chain(content, at))))
+            opening = F.array_repeat(F.lit(0), F.least(F.size(content), F.lit(1)))
+            unanchored = F.concat(opening, in_long_gaps(spots, F.size(content)))
+            return F.array_union(anchored, F.transform(unanchored, lambda at: F.xxhash64(*chain(content, at))))
 
         def split_up(words: Column) -> Column:
             marks = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at).otherwise(-1))
@@ -116,6 +132,8 @@ def as_hex(signatures: Column) -> Column:
 
 def length_partition(length: Column, threshold: float) -> Column:
     """Partitions grow geometrically, so that sets as alike as `threshold` are in the same one or in neighbours."""
+    if not 0 < threshold <= 1:
+        raise ValueError("a threshold of likeness must be above 0 and at most 1")
     return F.floor(F.log(F.greatest(length, F.lit(1))) / (_ROUNDING_SLACK - math.log(threshold)))
 
 
