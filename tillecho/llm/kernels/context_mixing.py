@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillecho.llm.kernels.batches import MEGABYTE, run_starts, text_slices
 
@@ -26,13 +27,14 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOG_ODDS_UNIT = 1 / 12
 _BYTES_PER_FLUSH = 512 * MEGABYTE
 
-# Per bit place and byte: the bit, and its cell in the tree of a context. Cells are numbered depth first, beginning
-# with the branch of the letters, so that the eight lookups for most bytes fall into one cache line.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).view(np.int8)
-_STEPS = np.where(_BITS == _BITS[:, [ord("a")]], 1, 128 >> np.arange(8)[:, None])
+# Per bit place and byte, the bit's cell in the tree of a context. Cells are numbered depth first, beginning with
+# the branch of the letters, so that the eight lookups for most bytes fall into one cache line.
+_BIT_VALUES = 128 >> np.arange(8, dtype=np.uint8)[:, None]
+_STEPS = np.maximum((np.arange(256) ^ ord("a")) & _BIT_VALUES, 1)
 _PATHS = _STEPS.cumsum(axis=0) - _STEPS
 
 _BLOCK = 256
+_LEADING_ONES = np.tri(_BLOCK + 1, _BLOCK, -1, np.int8)
 _TEXTS_AT_ONCE = 16
 _MAX_LOG_ODDS = 10
 _MAP_CELLS = 2 * _MAX_LOG_ODDS + 1
@@ -103,12 +105,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _context_cells(grams: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """Where the 255 cells of a context begin. They overlap those of others, of which most are never used."""
-    mixed = grams << 8
-    mixed >>= 64 - 8 * order
-    mixed |= order << 56
-    mixed *= _HASH_FACTOR
-    mixed ^= mixed >> 32
+    """Where the 255 cells of a context begin. They overlap those of others, of which most are never used.
+
+    The hash is Knuth's multiplicative one, of the context under a byte of ones that tells the orders apart.
+    """
+    mixed = grams >> (56 - 8 * order)
+    mixed |= 0xFF << 8 * order
     mixed *= _HASH_FACTOR
     mixed >>= 64 - table_bits
     return mixed.view(np.int64)
@@ -117,7 +119,7 @@ def _context_cells(grams: np.ndarray, order: int, table_bits: int) -> np.ndarray
 def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per bit place of the top byte: the cell that its earlier bits lead to, and the bit itself."""
     top = (grams >> 56).view(np.int64)
-    return _PATHS.take(top, axis=1, mode="wrap"), _BITS.take(top, axis=1, mode="wrap")
+    return _PATHS.take(top, axis=1, mode="wrap"), (top.astype(np.uint8) & _BIT_VALUES != 0).view(np.int8)
 
 
 def _count_bits(counts: np.ndarray, table_bits: int, texts: pa.Array) -> None:
@@ -148,12 +150,12 @@ def _code_side_by_side(
 ) -> tuple[np.ndarray, Mixer]:
     """The bits of texts that are given longest first, and their mixers afterwards."""
     mixer = Mixer(start.weights.repeat(len(starts), axis=1), start.corrections.repeat(len(starts), axis=0))
-    bits = np.zeros(len(starts))
+    bits, blocks = np.zeros(len(starts)), sliding_window_view(grams, _BLOCK)
     for done in range(0, lengths[0], _BLOCK):
-        n_open, places = np.count_nonzero(lengths > done), np.arange(done, done + _BLOCK)
+        n_open = np.count_nonzero(lengths > done)
         own = Mixer(mixer.weights[:, :n_open], mixer.corrections[:n_open])
-        block = grams[starts[:n_open, None] + places]
-        bits[:n_open] += _predict_then_learn(table, own, block, places < lengths[:n_open, None])
+        is_text = _LEADING_ONES.take(lengths[:n_open] - done, axis=0, mode="clip")
+        bits[:n_open] += _predict_then_learn(table, own, blocks[starts[:n_open] + done], is_text)
     return bits, mixer
 
 
@@ -176,7 +178,7 @@ def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_t
     stored, bits = _predictions(table, block)
     inputs = stored.astype(np.float32).transpose(1, 2, 0, 3)
     gate = (stored[-1] != 0).view(np.int8).astype(np.float32)
-    sign = ((2 * bits - 1) * is_text.view(np.int8)).astype(np.float32)
+    sign = ((2 * bits - 1) * is_text).astype(np.float32)
 
     unknown, known = both = np.empty((2, *gate.shape), np.float32)
     by_gate = both.transpose(1, 2, 0, 3)
@@ -197,8 +199,10 @@ def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_t
     np.multiply(error, gate, out=known)
     np.subtract(error, known, out=unknown)
     mixer.weights[...] += (_MIXER_RATE * _LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
-    errors = np.bincount(cells.ravel(), error.ravel(), mixer.corrections.size)
-    mixer.corrections[...] += _MAP_RATE * errors.reshape(mixer.corrections.shape)
+    # Not `zeros_like`: with the dtype of an unpickled array, `add.at` takes a path that is twenty times slower.
+    errors = np.zeros(mixer.corrections.shape, np.float32)
+    np.add.at(errors.ravel(), cells.ravel(), error.ravel())
+    mixer.corrections[...] += _MAP_RATE * errors
     return -(np.log2(chance.prod(axis=0)) * is_text).sum(axis=1, dtype=float)
 
 
