@@ -19,8 +19,6 @@ from tillecho.llm.kernels.batches import MEGABYTE, summary_udf
 from tillecho.llm.kernels.context_mixing import N_SHARDS, Mixer, task_bit_counts, task_log_odds, total_bits, warmed_up
 from tillecho.llm.sampling import bounded_sample
 
-_MAX_WARM_UP_BYTES = 16_384
-
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -30,11 +28,13 @@ class ContextMixingModel:
     start: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 23, warm_up_texts: int = 200) -> ContextMixingModel:
+    def fit(
+        cls, docs: DataFrame, table_bits: int = 23, warm_up_texts: int = 200, warm_up_bytes: int = 16_384
+    ) -> ContextMixingModel:
         """Count all whole texts into 2^`table_bits` cells. Without rows, a text's first bits all cost 1.
 
         The mixer goes on learning in every text that it scores. Only the state it starts from is fitted here, on at
-        most `warm_up_texts` texts of up to 16 kB.
+        most `warm_up_texts` texts of up to `warm_up_bytes` each.
         """
         if not 9 <= table_bits <= 28:
             raise ValueError("table_bits must be from 9 to 28, since every task holds the table")
@@ -48,7 +48,7 @@ class ContextMixingModel:
         table = np.zeros((1 << table_bits) + 256, np.int8)
         for shard, log_odds in shards.collect():
             table.reshape(N_SHARDS, -1)[shard] = np.frombuffer(log_odds, np.int8)
-        short_text = F.when(F.octet_length("text") <= _MAX_WARM_UP_BYTES, whole_text())
+        short_text = F.when(F.octet_length("text") <= warm_up_bytes, whole_text())
         sample = bounded_sample(docs.select(short_text, F.xxhash64("text").alias("key")), warm_up_texts, "key")
         return cls(table, warmed_up(table, list(dict.fromkeys(text for text, _ in sample.collect() if text))))
 
