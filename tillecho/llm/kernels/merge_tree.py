@@ -22,6 +22,7 @@ class Merges:
 
     def __init__(self, rules: np.ndarray):
         self._pairs = pd.Index((rules[:, 0] << 32) + rules[:, 1])
+        self._rank_of = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         self._merged = rules[:, 2].copy()
         self._no_rank = len(rules)
 
@@ -84,18 +85,19 @@ class Merges:
         return symbols.reshape(pieces.shape)
 
     def _merge_alone(self, piece: np.ndarray) -> np.ndarray:
-        """The same steps for one long piece, on lists, which are faster than arrays of one element."""
+        """The same steps for one long piece, on memory views: fast for single elements, and no larger than arrays."""
         width = piece.shape[1]
-        tree, symbols = self._trees(piece)[0].tolist(), piece[0].tolist()
-        before, after = [width - 1, *range(width - 1)], [*range(1, width), 0]
+        tree, symbols = memoryview(self._trees(piece)[0]), memoryview(piece[0])
+        before, after = (memoryview(np.roll(np.arange(width, dtype=np.uint32), shift)) for shift in (1, -1))
 
         def update(place: int) -> None:
             pair = (symbols[place] << 32) + symbols[after[place]]
-            value = (self._pairs.get_loc(pair) if pair in self._pairs else self._no_rank) * width + place
-            node = width + place
+            value, node = self._rank_of.get(pair, self._no_rank) * width + place, width + place
             while node and tree[node] != value:
                 tree[node] = value
-                value, node = min(value, tree[node ^ 1]), node >> 1
+                if (sibling := tree[node ^ 1]) < value:
+                    value = sibling
+                node >>= 1
 
         while tree[1] < self._no_rank * width:
             rank, at = divmod(tree[1], width)
@@ -104,4 +106,4 @@ class Merges:
             symbols[at], symbols[gone], after[at], before[right] = int(self._merged[rank]), GAP, right, at
             for place in (gone, before[at], at):
                 update(place)
-        return np.array([symbols])
+        return piece
