@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import documents, frame, lower_ascii, odd_documents, prose, with_clashes, words, write_corpus
 from tests.support import assert_same_rows, read_table
-from tillecho.llm.kernels.context_mixing import ORDERS, task_bit_counts, task_log_odds, total_bits, warmed_up
+from tillecho.llm.kernels.context_mixing import total_bits, warmed_up
+from tillecho.llm.kernels.context_table import ORDERS, ContextTable, task_gram_counts, task_log_odds
 from tillecho.llm.language_model import ContextMixingModel
 from tillecho.llm.queries import score_likelihood
 from tillecho.llm.unigrams import UnigramModel
@@ -68,7 +69,7 @@ def plain_total_bits(text, training):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ContextMixingModel.fit(with_clashes(frame(spark, TRAINING)), table_bits=18)
+    return ContextMixingModel.fit(with_clashes(frame(spark, TRAINING)))
 
 
 def test_base_scores_equal_a_plain_count(spark, sample_dir, tmp_path):
@@ -99,23 +100,44 @@ def test_familiar_text_costs_fewer_bits_than_scrambled_text(spark, model):
 
 
 def test_counts_do_not_depend_on_the_partitioning(spark, model):
-    assert (ContextMixingModel.fit(frame(spark, TRAINING).coalesce(1), table_bits=18).table == model.table).all()
+    table = ContextMixingModel.fit(frame(spark, TRAINING).coalesce(1)).table
+    assert np.array_equal(table.grams, model.table.grams) and np.array_equal(table.log_odds, model.table.log_odds)
 
 
 def test_every_bit_of_every_text_is_counted_once_per_order():
     texts = ["", "aaaaaaaaaaaa", "é" * 300, prose(1)]
-    (shards,) = task_bit_counts(12, iter([pa.record_batch({"text": texts})]))
-    data = b"".join(pa.decompress(row["counts"], row["size"], "zstd") for row in shards.to_pylist())
+    rows = pa.Table.from_batches(task_gram_counts(iter([pa.record_batch({"text": texts})])))
+    counted = np.unpackbits(rows["gram"].to_numpy().astype(np.uint8).repeat(rows["count"].to_numpy()))
     bits = np.unpackbits(np.frombuffer(b"".join(text.lower().encode() + b"\xff" for text in texts), np.uint8))
-    assert np.frombuffer(data, np.uint32).reshape(-1, 2).sum(axis=0).tolist() == list(len(ORDERS) * np.bincount(bits))
+    assert np.bincount(counted).tolist() == list(len(ORDERS) * np.bincount(bits))
 
 
 def test_code_lengths_equal_a_plain_walk_over_the_bits():
     training, texts = [prose(n, 60) for n in range(4)], [prose(9, 150), prose(9, 70)[::-1], "Ünï 😀", ""]
-    shards = task_log_odds(task_bit_counts(23, iter([pa.record_batch({"text": training})])))
-    table = np.frombuffer(b"".join(shard["log_odds"][0].as_py() for shard in shards), np.int8)
+    counts = pa.Table.from_batches(task_gram_counts(iter([pa.record_batch({"text": training})])))
+    rows = pa.Table.from_batches(task_log_odds(iter(counts.sort_by("gram").to_batches(7))))
+    table = ContextTable(rows["gram"].to_numpy(), rows["log_odds"].to_numpy())
     bits = total_bits(table, warmed_up(table, []), pa.array(texts)).to_pylist()
-    assert bits == pytest.approx([plain_total_bits(text, training) for text in texts], rel=2e-3)
+    assert bits == pytest.approx([plain_total_bits(text, training) for text in texts], rel=1e-5)
+
+
+def test_unseen_contexts_stay_unknown_however_varied_the_training_texts(spark):
+    # This noise is made up for the test. It has no byte in common with the scored text.
+    noise = np.random.default_rng(0).integers(33, 127, (20, 20_000), np.uint8)
+    varied = ContextMixingModel.fit(frame(spark, documents([row.tobytes().decode() for row in noise] * 2)))
+    text = "".join(map(chr, range(0x410, 0x450)))
+    first, whole = total_bits(varied.table, warmed_up(varied.table, []), pa.array([text[0], text])).to_pylist()
+    assert whole - first == pytest.approx(8 * len(text[1:].encode()))
+
+
+@pytest.mark.parametrize("max_common", [0, 500])
+def test_joining_the_rare_contexts_gives_the_same_scores(spark, model, max_common):
+    docs = with_clashes(frame(spark, odd_documents([prose(1), prose(999), prose(5)[::-1]])))
+    split = ContextMixingModel.fit(frame(spark, TRAINING), max_common=max_common)
+    assert np.count_nonzero(split.table.log_odds) <= max_common < np.count_nonzero(model.table.log_odds)
+    joined, shipped = split.score(docs), model.score(docs)
+    assert joined.columns == shipped.columns
+    assert_same_rows(joined.select("doc_id", "score"), [tuple(row) for row in shipped["doc_id", "score"].collect()])
 
 
 def test_a_score_ignores_the_other_texts_and_is_a_probability(model):

@@ -1,4 +1,4 @@
-"""Predicting the bits of a text by logistic mixing of hashed contexts, as in the PAQ compressors (Mahoney, 2005).
+"""Predicting the bits of a text by logistic mixing of contexts, as in the PAQ compressors (Mahoney, 2005).
 
 A predictor of order k looks up how often 0 and 1 followed the last k bytes and the bits of the current byte so far.
 A mixer adds up the predictors' log-odds, with a set of weights that a gate picks by the bit's place and by whether
@@ -8,31 +8,16 @@ map learn online: they predict a block of a text, and only then adapt to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillecho.llm.kernels.batches import MEGABYTE, run_starts, text_slices
+from tillecho.llm.kernels.context_table import LOG_ODDS_UNIT, ORDERS, ContextTable, byte_windows, grams_of
 
-ORDERS = (1, 2, 3, 5)
-N_SHARDS = 256
-
-# This byte, which UTF-8 never uses, is the context before a text and the symbol that ends it.
-_END = b"\xff"
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_LOG_ODDS_UNIT = 1 / 12
-_BYTES_PER_FLUSH = 512 * MEGABYTE
-
-# Per bit place and byte, the bit's cell in the tree of a context. Cells are numbered depth first, beginning with
-# the branch of the letters, so that the eight lookups for most bytes fall into one cache line.
 _BIT_VALUES = 128 >> np.arange(8, dtype=np.uint8)[:, None]
-_STEPS = np.maximum((np.arange(256) ^ ord("a")) & _BIT_VALUES, 1)
-_PATHS = _STEPS.cumsum(axis=0) - _STEPS
-
 _BLOCK = 256
 _LEADING_ONES = np.tri(_BLOCK + 1, _BLOCK, -1, np.int8)
 _TEXTS_AT_ONCE = 16
@@ -48,109 +33,32 @@ class Mixer(NamedTuple):
     corrections: np.ndarray
 
 
-def task_bit_counts(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of 0 and 1 per table cell over a task's texts, as compressed (shard, counts) rows."""
-    counts, n_bytes = np.zeros(2 * ((1 << table_bits) + 256), np.uint32), 0
-    for texts in text_slices(batches, 4 * MEGABYTE):
-        _count_bits(counts, table_bits, texts)
-        n_bytes += texts.nbytes
-        if n_bytes >= _BYTES_PER_FLUSH:
-            yield _as_shards(counts)
-            counts[:], n_bytes = 0, 0
-    if n_bytes:
-        yield _as_shards(counts)
-
-
-def task_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up rows sorted by shard, and turn each shard's counts into one byte of log-odds per cell.
-
-    Each count is lowered by one, so that a text from the training data gains little from having been seen itself.
-    """
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for shard, parts in groupby(rows, key=lambda row: row[0]):
-        unpacked = (pa.decompress(data, size, "zstd") for _, size, data in parts)
-        totals = sum(np.frombuffer(counts, np.uint32).astype(float) for counts in unpacked)
-        zeros, ones = (np.maximum(totals[bit::2] - 1, 0) + 0.4 for bit in (0, 1))
-        log_odds = np.rint(np.log(ones / zeros) / _LOG_ODDS_UNIT).clip(-127, 127).astype(np.int8)
-        yield pa.record_batch({"shard": [shard], "log_odds": [log_odds.tobytes()]})
-
-
-def warmed_up(table: np.ndarray, texts: Sequence[str]) -> Mixer:
+def warmed_up(table: ContextTable, texts: Sequence[str]) -> Mixer:
     """The mean state of a mixer that learns online from one text after the other."""
     weights = np.full((8, 1, 2, len(ORDERS)), 1.2 / len(ORDERS), np.float32)
     states = [Mixer(weights, np.zeros((1, 8, _MAP_CELLS), np.float32))]
     for text in texts:
-        states.append(_code_side_by_side(table, states[-1], *_grams(pa.array([text])))[1])
+        states.append(_code_side_by_side(table, states[-1], *byte_windows(pa.array([text]), _BLOCK))[1])
     return Mixer(*(np.mean(part, axis=0) for part in zip(*states[len(states) // 4 :])))
 
 
-def total_bits(table: np.ndarray, start: Mixer, texts: pa.Array) -> pa.Array:
+def total_bits(table: ContextTable, start: Mixer, texts: pa.Array) -> pa.Array:
     """The code length of each text and its end. Every text begins with the same mixer and adapts a copy of it."""
-    grams, starts, lengths = _grams(texts)
-    # Numpy puts its own large arrays on huge pages, unlike unpickled ones, which speeds up random lookups.
-    table, bits = table.copy(), np.zeros(len(texts))
+    windows, starts, lengths = byte_windows(texts, _BLOCK)
+    bits = np.zeros(len(texts))
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         chosen = longest_first[first : first + _TEXTS_AT_ONCE]
-        bits[chosen], _ = _code_side_by_side(table, start, grams, starts[chosen], lengths[chosen])
+        bits[chosen], _ = _code_side_by_side(table, start, windows, starts[chosen], lengths[chosen])
     return pa.array(bits)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte, with A-Z lower-cased, on top of the seven before it; and each text's first gram and their number."""
-    lowered = [text.lower() for text in texts.cast(pa.binary()).to_pylist()]
-    data = (_END * 7).join([b"", *lowered, _END * _BLOCK])
-    lengths = np.array([len(text) + 1 for text in lowered], int)
-    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), np.cumsum(lengths + 6) - lengths - 6, lengths
-
-
-def _context_cells(grams: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """Where the 255 cells of a context begin. They overlap those of others, of which most are never used.
-
-    The hash is Knuth's multiplicative one, of the context under a byte of ones that tells the orders apart.
-    """
-    mixed = grams >> (56 - 8 * order)
-    mixed |= 0xFF << 8 * order
-    mixed *= _HASH_FACTOR
-    mixed >>= 64 - table_bits
-    return mixed.view(np.int64)
-
-
-def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per bit place of the top byte: the cell that its earlier bits lead to, and the bit itself."""
-    top = (grams >> 56).view(np.int64)
-    return _PATHS.take(top, axis=1, mode="wrap"), (top.astype(np.uint8) & _BIT_VALUES != 0).view(np.int8)
-
-
-def _count_bits(counts: np.ndarray, table_bits: int, texts: pa.Array) -> None:
-    """Equal grams are counted at once. Sorted by their newest byte first, they stay sorted as the order falls."""
-    grams, starts, lengths = _grams(texts)
-    grams = np.concatenate([grams[:0], *(grams[start : start + length] for start, length in zip(starts, lengths))])
-    grams.sort()
-    repeats = np.ones(len(grams), np.uint32)
-    for order in sorted(ORDERS, reverse=True):
-        grams &= np.uint64(2**64 - 2 ** (56 - 8 * order))
-        firsts = run_starts(grams)
-        grams, repeats = grams[firsts], np.add.reduceat(repeats, firsts, dtype=np.uint32)
-        for first in range(0, len(grams), _BLOCK * _TEXTS_AT_ONCE):
-            part = slice(first, first + _BLOCK * _TEXTS_AT_ONCE)
-            paths, bits = _bit_paths(grams[part])
-            cells = 2 * (_context_cells(grams[part], order, table_bits) + paths) + bits
-            np.add.at(counts, cells.ravel(), np.tile(repeats[part], 8))
-
-
-def _as_shards(counts: np.ndarray) -> pa.RecordBatch:
-    shards = np.split(counts, N_SHARDS)
-    data = [pa.compress(shard, "zstd", asbytes=True) for shard in shards]
-    return pa.record_batch({"shard": range(N_SHARDS), "size": [shard.nbytes for shard in shards], "counts": data})
-
-
 def _code_side_by_side(
-    table: np.ndarray, start: Mixer, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    table: ContextTable, start: Mixer, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, Mixer]:
     """The bits of texts that are given longest first, and their mixers afterwards."""
     mixer = Mixer(start.weights.repeat(len(starts), axis=1), start.corrections.repeat(len(starts), axis=0))
-    bits, blocks = np.zeros(len(starts)), sliding_window_view(grams, _BLOCK)
+    bits, blocks = np.zeros(len(starts)), sliding_window_view(windows, _BLOCK)
     for done in range(0, lengths[0], _BLOCK):
         n_open = np.count_nonzero(lengths > done)
         own = Mixer(mixer.weights[:, :n_open], mixer.corrections[:n_open])
@@ -159,18 +67,15 @@ def _code_side_by_side(
     return bits, mixer
 
 
-def _predictions(table: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _predictions(table: ContextTable, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stored log-odds as [predictor, bit place, text, byte], and the bits that they predict."""
-    grams, table_bits = block.ravel(), len(table).bit_length() - 1
-    paths, bits = _bit_paths(grams)
-    stored, cells = np.empty((len(ORDERS), *paths.shape), np.int8), np.empty_like(paths)
-    for own, order in zip(stored, ORDERS):
-        np.add(paths, _context_cells(grams, order, table_bits), out=cells)
-        table.take(cells, out=own, mode="wrap")
+    grams = grams_of(block.ravel())
+    stored = np.ascontiguousarray(table.look_up(grams.ravel()).reshape(len(ORDERS), -1, 8).mT)
+    bits = (grams[0].astype(np.uint8) & _BIT_VALUES != 0).view(np.int8)
     return stored.reshape(-1, 8, *block.shape), bits.reshape(8, *block.shape)
 
 
-def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+def _predict_then_learn(table: ContextTable, mixer: Mixer, block: np.ndarray, is_text: np.ndarray) -> np.ndarray:
     """The bits that one block of each text costs. The mixer is then moved towards the block, in place.
 
     Steps overwrite their input where they can, so that the block stays in the processor's cache.
@@ -182,7 +87,7 @@ def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_t
 
     unknown, known = both = np.empty((2, *gate.shape), np.float32)
     by_gate = both.transpose(1, 2, 0, 3)
-    np.matmul(mixer.weights * _LOG_ODDS_UNIT, inputs, out=by_gate)
+    np.matmul(mixer.weights * LOG_ODDS_UNIT, inputs, out=by_gate)
     known -= unknown
     known *= gate
     log_odds = _bounded(unknown + known)
@@ -198,7 +103,7 @@ def _predict_then_learn(table: np.ndarray, mixer: Mixer, block: np.ndarray, is_t
 
     np.multiply(error, gate, out=known)
     np.subtract(error, known, out=unknown)
-    mixer.weights[...] += (_MIXER_RATE * _LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
+    mixer.weights[...] += (_MIXER_RATE * LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
     # Not `zeros_like`: with the dtype of an unpickled array, `add.at` takes a path that is twenty times slower.
     errors = np.zeros(mixer.corrections.shape, np.float32)
     np.add.at(errors.ravel(), cells.ravel(), error.ravel())

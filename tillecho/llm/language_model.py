@@ -1,65 +1,122 @@
 """Scoring texts by how well a context-mixing model compresses them; see `kernels.context_mixing` for the model.
 
-The predictors are counted over every byte of the training texts: each task fills a table of fixed size, and the
-tables are added up shard by shard. Scoring shuffles nothing.
+The predictors are counted exactly over every byte of the training texts, into a table that grows with the corpus.
+Its common contexts travel with the tasks. If that is not all of them, each text fetches the others by a join.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillecho.llm.columns import whole_text
-from tillecho.llm.kernels.batches import MEGABYTE, summary_udf
-from tillecho.llm.kernels.context_mixing import N_SHARDS, Mixer, task_bit_counts, task_log_odds, total_bits, warmed_up
-from tillecho.llm.sampling import bounded_sample
+from tillecho.folders import materialize
+from tillecho.llm.columns import spare_name, whole_text
+from tillecho.llm.kernels.batches import streaming_udf
+from tillecho.llm.kernels.context_mixing import Mixer, total_bits, warmed_up
+from tillecho.llm.kernels.context_table import (
+    ContextTable,
+    slices_with_tables,
+    task_gram_counts,
+    task_log_odds,
+    unknown_contexts,
+)
+from tillecho.llm.sampling import bounded_sample, uniform
+from tillecho.operators.joins import lookup_join
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """The log-odds of the `common` contexts, and rows of (gram, log_odds) for the `rare` ones if there are any."""
+
+    common: Broadcast[ContextTable]
+    rare: DataFrame | None
+
+    @classmethod
+    def fit(cls, docs: DataFrame, max_common: int) -> Predictors:
+        grams = materialize(
+            docs.select(whole_text())
+            .mapInArrow(task_gram_counts, "gram long, count long")
+            .repartition(_context())
+            .sortWithinPartitions("gram")
+            .mapInArrow(task_log_odds, "gram long, log_odds long, seen long")
+        )
+        level, n_common, rare = F.floor(4 * F.log2("seen")), 0, None
+        for own_level, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
+            n_common += n_grams
+            if n_common > max_common:
+                grams, rare = grams.where(level > own_level), grams.where(level <= own_level)
+                break
+        common = grams.select("gram", "log_odds").toArrow()
+        table = ContextTable(common["gram"].to_numpy(), common["log_odds"].to_numpy())
+        return cls(docs.sparkSession.sparkContext.broadcast(table), rare)
+
+    def with_rare_grams(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add a column that lists the (gram, log_odds) of each text's rare contexts; null if it has none."""
+        if self.rare is None:
+            return docs.withColumn(name, F.lit(None).cast("array<struct<gram long, log_odds long>>"))
+        common, row = self.common, spare_name(docs, "row")
+        numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+        unknown = streaming_udf(lambda texts: unknown_contexts(common.value, texts), "array<long>")
+        wanted = numbered.select(row, F.explode(unknown(whole_text())).alias("context"))
+        fetched = (
+            lookup_join(wanted, self.rare.withColumn("context", _context()), ["context"], "inner")
+            .groupBy(row)
+            .agg(F.collect_list(F.struct("gram", "log_odds")).alias(name))
+        )
+        return numbered.join(fetched.hint("merge"), row, "left").drop(row)
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' log-odds, one byte per cell, and the mixer that each text starts from."""
+    """The predictors' log-odds and the mixer that each text starts from."""
 
-    table: np.ndarray
+    predictors: Predictors
     start: Mixer
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, table_bits: int = 23, warm_up_texts: int = 200, warm_up_bytes: int = 16_384
+        cls, docs: DataFrame, max_common: int = 1 << 22, warm_up_texts: int = 200, warm_up_bytes: int = 16_384
     ) -> ContextMixingModel:
-        """Count all whole texts into 2^`table_bits` cells. Without rows, a text's first bits all cost 1.
+        """Count all whole texts. Without rows, a text's first bits all cost 1.
+
+        At most `max_common` grams of 16 bytes travel with the tasks, which changes the work and not the result.
 
         The mixer goes on learning in every text that it scores. Only the state it starts from is fitted here, on at
         most `warm_up_texts` texts of up to `warm_up_bytes` each.
         """
-        if not 9 <= table_bits <= 28:
-            raise ValueError("table_bits must be from 9 to 28, since every task holds the table")
-        shards = (
-            docs.select(whole_text())
-            .mapInArrow(partial(task_bit_counts, table_bits), "shard long, size long, counts binary")
-            .repartition("shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(task_log_odds, "shard long, log_odds binary")
-        )
-        table = np.zeros((1 << table_bits) + 256, np.int8)
-        for shard, log_odds in shards.collect():
-            table.reshape(N_SHARDS, -1)[shard] = np.frombuffer(log_odds, np.int8)
-        short_text = F.when(F.octet_length("text") <= warm_up_bytes, whole_text())
+        predictors = Predictors.fit(docs, max_common)
+        short_text = F.when(F.octet_length("text") <= warm_up_bytes, whole_text()).alias("text")
         sample = bounded_sample(docs.select(short_text, F.xxhash64("text").alias("key")), warm_up_texts, "key")
-        return cls(table, warmed_up(table, list(dict.fromkeys(text for text, _ in sample.collect() if text))))
+        sample = predictors.with_rare_grams(sample, "rare").orderBy(uniform("key")).toArrow()
+        table = predictors.common.value.extended(sample["rare"].combine_chunks())
+        return cls(predictors, warmed_up(table, list(dict.fromkeys(filter(None, sample["text"].to_pylist())))))
 
-    def bits(self, text: Column | str = "text") -> Column:
-        """The code length of a whole text, with A-Z lower-cased, and of its end. It depends on no other scored text."""
-        return summary_udf(partial(total_bits, self.table, self.start), "double", 16 * MEGABYTE)(whole_text(text))
+    @property
+    def table(self) -> ContextTable:
+        """The part of the predictors that travels with the tasks."""
+        return self.predictors.common.value
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the text's log10 probability, and its `bits_per_byte`, counting its end as a byte.
 
-        Every row is kept, repeated or not. A null or empty text has only its end.
+        A-Z are lower-cased, and a score depends on no other scored text. Every row is kept, repeated or not. A null
+        or empty text has only its end.
         """
-        bits, n_bytes = self.bits(), F.octet_length(whole_text()) + 1
-        return docs.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes})
+        common, start, rare = self.predictors.common, self.start, spare_name(docs, "rare")
+
+        def code_lengths(texts: pa.Array, rare_grams: pa.Array) -> pa.Array:
+            parts = slices_with_tables(common.value, texts, rare_grams)
+            return pa.concat_arrays([total_bits(table, start, part) for table, part in parts])
+
+        bits, n_bytes = F.arrow_udf(code_lengths, "double")(whole_text(), rare), F.octet_length(whole_text()) + 1
+        scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
+        return self.predictors.with_rare_grams(docs, rare).withColumns(scores).drop(rare)
+
+
+def _context() -> Column:
+    return F.shiftright("gram", 8)
