@@ -154,6 +154,19 @@ def test_the_mixer_adapts_within_a_text(model):
     assert often < 0.9 * 20 * once
 
 
+def test_long_texts_train_the_mixer(spark):
+    trained = ContextMixingModel.fit(frame(spark, documents([prose(n, 6000) for n in range(3)])))
+    short, untrained = pa.array([prose(9, 20)]), warmed_up(trained.table, [])
+    bits, untrained_bits = (total_bits(trained.table, start, short)[0].as_py() for start in (trained.start, untrained))
+    assert bits < untrained_bits
+
+
+def test_texts_beyond_the_first_guess_train_the_mixer_in_any_partitioning(spark):
+    one, many = (ContextMixingModel.fit(frame(spark, TRAINING).repartition(n), warm_up_texts=0).start for n in (1, 5))
+    assert one.corrections.any()
+    assert np.array_equal(one.weights, many.weights) and np.array_equal(one.corrections, many.corrections)
+
+
 def test_without_training_texts_nothing_is_known(spark, tmp_path):
     held_out = next(n for n in range(99) if zlib.crc32(str(n).encode()) % 10 == 0)
     result = score_likelihood(spark, write_corpus(tmp_path, [{"doc_id": held_out, "text": "a b"}]))

@@ -8,14 +8,21 @@ map learn online: they predict a block of a text, and only then adapt to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillecho.llm.kernels.context_table import LOG_ODDS_UNIT, ORDERS, ContextTable, byte_windows, grams_of
+from tillecho.llm.kernels.context_table import (
+    LOG_ODDS_UNIT,
+    ORDERS,
+    ContextTable,
+    byte_windows,
+    grams_of,
+    slices_with_tables,
+)
 
 _BIT_VALUES = 128 >> np.arange(8, dtype=np.uint8)[:, None]
 _BLOCK = 256
@@ -25,6 +32,9 @@ _MAX_LOG_ODDS = 10
 _MAP_CELLS = 2 * _MAX_LOG_ODDS + 1
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.001, 0.005, 0.1
 
+# States are added up as whole multiples of this step, so their sum is the same in any order.
+_STATE_STEP = 2.0**-16
+
 
 class Mixer(NamedTuple):
     """`weights` as [bit place, text, gate, predictor] and `corrections` as [text, bit place, cell of the map]."""
@@ -32,6 +42,19 @@ class Mixer(NamedTuple):
     weights: np.ndarray
     corrections: np.ndarray
 
+    @classmethod
+    def mean(cls, totals: Sequence[float]) -> Mixer:
+        """The mean of the states whose `totals` have been added up."""
+        state = (np.array(totals[1:]) / totals[0] * _STATE_STEP).astype(np.float32)
+        weights, corrections = np.split(state, [-8 * _MAP_CELLS])
+        return cls(weights.reshape(8, 1, 2, -1), corrections.reshape(1, 8, -1))
+
+    def totals(self) -> np.ndarray:
+        """The number of texts, followed by the sum of their states."""
+        n_texts = len(self.corrections)
+        states = np.hstack([self.weights.swapaxes(0, 1).reshape(n_texts, -1), self.corrections.reshape(n_texts, -1)])
+        return np.append(n_texts, np.rint(states / _STATE_STEP).astype(np.int64).sum(axis=0))
+
 
 def warmed_up(table: ContextTable, texts: Sequence[str]) -> Mixer:
     """The mean state of a mixer that learns online from one text after the other."""
@@ -44,13 +67,44 @@ def warmed_up(table: ContextTable, texts: Sequence[str]) -> Mixer:
 
 def total_bits(table: ContextTable, start: Mixer, texts: pa.Array) -> pa.Array:
     """The code length of each text and its end. Every text begins with the same mixer and adapts a copy of it."""
-    windows, starts, lengths = byte_windows(texts, _BLOCK)
     bits = np.zeros(len(texts))
+    for chosen, own_bits, _ in _code_in_groups(table, start, texts):
+        bits[chosen] = own_bits
+    return pa.array(bits)
+
+
+def task_first_guess(common: ContextTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of one mixer that is warmed up on a task's distinct rows of (text, rare grams)."""
+    if held := list(batches):
+        texts, rare = pa.Table.from_batches(held).columns
+        distinct = list(dict.fromkeys(filter(None, texts.to_pylist())))
+        yield _as_rows(warmed_up(common.extended(rare.combine_chunks()), distinct).totals())
+
+
+def task_adapted_states(
+    common: ContextTable, start: Mixer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The totals of the states that a mixer reaches from `start` in each of a task's rows of (text, rare grams)."""
+    totals = np.zeros_like(start.totals())
+    for batch in batches:
+        for table, texts in slices_with_tables(common, *batch.columns):
+            totals += sum(mixer.totals() for _, _, mixer in _code_in_groups(table, start, texts))
+    yield _as_rows(totals)
+
+
+def _as_rows(totals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"place": np.arange(len(totals)), "total": totals})
+
+
+def _code_in_groups(
+    table: ContextTable, start: Mixer, texts: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray, Mixer]]:
+    """Per group of texts of similar length: their places, their bits and their mixers afterwards."""
+    windows, starts, lengths = byte_windows(texts, _BLOCK)
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         chosen = longest_first[first : first + _TEXTS_AT_ONCE]
-        bits[chosen], _ = _code_side_by_side(table, start, windows, starts[chosen], lengths[chosen])
-    return pa.array(bits)
+        yield chosen, *_code_side_by_side(table, start, windows, starts[chosen], lengths[chosen])
 
 
 def _code_side_by_side(

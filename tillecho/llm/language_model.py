@@ -7,6 +7,7 @@ Its common contexts travel with the tasks. If that is not all of them, each text
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillecho.folders import materialize
 from tillecho.llm.columns import spare_name, whole_text
 from tillecho.llm.kernels.batches import streaming_udf
-from tillecho.llm.kernels.context_mixing import Mixer, total_bits, warmed_up
+from tillecho.llm.kernels.context_mixing import Mixer, task_adapted_states, task_first_guess, total_bits, warmed_up
 from tillecho.llm.kernels.context_table import (
     ContextTable,
     slices_with_tables,
@@ -79,22 +80,23 @@ class ContextMixingModel:
     start: Mixer
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, max_common: int = 1 << 22, warm_up_texts: int = 200, warm_up_bytes: int = 16_384
-    ) -> ContextMixingModel:
+    def fit(cls, docs: DataFrame, max_common: int = 1 << 22, warm_up_texts: int = 200) -> ContextMixingModel:
         """Count all whole texts. Without rows, a text's first bits all cost 1.
 
         At most `max_common` grams of 16 bytes travel with the tasks, which changes the work and not the result.
 
-        The mixer goes on learning in every text that it scores. Only the state it starts from is fitted here, on at
-        most `warm_up_texts` texts of up to `warm_up_bytes` each.
+        The mixer starts from the mean of the states that it reaches in all the texts, whatever their length. It enters
+        each of them with a first guess from `warm_up_texts` whole texts, and goes on learning in those that it scores.
         """
-        predictors = Predictors.fit(docs, max_common)
-        short_text = F.when(F.octet_length("text") <= warm_up_bytes, whole_text()).alias("text")
-        sample = bounded_sample(docs.select(short_text, F.xxhash64("text").alias("key")), warm_up_texts, "key")
-        sample = predictors.with_rare_grams(sample, "rare").orderBy(uniform("key")).toArrow()
-        table = predictors.common.value.extended(sample["rare"].combine_chunks())
-        return cls(predictors, warmed_up(table, list(dict.fromkeys(filter(None, sample["text"].to_pylist())))))
+        texts = docs.select(whole_text().alias("text"))
+        predictors = Predictors.fit(texts, max_common)
+        common = predictors.common
+        sample = predictors.with_rare_grams(bounded_sample(texts, warm_up_texts, "text"), "rare")
+        in_turn = sample.repartition(1).sortWithinPartitions(uniform("text"))
+        guess = _mean_state(in_turn, lambda rows: task_first_guess(common.value, rows)) or warmed_up(common.value, [])
+        every_text = predictors.with_rare_grams(texts, "rare")
+        start = _mean_state(every_text, lambda rows: task_adapted_states(common.value, guess, rows))
+        return cls(predictors, start or guess)
 
     @property
     def table(self) -> ContextTable:
@@ -118,5 +120,12 @@ class ContextMixingModel:
         return self.predictors.with_rare_grams(docs, rare).withColumns(scores).drop(rare)
 
 
+def _mean_state(rows: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Mixer | None:
+    """The mean of the states that the tasks learn from their rows, or None if there are none."""
+    totals = rows.mapInArrow(learn, "place long, total long").groupBy("place")
+    summed = [float(total) for _, total in sorted(totals.agg(F.sum(F.col("total").cast("decimal(20)"))).collect())]
+    return Mixer.mean(summed) if any(summed) else None
+
+
 def _context() -> Column:
     return F.shiftright("gram", 8)
