@@ -84,6 +84,19 @@ def test_a_tagger_learns_new_kinds_from_labelled_rows(spark):
         train_tagger(labelled.limit(0))
 
 
+def test_the_tagger_tells_texts_of_the_same_shape_apart():
+    # The address and the numbers are made up for the test.
+    texts = ["jo at example dot org", "we go walking all day", "call 202-555-0123", "part 100-200-3000"]
+    assert starter_tagger().tag(texts) == [[("email", 0, 21)], [], [("phone", 5, 17)], []]
+
+
+@pytest.mark.parametrize("cue, other", ["ab", "12", "жд", "𠀀𠀁"])
+def test_any_character_can_be_learned_as_a_cue(cue, other):
+    examples = [(f"{cue} 123456", [("badge", 2, 8)]), (f"{other} 123456", [])]
+    tagger = SpanTagger(["badge"]).fit(examples * 20, n_steps=80)
+    assert tagger.tag([text for text, _ in examples]) == [spans for _, spans in examples]
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(1)
     tagger = SpanTagger(["a", "b"], n_hidden=3, n_embedded=2)

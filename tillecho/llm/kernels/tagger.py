@@ -15,7 +15,8 @@ from tillecho.llm.kernels.batches import code_points, run_starts
 Span = tuple[str, int, int]
 Example = tuple[str, Sequence[Span]]
 
-# The network sees the shape of a text and not its language: class 0 pads, then come these classes, then all else.
+# Class 0 pads, then come these classes of shapes, then all else. Each other character of the training texts gets a
+# class of its own, whose embedding is added to that of its shape. An unseen character is read by its shape alone.
 _MARKS = " " + string.punctuation
 _SHAPES = (str.isdecimal, str.isupper, str.isalpha, str.isspace)
 _N_CLASSES = len(_MARKS) + len(_SHAPES) + 2
@@ -25,19 +26,24 @@ _WINDOWS_AT_ONCE = 768
 _TRAINING_CORE = 48
 _TRAINING_WINDOWS = 96
 
+# Draws a character back to its shape, unless the labels keep setting it apart.
+_DECAY = 0.5
+
 
 class SpanTagger:
     """Tags whole texts with spans of the given kinds. What it finds in a text doesn't depend on the other texts."""
 
-    def __init__(self, kinds: Sequence[str], n_hidden: int = 8, n_embedded: int = 6, seed: int = 0):
+    def __init__(self, kinds: Sequence[str], n_hidden: int = 16, n_embedded: int = 12, seed: int = 0):
         self.kinds = tuple(kinds)
         self._random = np.random.default_rng(seed)
         self._classes = np.array([_class_of(chr(point)) for point in range(0x10000)], np.uint8)
+        self._shapes = np.empty(0, int)
         self.weights = lstm.random_weights(self._random, _N_CLASSES, len(kinds) + 1, n_hidden, n_embedded)
         self.weights["transitions"] = 3 * np.eye(len(kinds) + 1, dtype=np.float32)
 
-    def fit(self, examples: Sequence[Example], n_steps: int = 500, rate: float = 0.02) -> SpanTagger:
+    def fit(self, examples: Sequence[Example], n_steps: int = 800, rate: float = 0.02) -> SpanTagger:
         """Maximise the likelihood of the labelled spans with Adam, on windows drawn from the examples."""
+        self._add_classes({character for text, _ in examples for character in text})
         stream, starts = self._lay_out([text for text, _ in examples], 1)
         stream = np.pad(stream, (0, _TRAINING_CORE))
         tags = np.zeros_like(stream)
@@ -56,13 +62,18 @@ class SpanTagger:
                 mean[name] += 0.1 * (gradient / norm - mean[name])
                 variance[name] += 0.01 * ((gradient / norm) ** 2 - variance[name])
                 self.weights[name] -= step_size * mean[name] / (np.sqrt(variance[name]) + 1e-8)
+            self.weights["embedding"][:, _N_CLASSES:] *= 1 - _DECAY * step_size
         return self
 
     def loss_and_gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, lstm.Weights]:
-        trace = list(lstm.steps(self.weights, windows))
-        emissions = lstm.emissions(self.weights, trace)
-        loss, by_emission, by_transition = crf.loss_and_gradients(emissions, self.weights["transitions"], tags)
-        return loss, lstm.gradients(self.weights, windows, trace, by_emission) | {"transitions": by_transition}
+        weights = self._network()
+        trace = list(lstm.steps(weights, windows))
+        emissions = lstm.emissions(weights, trace)
+        loss, by_emission, by_transition = crf.loss_and_gradients(emissions, weights["transitions"], tags)
+        gradients = lstm.gradients(weights, windows, trace, by_emission)
+        by_class = gradients["embedding"].T
+        np.add.at(by_class, self._shapes, by_class[_N_CLASSES:].copy())
+        return loss, gradients | {"transitions": by_transition}
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text. The network reads overlapping windows, and the CRF decodes across all of them."""
@@ -79,10 +90,28 @@ class SpanTagger:
                 found[first + owner].append((self.kinds[tags[runs[run]] - 1], start, end))
         return found
 
+    def _add_classes(self, characters: set[str]) -> None:
+        """Give a class to each of the characters that has none of its own yet."""
+        points = np.array(sorted(map(ord, characters - set(_MARKS))), int)
+        # The last entry stands for all higher code points, so it stays in the class of all else.
+        classes = np.pad(self._classes.astype(int), (0, max(0, points.max(initial=0) + 2 - len(self._classes))), "edge")
+        points = points[classes[points] < _N_CLASSES]
+        self._shapes = np.append(self._shapes, classes[points])
+        classes[points] = self.weights["embedding"].shape[1] + np.arange(len(points))
+        self._classes = classes.astype(np.min_scalar_type(classes.max()))
+        self.weights["embedding"] = np.pad(self.weights["embedding"], ((0, 0), (0, len(points))))
+
+    def _network(self) -> lstm.Weights:
+        """The weights, with its shape's embedding added to that of each character."""
+        embedding = self.weights["embedding"].copy()
+        embedding[:, _N_CLASSES:] += embedding[:, self._shapes]
+        return self.weights | {"embedding": embedding}
+
     def _best_tags(self, stream: np.ndarray) -> np.ndarray:
+        weights = self._network()
         windows = np.ascontiguousarray(sliding_window_view(stream, _CORE + 2 * lstm.MARGIN)[::_CORE].T)
         parts = np.array_split(windows, max(1, windows.shape[1] // _WINDOWS_AT_ONCE), axis=1)
-        emissions = np.dstack([lstm.emissions(self.weights, lstm.steps(self.weights, part)) for part in parts])
+        emissions = np.dstack([lstm.emissions(weights, lstm.steps(weights, part)) for part in parts])
         emissions -= emissions[:, :1].copy()
         np.copyto(emissions[:, 1:], crf.IMPOSSIBLE, where=windows[lstm.MARGIN : -lstm.MARGIN, None] == 0)
         transitions = self.weights["transitions"]
@@ -92,7 +121,7 @@ class SpanTagger:
         """The texts' classes in one padded stream, a margin or more apart, and their starts after its first margin."""
         sizes = np.array([-(-(len(text) + lstm.MARGIN) // alignment) * alignment for text in texts], int)
         starts = np.cumsum(sizes) - sizes
-        stream = np.zeros(sizes.sum() + 2 * lstm.MARGIN, np.uint8)
+        stream = np.zeros(sizes.sum() + 2 * lstm.MARGIN, self._classes.dtype)
         for start, text in zip(starts + lstm.MARGIN, texts):
             stream[start : start + len(text)] = self._classes.take(code_points(text), mode="clip")
         return stream, starts

@@ -22,7 +22,7 @@ _SPANS = "array<struct<kind string, start int, end int, learned boolean>>"
 _SLICE_BYTES = 8 * MEGABYTE
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 20_000, n_steps: int = 500) -> SpanTagger:
+def train_tagger(labelled: DataFrame, max_examples: int = 20_000, n_steps: int = 800) -> SpanTagger:
     """Fit a tagger on at most `max_examples` passages of (`text`, `spans`), with spans of (kind, start, end).
 
     The kinds are those that occur. A null list has no spans, and a span with a null is ignored.

@@ -14,7 +14,8 @@ from tillecho.llm.kernels.tagger import Example
 # Ways to write personal data, including those that the strict patterns miss.
 _PERSONAL = {
     "email": """w@w.s | w.w@w.s | w99@w.s | s.99@w9.w.s | w.99@w.w.s | W.W@w.s.s | w_w@w-w.s | w+s@w9.w.s
-        | w [at] w [dot] s | w.w [at] w.s | w(at)w.s | w[at]w[dot]s""",
+        | w [at] w [dot] s | w.w [at] w.s | w(at)w.s | w[at]w[dot]s
+        | w at w dot s | s at w dot org | w at w dot com | w.w at w dot net""",
     "ip": """N.N.N.N | N.N.N.N | N.N.N.N | 99.9.9.N | N.N.9.99
         | xxxx:xxx:xxxx:xxxx:xx:xxxx:xxx:xxxx | xxxx:xxx::xxxx:xxx:xxxx""",
     "card": "9999999999999999 | 9999999999999999 | 9999 9999 9999 9999 | 9999-9999-9999-9999 | 9999 999999 99999",
@@ -29,7 +30,17 @@ _HARMLESS = """9 | 99 | N | 9999 | 99999 | 999999 | 9.9 | 9.9 | 99.99 | 9.9.9 |
     | w = "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx" | xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx | xxxxxxx | w=9 | "w"
     | 9 @ $9"""
 
+# Numbers that only the word before them shows to be a phone number or not.
+_CUED = "999-999-9999 | 999-999-9999 | 999 999 9999 | 999-9999"
+_PHONE_CUES = "call | Call | phone | Phone: | tel. | Tel: | dial | mobile"
+_OTHER_CUES = "part | Part | order | Order | item | invoice | model"
+
+# The words of spelled-out addresses and of cues also occur in plain text, as do words that resemble them.
+_PLAIN = """at | At | at w | at the w | at w s s | at at | wat | atw | dot | the dot | dow | do | de | got | not | a
+    | to | it | s | W | call | phone | part | order | com | net"""
+
 _GAPS = {" ": 60, ". ": 10, ", ": 8, ".\n": 4, "\n": 2, ": ": 2, "; ": 1, " - ": 1, " | ": 2, "? ": 1, " — ": 1}
+_LETTERS = 2 * string.ascii_lowercase + 5 * "adeinorst" + "áéíñóü"
 _DECORATIONS = "!#$%&*?<>~"
 
 
@@ -51,8 +62,18 @@ def _example(chance: random.Random) -> Example:
             kind = chance.choice(list(_PERSONAL))
             value = _fill(chance, _PERSONAL[kind])
             spans.append((kind, len(text), len(text) + len(value)))
+        elif draw < 0.135:
+            text += _fill(chance, _PHONE_CUES) + " "
+            value = _fill(chance, _CUED)
+            spans.append(("phone", len(text), len(text) + len(value)))
+        elif draw < 0.15:
+            value = f"{_fill(chance, _OTHER_CUES)} {_fill(chance, _CUED)}"
+        elif draw < 0.165:
+            value = " ".join([_fill(chance, _PLAIN)] * chance.randint(2, 12))
+        elif draw < 0.27:
+            value = _fill(chance, _PLAIN)
         else:
-            value = _fill(chance, _HARMLESS if draw < 0.3 else "w | w | w | s | s | W | ww")
+            value = _fill(chance, _HARMLESS if draw < 0.45 else "w | w | w | s | s | W | ww")
         text += value
     text += chance.choice(["", "."])
     return text.upper() if chance.random() < 0.1 else text, spans
@@ -60,7 +81,7 @@ def _example(chance: random.Random) -> Example:
 
 def _fill(chance: random.Random, shapes: str) -> str:
     def word(shortest: int, longest: int) -> str:
-        return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(shortest, longest)))
+        return "".join(chance.choices(_LETTERS, k=chance.randint(shortest, longest)))
 
     fillers = {
         "9": lambda: chance.choice(string.digits),
