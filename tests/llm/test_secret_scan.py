@@ -52,6 +52,19 @@ def test_the_chains_tell_unseen_keys_from_identifiers(spark, model):
     assert found[0].meta == {1: 2} and found[0]["_fields"] == "?"
 
 
+@pytest.mark.parametrize("min_bits", [20.0, 3.0, -5.0])
+def test_tokens_of_every_length_are_judged_by_their_ratio(spark, model, min_bits):
+    # These keys are made up for the test.
+    chance = random.Random(7)
+    keys = [base64.urlsafe_b64encode(chance.randbytes(24)).decode()[: 1 + n % 24] for n in range(480)]
+    tokens = keys + re.findall("[A-Za-z]+", prose(2))
+    docs = frame(spark, documents(tokens)).withColumn("ratio", model.log_ratio(F.col("text")))
+    docs = docs.withColumn("text", F.concat(F.lit("é "), "text"))
+    rows = with_secrets(docs, model, min_bits=min_bits).collect()
+    assert all(row.secrets == [("random", 2, len(row.text), True)] * (row.ratio >= min_bits) for row in rows)
+    assert any(row.secrets == [("random", 2, 10, True)] for row in rows)
+
+
 def test_the_labels_decide_what_counts_as_random(spark):
     samples = spark.sql("VALUES ('abababab', true), ('aaaabbbb', false), (null, true), ('ab', null)")
     model = RandomnessModel.fit(samples.toDF("sample", "is_random"))

@@ -1,13 +1,14 @@
 """Finding credentials: known shapes by pattern, and all others by how random their characters look.
 
 Two first-order Markov chains over characters are counted from labelled samples, one of random strings and
-one of ordinary identifiers. A long token is reported if the first explains it much better than the second.
+one of ordinary identifiers. A token is reported if the first explains it much better than the second.
 Counting and scanning both run as built-in expressions, and a scan shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Mapping
@@ -33,6 +34,9 @@ _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _N_STATES = len(_ALPHABET) + 1
 _PSEUDO_COUNT = 0.5
 
+# Up to this length, a pattern rules out tokens that cannot score enough. That changes the work and not the result.
+_SCREENED_CHARS = 14
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -55,8 +59,19 @@ class RandomnessModel:
         table = constant(self.millibits, "array<int>")
         return F.aggregate(_steps(token), F.lit(0).cast("long"), lambda total, step: total + table[step]) / 1000
 
+    def surely_below(self, min_bits: float) -> str:
+        """A pattern for short tokens whose steps are all too small to add up to `min_bits`, as in most words."""
+
+        def no_large_step(state: int) -> str:
+            steps = zip(_ALPHABET, self.millibits[state * _N_STATES + 1 :])
+            large = "".join(after for after, step in steps if max(step, step * _SCREENED_CHARS) / 1000 >= min_bits)
+            return f"(?![{re.escape(large)}])" if large else ""
+
+        steps = "|".join(re.escape(before) + no_large_step(state) for state, before in enumerate(_ALPHABET, 1))
+        return f"{no_large_step(0)}(?:(?=[{_ALPHABET}])(?:{steps})){{1,{_SCREENED_CHARS}}}+(?![{_ALPHABET}])"
 
-def with_secrets(docs: DataFrame, model: RandomnessModel, min_chars: int = 20, min_bits: float = 20.0) -> DataFrame:
+
+def with_secrets(docs: DataFrame, model: RandomnessModel, min_chars: int = 1, min_bits: float = 20.0) -> DataFrame:
     """Add `secrets`, the spans of each whole text by start and then by kind in this order:
 
     - `assign`: a password, secret, token or API key that is set to 8 or more characters, from name to value;
@@ -70,13 +85,16 @@ def with_secrets(docs: DataFrame, model: RandomnessModel, min_chars: int = 20, m
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], _ASSIGN, 2)) >= _MIN_ASSIGNED_CHARS
 
+    def is_random(token: Column) -> Column:
+        return model.log_ratio(token) >= min_bits
+
     def scan(text: Column) -> Column:
-        tokens = located_matches(text, f"(?<![{_ALPHABET}])[{_ALPHABET}]{{{min_chars},}}")
+        start = f"(?<![{_ALPHABET}])(?!{model.surely_below(min_bits)})"
         found = {
             "assign": F.filter(located_matches(text, _ASSIGN), is_long_enough),
             "access": located_matches(text, _ACCESS),
             "hex": located_matches(text, _HEX),
-            "random": F.filter(tokens, lambda token: model.log_ratio(token["value"]) >= min_bits),
+            "random": located_matches(text, f"{start}[{_ALPHABET}]{{{min_chars},}}", is_random),
         }
         ranked = [_ranked_spans(matches, kind, rank) for rank, (kind, matches) in enumerate(found.items())]
         return record(secrets=F.sort_array(F.concat(*ranked))["span"])

@@ -5,7 +5,7 @@ Positions count code points from 0, with the end excluded. `learned` tells a mod
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,18 +14,21 @@ from tillecho.functions.constants import let
 from tillecho.llm.columns import record
 
 
-def located_matches(text: Column, pattern: str) -> Column:
+def located_matches(text: Column, pattern: str, keeps: Callable[[Column], Column] | None = None) -> Column:
     """The leftmost non-overlapping matches as (start, end, value). The pattern must not match the empty text.
 
     Positions are the running lengths of the matches and of the gaps between them, so that a text is
-    searched at most twice however many matches it has.
+    searched at most twice however many matches it has. With `keeps`, only the values that it holds for are given.
     """
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = _running_totals(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
         located = F.zip_with(values, ends, lambda value, end: record(start=end - F.length(value), end=end, value=value))
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+        if keeps is None:
+            return F.when(F.size(values) > 0, located).otherwise(F.array())
+        kept = F.filter(located, lambda match: keeps(match["value"]))
+        return F.when(F.exists(F.array_distinct(values), keeps), kept).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
