@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,8 +10,14 @@ import pytest
 from tests.llm.corpus import documents, frame, lower_ascii, odd_documents, prose, with_clashes, words, write_corpus
 from tests.support import assert_same_rows, read_table
 from tillecho.llm.kernels.context_mixing import total_bits, warmed_up
-from tillecho.llm.kernels.context_table import ORDERS, ContextTable, task_gram_counts, task_log_odds
-from tillecho.llm.language_model import ContextMixingModel
+from tillecho.llm.kernels.context_table import (
+    ORDERS,
+    ContextTable,
+    distinct_grams,
+    task_gram_counts,
+    task_log_odds,
+)
+from tillecho.llm.language_model import ContextMixingModel, Predictors
 from tillecho.llm.queries import score_likelihood
 from tillecho.llm.unigrams import UnigramModel
 from tillecho.session import setting
@@ -140,6 +147,46 @@ def test_joining_the_rare_contexts_gives_the_same_scores(spark, model, max_commo
     assert_same_rows(joined.select("doc_id", "score"), [tuple(row) for row in shipped["doc_id", "score"].collect()])
 
 
+def test_a_text_fetches_only_the_rare_grams_that_it_needs(spark):
+    predictors = Predictors.fit(frame(spark, documents(list("abcdefghijklmnopqrstuvwxyz") * 3)), max_common=0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        rows = predictors.with_rare_grams(with_clashes(frame(spark, documents(["q"] * 300))), "rare").collect()
+    assert [len(row.rare) for row in rows] == [2 * len(ORDERS)] * 300
+
+
+def test_rare_grams_extend_a_table_without_copying_it():
+    grams = 1 << 56 | np.arange(1 << 16)
+    rare = pa.array([[{"gram": 2 << 56, "log_odds": 7}], None])
+    table = ContextTable(grams, np.full(len(grams), 5))
+    tracemalloc.start()
+    extended = table.extended(rare)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < grams.nbytes
+    assert extended.look_up(np.array([1 << 56, 2 << 56, 3 << 56])).tolist() == [5, 7, 0]
+
+
+def test_a_gram_is_looked_up_once_however_often_it_occurs():
+    asked = Counter()
+
+    class WatchedTable(ContextTable):
+        def look_up(self, grams):
+            asked.update(grams.tolist())
+            return super().look_up(grams)
+
+    table = WatchedTable(np.array([1 << 56]), np.array([1]))
+    total_bits(table, warmed_up(table, []), pa.array([prose(n) for n in range(40)]))
+    assert set(asked.values()) == {1}
+
+
+@pytest.mark.parametrize("n_windows", [0, 1, 200_000])
+def test_grams_with_the_same_hash_keep_their_own_places(n_windows):
+    windows = np.tile(np.random.default_rng(0).integers(0, 1 << 48, n_windows), 2)
+    grams, places = distinct_grams(windows)
+    expected, expected_places = np.unique(windows | max(ORDERS) << 56, return_inverse=True)
+    assert np.array_equal(grams, expected) and np.array_equal(places, expected_places)
+
+
 def test_a_score_ignores_the_other_texts_and_is_a_probability(model):
     texts = [prose(n, 3 * n) for n in range(40)]
     alone = [total_bits(model.table, model.start, pa.array([text]))[0].as_py() for text in texts]

@@ -19,8 +19,9 @@ from tillecho.llm.kernels.context_table import (
     LOG_ODDS_UNIT,
     ORDERS,
     ContextTable,
+    at_every_order,
     byte_windows,
-    grams_of,
+    distinct_grams,
     slices_with_tables,
 )
 
@@ -30,6 +31,7 @@ _LEADING_ONES = np.tri(_BLOCK + 1, _BLOCK, -1, np.int8)
 _TEXTS_AT_ONCE = 16
 _MAX_LOG_ODDS = 10
 _MAP_CELLS = 2 * _MAX_LOG_ODDS + 1
+_FIRST_CELLS = _MAP_CELLS * np.arange(8 * _TEXTS_AT_ONCE, dtype=np.int16).reshape(-1, 8).T[:, :, None].repeat(_BLOCK, 2)
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.001, 0.005, 0.1
 
 # States are added up as whole multiples of this step, so their sum is the same in any order.
@@ -56,20 +58,45 @@ class Mixer(NamedTuple):
         return np.append(n_texts, np.rint(states / _STATE_STEP).astype(np.int64).sum(axis=0))
 
 
+class _Predictions:
+    """What a table predicts for some texts. A byte's longest gram settles all orders, so each is looked up once."""
+
+    def __init__(self, table: ContextTable, texts: pa.Array):
+        windows, self.starts, self.lengths = byte_windows(texts, _BLOCK)
+        longest, places = distinct_grams(windows)
+        self._pairs = at_every_order(table.look_up, longest).view(np.int16)
+        self._places, self._bytes = (sliding_window_view(own, _BLOCK) for own in (places, windows.astype(np.uint8)))
+
+    def groups(self) -> list[np.ndarray]:
+        """The texts' places, longest first, in groups that are coded side by side."""
+        longest_first = np.argsort(-self.lengths, kind="stable")
+        return [longest_first[first : first + _TEXTS_AT_ONCE] for first in range(0, len(self.lengths), _TEXTS_AT_ONCE)]
+
+    def for_blocks(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stored log-odds as [predictor, bit place, block, byte], and the bits that they predict."""
+        # Transposing goes one number at a time, so it moves two log-odds in each and they are parted afterwards.
+        pairs = np.ascontiguousarray(self._pairs.take(self._places[starts].ravel(), axis=0, mode="wrap").T)
+        stored = np.empty((len(pairs), 2, pairs.shape[1]), np.int8)
+        stored[:, 0] = pairs
+        stored[:, 1] = np.right_shift(pairs, 8, out=pairs)
+        bits = (self._bytes[starts].ravel() & _BIT_VALUES != 0).view(np.int8)
+        return stored.reshape(len(ORDERS), 8, -1, _BLOCK), bits.reshape(8, -1, _BLOCK)
+
+
 def warmed_up(table: ContextTable, texts: Sequence[str]) -> Mixer:
     """The mean state of a mixer that learns online from one text after the other."""
     weights = np.full((8, 1, 2, len(ORDERS)), 1.2 / len(ORDERS), np.float32)
     states = [Mixer(weights, np.zeros((1, 8, _MAP_CELLS), np.float32))]
     for text in texts:
-        states.append(_code_side_by_side(table, states[-1], *byte_windows(pa.array([text]), _BLOCK))[1])
+        states.extend(_adapted(table, states[-1], pa.array([text])))
     return Mixer(*(np.mean(part, axis=0) for part in zip(*states[len(states) // 4 :])))
 
 
 def total_bits(table: ContextTable, start: Mixer, texts: pa.Array) -> pa.Array:
     """The code length of each text and its end. Every text begins with the same mixer and adapts a copy of it."""
-    bits = np.zeros(len(texts))
-    for chosen, own_bits, _ in _code_in_groups(table, start, texts):
-        bits[chosen] = own_bits
+    predictions, bits = _Predictions(table, texts), np.zeros(len(texts))
+    for chosen in predictions.groups():
+        _code_side_by_side(predictions, start, chosen, bits)
     return pa.array(bits)
 
 
@@ -88,7 +115,7 @@ def task_adapted_states(
     totals = np.zeros_like(start.totals())
     for batch in batches:
         for table, texts in slices_with_tables(common, *batch.columns):
-            totals += sum(mixer.totals() for _, _, mixer in _code_in_groups(table, start, texts))
+            totals += sum(mixer.totals() for mixer in _adapted(table, start, texts))
     yield _as_rows(totals)
 
 
@@ -96,73 +123,66 @@ def _as_rows(totals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"place": np.arange(len(totals)), "total": totals})
 
 
-def _code_in_groups(
-    table: ContextTable, start: Mixer, texts: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray, Mixer]]:
-    """Per group of texts of similar length: their places, their bits and their mixers afterwards."""
-    windows, starts, lengths = byte_windows(texts, _BLOCK)
-    longest_first = np.argsort(-lengths, kind="stable")
-    for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        chosen = longest_first[first : first + _TEXTS_AT_ONCE]
-        yield chosen, *_code_side_by_side(table, start, windows, starts[chosen], lengths[chosen])
+def _adapted(table: ContextTable, start: Mixer, texts: pa.Array) -> Iterator[Mixer]:
+    """Per group of texts, their mixers after coding them."""
+    predictions = _Predictions(table, texts)
+    return (_code_side_by_side(predictions, start, chosen) for chosen in predictions.groups())
 
 
 def _code_side_by_side(
-    table: ContextTable, start: Mixer, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, Mixer]:
-    """The bits of texts that are given longest first, and their mixers afterwards."""
-    mixer = Mixer(start.weights.repeat(len(starts), axis=1), start.corrections.repeat(len(starts), axis=0))
-    bits, blocks = np.zeros(len(starts)), sliding_window_view(windows, _BLOCK)
+    predictions: _Predictions, start: Mixer, chosen: np.ndarray, bits: np.ndarray | None = None
+) -> Mixer:
+    """The mixers of texts that are chosen longest first, after coding them. Their costs are added to any `bits`."""
+    mixer = Mixer(start.weights.repeat(len(chosen), axis=1), start.corrections.repeat(len(chosen), axis=0))
+    starts, lengths = predictions.starts[chosen], predictions.lengths[chosen]
     for done in range(0, lengths[0], _BLOCK):
         n_open = np.count_nonzero(lengths > done)
         own = Mixer(mixer.weights[:, :n_open], mixer.corrections[:n_open])
         is_text = _LEADING_ONES.take(lengths[:n_open] - done, axis=0, mode="clip")
-        bits[:n_open] += _predict_then_learn(table, own, blocks[starts[:n_open] + done], is_text)
-    return bits, mixer
-
-
-def _predictions(table: ContextTable, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stored log-odds as [predictor, bit place, text, byte], and the bits that they predict."""
-    grams = grams_of(block.ravel())
-    stored = np.ascontiguousarray(table.look_up(grams.ravel()).reshape(len(ORDERS), -1, 8).mT)
-    bits = (grams[0].astype(np.uint8) & _BIT_VALUES != 0).view(np.int8)
-    return stored.reshape(-1, 8, *block.shape), bits.reshape(8, *block.shape)
+        chances = None if bits is None else np.empty(is_text.shape, np.float32)
+        _predict_then_learn(own, *predictions.for_blocks(starts[:n_open] + done), is_text, chances)
+        if bits is not None:
+            bits[chosen[:n_open]] -= (np.log2(chances) * is_text).sum(axis=1, dtype=float)
+    return mixer
 
 
-def _predict_then_learn(table: ContextTable, mixer: Mixer, block: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-    """The bits that one block of each text costs. The mixer is then moved towards the block, in place.
+def _predict_then_learn(
+    mixer: Mixer, stored: np.ndarray, bits: np.ndarray, is_text: np.ndarray, chances: np.ndarray | None
+) -> None:
+    """Predict one block of each text and move the mixer towards it, in place. Any `chances` get those of its bytes.
 
     Steps overwrite their input where they can, so that the block stays in the processor's cache.
     """
-    stored, bits = _predictions(table, block)
-    inputs = stored.astype(np.float32).transpose(1, 2, 0, 3)
-    gate = (stored[-1] != 0).view(np.int8).astype(np.float32)
-    sign = ((2 * bits - 1) * is_text).astype(np.float32)
+    work = np.empty((len(ORDERS) + 4, *bits.shape), np.float32)
+    inputs, by_gate = work[:-4].transpose(1, 2, 0, 3), work[-4:-2].transpose(1, 2, 0, 3)
+    unknown, known, gate, sign = work[-4:]
+    gate[...] = (stored[-1] != 0).view(np.int8)
+    sign[...] = (2 * bits - 1) * is_text
+    work[:-4] = stored
 
-    unknown, known = both = np.empty((2, *gate.shape), np.float32)
-    by_gate = both.transpose(1, 2, 0, 3)
     np.matmul(mixer.weights * LOG_ODDS_UNIT, inputs, out=by_gate)
     known -= unknown
     known *= gate
-    log_odds = _bounded(unknown + known)
+    log_odds = _bounded(np.add(unknown, known, out=known))
 
-    cells = (log_odds + (_MAX_LOG_ODDS + 0.5)).astype(np.int16)
-    cells += np.arange(0, mixer.corrections.size, _MAP_CELLS, np.int16).reshape(-1, 8).T[:, :, None]
+    cells = np.add(log_odds, _MAX_LOG_ODDS + 0.5, out=unknown).astype(np.int16)
+    cells += _FIRST_CELLS[:, : len(is_text)]
     cells = cells.astype(np.intp)
-    log_odds += mixer.corrections.take(cells, mode="wrap")
+    log_odds += mixer.corrections.take(cells, mode="wrap", out=unknown)
     log_odds *= sign
     odds = np.exp(_bounded(log_odds), out=log_odds)
-    total = odds + 1
-    error, chance = np.divide(sign, total, out=sign), np.divide(odds, total, out=odds)
+    total = np.add(odds, 1, out=unknown)
+    error = np.divide(sign, total, out=sign)
+    if chances is not None:
+        np.divide(odds, total, out=odds).prod(axis=0, out=chances)
 
-    np.multiply(error, gate, out=known)
-    np.subtract(error, known, out=unknown)
-    mixer.weights[...] += (_MIXER_RATE * LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
     # Not `zeros_like`: with the dtype of an unpickled array, `add.at` takes a path that is twenty times slower.
     errors = np.zeros(mixer.corrections.shape, np.float32)
     np.add.at(errors.ravel(), cells.ravel(), error.ravel())
     mixer.corrections[...] += _MAP_RATE * errors
-    return -(np.log2(chance.prod(axis=0)) * is_text).sum(axis=1, dtype=float)
+    np.multiply(error, gate, out=known)
+    np.subtract(error, known, out=unknown)
+    mixer.weights[...] += (_MIXER_RATE * LOG_ODDS_UNIT * (by_gate @ inputs.mT)).clip(-_MAX_STEP, _MAX_STEP)
 
 
 def _bounded(log_odds: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ one number as well, with a signed byte for each of the eight bit places.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -17,15 +17,17 @@ from tillecho.llm.kernels.batches import MEGABYTE, lists_of, run_starts, slices,
 
 ORDERS = (1, 2, 3, 5)
 LOG_ODDS_UNIT = 1 / 12
+SLICE_BYTES = 4 * MEGABYTE
 
 # This byte, which UTF-8 never uses, is the context before a text and the symbol that ends it.
 _END = b"\xff"
-_MASKS = np.array([[(1 << 8 * order + 8) - 1] for order in ORDERS])
-_TAGS = np.array([[order << 56] for order in ORDERS])
+_MASKS = np.array([(1 << 8 * order + 8) - 1 for order in ORDERS])
+_TAGS = np.array([order << 56 for order in ORDERS])
 _GRAMS_PER_MERGE = 1 << 21
 
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BITS = 20
+_HASH_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+_CONTEXT_SLOT_BITS = 22
+_WINDOWS_AT_ONCE = 1 << 15
 
 # By the XOR of two grams, a mask of the bit places that they reach alike. From 256 on, their contexts differ.
 _SHARED_PLACES = np.array([256 ** min(9 - xor.bit_length(), 8) - 1 for xor in range(257)], np.uint64).view(np.int64)
@@ -34,40 +36,50 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 
 class ContextTable:
-    """The log-odds of grams. Of each context, it must be given all the grams that have any, or none."""
+    """The log-odds of grams, on top of those of a `base` table of other contexts.
 
-    def __init__(self, grams: np.ndarray, log_odds: np.ndarray):
+    Of each context, it must be given the nearest gram to any that will be looked up, or none. Searches are several
+    times faster in ascending order.
+    """
+
+    def __init__(self, grams: np.ndarray, log_odds: np.ndarray, base: ContextTable | None = None):
         # Two grams of no order enclose the others, so that each has a neighbour on either side.
-        self.grams, firsts = np.unique(np.append(grams, [0, 1 << 62]), return_index=True)
-        self.log_odds = np.append(log_odds, [0, 0])[firsts]
+        ascending = np.argsort(grams)
+        self.grams = np.concatenate([[0], grams[ascending], [1 << 62]])
+        self.log_odds = np.concatenate([[0], log_odds[ascending], [0]])
+        self.base = base
 
     def extended(self, lists: pa.Array) -> ContextTable:
-        """A table that also holds these lists of (gram, log_odds)."""
+        """A table that also holds these lists of (gram, log_odds). This one is shared, not copied."""
         grams, log_odds = (field.to_numpy() for field in lists.flatten().flatten())
-        return ContextTable(np.append(self.grams, grams), np.append(self.log_odds, log_odds)) if len(grams) else self
+        return ContextTable(grams, log_odds, self) if len(grams) else self
 
-    def knows(self, contexts: np.ndarray) -> np.ndarray:
-        return self.grams[np.searchsorted(self.grams, contexts << 8)] >> 8 == contexts
+    def lacks(self, grams: np.ndarray) -> np.ndarray:
+        """Whether nothing is listed for each gram's context."""
+        lacking = self.grams[np.searchsorted(self.grams, grams & ~0xFF)] ^ grams > 0xFF
+        return lacking & self.base.lacks(grams) if self.base else lacking
 
-    def look_up(self, grams: np.ndarray) -> np.ndarray:
-        """The log-odds as [gram, bit place]. Answers are cached with their gram, which spares most searches."""
-        slots = grams.view(np.uint64) * _HASH_FACTOR
-        slots >>= 64 - _CACHE_BITS
-        slots = slots.view(np.int64)
-        found = self._cache.take(slots, axis=0, mode="wrap")
-        missed = np.flatnonzero(found[:, 0] != grams)
-        self._cache[slots[missed]] = found[missed] = np.column_stack([grams[missed], self._search(grams[missed])])
-        return found.view(np.int8)[:, 8:]
-
-    @cached_property
-    def _cache(self) -> np.ndarray:
-        return np.zeros((1 << _CACHE_BITS, 2), np.int64)
+    def may_lack(self, windows: np.ndarray) -> np.ndarray:
+        """Without a search, true for each window whose longest context the table lacks, and for a few others."""
+        contexts = windows & (_MASKS[-1] & ~0xFF)
+        return self._longest_contexts.take(_slots(contexts, _CONTEXT_SLOT_BITS), mode="wrap") != contexts
 
-    def _search(self, grams: np.ndarray) -> np.ndarray:
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
         """An unlisted gram has the log-odds of its nearest neighbour up to the bit where they part, and 0 after it."""
         nearest = np.searchsorted(self.grams, grams)
         nearest -= self.grams[nearest - 1] ^ grams < self.grams[nearest] ^ grams
-        return self.log_odds[nearest] & _SHARED_PLACES.take(self.grams[nearest] ^ grams, mode="clip")
+        log_odds = self.log_odds[nearest] & _SHARED_PLACES.take(self.grams[nearest] ^ grams, mode="clip")
+        return log_odds | self.base.look_up(grams) if self.base else log_odds
+
+    @cached_property
+    def _longest_contexts(self) -> np.ndarray:
+        """The contexts by their hash. Of those that share a slot, it holds the one with the most grams."""
+        longest = self.grams[np.searchsorted(self.grams, _TAGS[-1]) : -1]
+        firsts = run_starts(longest >> 8)
+        contexts = longest[firsts[np.argsort(np.diff(firsts, append=len(longest)))]] & (_MASKS[-1] & ~0xFF)
+        by_slot = np.full(1 << _CONTEXT_SLOT_BITS, -1)
+        by_slot[_slots(contexts, _CONTEXT_SLOT_BITS)] = contexts
+        return by_slot
 
 
 def byte_windows(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,25 +90,41 @@ def byte_windows(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndar
     return np.ndarray(len(data) - 7, ">i8", data, strides=(1,)), np.cumsum(lengths + 6) - lengths - 6, lengths
 
 
-def grams_of(windows: np.ndarray) -> np.ndarray:
-    """The grams as [order, window]."""
-    grams = windows.astype(np.int64) & _MASKS
-    grams |= _TAGS
-    return grams
+def distinct_grams(windows: np.ndarray, predictor: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """The windows' distinct grams of one order, by default the longest, ascending; and each window's place in them."""
+    grams = windows & _MASKS[predictor]
+    distinct = _distinct(grams)
+    return distinct | _TAGS[predictor], _places_among(distinct, grams)
+
+
+def at_every_order(answer: Callable[[np.ndarray], np.ndarray], longest: np.ndarray) -> np.ndarray:
+    """A table's answers as [gram, predictor] for grams of the longest order and the shorter ones that they end in."""
+    shorter = (distinct_grams(longest, predictor) for predictor in range(len(ORDERS) - 1))
+    return np.column_stack([*(answer(grams).take(places) for grams, places in shorter), answer(longest)])
 
 
-def unknown_contexts(table: ContextTable, texts: pa.Array) -> pa.Array:
-    """Per text, the distinct contexts that the table lacks."""
+def unknown_grams(table: ContextTable, texts: pa.Array) -> pa.Array:
+    """Per text, the grams whose contexts the table lacks. Only those of the shorter orders may repeat.
+
+    The table must hold the contexts that were seen most often. Where it has the longest one, the shorter ones were
+    seen at least as often, so there is nothing more to learn about them.
+    """
     windows, starts, lengths = byte_windows(texts)
-    contexts = (np.unique(grams_of(windows[start : start + length]) >> 8) for start, length in zip(starts, lengths))
-    unknown = [own[~table.knows(own)] for own in contexts]
-    return lists_of(np.concatenate([np.empty(0, np.int64), *unknown]), np.array([len(own) for own in unknown], int))
+    parts = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+    found = np.flatnonzero(np.concatenate([table.may_lack(part) for part in parts]))
+    longest, places = distinct_grams(windows[found])
+    lacking, owners = at_every_order(table.lacks, longest), np.searchsorted(starts, found, side="right") - 1
+    is_wanted = lacking[places, -1] & (found < (starts + lengths)[owners])
+    owners, places = np.divmod(_distinct((owners << 32 | places)[is_wanted]), 1 << 32)
+    chosen, predictors = np.nonzero(lacking[places])
+    grams = longest[places[chosen]] & _MASKS[predictors] | _TAGS[predictors]
+    return lists_of(grams, np.bincount(owners[chosen], minlength=len(texts)))
 
 
 def slices_with_tables(table: ContextTable, texts: pa.Array, rare: pa.Array) -> Iterator[tuple[ContextTable, pa.Array]]:
     """Slices of the texts, each with the table extended by the `rare` grams that are listed for its texts."""
     done = 0
-    for part in slices(texts, 16 * MEGABYTE):
+    for part in slices(texts, SLICE_BYTES):
         yield table.extended(rare[done : done + len(part)]), part
         done += len(part)
 
@@ -104,7 +132,7 @@ def slices_with_tables(table: ContextTable, texts: pa.Array, rare: pa.Array) ->
 def task_gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of (gram, count) over a task's texts. A gram may have several, which keeps the task's memory bounded."""
     held: list[Counts] = []
-    for texts in text_slices(batches, 4 * MEGABYTE):
+    for texts in text_slices(batches, SLICE_BYTES):
         windows, starts, lengths = byte_windows(texts)
         own = (windows[start : start + length] for start, length in zip(starts, lengths))
         held.append(np.unique(np.concatenate([windows[:0], *own]) & _MASKS.max(), return_counts=True))
@@ -128,6 +156,34 @@ def task_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _log_odds(grams, counts)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ascending = np.sort(values)
+    return ascending[run_starts(ascending)]
+
+
+def _slots(values: np.ndarray, n_bits: int, factor: int = _HASH_FACTORS[0]) -> np.ndarray:
+    slots = values.view(np.uint64) * factor
+    slots >>= 64 - n_bits
+    return slots.view(np.int64)
+
+
+def _places_among(distinct: np.ndarray, values: np.ndarray, factors: Sequence[int] = _HASH_FACTORS) -> np.ndarray:
+    """`np.searchsorted` for values that are all among `distinct`, so that a slot with one of them needs no check.
+
+    Values that share a slot try the next hash, and only the few that are left in the end are searched for.
+    """
+    if not factors or not len(distinct):
+        return np.searchsorted(distinct, values)
+    n_bits, numbers = (4 * len(distinct)).bit_length(), np.arange(len(distinct), dtype=np.int32)
+    own, by_slot = _slots(distinct, n_bits, factors[0]), np.empty(1 << n_bits, np.int32)
+    by_slot[own] = numbers
+    by_slot[own[by_slot[own] != numbers]] = -1
+    places = by_slot.take(_slots(values, n_bits, factors[0]), mode="wrap")
+    sharing, left = np.flatnonzero(by_slot[own] < 0), np.flatnonzero(places < 0)
+    places[left] = sharing[_places_among(distinct[sharing], values[left], factors[1:])]
+    return places
+
+
 def _added_up(parts: Sequence[Counts]) -> Counts:
     grams, counts = map(np.concatenate, zip(*parts))
     ascending = np.argsort(grams, kind="stable")
@@ -136,9 +192,11 @@ def _added_up(parts: Sequence[Counts]) -> Counts:
     return grams[firsts], np.add.reduceat(counts, firsts)
 
 
-def _per_order(longest: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for mask, tag in zip(_MASKS, _TAGS):
-        yield pa.record_batch(list(_added_up([(longest & mask | tag, counts)])), ["gram", "count"])
+def _per_order(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From the longest grams down, each order is added up from the one above it, which has fewer and fewer rows."""
+    for mask, tag in zip(_MASKS[::-1], _TAGS[::-1]):
+        grams, counts = _added_up([(grams & mask | tag, counts)])
+        yield pa.record_batch([grams, counts], ["gram", "count"])
 
 
 def _log_odds(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

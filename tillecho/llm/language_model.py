@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillecho.folders import materialize
-from tillecho.llm.columns import spare_name, whole_text
+from tillecho.llm.columns import record, spare_name, whole_text
 from tillecho.llm.kernels.batches import streaming_udf
 from tillecho.llm.kernels.context_mixing import Mixer, task_adapted_states, task_first_guess, total_bits, warmed_up
 from tillecho.llm.kernels.context_table import (
+    SLICE_BYTES,
     ContextTable,
     slices_with_tables,
     task_gram_counts,
     task_log_odds,
-    unknown_contexts,
+    unknown_grams,
 )
 from tillecho.llm.sampling import bounded_sample, uniform
 from tillecho.operators.joins import lookup_join
@@ -32,7 +33,7 @@ from tillecho.operators.joins import lookup_join
 
 @dataclass(frozen=True)
 class Predictors:
-    """The log-odds of the `common` contexts, and rows of (gram, log_odds) for the `rare` ones if there are any."""
+    """The log-odds of the `common` contexts, and rows of (context, grams) for the `rare` ones if there are any."""
 
     common: Broadcast[ContextTable]
     rare: DataFrame | None
@@ -50,26 +51,32 @@ class Predictors:
         for own_level, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
             n_common += n_grams
             if n_common > max_common:
-                grams, rare = grams.where(level > own_level), grams.where(level <= own_level)
+                by_context = grams.where(level <= own_level).groupBy(_context().alias("context"))
+                rare = materialize(by_context.agg(F.collect_list(F.struct("gram", "log_odds")).alias("grams")))
+                grams = grams.where(level > own_level)
                 break
         common = grams.select("gram", "log_odds").toArrow()
         table = ContextTable(common["gram"].to_numpy(), common["log_odds"].to_numpy())
         return cls(docs.sparkSession.sparkContext.broadcast(table), rare)
 
     def with_rare_grams(self, docs: DataFrame, name: str) -> DataFrame:
-        """Add a column that lists the (gram, log_odds) of each text's rare contexts; null if it has none."""
+        """Add a column that lists the (gram, log_odds) that each text needs of rare contexts; null if it needs none.
+
+        Lists find their texts again by a hash, so the texts need not be stored. Two texts with the same hash get the
+        grams of both, which changes no answer.
+        """
         if self.rare is None:
             return docs.withColumn(name, F.lit(None).cast("array<struct<gram long, log_odds long>>"))
-        common, row = self.common, spare_name(docs, "row")
-        numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
-        unknown = streaming_udf(lambda texts: unknown_contexts(common.value, texts), "array<long>")
-        wanted = numbered.select(row, F.explode(unknown(whole_text())).alias("context"))
+        common, key = self.common, spare_name(docs, "key")
+        keyed = docs.withColumn(key, F.xxhash64(whole_text()))
+        unknown = streaming_udf(lambda texts: unknown_grams(common.value, texts), "array<long>", SLICE_BYTES)
+        wanted = materialize(keyed.select(key, F.explode(unknown(whole_text())).alias("gram")))
         fetched = (
-            lookup_join(wanted, self.rare.withColumn("context", _context()), ["context"], "inner")
-            .groupBy(row)
-            .agg(F.collect_list(F.struct("gram", "log_odds")).alias(name))
+            lookup_join(wanted.withColumn("context", _context()), self.rare, ["context"], "inner")
+            .groupBy(key)
+            .agg(F.collect_set(_nearest_gram()).alias(name))
         )
-        return numbered.join(fetched.hint("merge"), row, "left").drop(row)
+        return lookup_join(keyed, materialize(fetched), [key]).drop(key)
 
 
 @dataclass(frozen=True)
@@ -107,7 +114,7 @@ class ContextMixingModel:
         """Add `score`, the text's log10 probability, and its `bits_per_byte`, counting its end as a byte.
 
         A-Z are lower-cased, and a score depends on no other scored text. Every row is kept, repeated or not. A null
-        or empty text has only its end.
+        or empty text has only its end. With rare contexts, `docs` is read more than once and must give the same texts.
         """
         common, start, rare = self.predictors.common, self.start, spare_name(docs, "rare")
 
@@ -129,3 +136,9 @@ def _mean_state(rows: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _context() -> Column:
     return F.shiftright("gram", 8)
+
+
+def _nearest_gram() -> Column:
+    """The one of a context's `grams` that shares the most leading bits with `gram`, which is all that a lookup uses."""
+    by_distance = F.transform("grams", lambda own: record(distance=own["gram"].bitwiseXOR(F.col("gram")), listed=own))
+    return F.array_min(by_distance)["listed"]
